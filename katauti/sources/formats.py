@@ -1,0 +1,229 @@
+"""Unpack the bytes of one workbook, Word file or CSV file into rows of text.
+
+This is the only part of ingestion that runs in Python, and it interprets nothing: typing, cleaning and all rules
+are Spark expressions over its output. XML is streamed, so a file's tree is never held in memory. The module imports
+nothing from the package, so that it can be sent to executors on its own.
+"""
+
+import csv
+import io
+import posixpath
+import re
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
+from typing import NamedTuple
+from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
+
+import pyarrow as pa
+
+SHEET = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
+RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+RUN_SYMBOLS = {f"{WORD}tab": "\t", f"{WORD}br": "\n", f"{WORD}cr": "\n", f"{WORD}noBreakHyphen": "-"}
+ESCAPED_CHARACTER = re.compile("_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
+DAMAGE = (zipfile.BadZipFile, zlib.error, csv.Error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+
+ROWS_PER_BATCH = 10_000
+
+# A file gives its content rows, which have no status, and one row with its status.
+DECODED = pa.schema(
+    [
+        ("path", pa.string()),
+        ("book", pa.string()),
+        ("format", pa.string()),
+        ("kind", pa.string()),
+        ("status", pa.string()),
+        ("cause", pa.string()),
+        ("position", pa.int64()),
+        ("row_no", pa.int32()),
+        ("text", pa.string()),
+        ("cells", pa.list_(pa.string())),
+    ]
+)
+
+NumberedRows = Iterator[tuple[int, Mapping[int, str]]]
+Content = tuple[int | None, int | None, str | None, list[str | None] | None]
+
+
+class Layout(NamedTuple):
+    """What to take from a sheet or CSV file.
+
+    Attributes:
+        headers: The columns to deliver.
+        needed: Those without which the file is unusable.
+        loose: Ignore the case and padding of headers.
+        absent: The value in a column that the file lacks.
+        sheet: The sheet to read; a workbook without it gives its first.
+    """
+
+    headers: tuple[str, ...]
+    needed: tuple[str, ...]
+    loose: bool = False
+    absent: str | None = None
+    sheet: str = "Sheet1"
+
+
+class MissingHeadersError(Exception):
+    """A grid lacks a header that its layout needs."""
+
+
+def _stream(archive: zipfile.ZipFile, part: str, *paths: tuple[str, ...]) -> Iterator[Element]:
+    """Each element whose tags below the root equal one of ``paths``, detached from the tree once it is complete."""
+    depths = {len(path) for path in paths}
+    ancestors: list[Element] = []
+    with archive.open(part) as xml:
+        for event, element in ElementTree.iterparse(xml, ("start", "end")):
+            if event == "start":
+                ancestors.append(element)
+                continue
+            ancestors.pop()
+            if len(ancestors) in depths and (*(parent.tag for parent in ancestors[1:]), element.tag) in paths:
+                yield element
+                ancestors[-1].remove(element)
+
+
+def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that ``part`` refers to, both by the id and by the type of the relation."""
+    folder, name = posixpath.split(part)
+    parts = {}
+    for relation in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        target = posixpath.normpath(posixpath.join(folder, relation.attrib["Target"])).lstrip("/")
+        parts[relation.attrib["Id"]] = parts[posixpath.basename(relation.attrib["Type"])] = target
+    return parts
+
+
+def _rich_text(item: Element) -> str:
+    runs = item.findall(f"{SHEET}t") or item.findall(f"{SHEET}r/{SHEET}t")
+    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(run.text or "" for run in runs))
+
+
+def _sheet_cell(cell: Element, shared: list[str]) -> str | None:
+    inline, value = cell.find(f"{SHEET}is"), cell.findtext(f"{SHEET}v")
+    if inline is not None:
+        return _rich_text(inline)
+    return shared[int(value)] if value and cell.get("t") == "s" else value
+
+
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
+def sheet_rows(content: bytes, preferred: str) -> NumberedRows:
+    """Each row of the preferred or else the first sheet that holds a value: its number, and its cells by column."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    workbook = _related_parts(archive, "")["officeDocument"]
+    parts = _related_parts(archive, workbook)
+    sheets = ElementTree.fromstring(archive.read(workbook)).findall(f"{SHEET}sheets/{SHEET}sheet")
+    sheet = next((sheet for sheet in sheets if sheet.get("name") == preferred), sheets[0])
+    strings = _stream(archive, parts["sharedStrings"], (f"{SHEET}si",)) if "sharedStrings" in parts else ()
+    shared = [_rich_text(item) for item in strings]
+    number = 0
+    for row in _stream(archive, parts[sheet.attrib[RELATION_ID]], (f"{SHEET}sheetData", f"{SHEET}row")):
+        number, column, values = int(row.get("r", number + 1)), 0, {}
+        for cell in row:
+            column = _column_number(cell.get("r", "")) or column + 1
+            if value := _sheet_cell(cell, shared):
+                values[column] = value
+        if values:
+            yield number, values
+
+
+def csv_rows(content: bytes) -> NumberedRows:
+    """Each record that is not an empty line: its number, the header's being 0, and its filled fields by column."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    records = csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), strict=True)
+    for number, record in enumerate(filter(None, records)):
+        yield number, {column: value for column, value in enumerate(record) if value}
+
+
+def _under_headers(rows: NumberedRows, header_number: int, layout: Layout) -> Iterator[Content]:
+    """The rows below the header, cut down to the layout's columns. A repeated header means its first column."""
+    spell = (lambda header: header.strip().lower()) if layout.loose else str
+    number, header_row = next(rows, (header_number, {}))
+    columns = {spell(header): column for column, header in reversed(header_row.items()) if number == header_number}
+    if missing := [header for header in layout.needed if spell(header) not in columns]:
+        raise MissingHeadersError(f"lacks {', '.join(missing)}")
+    wanted = [columns.get(spell(header)) for header in layout.headers]
+    for number, values in rows:
+        yield number, None, None, [layout.absent if column is None else values.get(column) for column in wanted]
+
+
+def _paragraph_text(node: Element) -> str:
+    if node.tag == f"{WORD}r":
+        return "".join(part.text or "" if part.tag == f"{WORD}t" else RUN_SYMBOLS.get(part.tag, "") for part in node)
+    return "".join(_paragraph_text(child) for child in node if child.tag != f"{WORD}del")
+
+
+def _setting(node: Element, properties: str, name: str, default: str) -> str | None:
+    setting = node.find(f"{WORD}{properties}/{WORD}{name}")
+    return None if setting is None else setting.get(f"{WORD}val", default)
+
+
+def _table_row(row: Element, above: Mapping[int, str]) -> dict[int, str]:
+    """A row's texts by grid column. Cells merged across repeat their text, and cells merged down take it over."""
+    first = int(_setting(row, "trPr", "gridBefore", "0") or 0)
+    texts: dict[int, str] = {}
+    for cell in row.iterfind(f"{WORD}tc"):
+        column = first + len(texts)
+        text = "\n".join(map(_paragraph_text, cell.iterfind(f"{WORD}p")))
+        if _setting(cell, "tcPr", "vMerge", "continue") == "continue":
+            text = above.get(column, text)
+        texts.update(dict.fromkeys(range(column, column + int(_setting(cell, "tcPr", "gridSpan", "1") or 1)), text))
+    return texts
+
+
+def document_blocks(content: bytes) -> Iterator[Content]:
+    """The top-level paragraphs and table rows of a Word file, with their block and row numbers."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    body, paragraph, table, row = (WORD + tag for tag in ("body", "p", "tbl", "tr"))
+    document = _related_parts(archive, "")["officeDocument"]
+    block_no, row_no, above = 0, 0, {}
+    for element in _stream(archive, document, (body, paragraph), (body, table), (body, table, row)):
+        if element.tag == row:
+            above = _table_row(element, above)
+            yield block_no, row_no, None, list(above.values())
+            row_no += 1
+            continue
+        if element.tag == paragraph:
+            yield block_no, 0, _paragraph_text(element), None
+        block_no, row_no, above = block_no + 1, 0, {}
+
+
+def _contents(file: Mapping, layouts: Mapping[tuple[str, str], Layout]) -> Iterator[Content]:
+    if file["format"] == "docx":
+        return document_blocks(file["content"])
+    layout = layouts.get((file["format"], file["kind"]))
+    if layout is None:
+        raise ValueError(f"no {file['format']} file is expected to be of kind {file['kind']}")
+    if file["format"] == "xlsx":
+        return _under_headers(sheet_rows(file["content"], layout.sheet), 1, layout)
+    return _under_headers(csv_rows(file["content"]), 0, layout)
+
+
+def _to_batch(file: Mapping, rows: Iterable[Content], status: str | None = None, cause: str | None = None) -> pa.RecordBatch:
+    contents = list(zip(*rows, strict=True))
+    labels = file["path"], file["book"], file["format"], file["kind"], status, cause
+    return pa.record_batch([*([label] * len(contents[0]) for label in labels), *contents], schema=DECODED)
+
+
+def decode_batches(files: Iterable[pa.RecordBatch], layouts: Mapping[tuple[str, str], Layout]) -> Iterator[pa.RecordBatch]:
+    """Decode each file. Its rows are released only when it has been read to the end, so a damaged file gives none."""
+    no_content = [(None, None, None, None)]
+    for batch in files:
+        for index in range(batch.num_rows):
+            (file,) = batch.slice(index, 1).to_pylist()
+            try:
+                decoded = [_to_batch(file, rows) for rows in batched(_contents(file, layouts), ROWS_PER_BATCH)]
+                decoded.append(_to_batch(file, no_content, "ok"))
+            except MissingHeadersError as error:
+                decoded = [_to_batch(file, no_content, "bad_header", str(error))]
+            except DAMAGE as error:
+                decoded = [_to_batch(file, no_content, "unreadable", f"{type(error).__name__}: {error}")]
+            yield from decoded
