@@ -9,7 +9,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from katauti.functions.dates import fiscal_year
 from katauti.functions.money import money_sum, percent_of, whole_sum
 from katauti.functions.pan import PAN_NOT_FOUND
 from katauti.functions.text import fold_upper
@@ -17,16 +16,14 @@ from katauti.operators import expenses
 from katauti.operators.expenses import is_applicable
 from katauti.operators.joins import lookup, stack
 from katauti.operators.rules import Rulebook
-from katauti.options import AuditOptions
+from katauti.options import COMPANY_YEAR, AuditOptions
 
 LIMIT_PERCENTS = (50, 100, 200)
-COMPANY_YEAR = ("company_number", "fiscal_year")
 
 
 def per_company_year(daybook: DataFrame, rules: Rulebook, options: AuditOptions) -> DataFrame:
     """Spend and tax per vendor and section when each company and fiscal year has its own limits and thresholds."""
-    dated = daybook.withColumn("fiscal_year", fiscal_year("voucher_date"))
-    lines = expenses.withholding_lines(dated, rules, replace(options, limit_scope=COMPANY_YEAR))
+    lines = expenses.withholding_lines(daybook, rules, replace(options, limit_scope=COMPANY_YEAR))
     return lines.groupBy(*COMPANY_YEAR, "vendor", "section").agg(
         F.count("*").alias("lines"),
         F.count_if(is_applicable()).alias("applicable_lines"),

@@ -4,6 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from katauti.operators.joins import lacking_key, stack
+from katauti.storage import stage
+
 # Takes one row per uncached key (``ledger_key``, ``ledger``, ``first_seq``) and returns ``ledger_key`` and
 # ``section`` for those that it can answer. The others stay uncached and are asked about again in the next run.
 Classifier = Callable[[DataFrame], DataFrame]
+
+
+def in_turn(*classifiers: Classifier) -> Classifier:
+    """A classifier that asks each of these only about what the ones before it left open. Put the dearest last."""
+
+    def classify(uncached: DataFrame) -> DataFrame:
+        answers = []
+        for classifier in classifiers:
+            answers.append(stage(classifier(uncached).select("ledger_key", "section"), "answers"))
+            uncached = lacking_key(uncached, answers[-1], ["ledger_key"])
+        return stack(*answers)
+
+    return classify

@@ -8,7 +8,7 @@ from katauti.functions.accounts import is_expense_line
 from katauti.functions.money import or_zero
 from katauti.functions.sections import NO_SECTION, section_or_none
 from katauti.functions.text import ledger_key, yes_no
-from katauti.operators.joins import lacking_key, lookup, stack
+from katauti.operators.joins import lookup, stack
 from katauti.operators.ordered import number_rows
 from katauti.operators.rules import cache_entries, cache_key, cached_sections
 from katauti.storage import stage
@@ -35,7 +35,9 @@ def representative_spelling(ledgers: DataFrame) -> DataFrame:
 
 def uncached_ledgers(ledgers: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per key of :func:`distinct_ledgers` that the cache lacks."""
-    return lacking_key(representative_spelling(ledgers), cache_entries(cache), ["ledger_key"])
+    # Spark would move an anti join down to the daybook's lines, and work out a key for each of them.
+    cached = cache_entries(cache).selectExpr("ledger_key", "true AS cached").distinct()
+    return lookup(representative_spelling(ledgers), cached, ["ledger_key"]).where("cached IS NULL").drop("cached")
 
 
 def in_batches(uncached: DataFrame, size: int = NAMES_PER_CALL) -> DataFrame:

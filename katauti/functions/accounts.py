@@ -1,9 +1,11 @@
 """What a daybook line is, judged by its group, ledger and party."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from katauti.functions.text import fold_lower, is_blank
+from katauti.functions.text import is_blank
 
 # Ledger groups, as the accounting system names them.
 EXPENSE_GROUPS = ("Direct Expenses", "Indirect Expenses", "Purchase Accounts", "Fixed Assets")
@@ -16,7 +18,8 @@ UNASSIGNED = "Unassigned"
 
 def in_groups(*groups: str) -> Column:
     """The line's group is one of these, ignoring case and padding."""
-    return fold_lower("ledger_group").isin([group.lower() for group in groups])
+    padding = r"\p{IsWhite_Space}*"
+    return F.col("ledger_group").rlike(rf"(?i)\A{padding}(?:{'|'.join(map(re.escape, groups))}){padding}\z")
 
 
 def is_expense_line() -> Column:
@@ -32,7 +35,7 @@ def is_tax_line() -> Column:
     """A posting of withheld tax other than tax on salaries. ``TDS-192`` is salary tax; ``TDS 192B`` is not."""
     name = F.upper("ledger")
     salary = name.rlike(r"SALARY|(?<![\p{L}0-9_])192(?![\p{L}0-9_])")
-    return name.contains("TDS") & in_groups(TAX_GROUP) & ~salary
+    return in_groups(TAX_GROUP) & name.contains("TDS") & ~salary
 
 
 def names_party() -> Column:

@@ -36,3 +36,8 @@ def parse_payment_date(text: Column) -> Column:
     """A real date written day-month-year, like ``1-4-2024`` or ``30-09-2024``; otherwise null."""
     shape = r"\A([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\z"
     return F.when(text.rlike(shape), F.regexp_replace(text, shape, "$3-$2-$1").try_cast("date"))
+
+
+def deposit_due_date(month: ColumnOrName) -> Column:
+    """When a month's withheld tax must be paid over: on the 7th of the next month, or for March on 30 April."""
+    return F.date_add(F.last_day(month), F.when(F.month(month) == 3, 30).otherwise(7))

@@ -14,17 +14,20 @@ WHITE_SPACE = (
 
 def strip(text: ColumnOrName) -> Column:
     """Text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is ten times dearer than seeing that both ends are visible ASCII already.
+    text = F.col(text) if isinstance(text, str) else text
+    is_tidy = text.between("!", "~") & text.cast("binary").substr(-1, 1).between(b"!", b"~")
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: ColumnOrName) -> Column:
     """Stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null and for text of only white space."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return ~F.rlike(text, F.lit(r"(?U)\S")).eqNullSafe(True)
 
 
 def fold_lower(text: ColumnOrName) -> Column:
@@ -44,8 +47,8 @@ def party_key(name: ColumnOrName) -> Column:
 
 def ledger_key(name: ColumnOrName) -> Column:
     """The key of a ledger in the section cache: ``Fix & Mend A/c`` gives ``fix mend ac``. It may be empty."""
-    plain = F.regexp_replace(F.lower(name), r"(?U)[^a-z0-9\s]+", "")
-    return F.trim(F.regexp_replace(plain, "[^a-z0-9]+", " "))
+    plain = F.array_join(F.regexp_extract_all(F.lower(name), F.lit(r"[a-z0-9 \p{IsWhite_Space}]+"), 0), "")
+    return F.array_join(F.regexp_extract_all(plain, F.lit("[a-z0-9]+"), 0), " ")
 
 
 def words(key: ColumnOrName) -> Column:

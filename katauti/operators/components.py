@@ -1,28 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour, or itself, with the least hash, and the edges are rewritten between
-those leaders. The graph shrinks by a constant factor whatever its shape, so a chain of any length takes a
-logarithmic number of passes and the total work is linear. A node's neighbours are only ever aggregated, so hubs
-cost nothing extra.
+In each pass every node draws a hash and joins the neighbour, or itself, with the least one, and the edges are
+rewritten between those leaders. The graph shrinks by a constant factor whatever its shape, so a chain of any length
+takes a logarithmic number of passes and the total work is linear. A node's neighbours are only ever aggregated, so
+hubs cost nothing extra. Each task first shortens the paths among its own edges, which saves most of the passes.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from katauti.operators import stars
 from katauti.operators.joins import lookup
 from katauti.storage import stage
 
+cloudpickle.register_pickle_by_value(stars)
 
-def _simplify(edges: DataFrame) -> DataFrame:
+
+def _with_draws(edges: DataFrame, seed: int) -> DataFrame:
+    return edges.selectExpr(
+        f"xxhash64({seed}, left) AS left_draw", "left", f"xxhash64({seed}, right) AS right_draw", "right"
+    )
+
+
+def _simplify(edges: DataFrame, seed: int) -> DataFrame:
     ordered = edges.where("left != right").selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
-    return stage(ordered.distinct(), "edges")
+    return stage(_with_draws(ordered.distinct(), seed).mapInArrow(stars.to_stars, "left string, right string"), "edges")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
+    ends = _with_draws(edges, seed).selectExpr(
         "explode(array(left, right)) AS node",
-        f"least(named_struct('draw', xxhash64({seed}, left), 'node', left),"
-        f" named_struct('draw', xxhash64({seed}, right), 'node', right)) AS choice",
+        "least(struct(left_draw AS draw, left AS node), struct(right_draw AS draw, right AS node)) AS choice",
     )
     return stage(ends.groupBy("node").agg(F.min("choice")["node"].alias("component")), "leaders")
 
@@ -34,15 +43,13 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of ``left`` and ``right`` nodes, each linked ``node`` with one member that names its ``component``."""
-    passes = []
-    edges = _simplify(edges)
-    while True:
+    """From links between ``left`` and ``right`` names, each linked ``node`` with a member naming its ``component``."""
+    passes: list[DataFrame] = []
+    edges = _simplify(edges, seed=0)
+    while not passes or not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges = _simplify(_follow(_follow(edges, "left", leaders), "right", leaders))
-        if edges.isEmpty():
-            break
+        edges = _simplify(_follow(_follow(edges, "left", leaders), "right", leaders), seed=len(passes))
     components = passes.pop()
     for leaders in reversed(passes):
         components = _follow(leaders, "component", components)

@@ -1,21 +1,24 @@
 """Ordered window functions for groups that are too large for one task.
 
-A Spark window sends a whole group to one task, and adaptive execution never splits it. Here the sort order is
-cut into slices of about equal size at sampled keys. Each slice of a group gets a window of its own, and what the
-earlier slices contribute (a sum, a count, a last value) is joined in from a table with at most one row per cut.
+A Spark window sends a whole group to one task, and adaptive execution never splits it. Here a sample shows which
+groups are larger than a task's fair share, and these are cut into slices at sampled keys. Each slice gets a window
+of its own, and what the group's earlier slices contribute (a sum, a count, a last value) is joined in from a table
+with one row per cut. When no group is that large, what remains is the plain window.
 
 Any set of cuts gives the exact result, and the cuts are constants in the plan, so a task that is run again after
 the loss of an executor puts every row in the same slice.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-# These two bound the sample that reaches the application and the table that is broadcast.
+from katauti.operators.joins import stack
+
+# These two bound the sample that is collected and the table of carries that is broadcast.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 16
 
@@ -32,7 +35,7 @@ class SlicedWindow:
 
     Args:
         outline: A cheaper frame with similar keys, to take the sample from instead.
-        slices: The number of slices; by default the session's number of shuffle partitions.
+        slices: The number of fair shares; by default the session's number of shuffle partitions.
     """
 
     def __init__(
@@ -45,28 +48,24 @@ class SlicedWindow:
         slices: int | None = None,
     ):
         self._source = source
-        self._group = F.struct(*groups) if groups else F.lit(0)
-        self._place = F.struct(*order)
-        self._key = F.struct(self._group.alias("group"), self._place.alias("place"))
+        group = f"struct({', '.join(groups)})" if groups else "0"
+        self._key = F.expr(f"named_struct('group', {group}, 'place', struct({', '.join(order)}))")
+        self._key_type = source.select(self._key).schema[0].dataType.simpleString()
+        slices = min(slices or int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+        self._cuts = self._choose_cuts(source if outline is None else outline, [*groups, *order], slices)
         self._window = Window.partitionBy("_slice", *groups).orderBy(*order)
         self._earlier_rows = self._window.rowsBetween(Window.unboundedPreceding, -1)
 
-        slices = min(slices or int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        cuts = self._sample_cuts(source if outline is None else outline, [*groups, *order], slices)
-        key_type = source.select(self._key).schema[0].dataType
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type)))
-        self._slice = self._count_cuts_before(len(cuts))
-
     def sum_before(self, value: str, into: str) -> DataFrame:
         """Add the sum of ``value`` over the group's earlier rows, 0 on its first row."""
-        rows = self._with_carries(self._source, {into: F.sum(value)}, F.sum)
+        rows = self._with_carries(self._source, {into: f"sum({value})"}, F.sum)
         zero = F.lit(0)
         total = F.coalesce(F.sum(value).over(self._earlier_rows), zero) + F.coalesce(into, zero)
         return rows.withColumn(into, total).drop("_slice")
 
     def last_before(self, columns: Mapping[str, str]) -> DataFrame:
         """For each ``value: into`` pair, add the last non-null value among the group's earlier rows."""
-        lasts = {into: F.max_by(value, F.when(F.isnotnull(value), self._place)) for value, into in columns.items()}
+        lasts = {into: f"max_by({value}, nvl2({value}, _key.place, NULL))" for value, into in columns.items()}
         rows = self._with_carries(self._source, lasts, _last_present)
         return rows.withColumns(
             {into: F.coalesce(_last_present(value).over(self._earlier_rows), into) for value, into in columns.items()}
@@ -77,51 +76,61 @@ class SlicedWindow:
 
         ``rows`` may be the source's rows with further, costly columns; it is then read only once.
         """
-        rows = self._with_carries(self._source if rows is None else rows, {into: F.count("*")}, F.sum)
-        return rows.withColumn(into, F.rank().over(self._window) + F.coalesce(into, F.lit(0))).drop("_slice")
+        rows = self._with_carries(self._source if rows is None else rows, {into: "count(*)"}, F.sum)
+        position = F.rank().over(self._window) + F.expr(f"coalesce({into}, 0L)")
+        return rows.withColumn(into, position).drop("_slice")
 
-    def _sample_cuts(self, rows: DataFrame, columns: Sequence[str], slices: int) -> list[str]:
-        """Evenly spaced keys, as JSON, from a sample of fixed size: the row with the least hash in each bucket."""
+    def _choose_cuts(self, rows: DataFrame, columns: Sequence[str], slices: int) -> list[str]:
+        """Sorted keys, as JSON, from a sample of fixed size: the row with the least hash in each of some buckets."""
         size = slices * SAMPLES_PER_SLICE
         sample = (
             rows.withColumn("_draw", F.xxhash64(self._key))
             .groupBy(F.expr(f"pmod(_draw, {size})"))
-            .agg(*(F.expr(f"min_by(`{column}`, _draw) AS `{column}`") for column in columns))
-            .orderBy(self._key)
+            .agg(*(F.expr(f"min_by({column}, _draw) AS {column}") for column in columns))
+            .select(self._key.alias("key"))
+            .orderBy("key")
             .limit(size)
-            .select(F.to_json(self._key))
+            .selectExpr("xxhash64(key.group) AS group", "to_json(key) AS key")
             .collect()
         )
-        step = max(1, math.ceil(len(sample) / slices))
-        return [row[0] for row in sample[step::step]]
-
-    def _count_cuts_before(self, cuts: int) -> Column:
-        """A row's slice: the number of cuts at or before its key, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(max(1, cuts.bit_length())))])
+        share = max(1, math.ceil(len(sample) / slices))
+        sizes = Counter(row.group for row in sample)
+        return [row.key for row in sample[share::share] if sizes[row.group] > share]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) <= self._key, passed + stride).otherwise(passed)
+    def _as_array(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self._key_type}>")
 
-        return F.aggregate(strides, F.lit(0), advance)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_key``, and as ``_slice`` the number of cuts at or before it.
 
-    def _with_carries(
-        self, rows: DataFrame, summaries: Mapping[str, Column], combine: Callable[[str], Column]
-    ) -> DataFrame:
+        This is a binary search with one projection per bit, which unlike a lambda stays in generated code.
+        """
+        rows = rows.withColumns({"_key": self._key, "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivots = self._as_array(self._cuts[(1 << bit) - 1 :: 2 << bit])
+            passed = F.when(F.get(pivots, "_slice") <= F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + passed)
+        return rows
+
+    def _with_carries(self, rows: DataFrame, summaries: Mapping[str, str], combine: Callable[[str], Column]) -> DataFrame:
         """Add ``_slice`` and, under each summary's name, its combination over the group's earlier slices."""
-        # Only the group in which a cut falls runs on into the next slice, so there is at most one row per cut.
-        cut_group = F.get(self._cuts, "_slice")["group"]
-        up_to_slice = Window.partitionBy("_cut_group").orderBy("_slice")
+        if not self._cuts:
+            return rows.withColumns({"_slice": F.lit(0), **dict.fromkeys(summaries, F.lit(None))})
+        # Only the group in which a cut falls runs on into the next slice. Slices without rows pass its carry on.
+        every_cut = rows.sparkSession.range(len(self._cuts), numPartitions=1).selectExpr("int(id) AS _slice")
+        cut_group = F.get(self._as_array(self._cuts), "_slice")["group"]
+        up_to_cut = Window.partitionBy("_cut_group").orderBy("_slice")
         carries = (
-            self._source.withColumn("_slice", self._slice)
-            .where(self._group == cut_group)
+            stack(self._with_slice(self._source), every_cut)
+            .withColumn("_runs_on", F.col("_key.group") == cut_group)
             .groupBy("_slice")
-            .agg(cut_group.alias("_cut_group"), *(summary.alias(name) for name, summary in summaries.items()))
-            .withColumns({name: combine(name).over(up_to_slice) for name in summaries})
+            .agg(*(F.expr(f"{summary} FILTER (WHERE _runs_on) AS {name}") for name, summary in summaries.items()))
+            .withColumn("_cut_group", cut_group)
+            .withColumns({name: combine(name).over(up_to_cut) for name in summaries})
             .withColumnRenamed("_slice", "_cut")
         )
-        runs_on = F.expr("_slice <=> _cut + 1") & self._group.eqNullSafe(F.col("_cut_group"))
-        sliced = rows.withColumn("_slice", self._slice)
-        return sliced.join(F.broadcast(carries), runs_on, "left").drop("_cut", "_cut_group")
+        follows_cut = F.expr("_slice <=> _cut + 1 AND _key.group <=> _cut_group")
+        return self._with_slice(rows).join(F.broadcast(carries), follows_cut, "left").drop("_key", "_cut", "_cut_group")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], into: str, groups: Sequence[str] = ()) -> DataFrame:

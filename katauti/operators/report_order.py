@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from katauti.functions.sections import PURCHASE_SECTION
 from katauti.operators.ordered import SlicedWindow
 
-# The filing report goes by month label as text (APR-24, AUG-24, DEC-24), not by the calendar.
+# Both reports go by month label as text (APR-24, AUG-24, DEC-24), not by the calendar.
+BOOKS_ORDER = ("month_label", "vendor", "section")
 FILING_ORDER = ("month_label", "vendor", "pan")
-SUMMARY_ORDER = ("vendor", "pan")
 
 
 def with_position(df: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:

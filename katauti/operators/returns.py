@@ -5,6 +5,7 @@ merged across the table) sets the vendor, and the rows below are that vendor's d
 the next table. Both are carried forward with a sliced window, so one document may be of any length.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,29 +58,74 @@ def vendor_banner(text: Column, layout: ReturnLayout = DEFAULT_LAYOUT) -> Column
     return F.when(text.rlike(layout.banner), F.struct(strip_to_null(name).alias("vendor"), pan.alias("pan")))
 
 
+def _cell_text(cell: Column) -> Column:
+    return strip(F.coalesce(cell, F.lit("")))
+
+
 def bind_return_headers(blocks: DataFrame) -> DataFrame:
-    """The body rows of deduction tables, with their stripped ``texts`` and the ``positions`` of the five columns.
+    """The body rows of deduction tables, each with the ``positions`` of the five columns in its table.
 
     Positions count from 1, with 0 for a missing header; a repeated header stands for its last column.
     """
-    texts = F.transform(F.coalesce("cells", F.array()), lambda cell: strip(F.coalesce(cell, F.lit(""))))
-    rows = blocks.where("kind = 'table_row'").withColumn("texts", texts)
+    rows = blocks.where("kind = 'table_row'")
 
     def last_position(header: Column) -> Column:
-        from_end = F.array_position(F.reverse("texts"), header)
-        return F.when(from_end > 0, F.size("texts") + 1 - from_end).otherwise(0).cast("int")
+        from_end = F.array_position("backwards", header)
+        return F.when(from_end > 0, F.size("backwards") + 1 - from_end).otherwise(0).cast("int")
 
-    headers = rows.where((F.col("row_no") == 0) & F.get("texts", 0).contains(TABLE_MARK)).select(
-        "source", "block_no", F.transform(F.lit(list(HEADERS.values())), last_position).alias("positions")
+    headers = (
+        rows.where((F.col("row_no") == 0) & F.get("cells", 0).contains(TABLE_MARK))
+        .withColumn("backwards", F.reverse(F.transform("cells", _cell_text)))
+        .select("source", "block_no", F.transform(F.lit(list(HEADERS.values())), last_position).alias("positions"))
     )
     return lookup(rows.where("row_no > 0"), headers, ["source", "block_no"], "inner")
 
 
-def rows_in_context(blocks: DataFrame, layout: ReturnLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The rows of deduction tables, other than banners, with the ``section``, ``vendor`` and ``pan`` in force.
+def _mark_banners(rows: DataFrame, layout: ReturnLayout) -> DataFrame:
+    """Add ``is_banner``, for a row whose cells are all equal or absent, and the ``new_party`` that it names."""
+    first = F.col("first_cell")
+    all_equal = F.forall(F.coalesce("cells", F.array()), lambda cell: _cell_text(cell) == first)
+    marked = rows.withColumn("first_cell", _cell_text(F.get("cells", 0))).withColumn("is_banner", all_equal)
+    return marked.withColumn("new_party", F.when(F.col("is_banner"), vendor_banner(first, layout)))
+
+
+def _parse_cells(rows: DataFrame) -> DataFrame:
+    """Add the five typed columns and the ``outcome``. Only rejected rows keep their ``cells``."""
+    cells = {
+        name: F.expr(f"if(positions[{n}] BETWEEN 1 AND size(cells), coalesce(get(cells, positions[{n}] - 1), ''), NULL)")
+        for n, name in enumerate(HEADERS)
+    }
+    date_text = F.col("payment_date")
+    parsed = (
+        rows.withColumns(cells)
+        .withColumns({name: strip(name) for name in HEADERS})
+        .withColumns(
+            {
+                "is_filler": date_text.rlike(r"(?i)\A(total|\z)"),
+                "payment_date": parse_payment_date(date_text),
+                "amount_paid": parse_amount("amount_paid"),
+                "tax": parse_amount("tax"),
+            }
+        )
+    )
+    outcome = (
+        F.when(F.col("is_banner") | F.col("is_filler"), FILLER)
+        .when(F.array_min("positions") == 0, "missing_header")
+        .when(F.array_max("positions") > F.size("cells"), "short_row")
+        .when(F.isnull("payment_date"), "bad_date")
+        .when(F.isnull("amount_paid") | F.isnull("tax"), "bad_amount")
+        .otherwise(FILED)
+    )
+    rejected_cells = F.when(~F.col("outcome").isin(FILED, FILLER), F.col("cells"))
+    return parsed.withColumn("outcome", outcome).withColumn("cells", rejected_cells)
+
+
+def read_return_rows(blocks: DataFrame, scope: Sequence[str] = (), layout: ReturnLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The rows of deduction tables other than banners, parsed, with the ``section``, ``vendor`` and ``pan`` in force.
 
     Every heading clears the vendor, a banner without a valid PAN changes nothing, and tables above the first
-    heading are dropped.
+    heading are dropped. A row's ``outcome`` is ``filed``, ``filler`` for a total or an empty date, or else the reason
+    for rejecting it.
     """
     nobody = F.expr("named_struct('vendor', string(NULL), 'pan', string(NULL))")
     headings = (
@@ -87,50 +133,16 @@ def rows_in_context(blocks: DataFrame, layout: ReturnLayout = DEFAULT_LAYOUT) ->
         .select(*ROW_KEY, section_heading(strip("text"), layout).alias("new_section"), nobody.alias("new_party"))
         .where("new_section IS NOT NULL")
     )
-    is_banner = F.size(F.array_distinct("texts")) <= 1
-    rows = bind_return_headers(blocks).withColumns(
-        {"is_detail": ~is_banner, "new_party": F.when(is_banner, vendor_banner(F.get("texts", 0), layout))}
-    )
+    rows = _parse_cells(_mark_banners(bind_return_headers(blocks), layout))
     window = SlicedWindow(stack(rows, headings), ["source"], ["block_no", "row_no"], outline=blocks)
     return (
         window.last_before({"new_section": "section", "new_party": "party"})
-        .where("is_detail AND section IS NOT NULL")
-        .withColumns({"vendor": F.col("party.vendor"), "pan": F.col("party.pan")})
-    )
-
-
-def read_return_rows(blocks: DataFrame, scope: tuple[str, ...] = (), layout: ReturnLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Parse every row in context and give it an ``outcome``: ``filed``, ``filler`` or the reason for rejecting it.
-
-    Totals and rows with an empty date are fillers. Only rejected rows keep their ``cells``.
-    """
-    cells = {name: F.expr(f"get(texts, positions[{index}] - 1)") for index, name in enumerate(HEADERS)}
-    rows = rows_in_context(blocks, layout).withColumns(cells)
-    date_text = F.col("payment_date")
-    parsed = rows.withColumns(
-        {
-            "is_filler": (date_text == "") | F.lower(date_text).startswith("total"),
-            "payment_date": parse_payment_date(date_text),
-            "amount_paid": parse_amount("amount_paid"),
-            "tax": parse_amount("tax"),
-        }
-    )
-    outcome = (
-        F.when(F.col("is_filler"), FILLER)
-        .when(F.array_min("positions") == 0, "missing_header")
-        .when(F.array_max("positions") > F.size("texts"), "short_row")
-        .when(F.isnull("payment_date"), "bad_date")
-        .when(F.isnull("amount_paid") | F.isnull("tax"), "bad_amount")
-        .otherwise(FILED)
-    )
-    return parsed.withColumn("outcome", outcome).selectExpr(
-        *scope,
-        *(*ROW_KEY, "section", "vendor", "pan", *HEADERS, "outcome"),
-        f"if(outcome IN ('{FILED}', '{FILLER}'), NULL, cells) AS cells",
+        .where("NOT is_banner AND section IS NOT NULL")
+        .selectExpr(*scope, *ROW_KEY, "section", "party.vendor", "party.pan", *HEADERS, "outcome", "cells")
     )
 
 
-def return_detail_rows(rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+def return_detail_rows(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The deductions among the result of :func:`read_return_rows`."""
     return (
         rows.where(F.col("outcome") == FILED)
@@ -143,12 +155,12 @@ def return_detail_rows(rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def rejected_rows(rows: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+def rejected_rows(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The rows that look like deductions but cannot be read, with the ``reason``."""
     rejected = rows.where(~F.col("outcome").isin(FILED, FILLER))
     return rejected.selectExpr(*scope, *ROW_KEY, "section", "vendor", "outcome AS reason", "cells")
 
 
-def parse_returns(blocks: DataFrame, scope: tuple[str, ...] = (), layout: ReturnLayout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_returns(blocks: DataFrame, scope: Sequence[str] = (), layout: ReturnLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per deduction in any number of returns. Repeated deductions all count."""
     return return_detail_rows(read_return_rows(blocks, scope, layout), scope)

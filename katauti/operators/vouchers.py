@@ -18,7 +18,7 @@ from katauti.functions.accounts import (
     is_tax_line,
     names_party,
 )
-from katauti.functions.dates import month_bucket
+from katauti.functions.dates import fiscal_year, month_bucket
 from katauti.functions.money import or_zero
 from katauti.functions.pan import PAN_NOT_FOUND
 from katauti.functions.text import party_key
@@ -39,9 +39,9 @@ def tax_lines(daybook: DataFrame) -> DataFrame:
 
 
 def expense_lines(daybook: DataFrame) -> DataFrame:
-    """Expense lines with their ``month``. Debits are negative in the books, so ``amount`` is negated into spend."""
-    lines = keyed_lines(daybook).where(is_expense_line())
-    return lines.withColumns({"month": month_bucket("voucher_date"), "amount": -or_zero("amount")})
+    """Expense lines with their period. Debits are negative in the books, so ``amount`` is negated into spend."""
+    periods = {"month": month_bucket("voucher_date"), "fiscal_year": fiscal_year("voucher_date")}
+    return keyed_lines(daybook).where(is_expense_line()).withColumns({**periods, "amount": -or_zero("amount")})
 
 
 def with_roles(daybook: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
+COMPANY_YEAR = ("company_number", "fiscal_year")
+
 
 @dataclass(frozen=True)
 class AuditOptions:
@@ -16,8 +18,8 @@ class AuditOptions:
             section, so by default it repeats on every section row and summaries count it each time.
         scope: Columns that every input carries and that separate unrelated books. They become part of every
             join and grouping key, so one job can audit many taxpayers.
-        limit_scope: Daybook columns, such as company and fiscal year, within which vendor totals start anew
-            while the master and the rules stay shared.
+        limit_scope: Columns of the expense lines, such as ``COMPANY_YEAR``, within which vendor totals start
+            anew while the master and the rules stay shared.
     """
 
     large_buyer: bool = False

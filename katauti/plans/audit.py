@@ -3,6 +3,7 @@
 import hashlib
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,13 @@ REPORTS = {
 }
 
 
+def with_stored_tables(inputs: AuditInputs, folder: OutputFolder) -> AuditInputs:
+    """Where no daybook, master or cache is given, take the one that an earlier step stored in ``folder``."""
+    stored = {table.name: folder.read(table.name) for table in (DAYBOOK, LEDGER_MASTER) if folder.has(table.name)}
+    stored["section_cache"] = SnapshotTable(folder, results.SECTION_CACHE).read()
+    return replace(inputs, **{name: table for name, table in stored.items() if getattr(inputs, name) is None})
+
+
 @dataclass(frozen=True)
 class Progress:
     """The record of which steps have finished, and what they wrote, for one ``setup`` of inputs and options."""
@@ -87,6 +95,10 @@ class Audit:
     classifier: Classifier | None = None
     extract_again: bool = False
 
+    def __post_init__(self) -> None:
+        if self.options.scope:
+            raise AuditError("This audit covers one taxpayer; audit several books with audit_book_folders.")
+
     @property
     def folder(self) -> OutputFolder:
         return OutputFolder(self.spark, self.output)
@@ -140,7 +152,7 @@ class Audit:
                 return steps.run_filing_reconciliation(spark, output, options)
 
     def _extract(self) -> JobResult:
-        def land(name: str, extract) -> DataFrame:
+        def land(name: str, extract: Callable[..., JobResult]) -> DataFrame:
             if self.extract_again or not self.folder.has(name):
                 return extract(self.spark, getattr(self.inputs, name), self.output)[name]
             logger.info("Using the %s that an earlier run landed.", name)
@@ -154,12 +166,8 @@ class Audit:
         return JobResult({DAYBOOK.name: daybook, LEDGER_MASTER.name: master})
 
     def _stored_inputs(self) -> AuditInputs:
-        return replace(
-            self.inputs,
-            daybook=self.folder.read(DAYBOOK.name),
-            ledger_master=self.folder.read(LEDGER_MASTER.name),
-            section_cache=SnapshotTable(self.folder, results.SECTION_CACHE).read(),
-        )
+        superseded = replace(self.inputs, daybook=None, ledger_master=None, section_cache=None)
+        return with_stored_tables(superseded, self.folder)
 
     def _sum_up(self) -> JobResult:
         stored = self._stored_inputs()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from katauti.concurrency import concurrently
 from katauti.operators import exceptions, reconcile
-from katauti.operators.booked import booked_tax, tax_vouchers
+from katauti.operators.booked import booked_auto, booked_tax, tax_vouchers
 from katauti.operators.expenses import compute_withholding
 from katauti.operators.joins import having_key, stack
 from katauti.operators.returns import read_return_rows, rejected_rows, return_detail_rows
@@ -20,12 +20,12 @@ from katauti.operators.rules import Rulebook
 from katauti.options import DEFAULT_OPTIONS, AuditOptions
 from katauti.plans import results
 from katauti.plans.results import JobResult, finished
+from katauti.schemas import BOOK
 from katauti.sinks.tables import OutputFolder
 from katauti.sources import files
 from katauti.sources.files import DecodedFiles, FileKind, decode_files, read_files
 from katauti.storage import stage
 
-BOOK = ("book",)
 BOOK_STATUS = "book_status"
 
 
@@ -108,6 +108,29 @@ class Books:
         filed = return_detail_rows(return_rows, BOOK)
         return stage(reconcile.reconcile_three_way(expenses, booked, filed, self.options), "filing-report")
 
+    @cached_property
+    def books_report(self) -> DataFrame:
+        expenses, booked, _ = self._facts
+        return stage(reconcile.reconcile_two_way(expenses, booked, self.options), "books-report")
+
+    def scorecards(self) -> DataFrame:
+        """Per ready book, its three totals with every rupee counted once, and how many rows need a closer look."""
+        expenses, booked, return_rows = self._facts
+        counts = {
+            "flagged_rows": self.books_report.where("flagged"),
+            "missing_pans": exceptions.missing_pan(expenses, BOOK),
+            "rejected_rows": rejected_rows(return_rows, BOOK),
+        }
+        facts = stack(
+            self.status.where("ready").select("book"),
+            expenses.selectExpr("book", "tax AS calculated"),
+            booked_auto(booked).selectExpr("book", "tax AS booked"),
+            return_detail_rows(return_rows, BOOK).selectExpr("book", "tax AS filed"),
+            *(rows.selectExpr("book", f"1 AS {name}") for name, rows in counts.items()),
+        )
+        totals = reconcile.sums("calculated", "booked", "filed")
+        return facts.groupBy("book").agg(*totals, *(F.count(name).alias(name) for name in counts))
+
     def reports(self) -> dict[str, DataFrame]:
         expenses, booked, return_rows = self._facts
         return {
@@ -121,7 +144,7 @@ class Books:
             results.MULTI_CREDITOR_LINES: exceptions.multi_creditor_vouchers(self.daybook, BOOK),
             results.UNCONSIDERED_VOUCHERS: exceptions.unconsidered_vouchers(tax_vouchers(self.daybook, BOOK), BOOK),
             results.REJECTED_ROWS: rejected_rows(return_rows, BOOK),
-            results.BOOKS_REPORT: reconcile.reconcile_two_way(expenses, booked, self.options),
+            results.BOOKS_REPORT: self.books_report,
             results.FILING_REPORT: self.filing_report,
         }
 

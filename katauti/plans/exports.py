@@ -1,14 +1,18 @@
 """Publish reports for people: ordered CSV folders, and a workbook for each book."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from katauti.concurrency import concurrently
 from katauti.operators.joins import stack
-from katauti.operators.reconcile import sums, vendor_pan_summary
-from katauti.operators.report_order import FILING_ORDER, SUMMARY_ORDER, order_expenses, with_position
+from katauti.operators.reconcile import sums, vendor_pan_summary, vendor_summary
+from katauti.operators.report_order import BOOKS_ORDER, FILING_ORDER, order_expenses, with_position
+from katauti.options import AuditOptions
 from katauti.plans.results import JobResult, finished
-from katauti.schemas import MONEY_SUM, Field, Table
+from katauti.schemas import BOOK, MONEY_SUM, Field, Table
 from katauti.sinks.csv_reports import write_csv_report
 from katauti.sinks.tables import OutputFolder
 from katauti.sinks.workbooks import ROWS_PER_SHEET, Sheet, write_workbooks
@@ -18,63 +22,102 @@ from katauti.storage import stage
 EXPENSE_CSV = "expense_report"
 FILING_CSV = "filing_report/monthly"
 FILING_SUMMARY_CSV = "filing_report/vendor_pan_summary"
-WORKBOOKS = "workbooks"
-WORKBOOK_FILES = "workbook_files"
-WORKBOOK_TOTALS = "workbook_totals"
 
-# Sheet names of a reconciliation workbook.
-MONTHLY_SHEET = "Monthwise Reconciliation"
-SUMMARY_SHEET = "Vendor-PAN Summary"
 
-TAX_FIGURES = {"calculated": "bigint", "booked": MONEY_SUM, "filed": MONEY_SUM}
+@dataclass(frozen=True)
+class Workbook:
+    """A kind of two-sheet workbook: a report in reading ``order``, and its summary over all months.
+
+    Files go to the folder ``name``. The table ``<name>_files`` lists those of the last run, and ``<name>_totals``
+    has the sums of the ``figures`` as read back from them.
+    """
+
+    name: str
+    report_sheet: str
+    summary_sheet: str
+    order: tuple[str, ...]
+    summarise: Callable[[DataFrame], DataFrame]
+    figures: tuple[str, ...]
+
+    @property
+    def files_table(self) -> str:
+        return f"{self.name}_files"
+
+    @property
+    def totals_table(self) -> str:
+        return f"{self.name}_totals"
+
+
+FILING_WORKBOOK = Workbook(
+    name="filing_workbooks",
+    report_sheet="Monthwise Reconciliation",
+    summary_sheet="Vendor-PAN Summary",
+    order=FILING_ORDER,
+    summarise=lambda report: vendor_pan_summary(report, BOOK),
+    figures=("calculated", "booked", "filed"),
+)
+
+BOOKS_WORKBOOK = Workbook(
+    name="books_workbooks",
+    report_sheet="Month-wise Reco",
+    summary_sheet="Vendor-wise Summary",
+    order=BOOKS_ORDER,
+    summarise=lambda report: vendor_summary(report, AuditOptions(scope=BOOK)),
+    figures=("calculated", "booked", "difference"),
+)
 
 
 def export_expense_report(expenses: DataFrame, output: str) -> JobResult:
     """Publish a stored expense table as CSV, goods purchases first."""
-    published = write_csv_report(order_expenses(expenses), f"{output}/{EXPENSE_CSV}", ["position"])
+    folder = OutputFolder(expenses.sparkSession, output)
+    published = write_csv_report(order_expenses(expenses), folder.claim(EXPENSE_CSV), ["position"])
     return finished("Expense report published", {EXPENSE_CSV: published})
 
 
 def export_filing_report(report: DataFrame, output: str) -> JobResult:
     """Publish a stored filing report and its summary as two CSV tables in one folder."""
-    by_name = [F.asc_nulls_last(column) for column in SUMMARY_ORDER]
+    folder = OutputFolder(report.sparkSession, output)
+    by_name = [F.asc_nulls_last(column) for column in FILING_ORDER[1:]]
     monthly, summary = concurrently(
-        report.sparkSession,
-        lambda: write_csv_report(with_position(report, FILING_ORDER), f"{output}/{FILING_CSV}", ["position"]),
-        lambda: write_csv_report(vendor_pan_summary(report), f"{output}/{FILING_SUMMARY_CSV}", by_name),
+        folder.spark,
+        lambda: write_csv_report(with_position(report, FILING_ORDER), folder.claim(FILING_CSV), ["position"]),
+        lambda: write_csv_report(vendor_pan_summary(report), folder.claim(FILING_SUMMARY_CSV), by_name),
     )
     return finished("Filing report published", {FILING_CSV: monthly, FILING_SUMMARY_CSV: summary})
 
 
 def _sheet(rows: DataFrame, order: tuple[str, ...]) -> Sheet:
     """Rows that tie in reading order follow their other columns; exact copies are told apart arbitrarily."""
-    columns = rows.columns[1:]
-    tie_breakers = {"_row": F.struct(*columns), "_copy": F.monotonically_increasing_id()}
-    distinct = stage(rows.withColumns(tie_breakers), "sheet")
-    return Sheet(with_position(distinct, [*order, *tie_breakers], ["book"]), columns)
-
-
-def workbook_totals(written: DataFrame, folder: str) -> DataFrame:
-    """Open the ``written`` workbooks again, and count and total each book's sheets from what they hold."""
-    figures = Table("sheet", tuple(Field(name, kind, name) for name, kind in TAX_FIGURES.items()), tuple(TAX_FIGURES))
-    sheets = [FileKind(name, WORKBOOK, "", figures, sheet=name) for name in (MONTHLY_SHEET, SUMMARY_SHEET)]
-    workbooks = read_files(written.sparkSession, folder, WORKBOOK).drop("book").join(written, "path")
-    decoded = decode_files(workbooks.withColumn("kind", F.explode(F.lit([sheet.name for sheet in sheets]))), sheets)
+    columns = [column for column in rows.columns if column not in BOOK]
+    distinct = stage(rows.withColumn("_copy", F.monotonically_increasing_id()), "sheet")
+    rest = F.struct(*(column for column in columns if column not in order), "_copy")
+    return Sheet(with_position(distinct.withColumn("_rest", rest), [*order, "_rest"], BOOK), columns)
+
+
+def _read_back_totals(workbook: Workbook, written: DataFrame, location: str) -> DataFrame:
+    """Open the ``written`` files again, and count and total each book's sheets from what they hold."""
+    fields = tuple(Field(name, "bigint" if name == "calculated" else MONEY_SUM, name) for name in workbook.figures)
+    names = [workbook.report_sheet, workbook.summary_sheet]
+    sheets = [FileKind(name, WORKBOOK, table=Table(name, fields, workbook.figures), sheet=name) for name in names]
+    files = read_files(written.sparkSession, location, WORKBOOK).drop("book").join(written, "path")
+    decoded = decode_files(files.withColumn("kind", F.explode(F.lit(names))), sheets)
     rows = stack(decoded.statuses().where("status = 'ok'"), *map(decoded.rows, sheets))
-    return rows.groupBy("book", F.col("kind").alias("sheet")).agg(F.count("seq").alias("data_rows"), *sums(*TAX_FIGURES))
+    per_sheet = rows.groupBy("book", F.col("kind").alias("sheet"))
+    return per_sheet.agg(F.count("seq").alias("data_rows"), *sums(*workbook.figures))
 
 
-def export_book_workbooks(
-    books: DataFrame, report: DataFrame, output: str, rows_per_sheet: int = ROWS_PER_SHEET
+def export_workbooks(
+    workbook: Workbook, books: DataFrame, report: DataFrame, output: str, rows_per_sheet: int = ROWS_PER_SHEET
 ) -> JobResult:
-    """Give every ready book a workbook with its rows of the filing report and their summary."""
+    """Give each of ``books`` a workbook with its rows of a stored report, even if it has none."""
     folder = OutputFolder(books.sparkSession, output)
     monthly, summary = concurrently(
         folder.spark,
-        lambda: _sheet(report, FILING_ORDER),
-        lambda: _sheet(vendor_pan_summary(report, ["book"]), SUMMARY_ORDER),
+        lambda: _sheet(report, workbook.order),
+        lambda: _sheet(workbook.summarise(report), workbook.order[1:]),
     )
-    sheets = {MONTHLY_SHEET: monthly, SUMMARY_SHEET: summary}
-    written = write_workbooks(books.where("ready"), sheets, folder.path(WORKBOOKS), rows_per_sheet)
-    tables = folder.write_report({WORKBOOK_FILES: written, WORKBOOK_TOTALS: workbook_totals(written, folder.path(WORKBOOKS))})
-    return finished("Workbooks published", tables, files=written.count())
+    location = folder.claim(workbook.name)
+    sheets = {workbook.report_sheet: monthly, workbook.summary_sheet: summary}
+    written = write_workbooks(books, sheets, location, rows_per_sheet)
+    tables = {workbook.files_table: written, workbook.totals_table: _read_back_totals(workbook, written, location)}
+    return finished("Workbooks published", folder.write_report(tables), files=written.count())

@@ -1,23 +1,34 @@
 """Land the accounting system's two tables, unchanged, so that the audit never has to ask it again."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from katauti import storage
+from katauti.errors import AuditError
 from katauti.functions.dates import month_bucket
 from katauti.plans.results import JobResult, finished
-from katauti.schemas import DAYBOOK, LEDGER_MASTER
+from katauti.schemas import DAYBOOK, LEDGER_MASTER, Table
 from katauti.sinks.tables import OutputFolder
 from katauti.sources.inputs import Source, read_input
 
 
+def _read_source(folder: OutputFolder, table: Table, source: Source) -> DataFrame:
+    if isinstance(source, str):
+        origin, target = (f"{storage.qualified(folder.spark, path)}/" for path in (source, folder.path(table.name)))
+        if origin.startswith(target):
+            raise AuditError(f"The {table.name} cannot be extracted from {source}, which the extract would replace.")
+    return read_input(folder.spark, table, source, complete=True)
+
+
 def extract_daybook(spark: SparkSession, source: Source, output: str) -> JobResult:
     """Copy every voucher line from a database or files into the ``daybook`` table, split by month."""
-    lines = read_input(spark, DAYBOOK, source, complete=True).withColumn("month", month_bucket("voucher_date"))
-    landed = OutputFolder(spark, output).write(DAYBOOK.name, lines, split_by=["month"])
+    folder = OutputFolder(spark, output)
+    lines = _read_source(folder, DAYBOOK, source).withColumn("month", month_bucket("voucher_date"))
+    landed = folder.write(DAYBOOK.name, lines, split_by=["month"])
     return finished("Daybook landed", {DAYBOOK.name: landed}, rows=landed.count(), columns=len(landed.columns))
 
 
 def extract_ledger_master(spark: SparkSession, source: Source, output: str) -> JobResult:
     """Copy the ledger list from a database or files into the ``ledger_master`` table."""
-    master = read_input(spark, LEDGER_MASTER, source, complete=True)
-    landed = OutputFolder(spark, output).write(LEDGER_MASTER.name, master)
+    folder = OutputFolder(spark, output)
+    landed = folder.write(LEDGER_MASTER.name, _read_source(folder, LEDGER_MASTER, source))
     return finished("Master landed", {LEDGER_MASTER.name: landed}, rows=landed.count(), columns=len(landed.columns))

@@ -91,11 +91,11 @@ def run_return_parsing(
     """Write the deductions of all returns. Rows and files that cannot be read are listed and do not stop the job."""
     if inputs.return_documents:
         documents = decode_files(read_files(spark, inputs.return_documents, DOCUMENT))
-        blocks, scope = documents.return_blocks(), ("book",)
+        blocks, scope = documents.return_blocks(), schemas.BOOK
         tables = {results.UNUSABLE_FILES: documents.unusable()}
     else:
-        blocks, scope = read_input(spark, schemas.RETURN_BLOCKS, inputs.return_blocks, scope=options.scope), options.scope
-        tables = {}
+        scope, tables = options.scope, {}
+        blocks = read_input(spark, schemas.RETURN_BLOCKS, inputs.return_blocks, scope=scope)
     rows = stage(read_return_rows(blocks, scope), "return-rows")
     tables |= {results.FILED: return_detail_rows(rows, scope), results.REJECTED_ROWS: rejected_rows(rows, scope)}
     tables = OutputFolder(spark, output).write_report(tables)

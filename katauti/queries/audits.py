@@ -16,6 +16,10 @@ def _audit(data: Dataset) -> audit.Audit:
     return audit.Audit(data.spark, data.inputs, data.output, LARGE_BUYER, LoggedReplies(data.read(CLASSIFIER_REPLIES)))
 
 
+def _export(workbook: exports.Workbook, books: book_folders.Books, report: DataFrame, output: str) -> DataFrame:
+    return exports.export_workbooks(workbook, books.status.where("ready"), report, output)[workbook.totals_table]
+
+
 def run_full_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole audit, and give the size and total of each report."""
     return _audit(Dataset(spark, folder)).run()[audit.OVERVIEW]
@@ -72,4 +76,16 @@ def export_book_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write a reconciliation workbook per ready book, and give the size and totals of each written sheet."""
     data = Dataset(spark, folder)
     books = book_folders.Books.load(spark, data.book_files)
-    return exports.export_book_workbooks(books.status, books.filing_report, data.output)[exports.WORKBOOK_TOTALS]
+    return _export(exports.FILING_WORKBOOK, books, books.filing_report, data.output)
+
+
+def export_variance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a workbook of calculated against booked tax per ready book, and give each sheet's size and totals."""
+    data = Dataset(spark, folder)
+    books = book_folders.Books.load(spark, data.book_files)
+    return _export(exports.BOOKS_WORKBOOK, books, books.books_report, data.output)
+
+
+def book_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ready book's totals and open points, for choosing which to review first."""
+    return book_folders.Books.load(spark, Dataset(spark, folder).book_files).scorecards()

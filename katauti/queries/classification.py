@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from katauti.classify import cache, learned
-from katauti.classify.keywords import review_keyword_rules
+from katauti.classify import cache, in_turn, learned
+from katauti.classify.keywords import KeywordRules, review_keyword_rules
 from katauti.classify.replies import LoggedReplies
-from katauti.classify.similar import similar_ledgers
+from katauti.classify.similar import NearestCached, similar_ledgers
 from katauti.plans import results, sections
 from katauti.queries.dataset import Dataset
 from katauti.schemas import CLASSIFIER_REPLIES, SECTION_CACHE, SECTION_KEYWORDS
@@ -64,3 +64,12 @@ def cross_validate_ledger_sections(spark: SparkSession, folder: str) -> DataFram
     """Each cached label beside what a model that has not seen it predicts."""
     data = Dataset(spark, folder)
     return sections.validate_section_model(spark, data.inputs.section_cache, data.output)[sections.CROSS_VALIDATION]
+
+
+def map_sections_offline(spark: SparkSession, folder: str) -> DataFrame:
+    """The section map without any hosted model: from the learned model, similar cached names, then keywords."""
+    data = Dataset(spark, folder)
+    model = sections.train_section_model(spark, data.inputs.section_cache, data.output)[sections.SECTION_MODEL]
+    keywords = KeywordRules(data.read(SECTION_KEYWORDS))
+    offline = in_turn(learned.LearnedModel(model), NearestCached(data.sections()), keywords)
+    return sections.map_sections(spark, data.inputs, data.output, offline)[results.SECTION_MAP]

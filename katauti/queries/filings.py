@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from katauti.analysis import filings
+from katauti.analysis import exposure, filings
 from katauti.concurrency import concurrently
-from katauti.operators import reconcile, returns
+from katauti.operators import reconcile, returns, rules
 from katauti.plans import results, steps
 from katauti.queries.dataset import Dataset
-from katauti.schemas import RETURN_BLOCKS
+from katauti.schemas import RETURN_BLOCKS, SECTION_RATES
 from katauti.sinks.tables import OutputFolder
 from katauti.sources.inputs import AuditInputs
 
 
 def return_row_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each table row of the returns with the section and vendor in force above it."""
-    rows = returns.rows_in_context(Dataset(spark, folder).read(RETURN_BLOCKS))
+    rows = returns.read_return_rows(Dataset(spark, folder).read(RETURN_BLOCKS))
     return rows.select(*returns.ROW_KEY, "section", "vendor", "pan")
 
 
@@ -33,7 +33,8 @@ def return_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def parse_return_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The deductions in every book's Word returns."""
     data = Dataset(spark, folder)
-    return steps.run_return_parsing(spark, AuditInputs(return_documents=data.book_files.returns), data.output)[results.FILED]
+    inputs = AuditInputs(return_documents=data.book_files.returns)
+    return steps.run_return_parsing(spark, inputs, data.output)[results.FILED]
 
 
 def filed_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +94,14 @@ def challan_summary(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_filed_deductions(spark: SparkSession, folder: str) -> DataFrame:
     """Deductions that are reported more than once."""
     return filings.repeated_deductions(Dataset(spark, folder).filed())
+
+
+def filed_rate_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    """Deductions whose filed tax is not the section's rate on the amount paid."""
+    data = Dataset(spark, folder)
+    return exposure.filed_rate_deviations(data.filed(), rules.clean_rates(data.read(SECTION_RATES)))
+
+
+def late_deposit_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """The tax deposited after its due date, with the interest on it, by month and section."""
+    return exposure.late_deposit_interest(Dataset(spark, folder).filed())

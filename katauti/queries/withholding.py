@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from katauti.analysis import what_if
+from katauti.analysis import exposure, what_if
 from katauti.functions.sections import PURCHASE_SECTION
 from katauti.operators import exceptions, expenses, reconcile, rules, vouchers
 from katauti.operators.joins import lookup
@@ -72,6 +72,11 @@ def missing_pan_vendors(spark: SparkSession, folder: str) -> DataFrame:
     return exceptions.missing_pan(Dataset(spark, folder).rated_lines())
 
 
+def missing_pan_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The further tax that is due if vendors without a PAN are taxed at the higher rate."""
+    return exposure.missing_pan_exposure(Dataset(spark, folder).expenses())
+
+
 def multi_creditor_vouchers(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the vouchers that have several creditor lines."""
     return exceptions.multi_creditor_vouchers(Dataset(spark, folder).daybook)

@@ -7,6 +7,9 @@ MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 PERCENT = "decimal(7,4)"
 
+# The scope that keeps apart the taxpayers whose files are audited together.
+BOOK = ("book",)
+
 
 class Field(NamedTuple):
     name: str

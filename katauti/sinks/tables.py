@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from katauti import storage
 from katauti.concurrency import concurrently
-from katauti.errors import MissingInputError
+from katauti.errors import AuditError, MissingInputError
 from katauti.operators.joins import having_key, lacking_key
 
 SCHEMA_MARKER = "_schema.json"
@@ -30,6 +30,16 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write a table to. Fails if something lies there that no earlier run has claimed."""
+        path = self.path(name)
+        parent, _, leaf = path.rpartition("/")
+        if not storage.exists(self.spark, claim := f"{parent}/.{leaf}.claimed"):
+            if storage.exists(self.spark, path):
+                raise AuditError(f"{path} was not written by an audit, so it will not be replaced.")
+            storage.write_marker(self.spark, claim, name)
+        return path
+
     def has(self, name: str) -> bool:
         return self._schema(name) is not None
 
@@ -76,7 +86,7 @@ class OutputFolder:
     def _store(self, name: str, df: DataFrame, split_by: Sequence[str], overwrite_mode: str) -> None:
         # Rebalancing gives each part few files, and shares a very large part among several tasks.
         writer = df.hint("rebalance", *split_by).write.partitionBy(*split_by) if split_by else df.write
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path(name))
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.claim(name))
         storage.write_marker(self.spark, f"{self.path(name)}/{SCHEMA_MARKER}", df.schema.json())
 
     def _schema(self, name: str) -> StructType | None:

@@ -41,7 +41,7 @@ class FileKind:
 
     name: str
     format: str
-    name_pattern: str
+    name_pattern: str = ""
     table: Table | None = None
     optional: bool = False
     sheet: str = "Sheet1"
@@ -52,7 +52,7 @@ class FileKind:
 
 DAYBOOK_FILE = FileKind("daybook", WORKBOOK, "day.?book", DAYBOOK)
 LEDGER_FILE = FileKind("ledger", WORKBOOK, "ledger", LEDGER_MASTER)
-RETURN_FILE = FileKind("return", DOCUMENT, "")
+RETURN_FILE = FileKind("return", DOCUMENT)
 RATES_FILE = FileKind("rates", CSV, "rates", SECTION_RATES)
 CACHE_FILE = FileKind("cache", CSV, "cache|mapping", SECTION_CACHE, optional=True)
 OVERRIDES_FILE = FileKind("overrides", CSV, "override|vendors", VENDOR_OVERRIDES, optional=True)
@@ -114,28 +114,34 @@ def label_files(files: DataFrame, folder: str, kind: FileKind | None = None) ->
     )
 
 
-def file_pattern(*file_formats: str) -> str:
-    """A glob for the given extensions in any case."""
+def scan_options(*file_formats: str) -> dict[str, str]:
+    """Options that make a scan find the files with these extensions, in any case and at any depth."""
     spellings = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in file_formats)
-    return f"*.{{{','.join(spellings)}}}"
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{{{','.join(spellings)}}}"}
 
 
 def is_file_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Unpacking costs far more than reading, so the files of a scan with few splits are dealt out to all cores."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() >= 2 * cores else files.repartition(cores, "path")
+
+
 def read_files(spark: SparkSession, location: str, *file_formats: str, kind: FileKind | None = None) -> DataFrame:
     """The files at a location: a ``.parquet`` table of files of one format, a directory tree, or one file."""
     if is_file_table(location):
         (file_format,) = file_formats
-        return read_table(spark, FILES, location).withColumn("format", F.lit(file_format))
+        return _spread(read_table(spark, FILES, location).withColumn("format", F.lit(file_format)))
     if not storage.exists(spark, location):
         raise MissingInputError(f"There is no file or folder at {location}.")
     folder = storage.qualified(spark, location)
     if storage.is_file(spark, location):
         folder = folder.rpartition("/")[0]
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=file_pattern(*file_formats))
-    return label_files(scan.load(location), folder, kind)
+    scan = spark.read.format("binaryFile").options(**scan_options(*file_formats))
+    return _spread(label_files(scan.load(location), folder, kind))
 
 
 @dataclass(frozen=True)
@@ -174,9 +180,5 @@ def decode_files(files: DataFrame, kinds: Sequence[FileKind] = KINDS) -> Decoded
     """Decode files of any mix of formats in one pass."""
     layouts = {(kind.format, kind.name): _layout(kind) for kind in kinds if kind.table}
     files = files.select("path", "book", "format", "kind", "content")
-    # Unpacking costs far more than reading, so a scan with few splits is spread over all cores first.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < 2 * cores:
-        files = files.repartition(cores, "path")
     decoded = files.mapInArrow(partial(formats.decode_batches, layouts=layouts), from_arrow_schema(formats.DECODED))
     return DecodedFiles(storage.stage(decoded, "decoded-files"))

@@ -71,19 +71,27 @@ class MissingHeadersError(Exception):
     """A grid lacks a header that its layout needs."""
 
 
-def _stream(archive: zipfile.ZipFile, part: str, *paths: tuple[str, ...]) -> Iterator[Element]:
-    """Each element whose tags below the root equal one of ``paths``, detached from the tree once it is complete."""
-    depths = {len(path) for path in paths}
-    ancestors: list[Element] = []
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+    """Each complete element with this tag, emptied after use."""
+    with archive.open(part) as xml:
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag == tag:
+                yield element
+                element.clear()
+
+
+def _elements_at(archive: zipfile.ZipFile, part: str, *paths: list[str]) -> Iterator[Element]:
+    """Each complete element whose tags below the root are one of ``paths``, emptied after use."""
+    tags: list[str] = []
     with archive.open(part) as xml:
         for event, element in ElementTree.iterparse(xml, ("start", "end")):
             if event == "start":
-                ancestors.append(element)
+                tags.append(element.tag)
                 continue
-            ancestors.pop()
-            if len(ancestors) in depths and (*(parent.tag for parent in ancestors[1:]), element.tag) in paths:
+            if tags[1:] in paths:
                 yield element
-                ancestors[-1].remove(element)
+                element.clear()
+            tags.pop()
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -108,9 +116,9 @@ def _sheet_cell(cell: Element, shared: list[str]) -> str | None:
     return shared[int(value)] if value and cell.get("t") == "s" else value
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -122,13 +130,13 @@ def sheet_rows(content: bytes, preferred: str) -> NumberedRows:
     parts = _related_parts(archive, workbook)
     sheets = ElementTree.fromstring(archive.read(workbook)).findall(f"{SHEET}sheets/{SHEET}sheet")
     sheet = next((sheet for sheet in sheets if sheet.get("name") == preferred), sheets[0])
-    strings = _stream(archive, parts["sharedStrings"], (f"{SHEET}si",)) if "sharedStrings" in parts else ()
+    strings = _elements(archive, parts["sharedStrings"], f"{SHEET}si") if "sharedStrings" in parts else ()
     shared = [_rich_text(item) for item in strings]
     number = 0
-    for row in _stream(archive, parts[sheet.attrib[RELATION_ID]], (f"{SHEET}sheetData", f"{SHEET}row")):
+    for row in _elements(archive, parts[sheet.attrib[RELATION_ID]], f"{SHEET}row"):
         number, column, values = int(row.get("r", number + 1)), 0, {}
         for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
+            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
             if value := _sheet_cell(cell, shared):
                 values[column] = value
         if values:
@@ -185,7 +193,7 @@ def document_blocks(content: bytes) -> Iterator[Content]:
     body, paragraph, table, row = (WORD + tag for tag in ("body", "p", "tbl", "tr"))
     document = _related_parts(archive, "")["officeDocument"]
     block_no, row_no, above = 0, 0, {}
-    for element in _stream(archive, document, (body, paragraph), (body, table), (body, table, row)):
+    for element in _elements_at(archive, document, [body, paragraph], [body, table], [body, table, row]):
         if element.tag == row:
             above = _table_row(element, above)
             yield block_no, row_no, None, list(above.values())

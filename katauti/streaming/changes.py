@@ -10,6 +10,7 @@ from katauti.functions.money import debit_sum
 from katauti.functions.text import names_that_hold
 from katauti.operators.changes import DELETED, IS_VERSIONED
 from katauti.schemas import DAYBOOK_CHANGES, MONEY_SUM
+from katauti.storage import stage
 from katauti.streaming.runtime import StreamJob, first_sightings
 from katauti.streaming.tables import KeyedTable
 
@@ -38,6 +39,7 @@ class VoucherVersionStream(StreamJob):
             F.count("line").alias("lines"),
             debit_sum(F.col("line.amount")).alias("debited"),
         )
+        arrived = stage(arrived, "versions", self.spark)
         versions = (
             arrived.unionByName(self.vouchers.rows_for(arrived, batch_id))
             .groupBy(*VERSION)

@@ -27,6 +27,7 @@ from katauti.streaming.runtime import StreamJob, first_sightings
 from katauti.streaming.tables import AppendTable, KeyedTable
 
 VENDOR_SECTION = ("vendor", "section")
+KEYS_PER_RANGE = 1024
 
 KEPT_LINE = ", ".join(f"{name} {kind}" for name, kind, _ in schemas.DAYBOOK.fields if name in schemas.DAYBOOK.needed)
 
@@ -36,10 +37,16 @@ def revised_vouchers(lines: DataFrame, batch_id: int, folder: OutputFolder) -> D
 
     The two states have a ``sign`` of 1 and -1. A batch operator that is run with ``sign`` as its scope thus gives
     what to add to the totals and what to take back, whatever a late line does to its voucher.
+
+    A small index records which ranges of voucher keys each batch holds, so only the earlier batches that can have
+    lines of these vouchers are read.
     """
     kept = AppendTable(folder, "voucher_lines", KEPT_LINE)
     arrived = kept.append(lines, batch_id)
-    earlier = having_key(kept.read(before=batch_id), arrived, ["voucher_key"])
+    index = AppendTable(folder, "voucher_ranges", "key_range bigint")
+    ranges = index.append(arrived.selectExpr(f"voucher_key div {KEYS_PER_RANGE} AS key_range").distinct(), batch_id)
+    related = having_key(index.read_batches(range(batch_id)), ranges, ["key_range"]).agg(F.collect_set("batch"))
+    earlier = having_key(kept.read_batches(related.first()[0]).drop("batch"), arrived, ["voucher_key"])
     states = arrived.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.explode(F.lit([1, -1]))))
     return conform_schema(states, schemas.DAYBOOK, scope=["sign"])
 

@@ -9,12 +9,11 @@ from katauti import storage
 from katauti.concurrency import concurrently
 from katauti.operators.joins import lacking_key
 from katauti.operators.returns import read_return_rows, rejected_rows, return_detail_rows
-from katauti.schemas import FILES, MONEY, MONEY_SUM
-from katauti.sources.files import DOCUMENT, decode_files, file_pattern, is_file_table, label_files
+from katauti.schemas import BOOK, FILES, MONEY, MONEY_SUM
+from katauti.sources.files import DOCUMENT, decode_files, is_file_table, label_files, scan_options
 from katauti.streaming.runtime import StreamJob
 from katauti.streaming.tables import AppendTable, KeyedTable
 
-BOOK = ("book",)
 ROW = "book string, source string, block_no int, row_no int"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -53,13 +52,13 @@ class ReturnIntakeStream(StreamJob):
     def stream(self) -> DataFrame:
         if is_file_table(self.source):
             return self.read_source(FILES).withColumn("format", F.lit(DOCUMENT))
-        options = {"recursiveFileLookup": True, "pathGlobFilter": file_pattern(DOCUMENT), **self.read_options}
-        scan = self.spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**options)
+        scan = self.reader(BINARY_FILE).format("binaryFile").options(**scan_options(DOCUMENT))
         return label_files(scan.load(self.source), storage.qualified(self.spark, self.source))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = lacking_key(batch, self.files.read(before=batch_id), ["path"]).dropDuplicates(["path"])
-        documents = decode_files(unseen)
+        unseen = lacking_key(batch, self.files.read(before=batch_id), ["path"])
+        spread = unseen.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        documents = decode_files(spread.dropDuplicates(["path"]))
         rows = storage.stage(read_return_rows(documents.return_blocks(), BOOK), "return-rows")
         filed = return_detail_rows(rows, BOOK)
         changes = filed.groupBy(*self.totals.keys).agg(

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from katauti import storage
 from katauti.errors import MissingInputError
@@ -17,6 +17,9 @@ from katauti.sinks.tables import OutputFolder
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default Spark skips a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, in the micro-batch in which the key first occurs.
@@ -66,7 +69,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the effect of one micro-batch. After a stop it may be called again for the same batch."""
+        """Store the effect of one micro-batch. After a stop it may be called again for the same batch.
+
+        A stream that keeps state must read its batch exactly once, and has adaptive execution switched off, so it
+        should stage the batch into ``self.spark`` before it does more.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -77,8 +84,7 @@ class StreamJob(ABC):
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with storage.releasing_scratch(self.spark):
-                # Once staged, the batch can be read many times, in a session that has adaptive execution on.
-                self.process(storage.stage(batch, "batch", self.spark), batch_id)
+                self.process(batch, batch_id)
 
         writer = self.stream().writeStream.outputMode("update").foreachBatch(process)
         with _state_on_disk(self.spark):
@@ -91,13 +97,16 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
+    def reader(self, schema: str) -> DataStreamReader:
+        if not storage.exists(self.spark, self.source):
+            raise MissingInputError(f"There is no feed at {self.source}.")
+        return self.spark.readStream.schema(schema).options(**{**ANY_FILE_AGE, **self.read_options})
+
     def read_source(self, table: Table) -> DataFrame:
         """The Parquet files at ``source``, which may also be one file, as a stream with the declared schema."""
-        if not storage.exists(self.spark, self.source):
-            raise MissingInputError(f"There is no {table.name} feed at {self.source}.")
         location = self.source
         if storage.is_file(self.spark, location):
             # The file source takes a single file only in the form of a glob.
             parent, _, name = storage.qualified(self.spark, location).rpartition("/")
             location = f"{parent}/{{{name}}}"
-        return self.spark.readStream.schema(table.ddl).options(**self.read_options).parquet(location)
+        return self.reader(table.ddl).parquet(location)

@@ -30,7 +30,15 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a batch."""
-        return self._read_batches(range(self._batch_count() if before is None else before)).drop("batch")
+        return self.read_batches(range(self._batch_count() if before is None else before)).drop("batch")
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows that these batches wrote, each with its ``batch``."""
+        reader = self.folder.spark.read.schema(f"{self.columns}, batch bigint")
+        if not batch_ids:
+            return reader.parquet().limit(0)
+        parts = (self.folder.path(self._part(batch_id)) for batch_id in batch_ids)
+        return reader.option("basePath", self.folder.path(self.name)).parquet(*parts)
 
     def _part(self, batch_id: int) -> str:
         return f"{self.name}/batch={batch_id}"
@@ -40,13 +48,6 @@ class AppendTable:
         last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
         return last + 1 if self.folder.has(self._part(last)) else last
 
-    def _read_batches(self, batch_ids: range) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.columns}, batch bigint")
-        if not batch_ids:
-            return reader.parquet().limit(0)
-        parts = (self.folder.path(self._part(batch_id)) for batch_id in batch_ids)
-        return reader.option("basePath", self.folder.path(self.name)).parquet(*parts)
-
 
 @dataclass(frozen=True)
 class KeyedTable(AppendTable):
@@ -69,13 +70,13 @@ class KeyedTable(AppendTable):
     def plus(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """For each key of ``changes``, its figures added to the stored ones."""
         figures = [F.sum(name).alias(name) for name in changes.columns if name not in self.keys]
-        changes = storage.stage(changes.groupBy(*self.keys).agg(*figures), "changes")
+        changes = storage.stage(changes.groupBy(*self.keys).agg(*figures), "changes", self.folder.spark)
         stored = self.rows_for(changes, batch_id).select(changes.columns)
         return changes.unionByName(stored).groupBy(*self.keys).agg(*figures)
 
     def _history(self, before: int) -> DataFrame:
         last_full = max(0, before - 1) // COMPACT_EVERY * COMPACT_EVERY
-        return self._read_batches(range(last_full, before))
+        return self.read_batches(range(last_full, before))
 
     def _latest(self, history: DataFrame) -> DataFrame:
         return latest_per_key(history, self.keys, "batch").drop("batch")
