@@ -32,9 +32,8 @@ def _of_known_taxpayers(due: DataFrame, reported: DataFrame) -> DataFrame:
 
 def quarterly_section_totals(due: DataFrame, reported: DataFrame) -> DataFrame:
     """Tax due and filed per quarter and section, with subtotals for each and a grand total."""
-    details = (
-        stack(due, reported).groupBy(quarter_bucket("month").alias("quarter"), "section").agg(*sums("calculated", "filed"))
-    )
+    quarter = quarter_bucket("month").alias("quarter")
+    details = stack(due, reported).groupBy(quarter, "section").agg(*sums("calculated", "filed"))
     levels = details.withColumn("level", F.explode(F.lit(["detail", "quarter", "section", "total"]))).withColumns(
         {key: F.when(F.col("level").isin("detail", key), F.col(key)) for key in ("quarter", "section")}
     )
@@ -83,7 +82,9 @@ def misfiled_sections(due: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
-def timing_differences(due: DataFrame, reported: DataFrame, tolerance: Decimal = DEFAULT_OPTIONS.tolerance) -> DataFrame:
+def timing_differences(
+    due: DataFrame, reported: DataFrame, tolerance: Decimal = DEFAULT_OPTIONS.tolerance
+) -> DataFrame:
     """Each taxpayer's running gap per section, as ``clear``, as ``timing`` if a later month closes it, or ``open``.
 
     The windows run over monthly sums, so they hold a row per month however large the taxpayer is.
@@ -108,8 +109,8 @@ def match_booked_to_filed(booked: DataFrame, pans: DataFrame, filed: DataFrame)
     """
     keys, places = ["pan", "month", "tax"], ["seq", *ROW_KEY]
     in_books = attach_pan(booked_auto(booked), pans).withColumn("pan", fold_upper("pan")).select(*keys, "seq")
-    both = stage(stack(in_books, filed.select(*keys, *ROW_KEY)), "deductions").withColumn("in_books", F.isnotnull("seq"))
-    numbered = number_rows(both, places, "nth", groups=[*keys, "in_books"])
+    both = stage(stack(in_books, filed.select(*keys, *ROW_KEY)), "deductions")
+    numbered = number_rows(both.withColumn("in_books", F.isnotnull("seq")), places, "nth", groups=[*keys, "in_books"])
     pairs = numbered.groupBy(*keys, "nth").agg(*(F.max(place).alias(place) for place in places))
     status = F.when(F.isnull("source"), "books_only").when(F.isnull("seq"), "return_only").otherwise("matched")
     return pairs.select(status.alias("status"), *keys, *places)

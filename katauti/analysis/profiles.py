@@ -76,9 +76,10 @@ def approx_amount_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCE
         .agg(F.count("*").alias("lines"), sketch.alias("rough"), F.lit(list(percentiles)).alias("percentile"))
         .selectExpr("section", "lines", "inline(arrays_zip(percentile, rough))")
     )
-    huge = sizes.where(F.col("size") >= LARGEST_EXACT_DOUBLE).groupBy("section", "rough").agg(F.min("size").alias("size"))
+    huge = sizes.where(F.col("size") >= LARGEST_EXACT_DOUBLE)
+    exact = huge.groupBy("section", "rough").agg(F.min("size").alias("size"))
     amount = F.coalesce("size", F.col("rough").try_cast(MONEY)).alias("amount")
-    return lookup(quantiles, huge, ["section", "rough"]).select("section", "percentile", "lines", amount)
+    return lookup(quantiles, exact, ["section", "rough"]).select("section", "percentile", "lines", amount)
 
 
 def frequent_parties(daybook: DataFrame, share: Decimal = FREQUENT_SHARE) -> DataFrame:

@@ -94,7 +94,8 @@ def amount_outliers(
     The median is read off running counts of each distinct size, so no ledger's amounts are ever gathered.
     """
     lines = resolve_vendor(daybook).where("ledger IS NOT NULL AND amount != 0")
-    lines = stage(lines.select("seq", "voucher_key", "vendor", ledger_key("ledger").alias("ledger_key"), "amount"), "lines")
+    key = ledger_key("ledger").alias("ledger_key")
+    lines = stage(lines.select("seq", "voucher_key", "vendor", key, "amount"), "lines")
     sizes = stage(lines.groupBy("ledger_key", F.abs("amount").alias("typical")).count(), "sizes")
     ledgers = sizes.groupBy("ledger_key").agg(F.sum("count").alias("ledger_lines"))
     running = SlicedWindow(sizes, ["ledger_key"], ["typical"]).sum_before("count", "smaller")
@@ -116,7 +117,8 @@ def rule_key_conflicts(master: DataFrame, cache: DataFrame, rates: DataFrame, ov
             F.max("seq").alias("winning_seq"),
         )
 
-    rate, decision = F.struct("rate", "rate_individual", "limit1", "limit2"), F.struct("applicable", "section", "reason")
+    rate = F.struct("rate", "rate_individual", "limit1", "limit2")
+    decision = F.struct("applicable", "section", "reason")
     return stack(
         repeats("ledger_master", rules.resolve_pan(master), "party_key", F.col("pan")),
         repeats("section_cache", rules.cache_entries(cache), "ledger_key", F.col("section")),

@@ -99,7 +99,8 @@ def split_pan_thresholds(lines: DataFrame, rates: DataFrame) -> DataFrame:
         )
         .where("names >= 2 AND untaxed_lines >= 1")
     )
-    return lookup(pooled, rates.select("section", "limit1"), ["section"]).where("abs(pooled_total) >= limit1").drop("limit1")
+    limited = lookup(pooled, rates.select("section", "limit1"), ["section"])
+    return limited.where("abs(pooled_total) >= limit1").drop("limit1")
 
 
 def tax_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from katauti.functions.money import money_sum
@@ -25,9 +25,9 @@ def missing_pan(expenses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         expenses.where(F.col("pan") == PAN_NOT_FOUND)
         .groupBy(*scope, "vendor")
         .agg(F.bool_or(is_applicable()).alias("taxable"))
-        .withColumn("vendor_key", fold_lower("vendor"))
     )
-    return having_key(spellings, spellings.where("taxable"), [*scope, "vendor_key"]).select(*scope, "vendor")
+    any_spelling_taxable = F.bool_or("taxable").over(Window.partitionBy(*scope, fold_lower("vendor")))
+    return spellings.withColumn("listed", any_spelling_taxable).where("listed").select(*scope, "vendor")
 
 
 def shared_vouchers(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

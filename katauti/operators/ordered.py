@@ -112,7 +112,9 @@ class SlicedWindow:
             rows = rows.withColumn("_slice", F.col("_slice") * 2 + passed)
         return rows
 
-    def _with_carries(self, rows: DataFrame, summaries: Mapping[str, str], combine: Callable[[str], Column]) -> DataFrame:
+    def _with_carries(
+        self, rows: DataFrame, summaries: Mapping[str, str], combine: Callable[[str], Column]
+    ) -> DataFrame:
         """Add ``_slice`` and, under each summary's name, its combination over the group's earlier slices."""
         if not self._cuts:
             return rows.withColumns({"_slice": F.lit(0), **dict.fromkeys(summaries, F.lit(None))})

@@ -91,22 +91,19 @@ def _mark_banners(rows: DataFrame, layout: ReturnLayout) -> DataFrame:
 
 def _parse_cells(rows: DataFrame) -> DataFrame:
     """Add the five typed columns and the ``outcome``. Only rejected rows keep their ``cells``."""
-    cells = {
-        name: F.expr(f"if(positions[{n}] BETWEEN 1 AND size(cells), coalesce(get(cells, positions[{n}] - 1), ''), NULL)")
-        for n, name in enumerate(HEADERS)
-    }
+
+    def cell_at(position: str) -> Column:
+        return F.expr(f"if({position} BETWEEN 1 AND size(cells), coalesce(get(cells, {position} - 1), ''), NULL)")
+
     date_text = F.col("payment_date")
-    parsed = (
-        rows.withColumns(cells)
-        .withColumns({name: strip(name) for name in HEADERS})
-        .withColumns(
-            {
-                "is_filler": date_text.rlike(r"(?i)\A(total|\z)"),
-                "payment_date": parse_payment_date(date_text),
-                "amount_paid": parse_amount("amount_paid"),
-                "tax": parse_amount("tax"),
-            }
-        )
+    texts = rows.withColumns({name: strip(cell_at(f"positions[{index}]")) for index, name in enumerate(HEADERS)})
+    parsed = texts.withColumns(
+        {
+            "is_filler": date_text.rlike(r"(?i)\A(total|\z)"),
+            "payment_date": parse_payment_date(date_text),
+            "amount_paid": parse_amount("amount_paid"),
+            "tax": parse_amount("tax"),
+        }
     )
     outcome = (
         F.when(F.col("is_banner") | F.col("is_filler"), FILLER)

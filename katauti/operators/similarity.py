@@ -1,105 +1,163 @@
 """Exact similarity joins that never compare all pairs.
 
-Each side turns its texts into hashed signatures, chosen so that two texts that are similar enough are certain to
-share one. Only texts that share a signature are compared. Both joins take two tables with one column of distinct
-texts each, under different names, and return the qualifying pairs.
+Texts are dealt into blocks in such a way that two texts that are similar enough are certain to meet in one, and
+only texts that meet are compared. A crowded block is not compared but dealt out again by the same rule, so even a
+great many texts that differ only in a number, or that use a handful of words, do not cost a quadratic effort.
+
+Both joins take two tables with one column of distinct texts each, under different names.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from katauti.functions.text import words
 from katauti.operators.joins import lookup, stack
 from katauti.storage import stage
 
+# A block is crowded if comparing its pairs would take more than this many comparisons per text in it.
+COMPARISONS_PER_TEXT = 50
+
 MAX_EDITS = 2
 
-# Texts are cut into this many parts. More parts make signatures more telling, but also more numerous.
+# For the edit distance, texts are cut into this many parts. More parts make blocks smaller but more numerous.
 PARTS = 8
 
-# Word counts from here on share one class, which keeps the signatures of very long names few.
+# Word counts from here on form one class, which keeps very long names from entering a block for every count.
 LARGEST_SIZE_CLASS = 16
 
 
-def _without_two_parts(texts: DataFrame, growths: str) -> DataFrame:
-    """Signatures: the text without two of its parts, supposing that each of them has grown by one of ``growths``."""
-    (text,) = texts.columns
+def _both_sides(probes: DataFrame, known: DataFrame) -> DataFrame:
+    return stack(
+        probes.toDF("text").withColumn("probing", F.lit(True)),
+        known.toDF("text").withColumn("probing", F.lit(False)),
+    )
 
-    def start(part: str) -> str:
-        return f"int(({part}) * size div {PARTS})"
 
-    head = f"left({text}, {start('first')})"
-    middle = f"substr({text}, {start('first + 1')} + first_growth + 1, {start('second')} - {start('first + 1')})"
-    tail = f"substr({text}, {start('second + 1')} + first_growth + second_growth + 1)"
+def _pairs_that_meet(texts: DataFrame, deal: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``probe`` and ``known`` texts that end up in one block, possibly more than once.
+
+    ``deal`` replaces each row by rows in smaller blocks, and says whether these are ``divisible`` in turn.
+    """
+    found = []
+    while not found or not texts.isEmpty():
+        dealt = deal(texts)
+        blocks = (
+            dealt.groupBy("block")
+            .agg(
+                F.expr("count_if(probing) AS probes"),
+                F.expr("count_if(NOT probing) AS known"),
+                F.expr("every(divisible) AS divisible"),
+            )
+            .where("probes > 0 AND known > 0")
+            .selectExpr("block", f"divisible AND probes / (probes + known) * known > {COMPARISONS_PER_TEXT} AS crowded")
+        )
+        dealt = stage(lookup(dealt, blocks, ["block"], "inner"), "blocks")
+        probes = dealt.where("probing AND NOT crowded").selectExpr("block", "text AS probe")
+        known = dealt.where("NOT probing AND NOT crowded").selectExpr("block", "text AS known")
+        found.append(probes.join(known, "block").drop("block"))
+        texts = dealt.where("crowded").drop("crowded")
+    return stack(*found)
+
+
+def _deal_by_parts(texts: DataFrame) -> DataFrame:
+    """Put each text in a block for every way to take two parts out of its ``rest``; these become the new rest.
+
+    Two edits touch at most two parts of a known text, and change the length of each by at most one. The other parts
+    are found unchanged in the probe, which therefore tries every such growth of the two.
+    """
+    growths = F.expr("explode(if(probing, array(-1, 0, 1), array(0)))")
+    cuts = {
+        "first_start": f"first * size div {PARTS}",
+        "first_end": f"(first + 1) * size div {PARTS} + first_growth",
+        "second_start": f"second * size div {PARTS} + first_growth",
+        "second_end": f"(second + 1) * size div {PARTS} + first_growth + second_growth",
+    }
+
+    def between(start: str, end: str) -> str:
+        return f"substr(rest, int({start}) + 1, int({end} - {start}))"
+
+    kept = between("0", "first_start"), between("first_end", "second_start"), between("second_end", "length(rest)")
+    apart = f"concat({between('first_start', 'first_end')}, {between('second_start', 'second_end')})"
     return (
         texts.withColumn("first", F.expr(f"explode(sequence(0, {PARTS - 2}))"))
         .withColumn("second", F.expr(f"explode(sequence(first + 1, {PARTS - 1}))"))
-        .withColumn("first_growth", F.expr(f"explode(array({growths}))"))
-        .withColumn("second_growth", F.expr(f"explode(array({growths}))"))
-        .withColumn("size", F.expr(f"length({text}) - first_growth - second_growth"))
-        .selectExpr(text, f"xxhash64(size, first, second, {head}, {middle}, {tail}) AS signature")
+        .withColumn("first_growth", growths)
+        .withColumn("second_growth", growths)
+        .withColumn("size", F.expr("length(rest) - first_growth - second_growth"))
+        .withColumns({name: F.expr(cut) for name, cut in cuts.items()})
+        .selectExpr(
+            "text",
+            "probing",
+            f"xxhash64(block, size, first, second, {', '.join(kept)}) AS block",
+            f"if(second = first + 1, {between('first_start', 'second_end')}, {apart}) AS rest",
+        )
+        .withColumn("divisible", F.expr(f"probing OR length(rest) > {MAX_EDITS}"))
     )
 
 
 def within_two_edits(probes: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs of texts that are at most two insertions, deletions or replacements apart, with their ``edits``.
+    """All pairs of texts that are at most two insertions, deletions or replacements apart, with their ``edits``."""
+    texts = _both_sides(probes, known).withColumns({"block": F.lit(0), "rest": F.col("text")})
+    pairs = _pairs_that_meet(texts, _deal_by_parts).withColumn("edits", F.levenshtein("probe", "known", MAX_EDITS))
+    return pairs.where("edits >= 0").distinct().toDF(*probes.columns, *known.columns, "edits")
+
+
+def _times(count: Column, factor: Fraction) -> Column:
+    return count * factor.numerator / factor.denominator
 
-    Two edits touch at most two parts of a known text, and change the length of each by at most one. All the other
-    parts are then found unchanged in the probe, at positions that follow from those two changes of length.
-    """
-    candidates = _without_two_parts(probes, "-1, 0, 1").join(_without_two_parts(known, "0"), "signature")
-    edits = F.levenshtein(probes.columns[0], known.columns[0], MAX_EDITS)
-    return candidates.drop("signature").withColumn("edits", edits).where("edits >= 0").distinct()
 
+def _words_to_share(size: Column, partner_size: Column, threshold: Fraction) -> Column:
+    return F.ceil(_times(size + partner_size, threshold / (1 + threshold))).cast("int")
 
-def _words_by_rarity(texts: DataFrame) -> DataFrame:
-    """Give each ``text`` its distinct ``words``, those that are rarest among all the texts first."""
+
+def _with_words_by_rarity(texts: DataFrame) -> DataFrame:
+    """Give each text its distinct ``words``, those that are rarest among all the texts first."""
     occurrences = texts.withColumn("word", F.explode(F.array_distinct(words("text"))))
     counted = lookup(occurrences, occurrences.groupBy("word").count(), ["word"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return counted.groupBy(*texts.columns).agg(rarest_first.alias("words"))
 
 
-def _rare_word_pairs(texts: DataFrame, threshold: Fraction, size_classes: str) -> DataFrame:
-    """Signatures: for every size that a partner can have, the pairs of rare words of which it must share one."""
-    above, below = threshold.numerator, threshold.denominator
-    least_partner = f"(size(words) * {above} + {below - 1}) div {below}"
-    most_partner = f"size(words) * {below} div {above}"
-    partner_classes = f"sequence(least({least_partner}, {LARGEST_SIZE_CLASS}), least({most_partner}, {LARGEST_SIZE_CLASS}))"
-    overlap = f"((size(words) + greatest(partner, {least_partner})) * {above} + {above + below - 1}) div {above + below}"
-    return (
-        texts.withColumn("own", F.expr(f"bigint(least(size(words), {LARGEST_SIZE_CLASS}))"))
-        .withColumn("partner", F.expr(f"explode({partner_classes})"))
-        .withColumn("overlap", F.expr(f"int({overlap})"))
-        .withColumn("first", F.expr("explode(sequence(0, size(words) - overlap))"))
-        .withColumn("second", F.expr("explode(if(overlap = 1, array(first), sequence(first + 1, size(words) - overlap + 1)))"))
-        .selectExpr("text", f"xxhash64({size_classes}, words[first], words[second]) AS signature")
+def _deal_by_size(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Put each text in a block for every size that a partner can have, with the number of words it can ``spare``."""
+    size, largest = F.size("words").cast("bigint"), F.lit(LARGEST_SIZE_CLASS)
+    fewest, most = F.ceil(_times(size, threshold)), F.floor(_times(size, 1 / threshold))
+    sized = texts.withColumn("own", F.least(size, largest)).withColumn(
+        "partner", F.explode(F.sequence(F.least(fewest, largest), F.least(most, largest)))
+    )
+    return sized.withColumns(
+        {
+            "block": F.expr("if(probing, xxhash64(own, partner), xxhash64(partner, own))"),
+            "spare": F.size("words") - _words_to_share(size, F.greatest("partner", fewest), threshold),
+            "shared": F.lit(0),
+            "place": F.lit(-1),
+        }
     )
 
 
+def _deal_by_next_word(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Put each text in a block for every word that can be the next rarest that it shares with its partner."""
+    dealt = texts.withColumn("place", F.expr("explode(sequence(place + 1, spare + shared))")).withColumns(
+        {"block": F.expr("xxhash64(block, words[place])"), "shared": F.col("shared") + 1}
+    )
+    return dealt.withColumn("divisible", F.col("shared") < _words_to_share(F.col("own"), F.col("partner"), threshold))
+
+
 def sharing_words(probes: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of texts whose word sets have a Jaccard ``similarity`` of at least ``threshold``.
 
-    The sizes of two sets fix how many words they must share. If that is ``k``, their two rarest shared words are
-    not among the ``k - 2`` commonest words of either, so common words never bring two texts together on their own.
+    The sizes of two sets fix how many words they must share, and so how many of its rarest words each can pass over
+    before one must be shared. Common words therefore seldom bring two texts together.
     """
-    if not Fraction(1, 10) <= threshold <= 1:
-        raise ValueError(f"The similarity threshold must lie from 0.1 to 1, not at {threshold}.")
-    (probe,), (match,) = probes.columns, known.columns
-    texts = stack(
-        probes.selectExpr(f"{probe} AS text", "true AS probing"),
-        known.selectExpr(f"{match} AS text", "false AS probing"),
-    )
-    texts = stage(_words_by_rarity(texts), "words-by-rarity")
-    probing = _rare_word_pairs(texts.where("probing"), threshold, "own, partner").toDF(probe, "signature")
-    probed = _rare_word_pairs(texts.where("NOT probing"), threshold, "partner, own").toDF(match, "signature")
-    shared = F.size(F.array_intersect(words(probe), words(match)))
-    either = F.size(F.array_union(words(probe), words(match)))
-    return (
-        probing.join(probed, "signature")
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select(probe, match, (shared / either).alias("similarity"))
-        .distinct()
-    )
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The similarity threshold must be above 0 and at most 1, not {threshold}.")
+    texts = stage(_with_words_by_rarity(_both_sides(probes, known)), "words-by-rarity")
+    pairs = _pairs_that_meet(_deal_by_size(texts, threshold), partial(_deal_by_next_word, threshold=threshold))
+    shared = F.size(F.array_intersect(words("probe"), words("known")))
+    either = F.size(F.array_union(words("probe"), words("known")))
+    similar = pairs.where(shared >= _times(either, threshold)).withColumn("similarity", shared / either)
+    return similar.distinct().toDF(*probes.columns, *known.columns, "similarity")

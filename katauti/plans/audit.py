@@ -27,7 +27,7 @@ from katauti.sources.inputs import AuditInputs
 
 logger = logging.getLogger(__name__)
 
-STEPS = ("extract", "sections", "withholding", "books", "returns", "filing")
+STEPS = ("inputs", "sections", "withholding", "books", "filing")
 
 OVERVIEW = "audit_overview"
 RUN_COUNTS = "audit_run_counts"
@@ -131,14 +131,14 @@ class Audit:
         """Find out now, not hours into the run, if a later step lacks its input."""
         if "withholding" in to_run:
             self.inputs.require(self.spark, "section_rates")
-        if "returns" in to_run:
+        if "inputs" in to_run:
             self.inputs.require(self.spark, "return_documents" if self.inputs.return_documents else "return_blocks")
 
     def _run_step(self, step: str) -> JobResult:
         spark, output, options = self.spark, self.output, self.options
         match step:
-            case "extract":
-                return self._extract()
+            case "inputs":
+                return self._land_inputs()
             case "sections":
                 inputs = replace(self.inputs, daybook=self.folder.read(DAYBOOK.name))
                 return map_sections(spark, inputs, output, self.classifier)
@@ -146,24 +146,25 @@ class Audit:
                 return steps.run_withholding(spark, self._stored_inputs(), output, options)
             case "books":
                 return steps.run_books_reconciliation(spark, self._stored_inputs(), output, options)
-            case "returns":
-                return steps.run_return_parsing(spark, self.inputs, output, options)
             case _:
                 return steps.run_filing_reconciliation(spark, output, options)
 
-    def _extract(self) -> JobResult:
+    def _land_inputs(self) -> JobResult:
+        """Extract the daybook and the master and parse the returns, none of which waits for another."""
+
         def land(name: str, extract: Callable[..., JobResult]) -> DataFrame:
             if self.extract_again or not self.folder.has(name):
                 return extract(self.spark, getattr(self.inputs, name), self.output)[name]
             logger.info("Using the %s that an earlier run landed.", name)
             return self.folder.read(name)
 
-        daybook, master = concurrently(
+        daybook, master, returns = concurrently(
             self.spark,
             lambda: land(DAYBOOK.name, extract_daybook),
             lambda: land(LEDGER_MASTER.name, extract_ledger_master),
+            lambda: steps.run_return_parsing(self.spark, self.inputs, self.output),
         )
-        return JobResult({DAYBOOK.name: daybook, LEDGER_MASTER.name: master})
+        return JobResult({DAYBOOK.name: daybook, LEDGER_MASTER.name: master, **returns.tables})
 
     def _stored_inputs(self) -> AuditInputs:
         superseded = replace(self.inputs, daybook=None, ledger_master=None, section_cache=None)

@@ -15,7 +15,7 @@ from katauti.sources.files import decode_files, read_files
 
 RULES = "rules"
 
-DAYBOOK_COLUMNS = ("voucher_key", "voucher_date", "voucher_type", "ledger", "amount", "ledger_group", "party", "narration")
+LINE_COLUMNS = ("voucher_key", "voucher_date", "voucher_type", "ledger", "amount", "ledger_group", "party", "narration")
 
 
 def _land(output: str, name: str, rows: DataFrame, unusable: DataFrame) -> JobResult:
@@ -28,7 +28,7 @@ def ingest_daybooks(spark: SparkSession, source: str, output: str) -> JobResult:
     """Load the columns that the rules read from daybook workbooks. ``seq`` is a line's row number in its sheet."""
     kind = files.DAYBOOK_FILE
     decoded = decode_files(read_files(spark, source, kind.format, kind=kind).where(kind.holds()))
-    lines = decoded.rows(kind).select("path", "book", "seq", *DAYBOOK_COLUMNS)
+    lines = decoded.rows(kind).select("path", "book", "seq", *LINE_COLUMNS)
     return _land(output, DAYBOOK.name, lines, decoded.unusable())
 
 

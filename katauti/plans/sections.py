@@ -30,7 +30,9 @@ PARSED_REPLIES = "parsed_replies"
 FAILED_BATCHES = "failed_batches"
 
 
-def map_sections(spark: SparkSession, inputs: AuditInputs, output: str, classifier: Classifier | None = None) -> JobResult:
+def map_sections(
+    spark: SparkSession, inputs: AuditInputs, output: str, classifier: Classifier | None = None
+) -> JobResult:
     """Write this run's section map, asking the classifier only about ledgers that no run has cached.
 
     The input cache, which may be absent, is never written to. Answers go to a stored copy in the output folder; on

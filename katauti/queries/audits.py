@@ -6,6 +6,7 @@ from katauti.analysis.profiles import run_counts
 from katauti.classify.replies import LoggedReplies
 from katauti.concurrency import concurrently
 from katauti.operators import reconcile
+from katauti.operators.expenses import compute_withholding
 from katauti.plans import audit, book_folders, exports, results
 from katauti.queries.dataset import LARGE_BUYER, Dataset
 from katauti.schemas import CLASSIFIER_REPLIES, SECTION_CACHE
@@ -62,7 +63,8 @@ def audit_run_counts(spark: SparkSession, folder: str) -> DataFrame:
 def export_expense_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the expense report as ordered CSV files, and give its main columns as read back."""
     data = Dataset(spark, folder)
-    published = exports.export_expense_report(data.store_expenses(), data.output)[exports.EXPENSE_CSV]
+    expenses = stage(compute_withholding(data.daybook, data.rules, LARGE_BUYER), "expenses")
+    published = exports.export_expense_report(expenses, data.output)[exports.EXPENSE_CSV]
     return published.select("position", "row_no", "vendor", "month", "section", "amount", "tax", "narration", "reason")
 
 

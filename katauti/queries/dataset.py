@@ -67,9 +67,8 @@ class Dataset:
         return expenses.rated_lines(self.daybook, self.rules, LARGE_BUYER)
 
     def store_expenses(self) -> DataFrame:
-        """Put the expense table in the output folder, where the later steps expect it."""
-        table = expenses.compute_withholding(self.daybook, self.rules, LARGE_BUYER)
-        return OutputFolder(self.spark, self.output).write(EXPENSES, table)
+        """Put as much of the expense table as the reconciliations read where they expect it."""
+        return OutputFolder(self.spark, self.output).write(EXPENSES, self.expenses().select(*reconcile.EXPENSE_COLUMNS))
 
     def expenses(self) -> DataFrame:
         return expenses.withholding_lines(self.daybook, self.rules, LARGE_BUYER)

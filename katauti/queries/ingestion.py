@@ -47,7 +47,8 @@ def ingest_rule_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_book_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Per book, whether the files that an audit needs are there and readable."""
-    return book_folders.check_books(decode_files(book_folders.read_book_files(spark, Dataset(spark, folder).book_files)))
+    files = book_folders.read_book_files(spark, Dataset(spark, folder).book_files)
+    return book_folders.check_books(decode_files(files))
 
 
 def validate_daybook(spark: SparkSession, folder: str) -> DataFrame:

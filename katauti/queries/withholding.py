@@ -118,4 +118,5 @@ def restate_withholding(spark: SparkSession, folder: str) -> DataFrame:
     """Where later voucher changes move the tax due, by month, vendor and section."""
     data = Dataset(spark, folder)
     changes = data.location(DAYBOOK_CHANGES.name)
-    return maintenance.restate_withholding(spark, data.inputs, changes, data.output, LARGE_BUYER)[maintenance.RESTATEMENT]
+    restated = maintenance.restate_withholding(spark, data.inputs, changes, data.output, LARGE_BUYER)
+    return restated[maintenance.RESTATEMENT]

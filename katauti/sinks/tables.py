@@ -123,14 +123,16 @@ class SnapshotTable:
         version, current = self._current()
         (spare,) = (copy for copy in self._copies() if copy != current)
         stored = self.folder.write(spare, df)
-        storage.write_marker(self.folder.spark, self.folder.path(f"{spare}/_version"), str(version + 1))
+        storage.write_marker(self.folder.spark, self._marker(spare), str(version + 1))
         return stored
 
     def _copies(self) -> tuple[str, str]:
         return f"{self.name}/a", f"{self.name}/b"
 
+    def _marker(self, copy: str) -> str:
+        return self.folder.path(f"{copy}/_version")
+
     def _current(self) -> tuple[int, str]:
-        markers = {
-            copy: storage.read_marker(self.folder.spark, self.folder.path(f"{copy}/_version")) for copy in self._copies()
-        }
+        """The highest version and the copy that holds it; version 0 if nothing is stored yet."""
+        markers = {copy: storage.read_marker(self.folder.spark, self._marker(copy)) for copy in self._copies()}
         return max(((int(text), copy) for copy, text in markers.items() if text), default=(0, self._copies()[1]))

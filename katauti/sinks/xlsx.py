@@ -1,4 +1,4 @@
-"""Stream sorted rows into ``.xlsx`` files on shared storage. Runs on executors, and imports nothing from the package."""
+"""Stream sorted rows into ``.xlsx`` files. Runs on executors, and imports nothing from the package."""
 
 import re
 import uuid
@@ -48,7 +48,8 @@ def _relations(kind: str, targets: Sequence[str]) -> str:
 
 def _write_frame(archive: zipfile.ZipFile, parts: Mapping[str, str]) -> None:
     """The small parts that list the sheets."""
-    types = "".join(f'<Override PartName="/{part}" ContentType="{CONTENT_TYPE}.worksheet+xml"/>' for part in parts.values())
+    paths = [f"/{part}" for part in parts.values()]
+    types = "".join(f'<Override PartName="{path}" ContentType="{CONTENT_TYPE}.worksheet+xml"/>' for path in paths)
     archive.writestr(
         "[Content_Types].xml",
         f'<Types xmlns="{PACKAGE}/content-types">'
@@ -56,9 +57,10 @@ def _write_frame(archive: zipfile.ZipFile, parts: Mapping[str, str]) -> None:
         f'<Override PartName="/xl/workbook.xml" ContentType="{CONTENT_TYPE}.sheet.main+xml"/>{types}</Types>',
     )
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(parts, 1))
-    archive.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}"><sheets>{tabs}</sheets></workbook>')
+    workbook = f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}"><sheets>{tabs}</sheets></workbook>'
+    archive.writestr("xl/workbook.xml", workbook)
     archive.writestr("_rels/.rels", _relations("officeDocument", ["xl/workbook.xml"]))
-    archive.writestr("xl/_rels/workbook.xml.rels", _relations("worksheet", [f"/{part}" for part in parts.values()]))
+    archive.writestr("xl/_rels/workbook.xml.rels", _relations("worksheet", paths))
 
 
 def write_workbook(target: BinaryIO, sheets: Sheets, rows: Iterable[Mapping]) -> None:

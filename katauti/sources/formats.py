@@ -25,7 +25,10 @@ RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationsh
 
 RUN_SYMBOLS = {f"{WORD}tab": "\t", f"{WORD}br": "\n", f"{WORD}cr": "\n", f"{WORD}noBreakHyphen": "-"}
 ESCAPED_CHARACTER = re.compile("_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
-DAMAGE = (zipfile.BadZipFile, zlib.error, csv.Error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+
+# What the standard library raises on a damaged archive, and on damaged XML or text.
+BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+BAD_CONTENT = (ElementTree.ParseError, csv.Error, LookupError, ValueError)
 
 ROWS_PER_BATCH = 10_000
 
@@ -46,7 +49,15 @@ DECODED = pa.schema(
 )
 
 NumberedRows = Iterator[tuple[int, Mapping[int, str]]]
-Content = tuple[int | None, int | None, str | None, list[str | None] | None]
+
+
+class Content(NamedTuple):
+    """A row of a sheet or CSV file, or a paragraph or table row of a document, whose block is its ``position``."""
+
+    position: int | None = None
+    row_no: int | None = None
+    text: str | None = None
+    cells: list[str | None] | None = None
 
 
 class Layout(NamedTuple):
@@ -67,6 +78,10 @@ class Layout(NamedTuple):
     sheet: str = "Sheet1"
 
 
+# Layouts by the format and kind of a file.
+Layouts = Mapping[tuple[str, str], Layout]
+
+
 class MissingHeadersError(Exception):
     """A grid lacks a header that its layout needs."""
 
@@ -113,7 +128,12 @@ def _sheet_cell(cell: Element, shared: list[str]) -> str | None:
     inline, value = cell.find(f"{SHEET}is"), cell.findtext(f"{SHEET}v")
     if inline is not None:
         return _rich_text(inline)
-    return shared[int(value)] if value and cell.get("t") == "s" else value
+    match value and cell.get("t"):
+        case "s":
+            return shared[int(value)]
+        case "d":
+            return value.partition("T")[0]
+    return value
 
 
 def _column_number(letters: str) -> int:
@@ -157,10 +177,11 @@ def _under_headers(rows: NumberedRows, header_number: int, layout: Layout) -> It
     number, header_row = next(rows, (header_number, {}))
     columns = {spell(header): column for column, header in reversed(header_row.items()) if number == header_number}
     if missing := [header for header in layout.needed if spell(header) not in columns]:
-        raise MissingHeadersError(f"lacks {', '.join(missing)}")
+        # Counting reads the file to its end, so that damage further down is reported first.
+        raise MissingHeadersError(f"lacks {', '.join(missing)} above its {sum(1 for _ in rows)} rows")
     wanted = [columns.get(spell(header)) for header in layout.headers]
     for number, values in rows:
-        yield number, None, None, [layout.absent if column is None else values.get(column) for column in wanted]
+        yield Content(number, cells=[layout.absent if column is None else values.get(column) for column in wanted])
 
 
 def _paragraph_text(node: Element) -> str:
@@ -196,15 +217,15 @@ def document_blocks(content: bytes) -> Iterator[Content]:
     for element in _elements_at(archive, document, [body, paragraph], [body, table], [body, table, row]):
         if element.tag == row:
             above = _table_row(element, above)
-            yield block_no, row_no, None, list(above.values())
+            yield Content(block_no, row_no, cells=list(above.values()))
             row_no += 1
             continue
         if element.tag == paragraph:
-            yield block_no, 0, _paragraph_text(element), None
+            yield Content(block_no, 0, _paragraph_text(element))
         block_no, row_no, above = block_no + 1, 0, {}
 
 
-def _contents(file: Mapping, layouts: Mapping[tuple[str, str], Layout]) -> Iterator[Content]:
+def _contents(file: Mapping, layouts: Layouts) -> Iterator[Content]:
     if file["format"] == "docx":
         return document_blocks(file["content"])
     layout = layouts.get((file["format"], file["kind"]))
@@ -215,15 +236,17 @@ def _contents(file: Mapping, layouts: Mapping[tuple[str, str], Layout]) -> Itera
     return _under_headers(csv_rows(file["content"]), 0, layout)
 
 
-def _to_batch(file: Mapping, rows: Iterable[Content], status: str | None = None, cause: str | None = None) -> pa.RecordBatch:
+def _to_batch(
+    file: Mapping, rows: Iterable[Content], status: str | None = None, cause: str | None = None
+) -> pa.RecordBatch:
     contents = list(zip(*rows, strict=True))
     labels = file["path"], file["book"], file["format"], file["kind"], status, cause
     return pa.record_batch([*([label] * len(contents[0]) for label in labels), *contents], schema=DECODED)
 
 
-def decode_batches(files: Iterable[pa.RecordBatch], layouts: Mapping[tuple[str, str], Layout]) -> Iterator[pa.RecordBatch]:
+def decode_batches(files: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
     """Decode each file. Its rows are released only when it has been read to the end, so a damaged file gives none."""
-    no_content = [(None, None, None, None)]
+    no_content = [Content()]
     for batch in files:
         for index in range(batch.num_rows):
             (file,) = batch.slice(index, 1).to_pylist()
@@ -232,6 +255,6 @@ def decode_batches(files: Iterable[pa.RecordBatch], layouts: Mapping[tuple[str,
                 decoded.append(_to_batch(file, no_content, "ok"))
             except MissingHeadersError as error:
                 decoded = [_to_batch(file, no_content, "bad_header", str(error))]
-            except DAMAGE as error:
+            except (*BAD_ARCHIVE, *BAD_CONTENT) as error:
                 decoded = [_to_batch(file, no_content, "unreadable", f"{type(error).__name__}: {error}")]
             yield from decoded

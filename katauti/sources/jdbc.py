@@ -17,6 +17,8 @@ from katauti.storage import stage
 VIEWS = {DAYBOOK.name: "A__DayBook", LEDGER_MASTER.name: "Ledger"}
 SPLIT_COLUMNS = {DAYBOOK.name: "$Key"}
 
+ROWS_PER_FETCH = 5_000
+
 # A database has no row order, so positions are given by these columns first and then by all the others.
 ROW_ORDER = {DAYBOOK.name: ("voucher_key", "line_no"), LEDGER_MASTER.name: ("name", "tax_number", "gstin")}
 
@@ -38,8 +40,9 @@ class Database:
     views: Mapping[str, str] = field(default_factory=VIEWS.copy)
 
     def load(self, spark: SparkSession, **options: str) -> DataFrame:
+        settings = {"url": self.url, "fetchsize": ROWS_PER_FETCH, **self.properties, **options}
         try:
-            return spark.read.format("jdbc").options(**{"fetchsize": "5000", **self.properties, **options}).load(url=self.url)
+            return spark.read.format("jdbc").options(**settings).load()
         except (Py4JJavaError, PySparkException) as error:
             raise MissingInputError(f"Cannot read {options['dbtable']} from the accounting database.") from error
 

@@ -23,7 +23,8 @@ class VoucherVersionStream(StreamJob):
 
     @property
     def vouchers(self) -> KeyedTable:
-        columns = f"voucher_key bigint, alter_id bigint, versions bigint, deleted boolean, lines bigint, debited {MONEY_SUM}"
+        figures = f"versions bigint, deleted boolean, lines bigint, debited {MONEY_SUM}"
+        columns = f"voucher_key bigint, alter_id bigint, {figures}"
         return KeyedTable(self.folder, "voucher_versions", columns, ("voucher_key",))
 
     def stream(self) -> DataFrame:

@@ -5,7 +5,7 @@ All of it is made up for the tests, the damaged replies and the mistyped names a
 
 import json
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from katauti import schemas
@@ -14,9 +14,9 @@ from tests.builders import RETURN_HEADER, return_blocks, write_table
 NO_BREAK, WIDE, MINUS = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{MINUS SIGN}"
 
 VENDORS = [
-    *("Alpha", "Alpha", "Alpha", "alpha", f" ALPHA{NO_BREAK}", "Al pha", "Beta & Co", "Beta &Co", "Bета & Co", "Gämma"),
-    *("Gamma", "Gmma", "डेल्टा", "डेल्ट", 'Eps, "E"', "Zeta\nLtd", "Eta", "Theta", "x", "\N{TEACUP WITHOUT HANDLE} Tea"),
-    *("Unassigned", " Unassigned", "NA", "", WIDE, None),
+    *("Alpha", "Alpha", "Alpha", "alpha", f" ALPHA{NO_BREAK}", "Al pha", "Beta & Co", "Beta &Co"),
+    *("Bêta & Co", "Gämma", "Gamma", "Gmma", "डेल्टा", "डेल्ट", 'Eps, "E"', "Zeta\nLtd", "Eta"),
+    *("Theta", "x", "\N{TEACUP WITHOUT HANDLE} Tea", "Unassigned", " Unassigned", "NA", "", WIDE, None),
 ]
 LEDGERS = [
     *("Goods", "Goods", "GOODS!", "Freight", f"freight{NO_BREAK}", "Legal Fees", "Legal - Fees", "Rent", "Wages"),
@@ -29,8 +29,8 @@ GROUPS = [
     *("Sundry Creditors", f"SUNDRY CREDITORS{WIDE}", "Unsecured Loans", "Duties & Taxes", "Duties & Taxes"),
     *("\tduties & taxes", "Duties  & Taxes", "Bank Accounts", " ", None),
 ]
-AMOUNTS = ["0", "-0.01", "400", "400", "-400", "-1000.05", "-30000", "-30000", "-2600000", "1900000", "-123456789012.34"]
-DATES = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 4, 8), date(2024, 4, 16), date(2024, 8, 5), date(1924, 4, 2), None]
+AMOUNTS = "0 -0.01 400 400 -400 -1000.05 -30000 -30000 -2600000 1900000 -123456789012.34".split()
+DATES = [*map(date.fromisoformat, "2024-03-31 2024-04-01 2024-04-08 2024-04-16 2024-08-05 1924-04-02".split()), None]
 PANS = ["AAAPA1111A", " aaapa1111a ", "BBBCB2222B", "CCCPC3333C", "DDDFD4444D", "1234", "APPLIED", "१२३४", "", None]
 GSTINS = ["27BBBCB2222B1Z5", " 27cccpc3333c", "27EEECE5555", "27FFFCF6666F1Z5", None, None, None]
 NARRATIONS = [None, "", " ", "NA", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#hash", '""', "\\N", "é" * 9000]
@@ -75,8 +75,9 @@ def _lines(draw, count, keys):
 
 def _document(draw, source, blocks):
     def row(header):
+        not_dates = ["31-02-2024", "1-4-24", "1-1-0000", "TOTAL", None]
         values = {
-            RETURN_HEADER[0]: draw(["1-4-2024", " 05-08-2024"] * 8 + ["31-02-2024", "1-4-24", "1-1-0000", "TOTAL", None]),
+            RETURN_HEADER[0]: draw(["1-4-2024", " 05-08-2024"] * 8 + not_dates),
             RETURN_HEADER[1]: draw(["30,000", "1,23,456.505", f"{MINUS}1,000"] * 4 + ["(5)", "1e3", "9" * 17, ""]),
             RETURN_HEADER[2]: draw(["400", "400.00", "-400", "+300", "0"] * 3 + ["nil"]),
             RETURN_HEADER[3]: draw(["007", "7", None]),
@@ -103,7 +104,8 @@ def _calls(draw):
         asked = [draw(LEDGERS) for _ in range(draw([0, 3, 6]))]
         values = ["194C", "194Q", "194J ", " ", 192, None, 1.5, True, ["194C"], {"a": 1}]
         reply = json.dumps({draw([name, name.upper()]): draw(values) for name in [*asked, *asked, "Stray"] if name})
-        reply = draw([reply] * 4 + [f"\n{reply} ", reply[:-1], f"```{reply}```", f"[{reply}]", f"{reply} done", "{}", None])
+        variants = [f"\n{reply} ", reply[:-1], f"```{reply}```", f"[{reply}]", f"{reply} done", "{}", None]
+        reply = draw([reply] * 4 + variants)
         yield from [{"batch_id": batch_id, "asked": asked, "reply": reply}] * draw([1, 2])
 
 
@@ -119,23 +121,28 @@ def write_awkward_tables(folder, seed=1):
     keys = [*range(-5, 260), 2**63 - 1, -(2**63)]
     lines = list(_lines(draw, 900, keys))
     write(schemas.DAYBOOK, lines + lines[:40:2] + lines[:4])
-    fetched = datetime(2024, 4, 2, 23, 30, tzinfo=UTC)
+    fetched = datetime(2024, 4, 2, 23, 30, tzinfo=UTC), datetime(2024, 4, 3, 0, 30, tzinfo=UTC)
     changes = [
-        {**line, "seq": number, "alter_id": draw([2, 4, 4, 4, None]), "fetched_at": fetched + timedelta(hours=number % 2)}
+        {**line, "seq": number, "alter_id": draw([2, 4, 4, 4, None]), "fetched_at": fetched[number % 2]}
         for number, line in enumerate(_lines(draw, 200, range(230, 280)))
     ]
     write(schemas.DAYBOOK_CHANGES, changes + changes[::5])
     names = [*VENDORS[3:8], *VENDORS[9::2], None]
-    write(schemas.LEDGER_MASTER, ({"name": draw(names), "tax_number": draw(PANS), "gstin": draw(GSTINS)} for _ in range(30)))
-    cache = [{"ledger": "Freight", "section": "194H"}, {"ledger": "Renamed", "section": "194C", "ledger_norm": "rental"}]
+    master = [{"name": draw(names), "tax_number": draw(PANS), "gstin": draw(GSTINS)} for _ in range(30)]
+    write(schemas.LEDGER_MASTER, master)
+    cache = [{"ledger": "Freight", "section": "194H"}, {"ledger": "Moved", "section": "194C", "ledger_norm": "rental"}]
     write(schemas.SECTION_CACHE, cache + [{"ledger": name, "section": section} for name, section in SECTIONS.items()])
     write(schemas.SECTION_RATES, (dict(zip(schemas.SECTION_RATES.columns[1:], rate, strict=True)) for rate in RATES))
-    decisions = {"applicable": [" yes", "NO", "Check", None], "section": [None, " ", " 194Q", "NA"], "reason": [" Why ", ""]}
+    decisions = {
+        "applicable": [" yes", "NO", "Check", None],
+        "section": [None, " ", " 194Q", "NA"],
+        "reason": [" Why ", ""],
+    }
     write(
         schemas.VENDOR_OVERRIDES,
         ({"vendor": draw(VENDORS[5:]), **{name: draw(values) for name, values in decisions.items()}} for _ in range(9)),
     )
-    keywords = [("hire work", " 194C "), ("RENT", "194I"), ("fees", None), ("--", "194C"), (None, "194J"), ("rent", "X")]
+    keywords = {"hire work": " 194C ", "RENT": "194I", "fees": None, "--": "194C", None: "194J", "rent": "X"}.items()
     write(schemas.SECTION_KEYWORDS, ({"keyword": keyword, "section": section} for keyword, section in keywords))
     write(schemas.CLASSIFIER_REPLIES, _calls(draw))
     write(schemas.RETURN_BLOCKS, _document(draw, "long", 90) + _document(draw, "é", 20) + _document(draw, "", 10))

@@ -21,7 +21,8 @@ def command(spark, output, capsys):
 def test_the_steps_run_one_by_one_on_exported_files(command, tmp_path, output):
     book = f"{write_files(tmp_path, book_files('book'))}/book"
     assert "run its step first" in command("filing")
-    assert command("extract", "--daybook", f"{book}/Daybook.xlsx", "--ledger-master", f"{book}/Ledger.xlsx")["rows"] == 17
+    landed = command("extract", "--daybook", f"{book}/Daybook.xlsx", "--ledger-master", f"{book}/Ledger.xlsx")
+    assert landed["rows"] == 17
     assert command("sections", "--section-cache", f"{book}/cache.csv")["ledgers"] == 4
     assert command("withholding", "--section-rates", f"{book}/rates.csv") == {"vouchers": 6, "rows": 6}
     assert command("books", "--booked-once")["booked"] == "7250.00"

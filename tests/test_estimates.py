@@ -18,7 +18,8 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def lines(spark, folder):
-    return Dataset(spark, folder).sectioned_lines().select("section", "month", "vendor", "voucher_key", "amount").collect()
+    sectioned = Dataset(spark, folder).sectioned_lines()
+    return sectioned.select("section", "month", "vendor", "voucher_key", "amount").collect()
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder, lines):
@@ -36,7 +37,9 @@ def test_distinct_counts_are_within_five_percent(spark, folder, lines):
 
 
 def test_distinct_counts_hold_up_beyond_the_size_of_the_sketch(spark):
-    many = spark.range(900_000).selectExpr("'194C' AS section", "date(NULL) AS month", "id div 3 AS vendor", "id AS voucher_key")
+    many = spark.range(900_000).selectExpr(
+        "'194C' AS section", "date(NULL) AS month", "id div 3 AS vendor", "id AS voucher_key"
+    )
     row = profiles.approx_vendor_counts(many).first()
     assert (row.vendors, row.vouchers) == pytest.approx((300_000, 900_000), rel=0.03)
 

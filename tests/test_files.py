@@ -93,7 +93,8 @@ def test_word_files_are_split_in_document_order(spark, tmp_path, output):
 
 def test_nothing_carries_from_one_return_to_the_next(spark, tmp_path, output):
     whole, stray = docx(body_xml(*RETURN)), [RETURN_HEADER, ["1-4-2024", "1", "1", "", ""], ["soon", "1", "1", "", ""]]
-    files = {"b/1.docx": whole, "b/2.docx": docx(body_xml(stray, "194H - x", stray)), "b/3.docx": whole, "b/4.docx": b"?"}
+    without_banner = docx(body_xml(stray, "194H - x", stray))
+    files = {"b/1.docx": whole, "b/2.docx": without_banner, "b/3.docx": whole, "b/4.docx": b"?"}
     result = steps.run_return_parsing(spark, AuditInputs(return_documents=write_files(tmp_path / "in", files)), output)
     filed = result[results.FILED]
     assert dict(filed.groupBy("source").count().collect()) == {"b/1.docx": 3, "b/2.docx": 1, "b/3.docx": 3}

@@ -103,17 +103,17 @@ def test_a_stopped_audit_resumes_without_repeating_finished_work(spark, worked,
         return uncached.withColumn("section", F.lit("194D"))
 
     job = audit.Audit(spark, AuditInputs.in_folder(worked), output, classifier=classifier)
-    assert job.run_through("books") == ["extract", "sections", "withholding", "books"]
+    assert job.run_through("books") == ["inputs", "sections", "withholding", "books"]
 
     # A marker without its closing line break is what a stop in the middle of a write leaves behind.
     marker = Path(job.folder.path(results.BOOKED)) / SCHEMA_MARKER
     marker.with_name(f".{SCHEMA_MARKER}.crc").unlink()
     marker.write_text(marker.read_text()[:20])
-    assert job.run_through("filing", resume=True) == ["books", "returns", "filing"]
+    assert job.run_through("filing", resume=True) == ["books", "filing"]
     assert job.run(resume=True).figures.items() >= {"calculated": 7001, "filed": 76400, "cached_keys": 4}.items()
 
     with_other_options = replace(job, options=AuditOptions(large_buyer=True))
-    assert with_other_options.run_through("sections", resume=True) == ["extract", "sections"]
+    assert with_other_options.run_through("sections", resume=True) == ["inputs", "sections"]
     assert asked == ["Tea"]
 
 

@@ -5,11 +5,19 @@ from fractions import Fraction
 
 import pytest
 
+from katauti.operators import similarity
 from katauti.operators.components import connected_components
 from katauti.operators.similarity import sharing_words, within_two_edits
 from tests.builders import bag
 
 
+@pytest.fixture(params=["roomy", "crowded"])
+def blocks(request, monkeypatch):
+    """Run a test as it is, and again with nearly every block counting as crowded."""
+    if request.param == "crowded":
+        monkeypatch.setattr(similarity, "COMPARISONS_PER_TEXT", 1)
+
+
 def column(spark, name, values):
     return spark.createDataFrame([(value,) for value in values], f"{name} string")
 
@@ -31,7 +39,7 @@ def mutate(generator, items, alphabet, changes):
     return items
 
 
-def test_every_pair_within_two_edits_is_found(spark):
+def test_every_pair_within_two_edits_is_found(spark, blocks):
     generator, letters = random.Random(5), "abé\N{TEACUP WITHOUT HANDLE}"
     known = {"".join(generator.choices(letters, k=size)) for size in [*range(20), 41] * 4}
     probes = {"".join(mutate(generator, name, letters, changes)) for name in sorted(known) for changes in range(6)}
@@ -41,17 +49,17 @@ def test_every_pair_within_two_edits_is_found(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 4), Fraction(1)])
-def test_every_pair_sharing_enough_words_is_found(spark, threshold):
+def test_every_pair_sharing_enough_words_is_found(spark, blocks, threshold):
     generator, words = random.Random(7), [f"w{n}" for n in range(70)] + ["fees"] * 30
     bases = [generator.choices(words, k=size) for size in [*range(30), 60] * 2]
     known = {" ".join(base) for base in bases}
     probes = {" ".join(mutate(generator, base, words, changes)) for base in bases for changes in (0, 1, 3, 6, 12)}
 
-    def similarity(probe, name):
+    def jaccard(probe, name):
         left, right = set(probe.split()), set(name.split())
         return Fraction(len(left & right), len(left | right) or 1)
 
-    wanted = ((p, n, float(similarity(p, n))) for p in probes for n in known if similarity(p, n) >= threshold)
+    wanted = ((p, n, float(jaccard(p, n))) for p in probes for n in known if jaccard(p, n) >= threshold)
     assert bag(sharing_words(column(spark, "probe", probes), column(spark, "name", known), threshold)) == bag(wanted)
 
 

@@ -28,7 +28,11 @@ DAYBOOK = [
     *_journal(5, "2024-06-01", "Gamma", (CREDITOR, "Gamma", -250), (TAX, "TDS", 250)),
     *_journal(6, "2024-07-01", "Gamma", (EXPENSE, "Cover", -1000), (CREDITOR, "Gamma", 600), (CREDITOR, "Gamma", 400)),
 ]
-MASTER = [{"name": "Alpha", "tax_number": "AAAPA1111A"}, {"name": "Beta", "gstin": "27BBBCB2222B1Z5"}, {"name": "Gamma"}]
+MASTER = [
+    {"name": "Alpha", "tax_number": "AAAPA1111A"},
+    {"name": "Beta", "gstin": "27BBBCB2222B1Z5"},
+    {"name": "Gamma"},
+]
 CACHE = [
     {"ledger": "Freight", "section": "194C"},
     {"ledger": "Legal Fees", "section": "194J"},
