@@ -21,7 +21,7 @@ from katauti.options import COMPANY_YEAR, AuditOptions
 from katauti.plans import audit, book_folders, exports, extract, ingest, maintenance, results, sections, steps
 from katauti.plans.results import JobResult
 from katauti.session import build_session
-from katauti.sinks.tables import OutputFolder
+from katauti.sinks.tables import OutputFolder, SnapshotTable
 from katauti.sources.inputs import AuditInputs, read_input
 from katauti.sources.jdbc import Database
 from katauti.streaming.changes import BackdatedChangeStream, VoucherVersionStream
@@ -124,6 +124,9 @@ def run_export(call: Call) -> JobResult:
     else:
         exports.export_expense_report(folder.read(results.EXPENSES), output)
         exports.export_filing_report(three_way, output)
+        exports.export_lists(folder)
+        if (cache := SnapshotTable(folder, results.SECTION_CACHE).read()) is not None:
+            exports.export_section_cache(cache, output)
         books, two_way, three_way = (
             df.withColumn("book", F.lit("audit")) for df in (call.spark.range(1), two_way, three_way)
         )

@@ -13,7 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from katauti.operators.joins import stack
@@ -23,6 +23,11 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 16
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _last_present(value: str) -> Column:
     return F.last(value, ignorenulls=True)
 
@@ -51,7 +56,7 @@ class SlicedWindow:
         group = f"struct({', '.join(groups)})" if groups else "0"
         self._key = F.expr(f"named_struct('group', {group}, 'place', struct({', '.join(order)}))")
         self._key_type = source.select(self._key).schema[0].dataType.simpleString()
-        slices = min(slices or int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+        slices = min(slices or _shuffle_partitions(source.sparkSession), MAX_SLICES)
         self._cuts = self._choose_cuts(source if outline is None else outline, [*groups, *order], slices)
         self._window = Window.partitionBy("_slice", *groups).orderBy(*order)
         self._earlier_rows = self._window.rowsBetween(Window.unboundedPreceding, -1)

@@ -70,15 +70,22 @@ def voucher_profile(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def resolve_vendor(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Expense lines with a ``vendor``: the line's party, else the voucher's first creditor, else ``Unassigned``.
 
-    ``vendor_source`` says which it was. Most lines name their party, and these are never shuffled.
+    ``vendor_source`` says which it was. Most lines name their party, and these are never shuffled; only the
+    creditors of the other lines' vouchers go on to the join.
     """
     voucher = [*scope, "voucher_key"]
     lines, named = expense_lines(daybook), names_party()
     first_creditors = (
-        creditor_lines(daybook)
-        .where("ledger IS NOT NULL")
+        keyed_lines(daybook)
+        .withColumn("needs_vendor", is_expense_line() & ~named)
+        .where(F.col("needs_vendor") | (is_creditor_line() & F.isnotnull("ledger")))
         .groupBy(*voucher)
-        .agg(F.min_by("ledger", "seq").alias("vendor"))
+        .agg(
+            F.expr("min_by(ledger, seq) FILTER (WHERE NOT needs_vendor) AS vendor"),
+            F.expr("bool_or(needs_vendor) AS needed"),
+        )
+        .where("needed AND vendor IS NOT NULL")
+        .drop("needed")
     )
     by_party = lines.where(named).withColumns({"vendor": F.col("party"), "vendor_source": F.lit("party")})
     by_creditor = lookup(lines.where(~named), first_creditors, voucher).withColumns(

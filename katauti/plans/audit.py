@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from katauti.operators.joins import stack
 from katauti.operators.reconcile import control_totals
 from katauti.options import DEFAULT_OPTIONS, AuditOptions
 from katauti.plans import results, steps
-from katauti.plans.extract import extract_daybook, extract_ledger_master
+from katauti.plans.extract import extract_daybook, extract_ledger_master, is_landed
 from katauti.plans.results import JobResult, finished
 from katauti.plans.sections import map_sections
-from katauti.schemas import DAYBOOK, LEDGER_MASTER, MONEY_SUM
+from katauti.schemas import DAYBOOK, LEDGER_MASTER, MONEY_SUM, Table
 from katauti.sinks.tables import OutputFolder, SnapshotTable
 from katauti.sources.inputs import AuditInputs
 
@@ -67,12 +68,8 @@ class Progress:
     def load(self) -> dict[str, list[str]]:
         """The leading steps whose tables are all still complete; none if the setup has changed."""
         record = json.loads(storage.read_marker(self.folder.spark, self.folder.path("_progress.json")) or "{}")
-        reusable = {}
-        for step, tables in record["steps"].items() if record.get("setup") == self.setup else ():
-            if not all(map(self.folder.has, tables)):
-                break
-            reusable[step] = tables
-        return reusable
+        done = record["steps"] if record.get("setup") == self.setup else {}
+        return {step: done[step] for step in takewhile(lambda step: all(map(self.folder.has, done[step])), done)}
 
     def save(self, done: dict[str, list[str]]) -> None:
         record = json.dumps({"setup": self.setup, "steps": done})
@@ -117,8 +114,7 @@ class Audit:
         progress.save(done)
         for step in to_run:
             logger.info("Starting the %s step.", step)
-            with storage.releasing_scratch(self.spark):
-                done[step] = list(filter(self.folder.has, self._run_step(step).tables))
+            done[step] = list(filter(self.folder.has, self._run_step(step).tables))
             progress.save(done)
         return to_run
 
@@ -152,16 +148,17 @@ class Audit:
     def _land_inputs(self) -> JobResult:
         """Extract the daybook and the master and parse the returns, none of which waits for another."""
 
-        def land(name: str, extract: Callable[..., JobResult]) -> DataFrame:
-            if self.extract_again or not self.folder.has(name):
-                return extract(self.spark, getattr(self.inputs, name), self.output)[name]
-            logger.info("Using the %s that an earlier run landed.", name)
-            return self.folder.read(name)
+        def land(table: Table, extract: Callable[..., JobResult]) -> DataFrame:
+            source = getattr(self.inputs, table.name)
+            if self.extract_again or not is_landed(self.folder, table, source):
+                return extract(self.spark, source, self.output)[table.name]
+            logger.info("Using the %s that an earlier run landed.", table.name)
+            return self.folder.read(table.name)
 
         daybook, master, returns = concurrently(
             self.spark,
-            lambda: land(DAYBOOK.name, extract_daybook),
-            lambda: land(LEDGER_MASTER.name, extract_ledger_master),
+            lambda: land(DAYBOOK, extract_daybook),
+            lambda: land(LEDGER_MASTER, extract_ledger_master),
             lambda: steps.run_return_parsing(self.spark, self.inputs, self.output),
         )
         return JobResult({DAYBOOK.name: daybook, LEDGER_MASTER.name: master, **returns.tables})

@@ -10,9 +10,11 @@ from katauti.concurrency import concurrently
 from katauti.operators.joins import stack
 from katauti.operators.reconcile import sums, vendor_pan_summary, vendor_summary
 from katauti.operators.report_order import BOOKS_ORDER, FILING_ORDER, order_expenses, with_position
+from katauti.operators.returns import ROW_KEY
 from katauti.options import AuditOptions
+from katauti.plans import results
 from katauti.plans.results import JobResult, finished
-from katauti.schemas import BOOK, MONEY_SUM, Field, Table
+from katauti.schemas import BOOK, MONEY_SUM, SECTION_CACHE, Field, Table
 from katauti.sinks.csv_reports import write_csv_report
 from katauti.sinks.tables import OutputFolder
 from katauti.sinks.workbooks import ROWS_PER_SHEET, Sheet, write_workbooks
@@ -22,6 +24,20 @@ from katauti.storage import stage
 EXPENSE_CSV = "expense_report"
 FILING_CSV = "filing_report/monthly"
 FILING_SUMMARY_CSV = "filing_report/vendor_pan_summary"
+CACHE_CSV = "lists/section_cache"
+
+# The other tables that people read, each with its order.
+LIST_ORDERS = {
+    results.SECTION_MAP: ("ledger",),
+    results.UNASSIGNED_LINES: ("voucher_key", "seq"),
+    results.MISSING_PANS: ("vendor",),
+    results.MULTI_CREDITOR_LINES: ("voucher_key", "seq"),
+    results.TAX_LEDGERS: ("ledger",),
+    results.BOOKED: ("seq",),
+    results.UNCONSIDERED_VOUCHERS: ("voucher_key",),
+    results.FILED: ROW_KEY,
+    results.REJECTED_ROWS: ROW_KEY,
+}
 
 
 @dataclass(frozen=True)
@@ -86,6 +102,27 @@ def export_filing_report(report: DataFrame, output: str) -> JobResult:
     return finished("Filing report published", {FILING_CSV: monthly, FILING_SUMMARY_CSV: summary})
 
 
+def export_section_cache(cache: DataFrame, output: str) -> JobResult:
+    """Publish the stored cache under the headers of a cache file, entries in use first, for correction by hand.
+
+    The rows of one key stay in their order, so the result means the same when it is given as the next input.
+    """
+    folder = OutputFolder(cache.sparkSession, output)
+    headers = {field.name: field.header for field in SECTION_CACHE.exported_fields}
+    published = write_csv_report(cache, folder.claim(CACHE_CSV), [F.desc("in_use"), "seq"], headers)
+    return finished("Section cache published", {CACHE_CSV: published})
+
+
+def export_lists(folder: OutputFolder) -> JobResult:
+    """Publish whichever of the section map, the booked and filed tax and the exception lists the folder holds."""
+    published = {
+        name: write_csv_report(folder.read(name), folder.claim(f"lists/{name}"), order)
+        for name, order in LIST_ORDERS.items()
+        if folder.has(name)
+    }
+    return finished("Lists published", published, lists=len(published))
+
+
 def _sheet(rows: DataFrame, order: tuple[str, ...]) -> Sheet:
     """Rows that tie in reading order follow their other columns; exact copies are told apart arbitrarily."""
     columns = [column for column in rows.columns if column not in BOOK]

@@ -1,34 +1,51 @@
 """Land the accounting system's two tables, unchanged, so that the audit never has to ask it again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from katauti import storage
 from katauti.errors import AuditError
 from katauti.functions.dates import month_bucket
-from katauti.plans.results import JobResult, finished
+from katauti.plans.results import JobResult, finished, job
 from katauti.schemas import DAYBOOK, LEDGER_MASTER, Table
 from katauti.sinks.tables import OutputFolder
 from katauti.sources.inputs import Source, read_input
 
+SOURCE_MARKER = "_source"
+
+
+def is_landed(folder: OutputFolder, table: Table, source: Source | None) -> bool:
+    """Whether the table is there and, if ``source`` names files, was taken from them as they are now."""
+    if not folder.has(table.name):
+        return False
+    if not isinstance(source, str):
+        return True
+    landed_from = storage.read_marker(folder.spark, folder.path(f"{table.name}/{SOURCE_MARKER}"))
+    return landed_from == storage.fingerprint(folder.spark, source)
+
 
-def _read_source(folder: OutputFolder, table: Table, source: Source) -> DataFrame:
+def _land(rows: DataFrame, table: Table, source: Source, output: str, split_by: Sequence[str] = ()) -> JobResult:
+    spark = rows.sparkSession
+    folder, state = OutputFolder(spark, output), ""
     if isinstance(source, str):
-        origin, target = (f"{storage.qualified(folder.spark, path)}/" for path in (source, folder.path(table.name)))
+        origin, target = (f"{storage.qualified(spark, path)}/" for path in (source, folder.path(table.name)))
         if origin.startswith(target):
             raise AuditError(f"The {table.name} cannot be extracted from {source}, which the extract would replace.")
-    return read_input(folder.spark, table, source, complete=True)
+        state = storage.fingerprint(spark, source)
+    landed = folder.write(table.name, rows, split_by)
+    storage.write_marker(spark, folder.path(f"{table.name}/{SOURCE_MARKER}"), state)
+    return finished(f"Landed {table.name}", {table.name: landed}, rows=landed.count(), columns=len(landed.columns))
 
 
+@job
 def extract_daybook(spark: SparkSession, source: Source, output: str) -> JobResult:
     """Copy every voucher line from a database or files into the ``daybook`` table, split by month."""
-    folder = OutputFolder(spark, output)
-    lines = _read_source(folder, DAYBOOK, source).withColumn("month", month_bucket("voucher_date"))
-    landed = folder.write(DAYBOOK.name, lines, split_by=["month"])
-    return finished("Daybook landed", {DAYBOOK.name: landed}, rows=landed.count(), columns=len(landed.columns))
+    lines = read_input(spark, DAYBOOK, source, complete=True).withColumn("month", month_bucket("voucher_date"))
+    return _land(lines, DAYBOOK, source, output, split_by=["month"])
 
 
+@job
 def extract_ledger_master(spark: SparkSession, source: Source, output: str) -> JobResult:
     """Copy the ledger list from a database or files into the ``ledger_master`` table."""
-    folder = OutputFolder(spark, output)
-    landed = folder.write(LEDGER_MASTER.name, _read_source(folder, LEDGER_MASTER, source))
-    return finished("Master landed", {LEDGER_MASTER.name: landed}, rows=landed.count(), columns=len(landed.columns))
+    return _land(read_input(spark, LEDGER_MASTER, source, complete=True), LEDGER_MASTER, source, output)

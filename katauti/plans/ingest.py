@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from katauti.operators.joins import lacking_key, stack
-from katauti.plans.results import UNUSABLE_FILES, JobResult, finished
+from katauti.plans.results import UNUSABLE_FILES, JobResult, finished, job
 from katauti.schemas import DAYBOOK, LEDGER_MASTER, RETURN_BLOCKS
 from katauti.sinks.tables import OutputFolder
 from katauti.sources import files
@@ -24,6 +24,7 @@ def _land(output: str, name: str, rows: DataFrame, unusable: DataFrame) -> JobRe
     return finished(f"Loaded {name}", tables, rows=tables[name].count(), unusable_files=tables[faults].count())
 
 
+@job
 def ingest_daybooks(spark: SparkSession, source: str, output: str) -> JobResult:
     """Load the columns that the rules read from daybook workbooks. ``seq`` is a line's row number in its sheet."""
     kind = files.DAYBOOK_FILE
@@ -32,6 +33,7 @@ def ingest_daybooks(spark: SparkSession, source: str, output: str) -> JobResult:
     return _land(output, DAYBOOK.name, lines, decoded.unusable())
 
 
+@job
 def ingest_ledger_masters(spark: SparkSession, source: str, output: str) -> JobResult:
     """Load names and tax ids from ledger-master workbooks, whatever the case and padding of their headers."""
     kind = files.LEDGER_FILE
@@ -40,12 +42,14 @@ def ingest_ledger_masters(spark: SparkSession, source: str, output: str) -> JobR
     return _land(output, LEDGER_MASTER.name, entries, decoded.unusable())
 
 
+@job
 def scan_return_blocks(spark: SparkSession, source: str, output: str) -> JobResult:
     """Split Word returns into their paragraphs and table rows."""
     decoded = decode_files(read_files(spark, source, files.DOCUMENT))
     return _land(output, RETURN_BLOCKS.name, decoded.return_blocks().drop("book"), decoded.unusable())
 
 
+@job
 def ingest_rules(spark: SparkSession, source: str, output: str) -> JobResult:
     """Load rate, cache and override files as text. A book may lack the last two; one without rates is listed."""
     decoded = decode_files(read_files(spark, source, files.CSV))

@@ -8,7 +8,7 @@ from katauti.concurrency import concurrently
 from katauti.operators.changes import merge_versions, newest_versions, unversioned_changes
 from katauti.operators.expenses import compute_withholding, withholding_lines
 from katauti.options import DEFAULT_OPTIONS, AuditOptions
-from katauti.plans.results import EXPENSES, JobResult, finished
+from katauti.plans.results import EXPENSES, JobResult, finished, job
 from katauti.schemas import DAYBOOK, DAYBOOK_CHANGES
 from katauti.sinks.tables import OutputFolder, SnapshotTable
 from katauti.sources.inputs import AuditInputs, Source, read_input
@@ -22,6 +22,7 @@ QUARANTINED_CHANGES = "quarantined_changes"
 RESTATEMENT = "restatement"
 
 
+@job
 def validate_daybook(spark: SparkSession, location: str, output: str) -> JobResult:
     """Check a daybook's schema, and put each line in either the clean table or, with its ``issues``, in quarantine."""
     daybook = read_parquet(spark, location, DAYBOOK.name)
@@ -36,6 +37,7 @@ def validate_daybook(spark: SparkSession, location: str, output: str) -> JobResu
     return finished("Daybook validated", tables, quarantined=tables[QUARANTINED_LINES].count())
 
 
+@job
 def merge_changes(spark: SparkSession, daybook: Source, changes: Source, output: str) -> JobResult:
     """Store the daybook as it stands after the changes of this run and of all earlier runs into ``output``.
 
@@ -54,6 +56,7 @@ def merge_changes(spark: SparkSession, daybook: Source, changes: Source, output:
     return finished("Changes merged", {MERGED_DAYBOOK: merged, QUARANTINED_CHANGES: set_aside}, rows=merged.count())
 
 
+@job
 def restate_withholding(
     spark: SparkSession, inputs: AuditInputs, changes: Source, output: str, options: AuditOptions = DEFAULT_OPTIONS
 ) -> JobResult:

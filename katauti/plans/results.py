@@ -1,10 +1,14 @@
 """The names of the tables in an output folder, and what a job hands back."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import wraps
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from katauti.storage import releasing_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +42,18 @@ class JobResult:
         return self.tables[name]
 
 
-def finished(job: str, tables: dict[str, DataFrame], **figures: Any) -> JobResult:
+def job(run: Callable[..., JobResult]) -> Callable[..., JobResult]:
+    """Mark a function as a job whose results are all stored, so that its intermediate tables go when it ends."""
+
+    @wraps(run)
+    def run_and_release(spark: SparkSession, *args: Any, **kwargs: Any) -> JobResult:
+        with releasing_scratch(spark):
+            return run(spark, *args, **kwargs)
+
+    return run_and_release
+
+
+def finished(title: str, tables: dict[str, DataFrame], **figures: Any) -> JobResult:
     """Log a job's figures and wrap up its result."""
-    logger.info("%s: %s", job, ", ".join(f"{name} {value}" for name, value in figures.items()) or "done")
+    logger.info("%s: %s", title, ", ".join(f"{name} {value}" for name, value in figures.items()) or "done")
     return JobResult(tables, figures)

@@ -18,7 +18,7 @@ from katauti.classify.replies import failed_batches, parse_replies
 from katauti.concurrency import concurrently
 from katauti.operators.joins import lacking_key
 from katauti.operators.rules import cached_sections
-from katauti.plans.results import SECTION_CACHE, SECTION_MAP, JobResult, finished
+from katauti.plans.results import SECTION_CACHE, SECTION_MAP, JobResult, finished, job
 from katauti.sinks.tables import OutputFolder, SnapshotTable
 from katauti.sources.inputs import AuditInputs, Source, read_input
 from katauti.storage import stage
@@ -30,6 +30,7 @@ PARSED_REPLIES = "parsed_replies"
 FAILED_BATCHES = "failed_batches"
 
 
+@job
 def map_sections(
     spark: SparkSession, inputs: AuditInputs, output: str, classifier: Classifier | None = None
 ) -> JobResult:
@@ -55,6 +56,7 @@ def map_sections(
     return finished("Sections mapped", tables, ledgers=mapped.count(), newly_classified=answers.count())
 
 
+@job
 def review_replies(spark: SparkSession, replies: Source, output: str) -> JobResult:
     """Write what each logged call answered, and the calls that failed."""
     folder = OutputFolder(spark, output)
@@ -63,6 +65,7 @@ def review_replies(spark: SparkSession, replies: Source, output: str) -> JobResu
     return finished("Replies parsed", {PARSED_REPLIES: parsed, FAILED_BATCHES: failed}, failed_batches=failed.count())
 
 
+@job
 def train_section_model(spark: SparkSession, cache: Source, output: str) -> JobResult:
     """Learn from the cache and store the model, to be used through :class:`katauti.classify.learned.LearnedModel`."""
     examples = learned.training_examples(cached_sections(read_input(spark, schemas.SECTION_CACHE, cache)))
@@ -70,6 +73,7 @@ def train_section_model(spark: SparkSession, cache: Source, output: str) -> JobR
     return finished("Section model trained", {SECTION_MODEL: model}, weights=model.count())
 
 
+@job
 def validate_section_model(spark: SparkSession, cache: Source, output: str) -> JobResult:
     """Write each cached key's held-out prediction, and the accuracy overall and per section."""
     folder = OutputFolder(spark, output)

@@ -12,7 +12,7 @@ from katauti.operators.rules import Rulebook, warn_of_repeated_sections
 from katauti.operators.vouchers import keyed_lines
 from katauti.options import DEFAULT_OPTIONS, AuditOptions
 from katauti.plans import results
-from katauti.plans.results import JobResult, finished
+from katauti.plans.results import JobResult, finished, job
 from katauti.sinks.tables import OutputFolder
 from katauti.sources.files import DOCUMENT, decode_files, read_files
 from katauti.sources.inputs import AuditInputs, read_input
@@ -23,6 +23,7 @@ def _totals(report: DataFrame, *figures: str) -> dict:
     return report.agg(*reconcile.sums(*figures)).first().asDict()
 
 
+@job
 def run_withholding(
     spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
 ) -> JobResult:
@@ -50,6 +51,7 @@ def run_withholding(
     return finished("Tax calculated", tables | lists, vouchers=vouchers, rows=tables[results.EXPENSES].count())
 
 
+@job
 def run_booked_tax(
     spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
 ) -> JobResult:
@@ -68,6 +70,7 @@ def run_booked_tax(
     return finished("Booked tax collected", tables, tax_ledgers=tables[results.TAX_LEDGERS].count())
 
 
+@job
 def run_books_reconciliation(
     spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
 ) -> JobResult:
@@ -85,6 +88,7 @@ def run_books_reconciliation(
     return finished("Books reconciled", tables, **totals)
 
 
+@job
 def run_return_parsing(
     spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
 ) -> JobResult:
@@ -102,6 +106,7 @@ def run_return_parsing(
     return finished("Returns parsed", tables, rows=tables[results.FILED].count())
 
 
+@job
 def run_filing_reconciliation(spark: SparkSession, output: str, options: AuditOptions = DEFAULT_OPTIONS) -> JobResult:
     """Compare the stored expense, booked and filed tables, by month and by vendor and PAN."""
     folder = OutputFolder(spark, output)

@@ -6,7 +6,7 @@ from katauti.classify import cache, in_turn, learned
 from katauti.classify.keywords import KeywordRules, review_keyword_rules
 from katauti.classify.replies import LoggedReplies
 from katauti.classify.similar import NearestCached, similar_ledgers
-from katauti.plans import results, sections
+from katauti.plans import exports, results, sections
 from katauti.queries.dataset import Dataset
 from katauti.schemas import CLASSIFIER_REPLIES, SECTION_CACHE, SECTION_KEYWORDS
 from katauti.storage import stage
@@ -30,6 +30,13 @@ def refresh_section_cache(spark: SparkSession, folder: str) -> DataFrame:
     return _map_from_logged_replies(Dataset(spark, folder))[results.SECTION_CACHE]
 
 
+def export_section_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the refreshed cache as CSV for correction by hand, and give it as read back."""
+    data = Dataset(spark, folder)
+    refreshed = _map_from_logged_replies(data)[results.SECTION_CACHE]
+    return exports.export_section_cache(refreshed, data.output)[exports.CACHE_CSV]
+
+
 def ledgers_to_classify(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's work list: one spelling per uncached ledger, in batches of ten."""
     return cache.in_batches(_uncached(Dataset(spark, folder)))

@@ -1,9 +1,10 @@
 """Reports as folders of CSV files that hold the rows in reading order and read back without loss."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Standard CSV quoting, with nothing trimmed. Null is written as an empty field and empty text as "".
@@ -24,7 +25,15 @@ def read_csv_report(spark: SparkSession, location: str, schema: StructType) -> D
     return spark.read.schema(schema).options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(location)
 
 
-def write_csv_report(df: DataFrame, location: str, order: Sequence[Column | str]) -> DataFrame:
-    """Replace the report, and return it as read back. The files, taken by name, follow ``order``."""
-    df.orderBy(*order).write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(location)
-    return read_csv_report(df.sparkSession, location, df.schema)
+def write_csv_report(
+    df: DataFrame, location: str, order: Sequence[Column | str], headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace the report, and return it as read back. The files, taken by name, follow ``order``.
+
+    ``headers`` may choose the columns and what the files call them. An array is written as JSON.
+    """
+    headers = headers or dict(zip(df.columns, df.columns, strict=True))
+    arrays = {name: F.to_json(name) for name, kind in df.dtypes if kind.startswith("array")}
+    shown = df.orderBy(*order).withColumns(arrays).select(*headers).toDF(*headers.values())
+    shown.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(location)
+    return read_csv_report(df.sparkSession, location, shown.schema).toDF(*headers)

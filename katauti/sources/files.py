@@ -99,13 +99,14 @@ def label_files(files: DataFrame, folder: str, kind: FileKind | None = None) ->
     ``path`` becomes relative to the folder, and ``book`` is its first step, or the folder's own name for a file
     that lies directly in it. The kind is told from the file's name; ``kind`` is for names that do not tell.
     """
-    absolute = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    relative = F.substring(absolute, len(folder.rstrip("/")) + 2, F.length(absolute))
+    folder = folder.rstrip("/")
+    absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(absolute, F.lit(len(folder) + 2))
     name = F.lower(F.substring_index("path", "/", -1))
     extension = F.substring_index(name, ".", -1)
     named_kinds = [F.when((extension == known.format) & name.rlike(known.name_pattern), known.name) for known in KINDS]
-    own_name = folder.rstrip("/").rpartition("/")[2]
-    return files.select(F.col("_metadata.file_path").alias("path"), "content").withColumn("path", relative).select(
+    own_name = folder.rpartition("/")[2]
+    return files.withColumn("path", relative).select(
         "path",
         F.when(F.col("path").contains("/"), F.substring_index("path", "/", 1)).otherwise(own_name).alias("book"),
         extension.alias("format"),
@@ -115,9 +116,12 @@ def label_files(files: DataFrame, folder: str, kind: FileKind | None = None) ->
 
 
 def scan_options(*file_formats: str) -> dict[str, str]:
-    """Options that make a scan find the files with these extensions, in any case and at any depth."""
+    """Options that make a scan find the files with these extensions, in any case and at any depth.
+
+    The lock files of open documents, whose names start with ``~``, are passed over, and Spark skips empty files.
+    """
     spellings = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in file_formats)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{{{','.join(spellings)}}}"}
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"[^~]*.{{{','.join(spellings)}}}"}
 
 
 def is_file_table(location: str) -> bool:

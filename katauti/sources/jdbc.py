@@ -1,7 +1,9 @@
 """Parallel reads of the accounting system's voucher lines and ledger list over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
+from string import ascii_uppercase
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from katauti.errors import MissingInputError, SchemaError
-from katauti.operators.ordered import SlicedWindow
+from katauti.operators.ordered import number_rows
 from katauti.schemas import DAYBOOK, LEDGER_MASTER, Table
 from katauti.storage import stage
 
-# Names of the two views in the accounting system, and of the column by which voucher lines are split up.
+# Names of the two views in the accounting system.
 VIEWS = {DAYBOOK.name: "A__DayBook", LEDGER_MASTER.name: "Ledger"}
-SPLIT_COLUMNS = {DAYBOOK.name: "$Key"}
 
-ROWS_PER_FETCH = 5_000
-
-# A database has no row order, so positions are given by these columns first and then by all the others.
+# A database has no row order, so positions follow these columns. A view is also split up by the first of them.
 ROW_ORDER = {DAYBOOK.name: ("voucher_key", "line_no"), LEDGER_MASTER.name: ("name", "tax_number", "gstin")}
 
+ROWS_PER_FETCH = 5_000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,7 +31,7 @@ class Database:
     Attributes:
         url: The JDBC address.
         properties: Further options of Spark's JDBC source, such as ``user``, ``password`` or ``fetchsize``.
-        connections: How many ranges of voucher keys are fetched at the same time.
+        connections: How many ranges of a view are fetched at the same time.
         views: The view that holds each table.
     """
 
@@ -39,35 +40,43 @@ class Database:
     connections: int = 8
     views: Mapping[str, str] = field(default_factory=VIEWS.copy)
 
-    def load(self, spark: SparkSession, **options: str) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": ROWS_PER_FETCH, **self.properties, **options}
+    def load(self, spark: SparkSession, relation: str, conditions: Sequence[str] = ()) -> DataFrame:
+        """A view or subquery, with a task and a connection for each of the ``conditions``."""
+        properties = {"fetchsize": str(ROWS_PER_FETCH), **self.properties}
         try:
-            return spark.read.format("jdbc").options(**settings).load()
+            return spark.read.jdbc(self.url, relation, predicates=list(conditions) or None, properties=properties)
         except (Py4JJavaError, PySparkException) as error:
-            raise MissingInputError(f"Cannot read {options['dbtable']} from the accounting database.") from error
+            raise MissingInputError(f"Cannot read {relation} from the accounting database.") from error
 
+    def quote(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
-def _fetch(spark: SparkSession, database: Database, table: Table) -> DataFrame:
-    view = database.views[table.name]
-    whole = database.load(spark, dbtable=view)
-    missing = [column.header for column in table.exported_fields if column.header not in whole.columns]
-    if missing:
-        raise SchemaError(f"The view {view} lacks the columns {', '.join(missing)}.")
-    split = SPLIT_COLUMNS.get(table.name)
-    if split is None or database.connections < 2 or dict(whole.dtypes)[split] == "string":
-        return whole
-    lowest, highest = whole.agg(F.min(split), F.max(split)).first()
-    if lowest is None:
-        return whole
-    bounds = {"lowerBound": str(int(lowest)), "upperBound": str(int(highest))}
-    return database.load(spark, dbtable=view, partitionColumn=split, numPartitions=str(database.connections), **bounds)
+
+def _ranges(spark: SparkSession, database: Database, table: Table) -> list[str]:
+    """Conditions of which every row meets exactly one: ranges of voucher keys, or of the alphabet for names."""
+    (split,) = (column for column in table.fields if column.name == ROW_ORDER[table.name][0])
+    column, parts = database.quote(spark, split.header), database.connections
+    if split.type == "string":
+        bounds = [f"'{ascii_uppercase[len(ascii_uppercase) * part // parts]}'" for part in range(1, parts)]
+    else:
+        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {database.views[table.name]}) span"
+        lowest, highest = (int(value or 0) for value in database.load(spark, extremes).first())
+        bounds = [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
+    if not bounds:
+        return []
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds) if low != high]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
 
 
 def read_database_table(spark: SparkSession, database: Database, table: Table) -> DataFrame:
     """Fetch the daybook or the ledger master once, under the declared names and types, and number its rows."""
-    columns = table.exported_fields
-    typed = _fetch(spark, database, table).selectExpr(*(f"CAST(`{c.header}` AS {c.type}) AS {c.name}" for c in columns))
+    view, columns = database.views[table.name], table.exported_fields
+    offered = database.load(spark, view).columns
+    if missing := [column.header for column in columns if column.header not in offered]:
+        raise SchemaError(f"The view {view} lacks the columns {', '.join(missing)}.")
+    rows = database.load(spark, view, _ranges(spark, database, table))
+    typed = rows.selectExpr(*(f"CAST(`{header}` AS {kind}) AS {name}" for name, kind, header in columns))
     # The hash orders rows that tie; the arrival number only tells exact copies apart, so its order is immaterial.
     tie_breakers = {"_content": F.xxhash64(F.to_json(F.struct("*"))), "_arrival": F.monotonically_increasing_id()}
     fetched = stage(typed.withColumns(tie_breakers), table.name)
-    return SlicedWindow(fetched, [], [*ROW_ORDER[table.name], *tie_breakers]).rank("seq").selectExpr(*table.columns)
+    return number_rows(fetched, [*ROW_ORDER[table.name], *tie_breakers], "seq").selectExpr(*table.columns)

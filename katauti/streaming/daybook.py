@@ -165,7 +165,7 @@ class ThresholdAlertStream(SectionedStream):
         lines = self.with_limits(self.with_sections(batch)).where("limit1 > 0")
         lines = stage(lines.select(*VENDOR_SECTION, "seq", "voucher_key", "amount", "limit1"), "watched-lines")
         watched = lookup(lines, self.spend.rows_for(lines, batch_id), VENDOR_SECTION).where(or_zero("alerts") == 0)
-        running = SlicedWindow(watched, VENDOR_SECTION, ["seq"]).sum_before("amount", "earlier")
+        running = SlicedWindow(watched, VENDOR_SECTION, ["seq"], outline=lines).sum_before("amount", "earlier")
         crossings = (
             running.withColumn("running_total", or_zero("spent") + F.col("earlier") + F.col("amount"))
             .where("abs(running_total) >= limit1")

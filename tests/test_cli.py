@@ -30,6 +30,9 @@ def test_the_steps_run_one_by_one_on_exported_files(command, tmp_path, output):
     assert command("filing") == {"calculated": 7001, "booked": "13850.00", "filed": "76400.00"}
     assert command("export") == {"files": 1}
     assert len(list(Path(output).glob("*/*.xlsx"))) == 2
+    (cache,) = Path(output).glob("lists/section_cache/*.csv")
+    assert cache.read_text().splitlines()[:2] == ["Ledger,TDS Section,In Use,Ledger_norm", "Freight,194C,Yes,freight"]
+    assert [part.read_text() for part in Path(output).glob("lists/missing_pan_vendors/*.csv")] == ["vendor\nGamma\n"]
 
 
 def test_a_stream_catches_up_and_stops(command, worked):

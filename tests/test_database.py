@@ -1,48 +1,50 @@
-"""Reading from a database. No database is started: a stand-in serves the views. Its address is made up."""
+"""Reading from a database. None is started: Spark views stand in for it, under a made-up address."""
 
 from dataclasses import dataclass, field
 
 import pytest
-from pyspark.sql import DataFrame
 
 from katauti.errors import MissingInputError, SchemaError
+from katauti.operators.joins import stack
 from katauti.plans.extract import extract_daybook
-from katauti.schemas import DAYBOOK
-from katauti.sources.jdbc import Database
+from katauti.schemas import DAYBOOK, LEDGER_MASTER
+from katauti.sources.jdbc import ROW_ORDER, VIEWS, Database, read_database_table
 from tests.builders import bag
 
 
 @dataclass(frozen=True)
 class StandIn(Database):
-    view: DataFrame | None = None
-    requests: list = field(default_factory=list)
+    conditions: list = field(default_factory=list)
 
-    def load(self, spark, **options):
-        self.requests.append(options)
-        return self.view
+    def load(self, spark, relation, conditions=()):
+        self.conditions.extend(conditions)
+        queries = [f"SELECT * FROM {relation} WHERE {condition}" for condition in conditions or ["true"]]
+        return stack(*(spark.sql(query.replace('"', "`")) for query in queries))
 
 
-@pytest.fixture
-def view(spark, awkward):
-    lines = spark.read.parquet(f"{awkward}/daybook.parquet").drop("seq")
-    return lines.toDF(*(column.header for column in DAYBOOK.exported_fields))
+def serve(spark, folder, table, without=()):
+    rows = spark.read.parquet(f"{folder}/{table.name}.parquet").drop("seq")
+    view = rows.toDF(*(column.header for column in table.exported_fields)).drop(*without)
+    view.createOrReplaceTempView(VIEWS[table.name])
+    return view
 
 
-def test_lines_are_fetched_in_key_ranges_and_numbered_by_voucher(spark, view, output):
-    database = StandIn("jdbc:made-up", connections=4, view=view)
-    landed = extract_daybook(spark, database, output)["daybook"]
-    bounds = {"lowerBound": str(-(2**63)), "upperBound": str(2**63 - 1)}
-    assert database.requests[-1] == {"dbtable": "A__DayBook", "partitionColumn": "$Key", "numPartitions": "4", **bounds}
-    assert bag(landed.drop("seq", "month")) == bag(view)
+@pytest.mark.parametrize("table", [DAYBOOK, LEDGER_MASTER], ids=lambda table: table.name)
+def test_every_row_is_fetched_once_over_several_connections_and_numbered(spark, awkward, table):
+    view, database = serve(spark, awkward, table), StandIn("jdbc:made-up", connections=4)
+    fetched = read_database_table(spark, database, table)
+    assert len(database.conditions) == 4
+    assert bag(fetched.drop("seq")) == bag(view)
 
-    positions, keys = zip(*landed.select("seq", "voucher_key").orderBy("seq").collect(), strict=True)
+    positions, keys = zip(*fetched.select("seq", ROW_ORDER[table.name][0]).orderBy("seq").collect(), strict=True)
     assert list(positions) == list(range(1, len(positions) + 1))
     assert list(keys) == sorted(keys, key=lambda key: (key is not None, key))
 
 
-def test_a_missing_column_is_named(spark, view, output):
+def test_a_missing_column_is_named(spark, awkward, output):
+    serve(spark, awkward, DAYBOOK, without=["$Amount"])
     with pytest.raises(SchemaError, match=r"\$Amount"):
-        extract_daybook(spark, StandIn("jdbc:made-up", view=view.drop("$Amount")), output)
+        extract_daybook(spark, StandIn("jdbc:made-up"), output)
 
 
 def test_an_unreachable_database_fails_clearly(spark, output):

@@ -14,7 +14,7 @@ from katauti.options import AuditOptions
 from katauti.plans import audit, extract, maintenance, results, steps
 from katauti.sinks.tables import SCHEMA_MARKER, OutputFolder, SnapshotTable
 from katauti.sources.inputs import AuditInputs
-from tests.builders import bag
+from tests.builders import bag, write_table
 from tests.expected import actual, expected
 
 
@@ -32,6 +32,17 @@ def test_extracts_land_every_row_unchanged_even_when_run_twice(spark, awkward, o
         extract.extract_daybook(spark, f"{output}/daybook", output)
 
 
+def test_a_table_no_longer_counts_as_landed_once_its_source_has_changed(spark, tmp_path, output):
+    folder, table = OutputFolder(spark, output), schemas.LEDGER_MASTER
+    source = write_table(tmp_path, table, [{"name": "Alpha"}])
+    assert not extract.is_landed(folder, table, source)
+    extract.extract_ledger_master(spark, source, output)
+    assert extract.is_landed(folder, table, source)
+    assert extract.is_landed(folder, table, None)
+    write_table(tmp_path, table, [{"name": "Alpha"}, {"name": "Beta"}])
+    assert not extract.is_landed(folder, table, source)
+
+
 def test_a_missing_or_mistyped_column_is_named(spark, worked, tmp_path, output):
     daybook = spark.read.parquet(f"{worked}/daybook.parquet")
     with pytest.raises(SchemaError, match="narration"):
