@@ -87,7 +87,7 @@ def cross_validate(examples: DataFrame) -> DataFrame:
     """Predict each example with a model of the other folds. All the models are trained in one pass."""
     examples = stage(examples.withColumn("fold", F.expr(f"int(pmod(xxhash64(ledger_key), {FOLDS}))")), "examples")
     for_other_folds = examples.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))"))
-    predicted = predict(examples, train(for_other_folds, ["fold"]), ["fold"])
+    predicted = predict(examples, stage(train(for_other_folds, ["fold"]), "fold-models"), ["fold"])
     return predicted.selectExpr("ledger_key", "label", "fold", "section AS predicted", "section != label AS disputed")
 
 

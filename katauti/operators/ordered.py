@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 
 from katauti.operators.joins import stack
 
-# These two bound the sample that is collected and the table of carries that is broadcast.
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 16
+# These bound the sample that is collected and the table of carries that is broadcast. Slices reach their tasks by
+# hash, so they are kept at a quarter of a share, and it does no harm when a few land together.
+MAX_SHARES = 10_000
+SAMPLES_PER_SHARE = 16
+SAMPLES_PER_SLICE = 4
+
+# A small table in a session that is sized for large ones is divided into fewer shares.
+MIN_SHARES = 8
+MIN_ROWS_PER_SHARE = 10_000
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -38,26 +44,18 @@ class SlicedWindow:
     ``order`` must tell apart the rows of a group, except for :meth:`rank`. ``source`` is read once for the sample,
     once for the carries and once for the result, so it should be a table or a cheap function of one.
 
-    Args:
-        outline: A cheaper frame with similar keys, to take the sample from instead.
-        slices: The number of fair shares; by default the session's number of shuffle partitions.
+    A fair share is one of the session's shuffle partitions. The sample may be taken from ``outline`` instead, a
+    cheaper frame with similar keys.
     """
 
     def __init__(
-        self,
-        source: DataFrame,
-        groups: Sequence[str],
-        order: Sequence[str],
-        *,
-        outline: DataFrame | None = None,
-        slices: int | None = None,
+        self, source: DataFrame, groups: Sequence[str], order: Sequence[str], *, outline: DataFrame | None = None
     ):
         self._source = source
         group = f"struct({', '.join(groups)})" if groups else "0"
         self._key = F.expr(f"named_struct('group', {group}, 'place', struct({', '.join(order)}))")
         self._key_type = source.select(self._key).schema[0].dataType.simpleString()
-        slices = min(slices or _shuffle_partitions(source.sparkSession), MAX_SLICES)
-        self._cuts = self._choose_cuts(source if outline is None else outline, [*groups, *order], slices)
+        self._cuts = self._choose_cuts(source if outline is None else outline, [*groups, *order])
         self._window = Window.partitionBy("_slice", *groups).orderBy(*order)
         self._earlier_rows = self._window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -85,22 +83,25 @@ class SlicedWindow:
         position = F.rank().over(self._window) + F.expr(f"coalesce({into}, 0L)")
         return rows.withColumn(into, position).drop("_slice")
 
-    def _choose_cuts(self, rows: DataFrame, columns: Sequence[str], slices: int) -> list[str]:
+    def _choose_cuts(self, rows: DataFrame, columns: Sequence[str]) -> list[str]:
         """Sorted keys, as JSON, from a sample of fixed size: the row with the least hash in each of some buckets."""
-        size = slices * SAMPLES_PER_SLICE
+        shares = min(_shuffle_partitions(rows.sparkSession), MAX_SHARES)
+        size = shares * SAMPLES_PER_SHARE
         sample = (
             rows.withColumn("_draw", F.xxhash64(self._key))
             .groupBy(F.expr(f"pmod(_draw, {size})"))
-            .agg(*(F.expr(f"min_by({column}, _draw) AS {column}") for column in columns))
-            .select(self._key.alias("key"))
+            .agg(F.count("*").alias("_rows"), *(F.expr(f"min_by({column}, _draw) AS {column}") for column in columns))
+            .select(self._key.alias("key"), "_rows")
             .orderBy("key")
             .limit(size)
-            .selectExpr("xxhash64(key.group) AS group", "to_json(key) AS key")
+            .selectExpr("xxhash64(key.group) AS group", "to_json(key) AS key", "_rows AS rows")
             .collect()
         )
-        share = max(1, math.ceil(len(sample) / slices))
+        shares = min(shares, max(MIN_SHARES, sum(row.rows for row in sample) // MIN_ROWS_PER_SHARE))
+        share = len(sample) / shares
+        step = max(1, math.ceil(share * SAMPLES_PER_SLICE / SAMPLES_PER_SHARE))
         sizes = Counter(row.group for row in sample)
-        return [row.key for row in sample[share::share] if sizes[row.group] > share]
+        return [row.key for row in sample[step::step] if sizes[row.group] > share]
 
     def _as_array(self, cuts: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self._key_type}>")

@@ -55,7 +55,8 @@ def _pairs_that_meet(texts: DataFrame, deal: Callable[[DataFrame], DataFrame]) -
             .where("probes > 0 AND known > 0")
             .selectExpr("block", f"divisible AND probes / (probes + known) * known > {COMPARISONS_PER_TEXT} AS crowded")
         )
-        dealt = stage(lookup(dealt, blocks, ["block"], "inner"), "blocks")
+        # Spark's estimates ignore how dealing multiplies the rows, so it must not choose a side to broadcast.
+        dealt = stage(lookup(dealt, blocks.hint("merge"), ["block"], "inner"), "blocks")
         probes = dealt.where("probing AND NOT crowded").selectExpr("block", "text AS probe")
         known = dealt.where("NOT probing AND NOT crowded").selectExpr("block", "text AS known")
         found.append(probes.join(known, "block").drop("block"))

@@ -64,6 +64,7 @@ class Workbook:
         return f"{self.name}_totals"
 
 
+# The two workbooks that auditors receive, under the sheet names that they know.
 FILING_WORKBOOK = Workbook(
     name="filing_workbooks",
     report_sheet="Monthwise Reconciliation",

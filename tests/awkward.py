@@ -23,7 +23,7 @@ LEDGERS = [
     *("Cover", "Tea", "Shop rent main road", "Main road shop rent due", "Road hire work", "Rental", "New Fees"),
     *("Fees fees legal", "Lower goods", "Odd one", "किराया", "--", "", None),
 ]
-TAX_LEDGERS = ["TDS Payable", " tds payable", "TDS 192B", "TDS-192", "TDS_192", "TDS é192", "TDS on Salary", "GST", None]
+TAX_LEDGERS = ["TDS Due", " tds due", "TDS 192B", "TDS-192", "TDS_192", "TDS é192", "TDS on Salary", "GST", None]
 GROUPS = [
     *("Direct Expenses", "Indirect Expenses", "Purchase Accounts", "Fixed Assets", "direct expenses", "Fixed Assets "),
     *("Sundry Creditors", f"SUNDRY CREDITORS{WIDE}", "Unsecured Loans", "Duties & Taxes", "Duties & Taxes"),
@@ -33,10 +33,10 @@ AMOUNTS = "0 -0.01 400 400 -400 -1000.05 -30000 -30000 -2600000 1900000 -1234567
 DATES = [*map(date.fromisoformat, "2024-03-31 2024-04-01 2024-04-08 2024-04-16 2024-08-05 1924-04-02".split()), None]
 PANS = ["AAAPA1111A", " aaapa1111a ", "BBBCB2222B", "CCCPC3333C", "DDDFD4444D", "1234", "APPLIED", "१२३४", "", None]
 GSTINS = ["27BBBCB2222B1Z5", " 27cccpc3333c", "27EEECE5555", "27FFFCF6666F1Z5", None, None, None]
-NARRATIONS = [None, "", " ", "NA", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#hash", '""', "\\N", "é" * 9000]
+NARRATIONS = [None, "", " ", "NA", 'a,"b"', "two\nlines", "cr\r\nlf\r", "a\\b\\", "#hash", '""', "\\N", "é" * 9000]
 SECTIONS = {
-    **{"Goods": "194Q", "Lower goods": "194q", "Freight": "194C", "Legal Fees": "194J", "Rent": "194I", "Wages": " 192"},
-    **{"Cover": "194D", "Tea": " ", "Odd one": "NONE", "Shop rent main road": "na", None: "194C"},
+    **{"Goods": "194Q", "Lower goods": "194q", "Freight": "194C", "Legal Fees": "194J", "Rent": "194I"},
+    **{"Wages": " 192", "Cover": "194D", "Tea": " ", "Odd one": "NONE", "Shop rent main road": "na", None: "194C"},
 }
 RATES = [
     ("194C", "9", "9", "1", None),

@@ -2,6 +2,7 @@
 
 import io
 import json
+import math
 import urllib.request
 from collections import Counter
 from itertools import pairwise
@@ -109,6 +110,20 @@ def test_the_learned_model_is_accurate_on_held_out_names(spark, medium, output):
     assert result.figures["accuracy"] >= 0.8
 
 
+def test_cross_validation_agrees_with_naive_bayes_worked_out_in_a_loop(spark, small):
+    rows = classification.cross_validate_ledger_sections(spark, small).collect()
+    for row in rows:
+        others = [other for other in rows if other.fold != row.fold]
+        seen = Counter((word, other.label) for other in others for word in set(other.ledger_key.split()))
+        shares = {label: count / len(others) for label, count in Counter(other.label for other in others).items()}
+        words = set(row.ledger_key.split())
+        odds = {
+            label: share * math.prod(1 + seen[word, label] / (learned.SMOOTHING * share) for word in words)
+            for label, share in shares.items()
+        }
+        assert odds[row.predicted] == pytest.approx(max(odds.values()), rel=1e-4)
+
+
 def test_a_label_never_helps_to_predict_itself(spark):
     examples = spark.range(60).selectExpr("concat('name', id) AS ledger_key", "concat('label', id) AS label")
     assert all(row.disputed for row in learned.cross_validate(examples).collect())

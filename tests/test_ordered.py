@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from katauti.operators import ordered
 from katauti.operators.ordered import SlicedWindow, number_rows
 from tests.builders import bag
 
@@ -20,13 +21,15 @@ def rows():
 
 
 def in_order(rows):
-    ordered = sorted(rows, key=lambda row: [(value is not None, value or "") for value in row[:2]] + [row[2]])
-    return [list(group) for _, group in groupby(ordered, lambda row: row[0])]
+    rows = sorted(rows, key=lambda row: [(value is not None, value or "") for value in row[:2]] + [row[2]])
+    return [list(group) for _, group in groupby(rows, lambda row: row[0])]
 
 
 @pytest.mark.parametrize("slices", [1, 5, 200])
-def test_results_do_not_depend_on_the_number_of_slices(spark, rows, slices):
-    window = SlicedWindow(spark.createDataFrame(rows, SCHEMA), ["owner"], ["day", "seq"], slices=slices)
+def test_results_do_not_depend_on_the_number_of_slices(spark, rows, configure, monkeypatch, slices):
+    configure({"spark.sql.shuffle.partitions": str(slices)})
+    monkeypatch.setattr(ordered, "MIN_ROWS_PER_SHARE", 1)
+    window = SlicedWindow(spark.createDataFrame(rows, SCHEMA), ["owner"], ["day", "seq"])
     sums, lasts, numbers = [], [], []
     for group in in_order(rows):
         for index, (*_, seq, _) in enumerate(group):
