@@ -103,4 +103,4 @@ class HostedModel:
     def read_log(self, spark: SparkSession) -> DataFrame:
         if storage.exists(spark, self.log_location):
             return spark.read.schema(CLASSIFIER_REPLIES.ddl).parquet(self.log_location)
-        return empty_table(spark, CLASSIFIER_REPLIES)
+        return empty_table(spark, CLASSIFIER_REPLIES.ddl)

@@ -48,7 +48,7 @@ def read_input(
         return read_database_table(spark, source, table)
     if optional and not (source and storage.exists(spark, source)):
         logger.warning("There is no %s table%s; going on without it.", table.name, f" at {source}" if source else "")
-        return empty_table(spark, table, scope)
+        return empty_table(spark, table.ddl).withColumns(dict.fromkeys(scope, F.lit(None)))
     if source is None:
         raise MissingInputError(f"No location was given for the {table.name} table.")
     kind = next((kind for kind in KINDS if kind.table is table and source.lower().endswith(f".{kind.format}")), None)

@@ -50,7 +50,6 @@ def read_table(spark: SparkSession, table: Table, location: str, scope: Sequence
     return conform_schema(read_parquet(spark, location, table.name), table, scope=scope)
 
 
-def empty_table(spark: SparkSession, table: Table, scope: Sequence[str] = ()) -> DataFrame:
-    """A table without rows, which the optimiser drops from any join."""
-    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind, _ in table.fields]
-    return spark.range(1).limit(0).selectExpr(*(f"NULL AS {name}" for name in scope), *columns)
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """A table without rows. The limit lets the optimiser see that, and drop it from any join."""
+    return spark.createDataFrame([], columns).limit(0)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from katauti import storage
 from katauti.operators.joins import having_key, lacking_key, latest_per_key
 from katauti.sinks.tables import OutputFolder
+from katauti.sources.tables import empty_table
 
 # A keyed table is written out in full this often, which bounds the number of batches that a read has to merge.
 COMPACT_EVERY = 16
@@ -34,11 +35,11 @@ class AppendTable:
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows that these batches wrote, each with its ``batch``."""
-        reader = self.folder.spark.read.schema(f"{self.columns}, batch bigint")
+        spark, columns = self.folder.spark, f"{self.columns}, batch bigint"
         if not batch_ids:
-            return reader.parquet().limit(0)
+            return empty_table(spark, columns)
         parts = (self.folder.path(self._part(batch_id)) for batch_id in batch_ids)
-        return reader.option("basePath", self.folder.path(self.name)).parquet(*parts)
+        return spark.read.schema(columns).option("basePath", self.folder.path(self.name)).parquet(*parts)
 
     def _part(self, batch_id: int) -> str:
         return f"{self.name}/batch={batch_id}"
