@@ -107,7 +107,7 @@ def run_books(call: Call) -> JobResult:
 
 def run_returns(call: Call) -> JobResult:
     """Parse the quarterly returns."""
-    return steps.run_return_parsing(call.spark, call.inputs, call.args.output, call.options)
+    return steps.run_return_parsing(call.spark, call.inputs, call.args.output)
 
 
 def run_filing(call: Call) -> JobResult:
@@ -189,55 +189,62 @@ def run_stream(call: Call) -> JobResult:
     return results.finished("Stream caught up", {}, rows=job.result().count())
 
 
-def build_parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", required=True, help="folder for the job's tables")
-    inputs = shared.add_argument_group("inputs", "Parquet tables, or exported .xlsx, .csv and .docx files")
+def _add_inputs(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("inputs", "Parquet tables, or exported .xlsx, .csv and .docx files")
     for field in fields(AuditInputs):
-        inputs.add_argument(f"--{field.name.replace('_', '-')}", metavar="LOCATION")
-    inputs.add_argument("--jdbc-url", help="fetch the daybook and the master from this database")
-    rules = shared.add_argument_group("rules")
-    rules.add_argument("--large-buyer", action="store_true", help="last year's turnover exceeded 10 crore")
-    rules.add_argument("--booked-once", action="store_true", help="do not repeat booked tax on every section row")
-    rules.add_argument("--per-company-year", action="store_true", help="apply limits per company and fiscal year")
-
-    classifying = argparse.ArgumentParser(add_help=False)
-    group = classifying.add_argument_group("classifiers", "asked in this order about ledgers that the cache lacks")
+        group.add_argument(f"--{field.name.replace('_', '-')}", metavar="LOCATION")
+    group.add_argument("--jdbc-url", help="fetch the daybook and the master from this database")
+
+
+def _add_rules(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("rules")
+    group.add_argument("--large-buyer", action="store_true", help="last year's turnover exceeded 10 crore")
+    group.add_argument("--booked-once", action="store_true", help="do not repeat booked tax on every section row")
+    group.add_argument("--per-company-year", action="store_true", help="apply limits per company and fiscal year")
+
+
+def _add_classifiers(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("classifiers", "asked in this order about ledgers that the cache lacks")
     group.add_argument("--replies", metavar="LOCATION", help="a log of earlier model replies")
     group.add_argument("--keywords", metavar="LOCATION", help="a table of keyword rules")
     group.add_argument("--learned", action="store_true", help="the model that 'train' stored in the output folder")
     group.add_argument("--hosted", nargs=3, metavar=("URL", "MODEL", "KEY_VARIABLE"), help="a chat-completions service")
     group.add_argument("--rate", type=float, default=HostedModel.calls_per_minute, help="its calls per minute")
 
+
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="katauti", description="Audit tax deducted at source.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run: Callable[[Call], JobResult], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=[shared, *parents], help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+    def add(name: str, job: Callable[[Call], JobResult], *option_groups: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("--output", required=True, help="folder for the job's tables")
+        for add_options in option_groups:
+            add_options(command)
         return command
 
-    whole = add("audit", run_audit, classifying)
+    whole = add("audit", run_audit, _add_inputs, _add_rules, _add_classifiers)
     whole.add_argument("--extract", action="store_true", help="land the daybook and master even if they are there")
     whole.add_argument("--resume", action="store_true", help="reuse the steps that a stopped run finished")
-    add("extract", run_extract)
-    add("sections", run_sections, classifying)
-    add("withholding", run_withholding)
-    add("books", run_books)
-    add("returns", run_returns)
-    add("filing", run_filing)
+    add("extract", run_extract, _add_inputs)
+    add("sections", run_sections, _add_inputs, _add_classifiers)
+    add("withholding", run_withholding, _add_inputs, _add_rules)
+    add("books", run_books, _add_inputs, _add_rules)
+    add("returns", run_returns, _add_inputs)
+    add("filing", run_filing, _add_rules)
     add("export", run_export)
-    add("train", run_train)
-    add("book-folders", run_book_folders).add_argument("source")
-    add("validate", run_validate).add_argument("source")
-    add("merge", run_merge).add_argument("source")
-    add("restate", run_restate).add_argument("source")
+    add("train", run_train, _add_inputs)
+    add("book-folders", run_book_folders, _add_rules).add_argument("source", help="the directory of book folders")
+    add("validate", run_validate).add_argument("source", help="the daybook table")
+    add("merge", run_merge, _add_inputs).add_argument("source", help="the table of changes")
+    add("restate", run_restate, _add_inputs, _add_rules).add_argument("source", help="the table of changes")
     load = add("ingest", run_ingest)
     load.add_argument("kind", choices=LOADERS)
-    load.add_argument("source")
-    stream = add("stream", run_stream)
+    load.add_argument("source", help="a folder of files, or a table with one row per file")
+    stream = add("stream", run_stream, _add_inputs, _add_rules)
     stream.add_argument("kind", choices=STREAMS)
-    stream.add_argument("source")
+    stream.add_argument("source", help="the folder in which files arrive")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, like '5 minutes'; else catch up and stop")
     stream.add_argument("--batch-bytes", default=str(64 << 30), help="the most input per micro-batch")
     return parser
@@ -246,7 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command, print its figures as JSON, and return the exit status."""
     try:
-        result = args.run(Call(spark, args))
+        result = args.job(Call(spark, args))
     except AuditError as error:
         print(error, file=sys.stderr)
         return 1

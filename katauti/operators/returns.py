@@ -6,17 +6,16 @@ the next table. Both are carried forward with a sliced window, so one document m
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from katauti.functions.dates import month_bucket, parse_payment_date
 from katauti.functions.money import parse_amount
-from katauti.functions.pan import PAN_PATTERN
 from katauti.functions.text import strip, strip_to_null
 from katauti.operators.joins import lookup, stack
 from katauti.operators.ordered import SlicedWindow
+from katauti.options import DEFAULT_LAYOUT, ReturnLayout
 
 # Wording of the return form: what marks a table of deductions, and the headers of its five columns.
 TABLE_MARK = "Date of Payment"
@@ -33,20 +32,6 @@ FILED = "filed"
 FILLER = "filler"
 
 
-@dataclass(frozen=True)
-class ReturnLayout:
-    """Patterns for a heading (group 1 is the section) and a banner (groups 1 and 2 are name and PAN).
-
-    By default a heading such as ``194IA -`` is not recognised, so its rows stay under the section before it.
-    """
-
-    heading: str = r"(?U)\A([0-9]{3}[A-Za-z]?)\s*-"
-    banner: str = rf"(?U)\A([^\n]*)(?:\n\s*)?:\s*({PAN_PATTERN})\z"
-
-
-DEFAULT_LAYOUT = ReturnLayout()
-
-
 def section_heading(text: Column, layout: ReturnLayout = DEFAULT_LAYOUT) -> Column:
     """The upper-cased section that a paragraph announces, or null."""
     return F.when(text.rlike(layout.heading), F.upper(F.regexp_extract(text, layout.heading, 1)))
@@ -62,12 +47,12 @@ def _cell_text(cell: Column) -> Column:
     return strip(F.coalesce(cell, F.lit("")))
 
 
-def bind_return_headers(blocks: DataFrame) -> DataFrame:
+def bind_return_headers(blocks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The body rows of deduction tables, each with the ``positions`` of the five columns in its table.
 
     Positions count from 1, with 0 for a missing header; a repeated header stands for its last column.
     """
-    rows = blocks.where("kind = 'table_row'")
+    rows, table = blocks.where("kind = 'table_row'"), [*scope, "source", "block_no"]
 
     def last_position(header: Column) -> Column:
         from_end = F.array_position("backwards", header)
@@ -76,9 +61,9 @@ def bind_return_headers(blocks: DataFrame) -> DataFrame:
     headers = (
         rows.where((F.col("row_no") == 0) & F.get("cells", 0).contains(TABLE_MARK))
         .withColumn("backwards", F.reverse(F.transform("cells", _cell_text)))
-        .select("source", "block_no", F.transform(F.lit(list(HEADERS.values())), last_position).alias("positions"))
+        .select(*table, F.transform(F.lit(list(HEADERS.values())), last_position).alias("positions"))
     )
-    return lookup(rows.where("row_no > 0"), headers, ["source", "block_no"], "inner")
+    return lookup(rows.where("row_no > 0"), headers, table, "inner")
 
 
 def _mark_banners(rows: DataFrame, layout: ReturnLayout) -> DataFrame:
@@ -127,11 +112,12 @@ def read_return_rows(blocks: DataFrame, scope: Sequence[str] = (), layout: Retur
     nobody = F.expr("named_struct('vendor', string(NULL), 'pan', string(NULL))")
     headings = (
         blocks.where("kind = 'paragraph'")
-        .select(*ROW_KEY, section_heading(strip("text"), layout).alias("new_section"), nobody.alias("new_party"))
+        .select(*scope, *ROW_KEY, section_heading(strip("text"), layout).alias("new_section"))
+        .withColumn("new_party", nobody)
         .where("new_section IS NOT NULL")
     )
-    rows = _parse_cells(_mark_banners(bind_return_headers(blocks), layout))
-    window = SlicedWindow(stack(rows, headings), ["source"], ["block_no", "row_no"], outline=blocks)
+    rows = _parse_cells(_mark_banners(bind_return_headers(blocks, scope), layout))
+    window = SlicedWindow(stack(rows, headings), [*scope, "source"], ["block_no", "row_no"], outline=blocks)
     return (
         window.last_before({"new_section": "section", "new_party": "party"})
         .where("NOT is_banner AND section IS NOT NULL")

@@ -5,7 +5,7 @@ from itertools import batched
 
 import pyarrow as pa
 
-EDGES_AT_ONCE = 500_000
+EDGES_AT_ONCE = 200_000
 
 Node = tuple[int, str]
 

@@ -3,9 +3,25 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
+from katauti.functions.pan import PAN_PATTERN
+
 COMPANY_YEAR = ("company_number", "fiscal_year")
 
 
+@dataclass(frozen=True)
+class ReturnLayout:
+    """Patterns for a heading (group 1 is the section) and a banner (groups 1 and 2 are name and PAN).
+
+    By default a heading such as ``194IA -`` is not recognised, so its rows stay under the section before it.
+    """
+
+    heading: str = r"(?U)\A([0-9]{3}[A-Za-z]?)\s*-"
+    banner: str = rf"(?U)\A([^\n]*)(?:\n\s*)?:\s*({PAN_PATTERN})\z"
+
+
+DEFAULT_LAYOUT = ReturnLayout()
+
+
 @dataclass(frozen=True)
 class AuditOptions:
     """How the rules are applied.
@@ -20,6 +36,7 @@ class AuditOptions:
             join and grouping key, so one job can audit many taxpayers.
         limit_scope: Columns of the expense lines, such as ``COMPANY_YEAR``, within which vendor totals start
             anew while the master and the rules stay shared.
+        return_layout: How headings and vendor banners are recognised in the returns.
     """
 
     large_buyer: bool = False
@@ -28,6 +45,7 @@ class AuditOptions:
     booked_once: bool = False
     scope: tuple[str, ...] = ()
     limit_scope: tuple[str, ...] = ()
+    return_layout: ReturnLayout = DEFAULT_LAYOUT
 
 
 DEFAULT_OPTIONS = AuditOptions()

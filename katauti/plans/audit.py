@@ -159,7 +159,7 @@ class Audit:
             self.spark,
             lambda: land(DAYBOOK, extract_daybook),
             lambda: land(LEDGER_MASTER, extract_ledger_master),
-            lambda: steps.run_return_parsing(self.spark, self.inputs, self.output),
+            lambda: steps.run_return_parsing(self.spark, self.inputs, self.output, self.options),
         )
         return JobResult({DAYBOOK.name: daybook, LEDGER_MASTER.name: master, **returns.tables})
 

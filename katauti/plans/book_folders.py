@@ -99,7 +99,7 @@ class Books:
             daybook.sparkSession,
             lambda: stage(compute_withholding(daybook, rules, self.options), "expenses"),
             lambda: stage(booked_tax(daybook, BOOK), "booked"),
-            lambda: stage(read_return_rows(self._of_ready_books(self.decoded.return_blocks()), BOOK), "return-rows"),
+            self._return_rows,
         )
 
     @cached_property
@@ -148,6 +148,10 @@ class Books:
             results.FILING_REPORT: self.filing_report,
         }
 
+    def _return_rows(self) -> DataFrame:
+        blocks = self._of_ready_books(self.decoded.return_blocks())
+        return stage(read_return_rows(blocks, BOOK, self.options.return_layout), "return-rows")
+
     def _of_ready_books(self, rows: DataFrame) -> DataFrame:
         return stage(having_key(rows, self.status.where("ready"), BOOK), "ready-books")
 

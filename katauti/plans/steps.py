@@ -100,7 +100,7 @@ def run_return_parsing(
     else:
         scope, tables = options.scope, {}
         blocks = read_input(spark, schemas.RETURN_BLOCKS, inputs.return_blocks, scope=scope)
-    rows = stage(read_return_rows(blocks, scope), "return-rows")
+    rows = stage(read_return_rows(blocks, scope, options.return_layout), "return-rows")
     tables |= {results.FILED: return_detail_rows(rows, scope), results.REJECTED_ROWS: rejected_rows(rows, scope)}
     tables = OutputFolder(spark, output).write_report(tables)
     return finished("Returns parsed", tables, rows=tables[results.FILED].count())

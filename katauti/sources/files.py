@@ -28,6 +28,8 @@ from katauti.schemas import (
     Table,
 )
 from katauti.sources import formats
+from katauti.sources.formats.batches import DECODED, decode_batches
+from katauti.sources.formats.grids import Layout
 from katauti.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(formats)
@@ -65,9 +67,9 @@ SHEET_EPOCH = "1899-12-30"
 SHEET_DAYS = (-693_593, 2_958_465)
 
 
-def _layout(kind: FileKind) -> formats.Layout:
+def _layout(kind: FileKind) -> Layout:
     fields = kind.table.exported_fields
-    return formats.Layout(
+    return Layout(
         headers=tuple(field.header for field in fields),
         needed=tuple(field.header for field in fields if field.name in kind.table.needed),
         loose=kind is LEDGER_FILE,
@@ -184,5 +186,5 @@ def decode_files(files: DataFrame, kinds: Sequence[FileKind] = KINDS) -> Decoded
     """Decode files of any mix of formats in one pass."""
     layouts = {(kind.format, kind.name): _layout(kind) for kind in kinds if kind.table}
     files = files.select("path", "book", "format", "kind", "content")
-    decoded = files.mapInArrow(partial(formats.decode_batches, layouts=layouts), from_arrow_schema(formats.DECODED))
+    decoded = files.mapInArrow(partial(decode_batches, layouts=layouts), from_arrow_schema(DECODED))
     return DecodedFiles(storage.stage(decoded, "decoded-files"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from katauti import schemas
 from katauti.classify.cache import named_expense_lines
+from katauti.errors import AuditError
 from katauti.functions.accounts import is_creditor_line, is_expense_line, names_party
 from katauti.functions.money import or_zero
 from katauti.functions.sections import NO_SECTION
@@ -90,6 +91,10 @@ class SectionedStream(StreamJob):
     inputs: AuditInputs
     options: AuditOptions = DEFAULT_OPTIONS
 
+    def __post_init__(self) -> None:
+        if self.options.scope or self.options.limit_scope:
+            raise AuditError("A stream keeps one total per vendor and section; run one for each book, company or year.")
+
     @cached_property
     def lookups(self) -> dict[str, DataFrame]:
         cleaners = {

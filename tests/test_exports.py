@@ -11,7 +11,7 @@ from katauti.queries import audits
 from katauti.queries.dataset import Dataset
 from katauti.sinks.csv_reports import write_csv_report
 from katauti.sinks.workbooks import Sheet, write_workbooks
-from katauti.sources.formats import SHEET, sheet_rows
+from katauti.sources.formats.grids import SHEET, sheet_rows
 from tests.awkward import NARRATIONS
 from tests.builders import bag, write_files
 from tests.worked_example import book_files
