@@ -25,6 +25,10 @@ MEMBERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 Ask = Callable[[Sequence[str]], str]
 
 
+class MissingKeyError(Exception):
+    """No call can succeed, so unlike a failed call this stops the job."""
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
     """Asks an HTTP chat-completions service.
@@ -38,9 +42,12 @@ class ChatEndpoint:
     timeout_seconds: float = 60
 
     def request(self, names: Sequence[str]) -> urllib.request.Request:
+        key = os.environ.get(self.key_variable)
+        if not key:
+            raise MissingKeyError(f"Set {self.key_variable} on the executors to the key of the model service.")
         messages = [{"role": "system", "content": INSTRUCTION}, {"role": "user", "content": json.dumps(list(names))}]
         body = json.dumps({"model": self.model, "temperature": 0, "messages": messages})
-        headers = {"Authorization": f"Bearer {os.environ[self.key_variable]}", "Content-Type": "application/json"}
+        headers = {"Authorization": f"Bearer {key}", "Content-Type": "application/json"}
         return urllib.request.Request(self.url, body.encode(), headers)
 
     def __call__(self, names: Sequence[str]) -> str:
@@ -58,6 +65,8 @@ def make_calls(batches: Iterable[pa.RecordBatch], ask: Ask, seconds_apart: float
             not_before = time.monotonic() + seconds_apart
             try:
                 replies.append(ask(names))
+            except MissingKeyError:
+                raise
             except Exception:
                 logger.exception("A call to the classifier failed; its ledgers stay uncached.")
                 replies.append(None)

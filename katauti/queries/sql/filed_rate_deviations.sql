@@ -1,8 +1,9 @@
+WITH filed AS MATERIALIZED $parse_returns
 SELECT *, (sign(amount_paid * rate) * floor(abs(amount_paid::DECIMAL(28, 2) * rate * 0.01) + 0.9999))::BIGINT AS expected_tax,
        (expected_tax - tax)::DECIMAL(28, 2) AS shortfall
 FROM (
     SELECT source, block_no, row_no, vendor, pan, section, amount_paid, tax, if(pan[4] = 'P', rate_individual, rate) AS rate
-    FROM $parse_returns JOIN $clean_section_rates USING (section)
+    FROM filed JOIN $clean_section_rates USING (section)
     WHERE section <> '194Q'
 )
 WHERE abs(shortfall) > 1

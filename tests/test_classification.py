@@ -7,6 +7,7 @@ import urllib.request
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from katauti import schemas
@@ -100,6 +101,12 @@ def test_the_endpoint_sends_the_names_and_returns_the_reply(monkeypatch):
     assert chat.ChatEndpoint("https://model.example/chat", "any", "MADE_UP_KEY")(["Rent"]) == '["Rent"]'
 
 
+def test_a_missing_key_stops_the_calls():
+    endpoint = chat.ChatEndpoint("https://model.example/chat", "any", "MADE_UP_KEY")
+    with pytest.raises(chat.MissingKeyError, match="MADE_UP_KEY"):
+        list(chat.make_calls([pa.record_batch({"batch_id": [1], "asked": [["Rent"]]})], endpoint, 0))
+
+
 def test_the_learned_model_is_accurate_on_held_out_names(spark, medium, output):
     result = sections.validate_section_model(spark, f"{medium}/section_cache.parquet", output)
     rows = result[sections.CROSS_VALIDATION].collect()

@@ -3,7 +3,9 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -106,6 +108,12 @@ def test_only_scratch_made_inside_a_block_is_released(spark):
     assert kept.count() == 3
 
 
+def test_a_cluster_must_name_a_shared_scratch_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(AuditError, match=storage.CHECKPOINT_SETTING):
+        storage.scratch_location(cluster, "lines")
+
+
 def test_a_stopped_audit_resumes_without_repeating_finished_work(spark, worked, output):
     asked = []
 
@@ -141,3 +149,11 @@ def test_changes_may_be_merged_in_any_pieces_and_more_than_once(spark, awkward,
     assert actual(result[maintenance.MERGED_DAYBOOK]) == expected("merge_voucher_changes", awkward)
     set_aside = changes.where("voucher_key IS NULL OR alter_id IS NULL").distinct()
     assert bag(result[maintenance.QUARANTINED_CHANGES]) == bag(set_aside)
+
+
+def test_a_restatement_leaves_the_expense_table_of_the_merged_daybook(spark, awkward, output):
+    inputs, changes = AuditInputs.in_folder(awkward), f"{awkward}/daybook_changes.parquet"
+    result = maintenance.restate_withholding(spark, inputs, changes, output, AuditOptions(large_buyer=True))
+    tables = {table.name: pq.read_table(getattr(inputs, table.name)) for table in schemas.RULE_TABLES}
+    merged = SnapshotTable(OutputFolder(spark, output), maintenance.MERGED_DAYBOOK).read().toArrow()
+    assert actual(result[results.EXPENSES]) == expected("compute_withholding", daybook=merged, **tables)
