@@ -11,6 +11,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+LONGEST_FILE_NAME = 80
+
 
 def strip(text: ColumnOrName) -> Column:
     """Text without leading and trailing Unicode white space."""
@@ -53,6 +55,13 @@ def words(key: ColumnOrName) -> Column:
     return F.array_remove(F.split(key, " "), "")
 
 
+def file_name(name: ColumnOrName) -> Column:
+    """The name if any file system can hold it; otherwise a readable part of it, kept distinct by a digest."""
+    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9._-]", "_"), 1, LONGEST_FILE_NAME)
+    is_usable = F.equal_null(readable, name) & readable.rlike(r"\A[A-Za-z0-9]")
+    return F.when(is_usable, readable).otherwise(F.concat_ws("~", readable, F.md5(name)))
+
+
 def yes_no(flag: Column) -> Column:
     """A flag as reports show it; null reads as ``No``."""
     return F.when(flag, "Yes").otherwise("No")

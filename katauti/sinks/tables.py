@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from katauti import storage
 from katauti.concurrency import concurrently
 from katauti.errors import AuditError, MissingInputError
+from katauti.functions.text import file_name
 from katauti.operators.joins import having_key, lacking_key
 
 SCHEMA_MARKER = "_schema.json"
@@ -52,6 +53,7 @@ class OutputFolder:
     def write(self, name: str, df: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table, and return it as stored."""
         self._store(name, df, split_by, "static")
+        self._mark_complete(name, df.schema)
         return self._open(name, df.schema)
 
     def write_unless_empty(self, name: str, df: DataFrame) -> DataFrame:
@@ -71,23 +73,23 @@ class OutputFolder:
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
     def replace_parts(self, name: str, df: DataFrame, parts: DataFrame) -> None:
-        """Replace some parts of a table that is split by the columns of ``parts``, and keep the others."""
-        if not self.has(name):
-            self._store(name, df, parts.columns, "dynamic")
-            return
-        # Spark replaces only the parts that get new rows, so a part that has become empty needs a full rewrite.
-        df, stored = storage.stage(df, name), self.read(name)
-        if having_key(lacking_key(parts, df, parts.columns), stored, parts.columns).isEmpty():
-            self._store(name, df, parts.columns, "dynamic")
-        else:
-            others = storage.stage(lacking_key(stored, parts, parts.columns), name)
-            self._store(name, df.unionByName(others), parts.columns, "static")
+        """Replace some parts of a table that has a folder for each value of the one column of ``parts``."""
+        (key,), mode = parts.columns, "dynamic"
+        if self.has(name):
+            # Spark replaces only the parts that get new rows, so a part that has become empty needs a full rewrite.
+            df, stored = storage.stage(df, name), self.read(name)
+            if not having_key(lacking_key(parts, df, [key]), stored, [key]).isEmpty():
+                df, mode = df.unionByName(storage.stage(lacking_key(stored, parts, [key]), name)), "static"
+        self._store(name, df.withColumn(f"{key}_folder", file_name(key)), [f"{key}_folder"], mode)
+        self._mark_complete(name, df.schema)
 
     def _store(self, name: str, df: DataFrame, split_by: Sequence[str], overwrite_mode: str) -> None:
         # Rebalancing gives each part few files, and shares a very large part among several tasks.
         writer = df.hint("rebalance", *split_by).write.partitionBy(*split_by) if split_by else df.write
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.claim(name))
-        storage.write_marker(self.spark, f"{self.path(name)}/{SCHEMA_MARKER}", df.schema.json())
+
+    def _mark_complete(self, name: str, schema: StructType) -> None:
+        storage.write_marker(self.spark, f"{self.path(name)}/{SCHEMA_MARKER}", schema.json())
 
     def _schema(self, name: str) -> StructType | None:
         text = storage.read_marker(self.spark, f"{self.path(name)}/{SCHEMA_MARKER}")

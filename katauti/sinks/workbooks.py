@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from katauti import storage
+from katauti.functions.text import file_name
 from katauti.operators.joins import stack
 from katauti.sinks import xlsx
 
@@ -58,5 +59,6 @@ def write_workbooks(
     spark = books.sparkSession
     storage.make_folder(spark, folder)
     write = partial(xlsx.write_batches, folder=storage.qualified(spark, folder), sheets=types)
-    by_file = rows.repartition("book", "volume").sortWithinPartitions("book", "volume", "sheet", "position")
+    path = F.format_string("book-%s%s.xlsx", file_name("book"), F.expr("if(volume = 0, '', concat('+', volume))"))
+    by_file = rows.withColumn("path", path).repartition("path").sortWithinPartitions("path", "sheet", "position")
     return storage.stage(by_file.mapInArrow(write, "book string, path string"), "workbooks")

@@ -85,11 +85,10 @@ def write_workbook(target: BinaryIO, sheets: Sheets, rows: Iterable[Mapping]) ->
 
 
 def write_batches(batches: Iterable[pa.RecordBatch], folder: str, sheets: Sheets) -> Iterator[pa.RecordBatch]:
-    """Write a file per ``book`` and ``volume``, and list them. A file gets its name only once it is complete."""
+    """Write a file per ``path``, and list each with its ``book``. A file gets its name only once it is complete."""
     file_system, directory = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (book, volume), book_rows in groupby(rows, itemgetter("book", "volume")):
-        name = f"book-{quote(book, safe='')}{f'+{volume}' if volume else ''}.xlsx"
+    for (book, name), book_rows in groupby(rows, itemgetter("book", "path")):
         draft = f"{directory}/.{uuid.uuid4().hex}.draft"
         with file_system.open_output_stream(draft) as target:
             write_workbook(target, sheets, book_rows)

@@ -81,6 +81,16 @@ def test_an_empty_list_is_not_written_but_does_clear_an_earlier_one(spark, outpu
     assert folder.read("list").isEmpty()
 
 
+def test_parts_may_have_names_that_no_folder_can(spark, output):
+    names = ["", "é", "è", "a/b", "a_b", "..", "_x", "x" * 300, "x" * 301, "1", "01", "__HIVE_DEFAULT_PARTITION__"]
+    books = spark.createDataFrame([(name,) for name in names], "book string")
+    folder = OutputFolder(spark, output)
+    for _ in range(2):
+        folder.replace_parts("books", books, books)
+    assert bag(folder.read("books")) == bag(books)
+    assert len(list(Path(folder.path("books")).glob("book_folder=*"))) == len(names)
+
+
 def test_a_folder_that_no_audit_wrote_is_never_replaced(spark, output):
     theirs = Path(output) / "daybook" / "notes.txt"
     theirs.parent.mkdir(parents=True)
