@@ -131,7 +131,7 @@ def remove_fuzzy_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float
     search = _link_lines(docs, distinct, max_bits, min_similarity)
 
     kept = search.with_components(distinct).groupBy("component").agg(F.min("first").alias("first"))
-    verdicts = stack(occurrences.select(*PLACE), kept.selectExpr("first.id", "first.variant", "first.line_no AS kept_no"))
+    verdicts = stack(occurrences.select(*PLACE), kept.select("first.*").withColumnRenamed("line_no", "kept_no"))
     removed = F.array_sort(F.array_except(F.collect_set("line_no"), F.collect_list("kept_no")))
     rows = with_facts(docs, materialize(verdicts.groupBy(KEY).agg(removed.alias("removed")), "removed-lines"))
     rows = rows.withColumns({"removed": F.coalesce("removed", F.array()), "lines": F.split("document.text", "\n")})

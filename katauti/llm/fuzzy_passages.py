@@ -20,14 +20,16 @@ from katauti.llm.chaining import Match, align, chain
 from katauti.llm.documents import KEY, keyed, materialize, release, text_bytes, with_facts
 from katauti.llm.seeds import shared_seeds
 from katauti.llm.spans import cut_spans
-from katauti.llm.texts import Texts, Words, chunks, shingles, text_udf
-from katauti.operators.joins import lookup
+from katauti.llm.texts import Texts, Words, shingles, text_udf
 
 # Words per seed, and the number of consecutive seeds of which one is always kept. Short seeds survive edits. Long ones
 # lead to the source of a passage whose phrases each occur still earlier, in other documents.
 SEED_SHAPES = ((5, 8), (24, 24))
 BYTES_PER_SEED = 20
 
+# A repeat may reach this far beyond its outermost seeds.
+SLACK_WORDS = SEED_SHAPES[0][1]
+
 # A chain is aligned with this much of the source on either side.
 MARGIN_BYTES = 600
 
@@ -110,12 +112,13 @@ def _passages(words: list[bytes], chains: list[dict], min_words: int, max_edit_s
 
     taken = np.zeros(len(words), bool)
     for found in sorted(chains, key=lambda found: extent(found)[0] - extent(found)[1]):
-        if taken[slice(*extent(found))].all():
+        start, end = extent(found)
+        if taken[max(start - SLACK_WORDS, 0) : end + SLACK_WORDS].all():
             continue
         lead = found["lead"].lower().split()
         matches = [Match(m["start"], m["source_start"] + len(lead), m["length"]) for m in found["matches"]]
         for alignment in align(words, lead + found["rest"].lower().split(), matches, max_edit_share):
-            if alignment.end - alignment.start >= min_words:
+            if alignment.end - alignment.start >= min_words and not taken[alignment.start : alignment.end].all():
                 taken[alignment.start : alignment.end] = True
                 yield found["source_id"], alignment
 

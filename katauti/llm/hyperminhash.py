@@ -46,9 +46,13 @@ def sketch(hashes: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
 
 
 def collision_chance(size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray:
-    """The chance that a register agrees between disjoint sets of these sizes, by the paper's asymptotic formula."""
+    """The chance that a register agrees between disjoint sets of these sizes.
+
+    Their least hashes are exponentially distributed, and a register stands for a range of about a fixed share of its
+    value. Integrating the two densities over those ranges gives this closed form.
+    """
     ratio = np.maximum(size, BUCKETS) / np.maximum(other_size, BUCKETS)
-    return 0.169919487159739 * 4 * ratio / (1 + ratio) ** 2 / (1 << MANTISSA_BITS)
+    return ratio / (1 + ratio) ** 2 / (2 * np.log(2) * (1 << MANTISSA_BITS))
 
 
 def estimate_jaccard(agreeing: np.ndarray, size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray:
