@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from katauti.functions.dates import deposit_due_date, month_bucket, parse_payment_date
-from katauti.functions.money import money_sum, percent_of, round_away
+from katauti.functions.money import money_sum, percent_of, round_away, whole_sum
 from katauti.functions.pan import INDIVIDUAL, PAN_NOT_FOUND, pan_holder_type
-from katauti.functions.sections import PURCHASE_SECTION
+from katauti.functions.sections import NO_SECTION_SPELLINGS, PURCHASE_SECTION, SALARY_SECTION
+from katauti.functions.text import fold_upper
 from katauti.operators.expenses import is_applicable
 from katauti.operators.joins import lookup
 from katauti.operators.reconcile import exceeds, variances
@@ -26,36 +27,46 @@ PURCHASE_RATE_WITHOUT_PAN = Decimal(5)
 def filed_rate_deviations(
     filed: DataFrame, rates: DataFrame, tolerance: Decimal = DEFAULT_OPTIONS.tolerance
 ) -> DataFrame:
-    """Deductions whose tax is not the section's rate on the amount paid.
+    """Deductions whose tax is ``short`` of or in ``excess`` of the section's rate, or whose section has ``no_rule``.
 
-    Goods purchases are left out, since only a part of their amount is taxed, and so are sections without a rule.
+    Only a part of a goods purchase may be taxed, so any tax from 0 up to the full rate is right for one.
     """
     rate = F.when(pan_holder_type("pan") == INDIVIDUAL, F.col("rate_individual")).otherwise(F.col("rate"))
-    expected = (
-        lookup(filed.where(F.col("section") != PURCHASE_SECTION), rates, ["section"], "inner")
-        .select(*ROW_KEY, "vendor", "pan", "section", "amount_paid", "tax", rate.alias("rate"))
-        .withColumn("expected_tax", round_away(percent_of(F.col("amount_paid"), F.col("rate"))))
-    )
-    return variances(expected, {"shortfall": ("expected_tax", "tax")}).where(exceeds("shortfall", tolerance))
+    tax, full = F.col("tax"), round_away(percent_of(F.col("amount_paid"), F.col("rate")))
+    nearest_allowed = F.least(F.greatest(tax, F.least(full, F.lit(0))), F.greatest(full, F.lit(0)))
+    expected = F.when(F.col("section") != PURCHASE_SECTION, full).when(full.isNotNull(), nearest_allowed)
+    rated = lookup(filed, rates, ["section"]).withColumn("rate", rate)
+    rated = rated.select(*ROW_KEY, "vendor", "pan", "section", "amount_paid", "tax", "rate")
+    compared = variances(rated.withColumn("expected_tax", expected), {"shortfall": ("expected_tax", "tax")})
+    finding = F.when(F.isnull("rate"), "no_rule").when(F.col("shortfall") > 0, "short").otherwise("excess")
+    deviating = compared.where(F.isnull("rate") | exceeds("shortfall", tolerance))
+    return deviating.withColumns({"expected_tax": F.col("expected_tax").cast("bigint"), "finding": finding})
 
 
 def late_deposit_interest(filed: DataFrame, monthly_percent: Decimal = MONTHLY_INTEREST) -> DataFrame:
     """Per month and section, the tax that was deposited after its due date, and the interest on it.
 
     Interest runs for every calendar month touched from the payment to the deposit, and is rounded per deduction.
+    Beside it stand what cannot be judged, the tax without a readable deposit date, and the reversals, which may
+    lower what is owed. Months and sections with none of the three are left out.
     """
-    deposited = F.col("deposit_date")
+    deposited, tax = F.col("deposit_date"), F.col("tax")
+    late, undated, reversal = (tax > 0) & (F.col("days_late") > 0), (tax > 0) & deposited.isNull(), tax < 0
     months = F.months_between(month_bucket(deposited), "month").cast("int") + 1
     return (
         filed.withColumn("deposit_date", parse_payment_date(F.col("challan_date")))
         .withColumn("days_late", F.datediff(deposited, deposit_due_date("month")))
-        .where("days_late > 0 AND tax > 0")
+        .where(late | undated | reversal)
         .groupBy("month", "section")
         .agg(
-            F.count("*").alias("deductions"),
-            money_sum("tax").alias("tax"),
-            F.max("days_late").alias("most_days_late"),
-            F.sum(round_away(percent_of(F.col("tax") * months, F.lit(monthly_percent)))).alias("interest"),
+            F.count_if(late).alias("deductions"),
+            money_sum(F.when(late, tax)).alias("tax"),
+            F.max(F.when(late, F.col("days_late"))).alias("most_days_late"),
+            whole_sum(F.when(late, round_away(percent_of(tax * months, F.lit(monthly_percent))))).alias("interest"),
+            F.count_if(undated).alias("undated_deductions"),
+            money_sum(F.when(undated, tax)).alias("undated_tax"),
+            F.count_if(reversal).alias("reversals"),
+            money_sum(F.when(reversal, tax)).alias("reversed_tax"),
         )
     )
 
@@ -63,11 +74,16 @@ def late_deposit_interest(filed: DataFrame, monthly_percent: Decimal = MONTHLY_I
 def missing_pan_exposure(
     lines: DataFrame, percent: Decimal = RATE_WITHOUT_PAN, purchase_percent: Decimal = PURCHASE_RATE_WITHOUT_PAN
 ) -> DataFrame:
-    """Per vendor without a PAN and section, how much more tax is due if the higher rate for such vendors applies."""
-    floor = F.when(F.col("section") == PURCHASE_SECTION, F.lit(purchase_percent)).otherwise(F.lit(percent))
+    """Per vendor without a PAN and section, how much more tax is due if the higher rate for such vendors applies.
+
+    Salaries and lines under no section, however that is spelled, bear no such tax.
+    """
+    section = fold_upper("section")
+    floor = F.when(section == PURCHASE_SECTION, F.lit(purchase_percent)).otherwise(F.lit(percent))
     at_higher_rate = round_away(percent_of(F.col("base"), F.greatest("rate", floor)))
     return (
         lines.where(is_applicable() & (F.col("pan") == PAN_NOT_FOUND))
+        .where(~section.isin(*NO_SECTION_SPELLINGS, SALARY_SECTION))
         .groupBy("vendor", "section")
         .agg(
             F.count("*").alias("lines"),
