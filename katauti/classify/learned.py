@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from katauti.functions.sections import NO_SECTION, section_label
 from katauti.functions.text import words
-from katauti.operators.joins import lookup
+from katauti.operators.joins import beside_group_fact, lookup
 from katauti.storage import stage
 
 FOLDS = 5
@@ -23,7 +23,7 @@ FOLDS = 5
 SMOOTHING = 8
 WEIGHT_UNIT = 1e-6
 
-# Stands in every name, so that a name made of unknown words still gets the commonest label.
+# Stands in every name, so that the model has a row with the prior of every label.
 EVERY_NAME = ""
 
 
@@ -44,8 +44,7 @@ def train(examples: DataFrame, models: Sequence[str] = ()) -> DataFrame:
     """Log weights per ``word`` and ``label``. There is a separate model for each value of the ``models`` columns."""
     labels = examples.groupBy(*models, "label").count()
     sizes = labels.groupBy(*models).agg(F.sum("count").alias("size"))
-    labels = lookup(labels, sizes, models) if models else labels.withColumn("size", sizes.scalar())
-    shares = labels.selectExpr(*models, "label", "count / size AS share")
+    shares = beside_group_fact(labels, sizes, models).selectExpr(*models, "label", "count / size AS share")
     counts = _with_words(examples).groupBy(*models, "word", "label").count()
     return lookup(counts, shares, [*models, "label"]).select(
         *models,
@@ -56,31 +55,46 @@ def train(examples: DataFrame, models: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def predict(names: DataFrame, model: DataFrame, models: Sequence[str] = ()) -> DataFrame:
-    """Add the likeliest ``section`` and its ``confidence``; ``NA`` and 0 for an empty key or an empty model."""
+def _predictions(names: DataFrame, model: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Add ``section`` and ``confidence``, and whether the name is ``familiar``: the model knows one of its words."""
     keys = [*models, "ledger_key"]
-    scores = (
-        _with_words(names.select(*keys).where("ledger_key != ''"))
-        .join(model, [*models, "word"])
+    is_prior = F.col("word") == EVERY_NAME
+    priors = model.where(is_prior).groupBy(*models).agg(F.collect_list(F.struct("label", "prior")).alias("priors"))
+    evidence = (
+        _with_words(names.select(*keys))
+        .join(model.where(~is_prior), [*models, "word"])
         .groupBy(*keys, "label")
-        .agg((-F.max("prior") - F.sum("weight")).alias("cost"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "weight"))).alias("weights"))
     )
-    ranked = scores.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("cost", "label"))).alias("labels"))
+    costs = "transform(priors, p -> (-p.prior - coalesce(weights[p.label], 0) AS cost, p.label AS label))"
+    ranked = beside_group_fact(lookup(names, evidence, keys), priors, models)
+    ranked = ranked.selectExpr("*", f"if(ledger_key != '' AND size(priors) > 0, sort_array({costs}), NULL) AS labels")
     best = F.col("labels")[0]
     odds = F.aggregate("labels", F.lit(0.0), lambda total, each: total + F.exp((best.cost - each.cost) * WEIGHT_UNIT))
-    predictions = ranked.select(*keys, best.label.alias("section"), (1 / odds).alias("confidence"))
-    return lookup(names, predictions, keys).fillna({"section": NO_SECTION, "confidence": 0.0})
+    predicted = best.label.alias("section"), (1 / odds).alias("confidence"), F.isnotnull("weights").alias("familiar")
+    return ranked.select(*names.columns, *predicted).fillna({"section": NO_SECTION, "confidence": 0.0})
+
+
+def predict(names: DataFrame, model: DataFrame, models: Sequence[str] = ()) -> DataFrame:
+    """Add the likeliest ``section`` and its ``confidence``; ``NA`` and 0 for an empty key or an empty model."""
+    return _predictions(names, model, models).drop("familiar")
 
 
 @dataclass(frozen=True)
 class LearnedModel:
-    """A classifier that answers from a trained model, where it is at least ``least_confidence`` sure."""
+    """A classifier that answers from a trained model, where it is at least ``least_confidence`` sure.
+
+    Answers are cached for good, so it gives none for a name of which it knows no word, however common one label is.
+    """
 
     model: DataFrame
     least_confidence: float = 0.5
 
     def __call__(self, uncached: DataFrame) -> DataFrame:
-        return predict(uncached, self.model).where(F.col("confidence") >= self.least_confidence)
+        sure = F.col("familiar") & (F.col("confidence") >= self.least_confidence)
+        return _predictions(uncached, self.model, ()).where(sure).drop("familiar")
 
 
 def cross_validate(examples: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def beside_group_fact(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the one column that ``facts`` has besides the keys. Without keys it is a single value for all rows."""
+    return lookup(rows, facts, keys) if keys else rows.withColumn(*facts.columns, facts.scalar())
+
+
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
