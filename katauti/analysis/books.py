@@ -10,6 +10,7 @@ from katauti.functions.money import credit_sum, debit_sum
 from katauti.functions.text import fold_upper
 from katauti.operators.booked import booked_auto
 from katauti.operators.components import connected_components
+from katauti.operators.exceptions import shared_vouchers, unconsidered
 from katauti.operators.joins import lookup, stack
 from katauti.operators.reconcile import exceeds, sums, variances
 from katauti.operators.vouchers import creditor_lines, tax_lines
@@ -39,6 +40,21 @@ def voucher_variances(
     return compared.where(exceeds("difference", tolerance)).withColumn("finding", finding)
 
 
+def voucher_findings(vouchers: DataFrame, expenses: DataFrame, booked: DataFrame) -> DataFrame:
+    """Each voucher of a profile with its place in the expense table, its tax due and booked, and the lists it is on."""
+    facts = stack(
+        vouchers.selectExpr("voucher_key", "lines", "needs_vendor AND first_creditor IS NULL AS unassigned"),
+        shared_vouchers(vouchers).selectExpr("voucher_key", "true AS multi_creditor"),
+        unconsidered(vouchers).selectExpr("voucher_key", "true AS unconsidered"),
+        expenses.selectExpr("voucher_key", "row_no", "tax AS calculated"),
+        booked.selectExpr("voucher_key", "tax AS booked"),
+    )
+    lists = (F.expr(f"bool_or({name} <=> true) AS {name}") for name in ("unassigned", "multi_creditor", "unconsidered"))
+    return facts.groupBy("voucher_key").agg(
+        F.sum("lines").alias("lines"), F.min("row_no").alias("first_row_no"), *sums("calculated", "booked"), *lists
+    )
+
+
 def linked_creditors(daybook: DataFrame) -> DataFrame:
     """Each creditor that shares a voucher with another, as ``vendor``, with the ``component`` that links them.
 

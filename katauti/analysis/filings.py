@@ -9,16 +9,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from katauti.functions.dates import parse_payment_date, quarter_bucket
+from katauti.functions.accounts import BANK_GROUP, in_groups, section_in_ledger
+from katauti.functions.dates import month_bucket, parse_payment_date, quarter_bucket
 from katauti.functions.money import money_sum
 from katauti.functions.pan import PAN_NOT_FOUND
 from katauti.functions.text import fold_upper
 from katauti.operators.booked import booked_auto
-from katauti.operators.joins import stack
+from katauti.operators.joins import having_key, stack
 from katauti.operators.ordered import number_rows
 from katauti.operators.reconcile import exceeds, sums, variances
 from katauti.operators.returns import ROW_KEY
-from katauti.operators.vouchers import attach_pan
+from katauti.operators.vouchers import attach_pan, keyed_lines, tax_lines
 from katauti.options import DEFAULT_OPTIONS
 from katauti.schemas import MONEY_SUM
 from katauti.storage import stage
@@ -138,3 +139,23 @@ def repeated_deductions(filed: DataFrame) -> DataFrame:
         .where("copies > 1")
         .withColumn("excess_tax", (F.col("tax") * (F.col("copies") - 1)).cast(MONEY_SUM))
     )
+
+
+def reconcile_deposits(daybook: DataFrame, filed: DataFrame) -> DataFrame:
+    """Per section and month, the tax that challans claim as deposited against what the books paid from the bank.
+
+    A payment is a debit of a tax ledger in a voucher that credits a bank account. Unknown sections and months are
+    compared with each other, and an unknown month comes last in the running gap.
+    """
+    from_bank = keyed_lines(daybook).where(in_groups(BANK_GROUP) & (F.col("amount") > 0))
+    payments = having_key(tax_lines(daybook).where("amount < 0"), from_bank, ["voucher_key"]).select(
+        section_in_ledger().alias("section"), month_bucket("voucher_date").alias("month"), F.abs("amount").alias("paid")
+    )
+    deposit_month = month_bucket(parse_payment_date(F.col("challan_date"))).alias("month")
+    months = (
+        stack(payments, filed.select("section", deposit_month, F.col("tax").alias("claimed")))
+        .groupBy("section", "month")
+        .agg(F.count("paid").alias("payments"), *sums("paid"), F.count("claimed").alias("deductions"), *sums("claimed"))
+    )
+    running = F.sum("gap").over(Window.partitionBy("section").orderBy(F.asc_nulls_last("month")))
+    return variances(months, {"gap": ("claimed", "paid")}).withColumn("running_gap", running.cast(MONEY_SUM))

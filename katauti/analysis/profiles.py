@@ -6,13 +6,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from katauti.classify.cache import distinct_ledgers
-from katauti.functions.accounts import is_expense_line, names_party
+from katauti.classify.cache import expense_ledgers
+from katauti.functions.accounts import names_party
 from katauti.functions.money import whole_sum
 from katauti.functions.text import fold_upper
 from katauti.operators.joins import lookup, stack
 from katauti.operators.rules import cache_entries
-from katauti.operators.vouchers import keyed_lines
 from katauti.schemas import MONEY
 
 # 2**15 registers give distinct counts a standard error of about 0.6%.
@@ -27,26 +26,29 @@ LARGEST_EXACT_DOUBLE = 10**13
 FREQUENT_SHARE = Decimal("0.002")
 
 
-def run_counts(daybook: DataFrame, cache: DataFrame, filed: DataFrame) -> DataFrame:
-    """One row with the numbers of ledger keys in use, cached and unclassified, and of vouchers and rows."""
+def run_counts(
+    cache: DataFrame,
+    ledgers: DataFrame,
+    vouchers: DataFrame,
+    expenses: DataFrame,
+    filed: DataFrame,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """The numbers of ledger keys in use, cached and unclassified, and of vouchers and rows, from the two profiles."""
     keys = (
         stack(
-            distinct_ledgers(daybook).selectExpr("ledger_key", "true AS used"),
-            cache_entries(cache).selectExpr("ledger_key", "true AS cached"),
+            expense_ledgers(ledgers, scope).selectExpr(*scope, "ledger_key", "1 AS ledger_keys"),
+            cache_entries(cache, scope).selectExpr(*scope, "ledger_key", "1 AS cached_keys"),
         )
-        .groupBy("ledger_key")
-        .agg(F.max("used").alias("used"), F.max("cached").alias("cached"))
+        .groupBy(*scope, "ledger_key")
+        .agg(F.max("ledger_keys").alias("ledger_keys"), F.max("cached_keys").alias("cached_keys"))
     )
-    counts = stack(
-        keys.selectExpr(
-            "count(used) AS ledger_keys", "count(cached) AS cached_keys", "count_if(cached IS NULL) AS keys_to_classify"
-        ),
-        keyed_lines(daybook).agg(
-            F.count_distinct("voucher_key").alias("vouchers"), F.count_if(is_expense_line()).alias("expense_rows")
-        ),
-        filed.agg(F.count("*").alias("filed_rows")),
+    tables = {"vouchers": vouchers, "expense_rows": expenses, "filed_rows": filed}
+    ones = stack(
+        keys.selectExpr(*scope, "ledger_keys", "cached_keys", "int(cached_keys IS NULL) AS keys_to_classify"),
+        *(rows.selectExpr(*scope, f"1 AS {name}") for name, rows in tables.items()),
     )
-    return counts.agg(*(whole_sum(name).alias(name) for name in counts.columns))
+    return ones.groupBy(*scope).agg(*(whole_sum(name).alias(name) for name in ones.columns if name not in scope))
 
 
 def approx_vendor_counts(lines: DataFrame) -> DataFrame:

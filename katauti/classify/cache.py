@@ -1,5 +1,7 @@
 """The section cache: which ledgers still need classifying, and how answers are added."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from katauti.functions.accounts import is_expense_line
 from katauti.functions.money import or_zero
 from katauti.functions.sections import NO_SECTION, section_or_none
 from katauti.functions.text import ledger_key, yes_no
-from katauti.operators.joins import lookup, stack
+from katauti.operators.joins import beside_group_fact, lacking_key, lookup, stack
 from katauti.operators.ordered import number_rows
 from katauti.operators.rules import cache_entries, cache_key, cached_sections
+from katauti.operators.vouchers import ledger_profile
 from katauti.storage import stage
 
 NAMES_PER_CALL = 10
@@ -20,69 +23,95 @@ def named_expense_lines(daybook: DataFrame) -> DataFrame:
     return daybook.where(is_expense_line() & F.isnotnull("ledger"))
 
 
-def distinct_ledgers(daybook: DataFrame) -> DataFrame:
-    """Each spelling of an expense ledger, with its key and the position of its first line."""
-    spellings = named_expense_lines(daybook).groupBy("ledger").agg(F.min("seq").alias("first_seq"))
-    return spellings.withColumn("ledger_key", ledger_key("ledger"))
+def expense_ledgers(profile: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each spelling of an expense ledger in a ledger profile, with its key and the position of its first line."""
+    spellings = profile.where("first_seq IS NOT NULL")
+    return spellings.select(*scope, "ledger", "first_seq", ledger_key("ledger").alias("ledger_key"))
+
 
+def distinct_ledgers(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The :func:`expense_ledgers` of a daybook."""
+    return expense_ledgers(ledger_profile(named_expense_lines(daybook), scope), scope)
 
-def representative_spelling(ledgers: DataFrame) -> DataFrame:
+
+def representative_spelling(ledgers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per key, under the spelling that the daybook uses first."""
-    return ledgers.groupBy("ledger_key").agg(
+    return ledgers.groupBy(*scope, "ledger_key").agg(
         F.min_by("ledger", "first_seq").alias("ledger"), F.min("first_seq").alias("first_seq")
     )
 
 
-def uncached_ledgers(ledgers: DataFrame, cache: DataFrame) -> DataFrame:
+def uncached_ledgers(ledgers: DataFrame, cache: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per key of :func:`distinct_ledgers` that the cache lacks."""
     # Spark would move an anti join down to the daybook's lines, and work out a key for each of them.
-    cached = cache_entries(cache).selectExpr("ledger_key", "true AS cached").distinct()
-    return lookup(representative_spelling(ledgers), cached, ["ledger_key"]).where("cached IS NULL").drop("cached")
+    cached = cache_entries(cache, scope).selectExpr(*scope, "ledger_key", "true AS cached").distinct()
+    keys = lookup(representative_spelling(ledgers, scope), cached, [*scope, "ledger_key"])
+    return keys.where("cached IS NULL").drop("cached")
 
 
-def in_batches(uncached: DataFrame, size: int = NAMES_PER_CALL) -> DataFrame:
+def in_batches(uncached: DataFrame, size: int = NAMES_PER_CALL, scope: Sequence[str] = ()) -> DataFrame:
     """Add a ``batch_no`` from 1, in order of first appearance."""
-    numbered = number_rows(uncached, ["first_seq"], "batch_no")
+    numbered = number_rows(uncached, ["first_seq"], "batch_no", scope)
     return numbered.withColumn("batch_no", F.expr(f"(batch_no - 1) div {size} + 1"))
 
 
-def classify_ledgers(uncached: DataFrame, classifier: Classifier | None) -> DataFrame:
+def _across_scopes(uncached: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each key once, however many books lack it, in order of book and then of first appearance."""
+    numbered = number_rows(uncached, [*scope, "first_seq"], "_place").withColumn("first_seq", F.col("_place"))
+    return stage(representative_spelling(numbered), "questions")
+
+
+def classify_ledgers(uncached: DataFrame, classifier: Classifier | None, scope: Sequence[str] = ()) -> DataFrame:
     """Ask the classifier once, and keep one answer for each key that was asked about."""
     if classifier is None:
         return uncached.limit(0).withColumn("section", F.lit(NO_SECTION))
     uncached = stage(uncached, "uncached-ledgers")
-    answers = classifier(uncached).groupBy("ledger_key").agg(section_or_none(F.max("section")).alias("section"))
-    return stage(uncached.join(answers, "ledger_key"), "answers")
+    answers = classifier(_across_scopes(uncached, scope) if scope else uncached)
+    answers = answers.groupBy("ledger_key").agg(section_or_none(F.max("section")).alias("section"))
+    return stage(lookup(uncached, answers, ["ledger_key"], "inner"), "answers")
 
 
-def keyed_cache(cache: DataFrame) -> DataFrame:
+def keyed_cache(cache: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The cache in its stored form: every row has its key, and ``added`` is true only for a classifier's answers."""
-    return cache.select("seq", "ledger", "section", cache_key().alias("ledger_norm"), F.lit(False).alias("added"))
+    key, added = cache_key().alias("ledger_norm"), F.lit(False).alias("added")
+    return cache.select(*scope, "seq", "ledger", "section", key, added)
 
 
-def append_cache(cache: DataFrame, rows: DataFrame) -> DataFrame:
+def append_cache(cache: DataFrame, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add rows to a keyed cache, in the order of their own ``seq``, at the positions after its last."""
-    last = or_zero(cache.agg(F.max("seq")).scalar())
-    renumbered = number_rows(rows, ["seq"], "_place").withColumn("seq", last + F.col("_place")).drop("_place")
-    return cache.unionByName(renumbered)
+    last = cache.groupBy(*scope).agg(F.max("seq").alias("_last"))
+    numbered = beside_group_fact(number_rows(rows, ["seq"], "_place", scope), last, scope)
+    return cache.unionByName(numbered.withColumn("seq", or_zero("_last") + F.col("_place")).drop("_last", "_place"))
 
 
-def as_cache_rows(answers: DataFrame) -> DataFrame:
-    return answers.selectExpr("first_seq AS seq", "ledger", "section", "ledger_key AS ledger_norm", "true AS added")
+def with_earlier_answers(cache: DataFrame, stored: DataFrame | None, scope: Sequence[str] = ()) -> DataFrame:
+    """A keyed cache, followed by the entries of an earlier run's stored cache for the keys that it lacks."""
+    if stored is None:
+        return cache
+    remembered = lacking_key(stored.drop("in_use"), cache, [*scope, "ledger_norm"])
+    return stage(append_cache(cache, remembered, scope), "cache")
 
 
-def mark_in_use(cache: DataFrame, ledgers: DataFrame) -> DataFrame:
+def mark_in_use(cache: DataFrame, ledgers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Say on every row of a keyed cache whether this run's daybook uses its key. No row is ever removed."""
-    used = ledgers.selectExpr("ledger_key AS ledger_norm", "true AS used").distinct()
-    in_use = yes_no(F.col("used")).alias("in_use")
-    return lookup(cache, used, ["ledger_norm"]).select("seq", "ledger", "section", "ledger_norm", in_use, "added")
+    used = ledgers.selectExpr(*scope, "ledger_key AS ledger_norm", "true AS used").distinct()
+    marked = lookup(cache, used, [*scope, "ledger_norm"]).withColumn("in_use", yes_no(F.col("used")))
+    return marked.select(*scope, "seq", "ledger", "section", "ledger_norm", "in_use", "added")
+
+
+def refreshed_cache(ledgers: DataFrame, cache: DataFrame, answers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """A keyed cache with the answers appended and the entries in use marked."""
+    added = answers.selectExpr(
+        *scope, "first_seq AS seq", "ledger", "section", "ledger_key AS ledger_norm", "true AS added"
+    )
+    return mark_in_use(append_cache(cache, added, scope), ledgers, scope)
 
 
-def section_map(ledgers: DataFrame, cache: DataFrame, answers: DataFrame) -> DataFrame:
+def section_map(ledgers: DataFrame, cache: DataFrame, answers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every spelling with its section, and its ``origin``: ``cache``, ``classifier`` or ``none``."""
     known = stack(
-        cached_sections(cache).withColumn("origin", F.lit("cache")),
-        answers.selectExpr("ledger_key", "section", "'classifier' AS origin"),
+        cached_sections(cache, scope).withColumn("origin", F.lit("cache")),
+        answers.selectExpr(*scope, "ledger_key", "section", "'classifier' AS origin"),
     )
-    mapped = lookup(ledgers.select("ledger", "ledger_key"), known, ["ledger_key"])
+    mapped = lookup(ledgers.select(*scope, "ledger", "ledger_key"), known, [*scope, "ledger_key"])
     return mapped.fillna({"section": NO_SECTION, "origin": "none"})

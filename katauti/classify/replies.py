@@ -13,7 +13,7 @@ from katauti.classify import chat
 from katauti.classify.cache import NAMES_PER_CALL, in_batches
 from katauti.functions.sections import section_or_none
 from katauti.functions.text import ledger_key, strip
-from katauti.operators.joins import having_key, lacking_key, stack
+from katauti.operators.joins import having_key, lacking_key
 from katauti.schemas import CLASSIFIER_REPLIES
 from katauti.sources.tables import empty_table
 
@@ -21,18 +21,21 @@ cloudpickle.register_pickle_by_value(chat)
 
 logger = logging.getLogger(__name__)
 
+SETTINGS = "spark.katauti.classifier"
+
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per call and ledger key asked, with a ``status`` of ``answered``, ``unanswered`` or ``failed``.
 
     Names are matched by key, since a model may respell them, and names that nobody asked about are ignored.
     """
-    members = F.arrow_udf(chat.members_of_replies, "array<struct<name: string, value: string>>")
-    calls = replies.select("batch_id", "asked", members(strip("reply")).alias("members"))
-    questions = calls.select("batch_id", F.isnull("members").alias("failed"), F.explode("asked").alias("name"))
-    answers = calls.select("batch_id", F.posexplode("members")).select("batch_id", "pos", "col.*")
+    # The mark keeps the optimiser from parsing the replies again for each use of their members.
+    members = F.arrow_udf(chat.members_of_replies, "array<struct<name: string, value: string>>").asNondeterministic()
+    questions = "transform(asked, name -> (name AS name, isnull(members) AS failed, NULL AS pos, NULL AS value))"
+    answers = "transform(members, (m, pos) -> (m.name AS name, NULL AS failed, pos AS pos, m.value AS value))"
     mentions = (
-        stack(questions, answers)
+        replies.select("batch_id", "asked", members(strip("reply")).alias("members"))
+        .selectExpr("batch_id", f"inline(concat({questions}, coalesce({answers}, array())))")
         .groupBy("batch_id", ledger_key("name").alias("ledger_key"))
         .agg(F.max("failed").alias("failed"), F.max("pos").alias("pos"), F.max_by("value", "pos").alias("value"))
     )
@@ -86,6 +89,15 @@ class HostedModel:
     names_per_call: int = NAMES_PER_CALL
     calls_per_wave: int = 1_000
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, log_location: str) -> "HostedModel | None":
+        """The chat service that the session's settings name, or None if they name none."""
+        if not (url := spark.conf.get(f"{SETTINGS}.url", None)):
+            return None
+        endpoint = chat.ChatEndpoint(url, *(spark.conf.get(f"{SETTINGS}.{key}") for key in ("model", "keyVariable")))
+        rate = spark.conf.get(f"{SETTINGS}.callsPerMinute", None)
+        return cls(endpoint, log_location, float(rate or cls.calls_per_minute))
+
     def __call__(self, uncached: DataFrame) -> DataFrame:
         log = self.read_log(uncached.sparkSession)
         open_names = storage.stage(lacking_key(uncached, latest_answers(log), ["ledger_key"]), "open-names")

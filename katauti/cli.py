@@ -18,7 +18,20 @@ from katauti.classify.learned import LearnedModel
 from katauti.classify.replies import HostedModel, LoggedReplies
 from katauti.errors import AuditError
 from katauti.options import COMPANY_YEAR, AuditOptions
-from katauti.plans import audit, book_folders, exports, extract, ingest, maintenance, results, sections, steps
+from katauti.plans import (
+    audit,
+    book_audits,
+    book_deliveries,
+    book_folders,
+    book_sections,
+    exports,
+    extract,
+    ingest,
+    maintenance,
+    results,
+    sections,
+    steps,
+)
 from katauti.plans.results import JobResult
 from katauti.session import build_session
 from katauti.sinks.tables import OutputFolder, SnapshotTable
@@ -54,8 +67,12 @@ class Call:
 
     @property
     def options(self) -> AuditOptions:
-        limit_scope = COMPANY_YEAR if self.args.per_company_year else ()
-        return AuditOptions(self.args.large_buyer, booked_once=self.args.booked_once, limit_scope=limit_scope)
+        return AuditOptions(
+            large_buyer=self.args.large_buyer,
+            booked_once=self.args.booked_once,
+            filed_once=self.args.filed_once,
+            limit_scope=COMPANY_YEAR if self.args.per_company_year else (),
+        )
 
     @property
     def classifier(self) -> Classifier | None:
@@ -139,6 +156,35 @@ def run_book_folders(call: Call) -> JobResult:
     return book_folders.audit_book_folders(call.spark, call.args.source, call.args.output, call.options)
 
 
+def run_book_sections(call: Call) -> JobResult:
+    """List and classify each taxpayer's uncached ledgers, and refresh its cache."""
+    return book_sections.classify_book_ledgers(call.spark, call.args.source, call.args.output, call.classifier)
+
+
+def run_book_audits(call: Call) -> JobResult:
+    """Classify and audit many taxpayers, each with its own turnover flag."""
+    args = call.args
+    flags = args.large_buyers
+    if flags and flags.lower().endswith(".csv"):
+        flags = call.spark.read.csv(flags, header=True)
+    return book_audits.run_book_audits(call.spark, args.source, args.output, flags, call.classifier, call.options)
+
+
+def run_book_changes(call: Call) -> JobResult:
+    """Audit again only the taxpayers whose files have changed."""
+    return book_audits.reaudit_changed_books(call.spark, call.args.source, call.args.output, call.options)
+
+
+def run_book_registers(call: Call) -> JobResult:
+    """Deliver each taxpayer its workbooks of expenses, booked tax and filed tax."""
+    return book_deliveries.export_registers(call.spark, call.args.source, call.args.output, call.options)
+
+
+def run_book_discrepancies(call: Call) -> JobResult:
+    """Deliver each taxpayer its workbooks of what it must correct."""
+    return book_deliveries.export_discrepancies(call.spark, call.args.source, call.args.output, call.options)
+
+
 def run_validate(call: Call) -> JobResult:
     """Split the daybook into clean and quarantined lines."""
     return maintenance.validate_daybook(call.spark, call.args.source, call.args.output)
@@ -200,6 +246,7 @@ def _add_rules(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("rules")
     group.add_argument("--large-buyer", action="store_true", help="last year's turnover exceeded 10 crore")
     group.add_argument("--booked-once", action="store_true", help="do not repeat booked tax on every section row")
+    group.add_argument("--filed-once", action="store_true", help="do not repeat filed tax for names that share a PAN")
     group.add_argument("--per-company-year", action="store_true", help="apply limits per company and fiscal year")
 
 
@@ -212,6 +259,10 @@ def _add_classifiers(command: argparse.ArgumentParser) -> None:
     group.add_argument("--rate", type=float, default=HostedModel.calls_per_minute, help="its calls per minute")
 
 
+def _add_book_folders(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="the directory of book folders")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="katauti", description="Audit tax deducted at source.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -235,7 +286,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("filing", run_filing, _add_rules)
     add("export", run_export)
     add("train", run_train, _add_inputs)
-    add("book-folders", run_book_folders, _add_rules).add_argument("source", help="the directory of book folders")
+    add("book-folders", run_book_folders, _add_book_folders, _add_rules)
+    add("book-sections", run_book_sections, _add_book_folders, _add_classifiers)
+    many = add("book-audits", run_book_audits, _add_book_folders, _add_rules, _add_classifiers)
+    many.add_argument("--large-buyers", metavar="LOCATION", help="a table or CSV file of book and large_buyer")
+    add("book-changes", run_book_changes, _add_book_folders, _add_rules)
+    add("book-registers", run_book_registers, _add_book_folders, _add_rules)
+    add("book-discrepancies", run_book_discrepancies, _add_book_folders, _add_rules)
     add("validate", run_validate).add_argument("source", help="the daybook table")
     add("merge", run_merge, _add_inputs).add_argument("source", help="the table of changes")
     add("restate", run_restate, _add_inputs, _add_rules).add_argument("source", help="the table of changes")

@@ -11,6 +11,7 @@ from katauti.functions.text import is_blank
 EXPENSE_GROUPS = ("Direct Expenses", "Indirect Expenses", "Purchase Accounts", "Fixed Assets")
 CREDITOR_GROUPS = ("Sundry Creditors", "Unsecured Loans")
 TAX_GROUP = "Duties & Taxes"
+BANK_GROUP = "Bank Accounts"
 
 # The vendor of an expense that names nobody.
 UNASSIGNED = "Unassigned"
@@ -38,6 +39,11 @@ def is_tax_line() -> Column:
     return in_groups(TAX_GROUP) & name.contains("TDS") & ~salary
 
 
+def section_in_ledger() -> Column:
+    """The first word of the ledger's name that looks like a section, such as ``194C``, or null."""
+    return F.regexp_substr(F.upper("ledger"), F.lit(r"((?<![\p{L}0-9_])[0-9]{3}[A-Z]?(?![\p{L}0-9_]))"))
+
+
 def names_party() -> Column:
     """The line says who its vendor is. Never null."""
     return ~is_blank("party") & (F.col("party") != UNASSIGNED)

@@ -14,9 +14,9 @@ AUTO = "Auto"
 FALLBACK = "Fallback"
 
 
-def tax_vouchers(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The profile of every voucher that posts withheld tax."""
-    return voucher_profile(daybook, scope).where("tax_lines > 0")
+def tax_vouchers(vouchers: DataFrame) -> DataFrame:
+    """The rows of a voucher profile that post withheld tax."""
+    return vouchers.where("tax_lines > 0")
 
 
 def booked_tax(daybook: DataFrame, scope: Sequence[str] = (), vouchers: DataFrame | None = None) -> DataFrame:
@@ -24,10 +24,10 @@ def booked_tax(daybook: DataFrame, scope: Sequence[str] = (), vouchers: DataFram
 
     A bill, which is a voucher with an expense, gives an ``Auto`` entry per tax line, for its first creditor. Any
     other voucher with a tax line gives a ``Fallback`` entry per creditor line, for the amount of that *creditor*
-    line. All entries of a voucher take the sign of its first tax line. ``vouchers`` may hold a stored result of
-    :func:`tax_vouchers`.
+    line. All entries of a voucher take the sign of its first tax line. ``vouchers`` may be a stored
+    :func:`voucher_profile`.
     """
-    vouchers = tax_vouchers(daybook, scope) if vouchers is None else vouchers
+    vouchers = tax_vouchers(voucher_profile(daybook, scope) if vouchers is None else vouchers)
     candidates = with_roles(daybook).where("is_tax OR is_creditor")
     entries = lookup(candidates, vouchers.drop("voucher_type"), [*scope, "voucher_key"], "inner").where(
         "if(has_expense, is_tax AND first_creditor IS NOT NULL, is_creditor)"

@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from katauti.functions.money import money_sum
 from katauti.functions.pan import PAN_NOT_FOUND
 from katauti.functions.text import fold_lower
+from katauti.operators.booked import tax_vouchers
 from katauti.operators.expenses import is_applicable
-from katauti.operators.joins import having_key
-from katauti.operators.vouchers import creditor_lines, resolve_vendor, tax_lines
+from katauti.operators.joins import lookup
 
 
-def unassigned_vendors(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Expense lines that name no party, in vouchers that name no creditor."""
-    unassigned = resolve_vendor(daybook, scope).where("vendor_source = 'none'")
+def unassigned_vendors(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Of expense lines with their vendor resolved, those that name no party, in vouchers that name no creditor."""
+    unassigned = lines.where("vendor_source = 'none'")
     return unassigned.select(*scope, "seq", "voucher_key", "ledger", "voucher_type", "narration")
 
 
+def taxable_without_pan(expenses: DataFrame) -> DataFrame:
+    return expenses.where(is_applicable() & (F.col("pan") == PAN_NOT_FOUND))
+
+
 def missing_pan(expenses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every spelling of the vendors that have a taxable line but no known PAN."""
     spellings = (
@@ -30,23 +33,26 @@ def missing_pan(expenses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return spellings.withColumn("listed", any_spelling_taxable).where("listed").select(*scope, "vendor")
 
 
-def shared_vouchers(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The keys of vouchers with more than one creditor line, even for the same creditor."""
-    return creditor_lines(daybook).groupBy(*scope, "voucher_key").count().where("count > 1").drop("count")
+def shared_vouchers(vouchers: DataFrame) -> DataFrame:
+    """The rows of a voucher profile with more than one creditor line, even for the same creditor."""
+    return vouchers.where("creditor_lines > 1")
 
 
-def multi_creditor_vouchers(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def multi_creditor_vouchers(daybook: DataFrame, vouchers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """All lines of the vouchers in which taking the first creditor as the vendor is doubtful."""
-    return having_key(daybook, shared_vouchers(daybook, scope), [*scope, "voucher_key"])
+    keys = [*scope, "voucher_key"]
+    return lookup(daybook, shared_vouchers(vouchers).select(*keys), keys, "left_semi")
+
+
+def unconsidered(vouchers: DataFrame) -> DataFrame:
+    """The rows of a voucher profile whose tax can be put to no vendor, and so reaches no reconciliation."""
+    return tax_vouchers(vouchers).where("if(has_expense, first_creditor IS NULL, creditor_lines = 0)")
 
 
-def unconsidered_vouchers(tax_vouchers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Those of the tax vouchers whose tax can be put to no vendor, and so reaches no reconciliation."""
-    without_vendor = tax_vouchers.where("if(has_expense, first_creditor IS NULL, creditor_lines = 0)")
-    return without_vendor.select(*scope, "voucher_key", "voucher_type")
+def unconsidered_vouchers(vouchers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return unconsidered(vouchers).select(*scope, "voucher_key", "voucher_type")
 
 
-def tax_ledgers_used(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The ledgers that are taken to hold withheld tax, with their number of lines and net amount."""
-    figures = F.count("*").alias("lines"), money_sum("amount").alias("net_amount")
-    return tax_lines(daybook).groupBy(*scope, "ledger").agg(*figures)
+def tax_ledgers_used(ledgers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ledgers of a ledger profile that are taken to hold withheld tax, with their lines and net amount."""
+    return ledgers.where("tax_lines > 0").selectExpr(*scope, "ledger", "tax_lines AS lines", "net_amount")

@@ -1,6 +1,6 @@
 """The tax that should have been withheld on each expense line.
 
-The daybook is read once into a narrow table of lines with vendor and section. Everything that depends only on
+Expense lines are stored once as a narrow table with their vendor and section. Everything that depends only on
 vendor and section (total, PAN, rates, limits) is worked out on the aggregate of that table and joined back in a
 single lookup. Only goods purchases, which are taxed above a running threshold, are sorted.
 """
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from katauti.concurrency import concurrently
 from katauti.functions.dates import month_label
 from katauti.functions.money import align_sign, money_sum, percent_of, round_away, short_amount
 from katauti.functions.sections import NO_SECTION, NO_SECTION_SPELLINGS, PURCHASE_SECTION, SALARY_SECTION
@@ -183,12 +184,22 @@ def withholding_lines(daybook: DataFrame, rules: Rulebook, options: AuditOptions
     return assess_lines(stage_lines(lines, options), rules, options)
 
 
-def compute_withholding(daybook: DataFrame, rules: Rulebook, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The expense table: every expense line with its tax, numbered within its book by voucher and line."""
-    sectioned = sectioned_lines(daybook, rules.sections, rules.overrides, options)
-    lines = stage_lines(sectioned, options, DESCRIPTIVE_COLUMNS)
-    in_voucher_order = SlicedWindow(lines, options.scope, ["voucher_key", "seq"])
-    numbered = in_voucher_order.rank("row_no", assess_lines(lines, rules, options))
+def report_lines(
+    daybook: DataFrame, rules: Rulebook, options: AuditOptions, vouchers: DataFrame | None = None
+) -> DataFrame:
+    """The staged expense lines with all that the reports show. ``vouchers`` may be a stored voucher profile."""
+    lines = decide_section(resolve_vendor(daybook, options.scope, vouchers), rules.sections, rules.overrides, options)
+    return stage_lines(lines, options, [*DESCRIPTIVE_COLUMNS, "vendor_source"])
+
+
+def expense_table(lines: DataFrame, rules: Rulebook, options: AuditOptions) -> DataFrame:
+    """The :func:`report_lines` with their tax, numbered within their book by voucher and line."""
+    in_voucher_order, assessed = concurrently(
+        lines.sparkSession,
+        lambda: SlicedWindow(lines, options.scope, ["voucher_key", "seq"]),
+        lambda: assess_lines(lines, rules, options),
+    )
+    numbered = in_voucher_order.rank("row_no", assessed)
     return numbered.withColumn("month_label", month_label("month")).selectExpr(
         *options.scope,
         *options.limit_scope,
@@ -196,6 +207,11 @@ def compute_withholding(daybook: DataFrame, rules: Rulebook, options: AuditOptio
     )
 
 
+def compute_withholding(daybook: DataFrame, rules: Rulebook, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The expense table: every expense line of the daybook with its tax."""
+    return expense_table(report_lines(daybook, rules, options), rules, options)
+
+
 def applicable_lines(expenses: DataFrame) -> DataFrame:
     """The lines that enter the reconciliations: taxable and dated."""
     return expenses.where(is_applicable() & F.col("month").isNotNull())

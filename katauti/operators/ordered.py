@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from katauti.operators.joins import stack
+from katauti.storage import stage
 
 # These bound the sample that is collected and the table of carries that is broadcast. Slices reach their tasks by
 # hash, so they are kept at a quarter of a share, and it does no harm when a few land together.
@@ -44,18 +45,18 @@ class SlicedWindow:
     ``order`` must tell apart the rows of a group, except for :meth:`rank`. ``source`` is read once for the sample,
     once for the carries and once for the result, so it should be a table or a cheap function of one.
 
-    A fair share is one of the session's shuffle partitions. The sample may be taken from ``outline`` instead, a
-    cheaper frame with similar keys.
+    A fair share is one of the session's shuffle partitions. For a costly source, give an ``outline``, a cheaper
+    frame with similar keys: the sample is taken from that, and the source is computed only once.
     """
 
     def __init__(
         self, source: DataFrame, groups: Sequence[str], order: Sequence[str], *, outline: DataFrame | None = None
     ):
-        self._source = source
         group = f"struct({', '.join(groups)})" if groups else "0"
         self._key = F.expr(f"named_struct('group', {group}, 'place', struct({', '.join(order)}))")
         self._key_type = source.select(self._key).schema[0].dataType.simpleString()
         self._cuts = self._choose_cuts(source if outline is None else outline, [*groups, *order])
+        self._source = stage(source, "window-source") if self._cuts and outline is not None else source
         self._window = Window.partitionBy("_slice", *groups).orderBy(*order)
         self._earlier_rows = self._window.rowsBetween(Window.unboundedPreceding, -1)
 

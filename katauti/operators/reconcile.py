@@ -14,7 +14,7 @@ from katauti.functions.dates import month_label
 from katauti.functions.money import money_sum, or_zero, whole_sum
 from katauti.functions.text import fold_upper
 from katauti.operators.expenses import applicable_lines
-from katauti.operators.joins import lacking_key, stack
+from katauti.operators.joins import having_key, lacking_key, lookup, stack
 from katauti.options import DEFAULT_OPTIONS, AuditOptions
 from katauti.schemas import MONEY_SUM
 from katauti.storage import stage
@@ -23,6 +23,11 @@ from katauti.storage import stage
 BOOKED_ONLY_PAN = "NA"
 UNKNOWN_SECTION = "Unknown"
 
+# A key with more filed names than this is paired in tiles, each of so many names from either side.
+FEW_NAMES = 32
+NAMES_PER_TILE = 250
+MAX_TILE_TASKS = 20_000
+
 # All that the reports read of the expense table.
 EXPENSE_COLUMNS = ("month", "vendor", "pan", "section", "applicable", "amount", "tax")
 
@@ -126,17 +131,78 @@ def books_by_pan(expenses: DataFrame, booked: DataFrame, options: AuditOptions =
     return _beside_booked(calculated_by_pan(expenses, options.scope), folded, options).fillna({"pan": BOOKED_ONLY_PAN})
 
 
-def pair_with_returns(books: DataFrame, returns: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Match :func:`books_by_pan` with :func:`filed_by_pan` on month, PAN and section, keeping unmatched rows.
+def _crowded_keys(returns: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys under which the returns hold many names, with that number; None if there are none."""
+    crowded = returns.dropna(subset="pan").groupBy(*keys).agg(F.count("*").alias("filed_names"))
+    crowded = crowded.where(F.col("filed_names") > FEW_NAMES)
+    return None if crowded.isEmpty() else crowded
+
+
+def _pair_in_tiles(books: DataFrame, returns: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The left join of books and returns, with the pairs of each crowded key spread over a grid of tiles.
+
+    Adaptive execution goes by the size of a join's input, so it cannot see that few rows make very many pairs.
+    """
+    names = having_key(books, crowded, keys).groupBy(*keys).agg(F.count("*").alias("book_names"))
+    sides = (F.ceil(F.col(f"{side}_names") / NAMES_PER_TILE).alias(f"{side}_parts") for side in ("book", "filed"))
+    grids = stage(lookup(names, crowded, keys).select(*keys, *sides), "grids")
+    tiles = grids.selectExpr("sum(book_parts * filed_parts)").first()[0] or 0
+    tasks = max(books.sparkSession.sparkContext.defaultParallelism, min(tiles, MAX_TILE_TASKS))
+
+    def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        places = {
+            f"{own}_part": F.pmod(F.xxhash64(name), F.col(f"{own}_parts")),
+            f"{other}_part": F.expr(f"explode(sequence(0, {other}_parts - 1))"),
+        }
+        placed = lookup(rows, grids, keys, "inner").withColumns(places).drop("book_parts", "filed_parts")
+        return placed.repartition(tasks, *tile)
+
+    tile = [*keys, "book_part", "filed_part"]
+    pairs = tiled(books, "vendor", "book", "filed").join(tiled(returns, "vendor_filed", "filed", "book"), tile)
+    return stack(lacking_key(books, grids, keys).join(returns, keys, "left"), pairs)
+
+
+def _pair_once(books: DataFrame, returns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The books' rows, with each filed row added to one of its key: that of the same vendor, else the lowest."""
+    lowest = books.groupBy(*keys).agg(F.min("vendor").alias("lowest"))
+    namesakes = books.selectExpr(*keys, "vendor AS vendor_filed", "vendor AS namesake")
+    received = (
+        lookup(lookup(returns, lowest, keys, "inner"), namesakes, [*keys, "vendor_filed"])
+        .groupBy(*keys, F.coalesce("namesake", "lowest").alias("vendor"))
+        .agg(*sums("amount_filed", "filed"))
+    )
+    matched = lookup(books, returns.select(*keys, "section_filed").distinct(), keys)
+    filled = {name: F.when(F.isnotnull("section_filed"), or_zero(name)) for name in ("amount_filed", "filed")}
+    return lookup(matched, received, [*keys, "vendor"]).withColumns(filled)
+
+
+def reconcile_three_way(
+    expenses: DataFrame, booked: DataFrame, filed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The filing report: :func:`books_by_pan` beside :func:`filed_by_pan` by month, PAN and section.
 
-    Very many names can share a missing or placeholder PAN, and Spark cannot split a hot key of a full outer join.
-    It can split those of a left join and of an anti join, so the pairing is made from these two.
+    Missing figures stay null. Unless ``filed_once``, figures repeat where several names share a PAN. Very many names
+    can share a missing or placeholder PAN, and Spark cannot split a hot key of a full outer join. It can split those
+    of a left join and of an anti join, so the pairing is made from these two.
     """
-    keys = [*scope, "month", "pan", "section"]
+    scope, keys = options.scope, [*options.scope, "month", "pan", "section"]
+
+    def stage_returns() -> tuple[DataFrame, DataFrame | None]:
+        staged = stage(filed_by_pan(filed, scope).withColumnRenamed("vendor", "vendor_filed"), "filed-by-pan")
+        return staged, None if options.filed_once else _crowded_keys(staged, keys)
+
+    books, (returns, crowded) = concurrently(
+        expenses.sparkSession, lambda: stage(books_by_pan(expenses, booked, options), "books-by-pan"), stage_returns
+    )
     books = books.withColumn("section_books", F.col("section"))
-    returns = returns.withColumnRenamed("vendor", "vendor_filed").withColumn("section_filed", F.col("section"))
-    paired = stack(books.join(returns, keys, "left"), lacking_key(returns, books, keys))
-    return variances(paired, FILING_DIFFERENCES).select(
+    returns = returns.withColumn("section_filed", F.col("section"))
+    if options.filed_once:
+        paired = _pair_once(books, returns, keys)
+    elif crowded is None:
+        paired = books.join(returns, keys, "left")
+    else:
+        paired = _pair_in_tiles(books, returns, crowded, keys)
+    return variances(stack(paired, lacking_key(returns, books, keys)), FILING_DIFFERENCES).select(
         *scope,
         "month",
         F.upper(month_label("month")).alias("month_label"),
@@ -146,32 +212,24 @@ def pair_with_returns(books: DataFrame, returns: DataFrame, scope: Sequence[str]
     )
 
 
-def reconcile_three_way(
-    expenses: DataFrame, booked: DataFrame, filed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """The filing report. Missing figures stay null, and figures repeat where several names share a PAN."""
-    books, returns = concurrently(
-        expenses.sparkSession,
-        lambda: stage(books_by_pan(expenses, booked, options), "books-by-pan"),
-        lambda: stage(filed_by_pan(filed, options.scope), "filed-by-pan"),
-    )
-    return pair_with_returns(books, returns, options.scope)
-
-
 def vendor_pan_summary(three_way: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The filing report per vendor and PAN. Here missing figures count as 0."""
     return variances(three_way.groupBy(*scope, "vendor", "pan").agg(*sums(*FILING_FIGURES)), FILING_DIFFERENCES)
 
 
 def control_totals(
-    expenses: DataFrame, booked: DataFrame, filed: DataFrame, two_way: DataFrame, three_way: DataFrame
+    expenses: DataFrame,
+    booked: DataFrame,
+    filed: DataFrame,
+    two_way: DataFrame,
+    three_way: DataFrame,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Grand totals of the inputs and of both reports. Where they differ, tax was dropped or counted twice."""
-    inputs = stack(
-        expenses.selectExpr("tax AS calculated"), booked.selectExpr("tax AS booked"), filed.selectExpr("tax AS filed")
-    )
+    sides = {"calculated": expenses, "booked": booked, "filed": filed}
+    inputs = stack(*(rows.selectExpr(*scope, f"tax AS {name}") for name, rows in sides.items()))
     return stack(
-        inputs.agg(F.lit("inputs").alias("stage"), *sums("calculated", "booked", "filed")),
-        two_way.agg(F.lit("books").alias("stage"), *sums("calculated", "booked")),
-        three_way.agg(F.lit("filing").alias("stage"), *sums("calculated", "booked", "filed")),
+        inputs.groupBy(*scope).agg(F.lit("inputs").alias("stage"), *sums(*sides)),
+        two_way.groupBy(*scope).agg(F.lit("books").alias("stage"), *sums("calculated", "booked")),
+        three_way.groupBy(*scope).agg(F.lit("filing").alias("stage"), *sums(*sides)),
     )

@@ -117,6 +117,7 @@ def read_return_rows(blocks: DataFrame, scope: Sequence[str] = (), layout: Retur
         .where("new_section IS NOT NULL")
     )
     rows = _parse_cells(_mark_banners(bind_return_headers(blocks, scope), layout))
+    rows = rows.selectExpr(*scope, *ROW_KEY, "is_banner", "new_party", *HEADERS, "outcome", "cells")
     window = SlicedWindow(stack(rows, headings), [*scope, "source"], ["block_no", "row_no"], outline=blocks)
     return (
         window.last_before({"new_section": "section", "new_party": "party"})

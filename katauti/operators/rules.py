@@ -4,7 +4,6 @@ Each ``*_entries`` function cleans the rows of a table and gives them their key.
 row wins, so a lookup can never multiply expense lines.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,10 +17,6 @@ from katauti.functions.text import fold_lower, ledger_key, party_key, strip, str
 from katauti.operators.joins import latest_per_key
 from katauti.schemas import MONEY, PERCENT
 
-logger = logging.getLogger(__name__)
-
-SECTIONS_IN_WARNING = 50
-
 # Wording of the reason on lines of an overridden vendor.
 OVERRIDE_PREFIX = "Hardcoded - "
 OVERRIDE_WITHOUT_REASON = "Reason Not Provided"
@@ -103,11 +98,10 @@ def clean_rates(rates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return latest_per_key(rate_entries(rates, scope), [*scope, "section"]).drop("seq")
 
 
-def warn_of_repeated_sections(rates: DataFrame, scope: Sequence[str] = ()) -> None:
-    """Log the sections that have several rows in a rate table, since all but the last are ignored."""
-    repeated = rate_entries(rates, scope).groupBy(*scope, "section").count().where("count > 1")
-    if named := repeated.select("section").distinct().orderBy("section").take(SECTIONS_IN_WARNING):
-        logger.warning("The rates repeat the sections %s; the last row counts.", [row.section for row in named])
+def repeated_sections(rates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The sections that have several ``rows`` in a rate table, of which only that at ``kept_seq`` counts."""
+    sections = rate_entries(rates, scope).groupBy(*scope, "section")
+    return sections.agg(F.count("*").alias("rows"), F.max("seq").alias("kept_seq")).where("rows > 1")
 
 
 def override_entries(overrides: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from katauti.functions.accounts import (
     names_party,
 )
 from katauti.functions.dates import fiscal_year, month_bucket
-from katauti.functions.money import or_zero
+from katauti.functions.money import money_sum, or_zero
 from katauti.functions.pan import PAN_NOT_FOUND
 from katauti.functions.text import party_key
 from katauti.operators.joins import lookup
@@ -51,7 +51,11 @@ def with_roles(daybook: DataFrame) -> DataFrame:
 
 
 def voucher_profile(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per voucher: how many lines of each role it has, and the first creditor, tax amount and type."""
+    """One row per voucher: how many lines of each role it has, and the first creditor, tax line and type.
+
+    Every rule about whole vouchers starts from this one aggregate. Spark computes only the columns that are used, and
+    a job with several such rules stores it once.
+    """
     return (
         with_roles(daybook)
         .groupBy(*scope, "voucher_key")
@@ -63,30 +67,38 @@ def voucher_profile(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             F.expr("min_by(ledger, seq) FILTER (WHERE is_creditor AND ledger IS NOT NULL) AS first_creditor"),
             F.expr("min_by(amount, seq) FILTER (WHERE is_tax) AS first_tax_amount"),
             F.expr("min_by(voucher_type, seq) AS voucher_type"),
+            F.expr("min(seq) FILTER (WHERE is_tax) AS first_tax_seq"),
+            F.bool_or(is_expense_line() & ~names_party()).alias("needs_vendor"),
+        )
+    )
+
+
+def ledger_profile(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per spelling of an expense or tax ledger: its first expense line, and its tax lines' number and sum."""
+    lines = daybook.withColumns({"is_expense": is_expense_line(), "is_tax": is_tax_line()})
+    return (
+        lines.where("ledger IS NOT NULL AND (is_expense OR is_tax)")
+        .groupBy(*scope, "ledger")
+        .agg(
+            F.expr("min(seq) FILTER (WHERE is_expense) AS first_seq"),
+            F.expr("count_if(is_tax) AS tax_lines"),
+            money_sum(F.expr("if(is_tax, amount, NULL)")).alias("net_amount"),
         )
     )
 
 
-def resolve_vendor(daybook: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def resolve_vendor(daybook: DataFrame, scope: Sequence[str] = (), vouchers: DataFrame | None = None) -> DataFrame:
     """Expense lines with a ``vendor``: the line's party, else the voucher's first creditor, else ``Unassigned``.
 
     ``vendor_source`` says which it was. Most lines name their party, and these are never shuffled; only the
-    creditors of the other lines' vouchers go on to the join.
+    creditors of the other lines' vouchers go on to the join. ``vouchers`` may be a stored :func:`voucher_profile`.
     """
     voucher = [*scope, "voucher_key"]
     lines, named = expense_lines(daybook), names_party()
-    first_creditors = (
-        keyed_lines(daybook)
-        .withColumn("needs_vendor", is_expense_line() & ~named)
-        .where(F.col("needs_vendor") | (is_creditor_line() & F.isnotnull("ledger")))
-        .groupBy(*voucher)
-        .agg(
-            F.expr("min_by(ledger, seq) FILTER (WHERE NOT needs_vendor) AS vendor"),
-            F.expr("bool_or(needs_vendor) AS needed"),
-        )
-        .where("needed AND vendor IS NOT NULL")
-        .drop("needed")
-    )
+    if vouchers is None:
+        vouchers = voucher_profile(daybook.where((is_expense_line() & ~named) | is_creditor_line()), scope)
+    first_creditors = vouchers.where("needs_vendor AND first_creditor IS NOT NULL")
+    first_creditors = first_creditors.selectExpr(*voucher, "first_creditor AS vendor")
     by_party = lines.where(named).withColumns({"vendor": F.col("party"), "vendor_source": F.lit("party")})
     by_creditor = lookup(lines.where(~named), first_creditors, voucher).withColumns(
         {

@@ -32,6 +32,8 @@ class AuditOptions:
         tolerance: Differences of up to this many rupees are not flagged.
         booked_once: Show a vendor's booked tax on its first section row of a month only. Booked tax has no
             section, so by default it repeats on every section row and summaries count it each time.
+        filed_once: Add each filed amount to one name in the books only. By default it repeats beside every name
+            that shares the PAN.
         scope: Columns that every input carries and that separate unrelated books. They become part of every
             join and grouping key, so one job can audit many taxpayers.
         limit_scope: Columns of the expense lines, such as ``COMPANY_YEAR``, within which vendor totals start
@@ -43,6 +45,7 @@ class AuditOptions:
     purchase_threshold: Decimal = Decimal(5_000_000)
     tolerance: Decimal = Decimal(1)
     booked_once: bool = False
+    filed_once: bool = False
     scope: tuple[str, ...] = ()
     limit_scope: tuple[str, ...] = ()
     return_layout: ReturnLayout = DEFAULT_LAYOUT

@@ -136,17 +136,16 @@ class Audit:
             case "inputs":
                 return self._land_inputs()
             case "sections":
-                inputs = replace(self.inputs, daybook=self.folder.read(DAYBOOK.name))
-                return map_sections(spark, inputs, output, self.classifier)
+                return map_sections(spark, self.inputs, output, self.classifier, self._profiles().ledgers)
             case "withholding":
-                return steps.run_withholding(spark, self._stored_inputs(), output, options)
+                return steps.run_withholding(spark, self._stored_inputs(), output, options, self._profiles())
             case "books":
-                return steps.run_books_reconciliation(spark, self._stored_inputs(), output, options)
+                return steps.run_books_reconciliation(spark, self._stored_inputs(), output, options, self._profiles())
             case _:
                 return steps.run_filing_reconciliation(spark, output, options)
 
     def _land_inputs(self) -> JobResult:
-        """Extract the daybook and the master and parse the returns, none of which waits for another."""
+        """Extract and profile the daybook, extract the master and parse the returns, side by side."""
 
         def land(table: Table, extract: Callable[..., JobResult]) -> DataFrame:
             source = getattr(self.inputs, table.name)
@@ -155,25 +154,33 @@ class Audit:
             logger.info("Using the %s that an earlier run landed.", table.name)
             return self.folder.read(table.name)
 
-        daybook, master, returns = concurrently(
+        def land_daybook() -> dict[str, DataFrame]:
+            daybook = land(DAYBOOK, extract_daybook)
+            return {DAYBOOK.name: daybook, **steps.store_profiles(daybook, self.folder)}
+
+        of_daybook, master, returns = concurrently(
             self.spark,
-            lambda: land(DAYBOOK, extract_daybook),
+            land_daybook,
             lambda: land(LEDGER_MASTER, extract_ledger_master),
             lambda: steps.run_return_parsing(self.spark, self.inputs, self.output, self.options),
         )
-        return JobResult({DAYBOOK.name: daybook, LEDGER_MASTER.name: master, **returns.tables})
+        return JobResult({**of_daybook, LEDGER_MASTER.name: master, **returns.tables})
+
+    def _profiles(self) -> steps.Profiles:
+        return steps.Profiles(self.folder.read(results.VOUCHERS), self.folder.read(results.LEDGERS))
 
     def _stored_inputs(self) -> AuditInputs:
         superseded = replace(self.inputs, daybook=None, ledger_master=None, section_cache=None)
         return with_stored_tables(superseded, self.folder)
 
     def _sum_up(self) -> JobResult:
-        stored = self._stored_inputs()
+        cache = SnapshotTable(self.folder, results.SECTION_CACHE).read()
+        counted = (results.LEDGERS, results.VOUCHERS, results.EXPENSES, results.FILED)
         sides = (results.EXPENSES, results.BOOKED, results.FILED, results.BOOKS_REPORT, results.FILING_REPORT)
         tables = self.folder.write_report(
             {
                 OVERVIEW: report_overview(self.folder),
-                RUN_COUNTS: run_counts(stored.daybook, stored.section_cache, self.folder.read(results.FILED)),
+                RUN_COUNTS: run_counts(cache, *map(self.folder.read, counted)),
                 CONTROL_TOTALS: control_totals(*map(self.folder.read, sides)),
             }
         )

@@ -5,21 +5,24 @@ pass of the same operators that audit a single large taxpayer.
 """
 
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from katauti.concurrency import concurrently
+from katauti.functions.sections import NO_SECTION, PURCHASE_SECTION
 from katauti.operators import exceptions, reconcile
-from katauti.operators.booked import booked_auto, booked_tax, tax_vouchers
-from katauti.operators.expenses import compute_withholding
-from katauti.operators.joins import having_key, stack
+from katauti.operators.booked import booked_auto, booked_tax
+from katauti.operators.expenses import expense_table, report_lines
+from katauti.operators.joins import having_key, lookup, stack
 from katauti.operators.returns import read_return_rows, rejected_rows, return_detail_rows
 from katauti.operators.rules import Rulebook
+from katauti.operators.vouchers import voucher_profile
 from katauti.options import DEFAULT_OPTIONS, AuditOptions
 from katauti.plans import results
-from katauti.plans.results import JobResult, finished
+from katauti.plans.results import JobResult, finished, job
 from katauti.schemas import BOOK
 from katauti.sinks.tables import OutputFolder
 from katauti.sources import files
@@ -59,113 +62,165 @@ def _status_of(kind: FileKind) -> Column:
     )
 
 
-def check_books(decoded: DecodedFiles) -> DataFrame:
-    """One row per book with the state of each kind of file, and whether it is ``ready`` for an audit."""
+def check_books(statuses: DataFrame) -> DataFrame:
+    """From the files' statuses, each book with the state of each kind of file, and whether it is ``ready``."""
     columns = {f"{kind.name}_status": kind for kind in files.KINDS}
     usable = (f"{name} IN ('ok', 'missing')" if kind.optional else f"{name} = 'ok'" for name, kind in columns.items())
-    books = decoded.statuses().groupBy("book").agg(*(_status_of(kind).alias(name) for name, kind in columns.items()))
+    books = statuses.groupBy("book").agg(*(_status_of(kind).alias(name) for name, kind in columns.items()))
     return books.withColumn("ready", F.expr(" AND ".join(usable)))
 
 
+class _Facts(NamedTuple):
+    lines: DataFrame
+    expenses: DataFrame
+    booked: DataFrame
+    return_rows: DataFrame
+
+
 @dataclass
 class Books:
-    """The audit of all ready books. No classifier is asked, so uncached ledgers are ``NA``.
+    """The audit of all ready books. Each table is computed once, when it is first asked for.
 
     Attributes:
         decoded: The files of all books.
         status: The result of :func:`check_books`.
+        cache: The books' caches if they are not to be taken from the files, where uncached ledgers are ``NA``.
+        large_buyers: The books that are large buyers, if the one flag of ``options`` is not to hold for all.
     """
 
     decoded: DecodedFiles
     status: DataFrame
     options: AuditOptions
+    cache: DataFrame | None = None
+    large_buyers: DataFrame | None = None
+
+    @classmethod
+    def of_files(cls, book_files: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> "Books":
+        decoded = decode_files(book_files)
+        return cls(decoded, stage(check_books(decoded.statuses()), "books"), replace(options, scope=BOOK))
 
     @classmethod
     def load(cls, spark: SparkSession, source: str | BookFiles, options: AuditOptions = DEFAULT_OPTIONS) -> "Books":
-        decoded = decode_files(read_book_files(spark, source))
-        return cls(decoded, stage(check_books(decoded), "books"), replace(options, scope=BOOK))
+        return cls.of_files(read_book_files(spark, source), options)
 
     @cached_property
     def daybook(self) -> DataFrame:
         return self._of_ready_books(self.decoded.rows(files.DAYBOOK_FILE).drop("path", "kind"))
 
     @cached_property
-    def _facts(self) -> list[DataFrame]:
-        """The expense table, the booked table and the parsed rows of the returns."""
-        daybook = self.daybook
-        rule_kinds = files.LEDGER_FILE, files.CACHE_FILE, files.RATES_FILE, files.OVERRIDES_FILE
-        rules = Rulebook.from_tables(*map(self.decoded.rows, rule_kinds), BOOK)
-        return concurrently(
-            daybook.sparkSession,
-            lambda: stage(compute_withholding(daybook, rules, self.options), "expenses"),
-            lambda: stage(booked_tax(daybook, BOOK), "booked"),
-            self._return_rows,
-        )
+    def vouchers(self) -> DataFrame:
+        return stage(voucher_profile(self.daybook, BOOK), "vouchers")
+
+    @property
+    def expenses(self) -> DataFrame:
+        return self._facts.expenses
+
+    @property
+    def booked(self) -> DataFrame:
+        return self._facts.booked
+
+    @property
+    def filed(self) -> DataFrame:
+        return return_detail_rows(self._facts.return_rows, BOOK)
 
     @cached_property
     def filing_report(self) -> DataFrame:
-        expenses, booked, return_rows = self._facts
-        filed = return_detail_rows(return_rows, BOOK)
-        return stage(reconcile.reconcile_three_way(expenses, booked, filed, self.options), "filing-report")
+        report = reconcile.reconcile_three_way(self.expenses, self.booked, self.filed, self.options)
+        return stage(report, "filing-report")
 
     @cached_property
     def books_report(self) -> DataFrame:
-        expenses, booked, _ = self._facts
-        return stage(reconcile.reconcile_two_way(expenses, booked, self.options), "books-report")
+        return stage(reconcile.reconcile_two_way(self.expenses, self.booked, self.options), "books-report")
+
+    def lists(self) -> dict[str, DataFrame]:
+        """The lines, vendors, vouchers and rows of returns that an auditor has to look at."""
+        return {
+            results.UNASSIGNED_LINES: exceptions.unassigned_vendors(self._facts.lines, BOOK),
+            results.MISSING_PANS: exceptions.missing_pan(self.expenses, BOOK),
+            results.MULTI_CREDITOR_LINES: exceptions.multi_creditor_vouchers(self.daybook, self.vouchers, BOOK),
+            results.UNCONSIDERED_VOUCHERS: exceptions.unconsidered_vouchers(self.vouchers, BOOK),
+            results.REJECTED_ROWS: rejected_rows(self._facts.return_rows, BOOK),
+        }
+
+    def reports(self) -> dict[str, DataFrame]:
+        return {
+            BOOK_STATUS: self.status,
+            results.UNUSABLE_FILES: self.decoded.unusable(),
+            results.EXPENSES: self.expenses,
+            results.BOOKED: self.booked,
+            results.FILED: self.filed,
+            **self.lists(),
+            results.BOOKS_REPORT: self.books_report,
+            results.FILING_REPORT: self.filing_report,
+        }
 
     def scorecards(self) -> DataFrame:
-        """Per ready book, its three totals with every rupee counted once, and how many rows need a closer look."""
-        expenses, booked, return_rows = self._facts
+        """Per ready book, its three totals with every rupee counted once, and how many rows need a closer look.
+
+        ``keyless_lines`` have no voucher key that is a whole number, and so are in none of the totals.
+        """
+        lists = self.lists()
         counts = {
             "flagged_rows": self.books_report.where("flagged"),
-            "missing_pans": exceptions.missing_pan(expenses, BOOK),
-            "rejected_rows": rejected_rows(return_rows, BOOK),
+            "missing_pans": lists[results.MISSING_PANS],
+            "rejected_rows": lists[results.REJECTED_ROWS],
+            "keyless_lines": self.daybook.where("voucher_key IS NULL"),
         }
         facts = stack(
             self.status.where("ready").select("book"),
-            expenses.selectExpr("book", "tax AS calculated"),
-            booked_auto(booked).selectExpr("book", "tax AS booked"),
-            return_detail_rows(return_rows, BOOK).selectExpr("book", "tax AS filed"),
+            self.expenses.selectExpr("book", "tax AS calculated"),
+            booked_auto(self.booked).selectExpr("book", "tax AS booked"),
+            self.filed.selectExpr("book", "tax AS filed"),
             *(rows.selectExpr("book", f"1 AS {name}") for name, rows in counts.items()),
         )
         totals = reconcile.sums("calculated", "booked", "filed")
         return facts.groupBy("book").agg(*totals, *(F.count(name).alias(name) for name in counts))
 
-    def reports(self) -> dict[str, DataFrame]:
-        expenses, booked, return_rows = self._facts
-        return {
-            BOOK_STATUS: self.status,
-            results.UNUSABLE_FILES: self.decoded.unusable(),
-            results.EXPENSES: expenses,
-            results.BOOKED: booked,
-            results.FILED: return_detail_rows(return_rows, BOOK),
-            results.UNASSIGNED_LINES: exceptions.unassigned_vendors(self.daybook, BOOK),
-            results.MISSING_PANS: exceptions.missing_pan(expenses, BOOK),
-            results.MULTI_CREDITOR_LINES: exceptions.multi_creditor_vouchers(self.daybook, BOOK),
-            results.UNCONSIDERED_VOUCHERS: exceptions.unconsidered_vouchers(tax_vouchers(self.daybook, BOOK), BOOK),
-            results.REJECTED_ROWS: rejected_rows(return_rows, BOOK),
-            results.BOOKS_REPORT: self.books_report,
-            results.FILING_REPORT: self.filing_report,
-        }
+    def counts(self) -> dict[str, int]:
+        return self.status.selectExpr("count_if(ready) AS audited", "count_if(NOT ready) AS not_ready").first().asDict()
 
-    def _return_rows(self) -> DataFrame:
-        blocks = self._of_ready_books(self.decoded.return_blocks())
-        return stage(read_return_rows(blocks, BOOK, self.options.return_layout), "return-rows")
+    def _rules(self) -> tuple[Rulebook, AuditOptions]:
+        """With a flag per book, goods ledgers lose their section in the lookups of the books that are not listed."""
+        rule_kinds = files.LEDGER_FILE, files.CACHE_FILE, files.RATES_FILE, files.OVERRIDES_FILE
+        master, own_cache, rates, overrides = map(self.decoded.rows, rule_kinds)
+        rules = Rulebook.from_tables(master, own_cache if self.cache is None else self.cache, rates, overrides, BOOK)
+        if self.large_buyers is None:
+            return rules, self.options
+        flagged = lookup(rules.sections, self.large_buyers.selectExpr("book", "true AS large").distinct(), BOOK)
+        gated = F.when(F.isnull("large") & (F.col("section") == PURCHASE_SECTION), NO_SECTION)
+        sections = flagged.withColumn("section", gated.otherwise(F.col("section"))).drop("large")
+        return replace(rules, sections=sections), replace(self.options, large_buyer=True)
+
+    @cached_property
+    def _facts(self) -> _Facts:
+        def calculate() -> list[DataFrame]:
+            rules, options = self._rules()
+            lines = report_lines(self.daybook, rules, options, vouchers)
+            return [lines, stage(expense_table(lines, rules, options), "expenses")]
+
+        def parse() -> DataFrame:
+            blocks = self._of_ready_books(self.decoded.return_blocks())
+            return stage(read_return_rows(blocks, BOOK, self.options.return_layout), "return-rows")
+
+        vouchers = self.vouchers
+        calculated, *others = concurrently(
+            vouchers.sparkSession, calculate, lambda: stage(booked_tax(self.daybook, BOOK, vouchers), "booked"), parse
+        )
+        return _Facts(*calculated, *others)
 
     def _of_ready_books(self, rows: DataFrame) -> DataFrame:
         return stage(having_key(rows, self.status.where("ready"), BOOK), "ready-books")
 
 
+@job
 def audit_book_folders(
     spark: SparkSession, source: str | BookFiles, output: str, options: AuditOptions = DEFAULT_OPTIONS
 ) -> JobResult:
     """Audit the books that are ready, and record for the others what is wrong.
 
     All tables are split by book. A run replaces everything stored about the books in ``source`` and leaves other
-    books alone; the result holds the rows of this run's books.
+    books alone; the result holds the tables as they then stand.
     """
     books = Books.load(spark, source, options)
-    folder, tables, audited = OutputFolder(spark, output), books.reports(), books.status.select("book")
-    concurrently(spark, *(partial(folder.replace_parts, name, table, audited) for name, table in tables.items()))
-    counts = books.status.selectExpr("count_if(ready) AS audited", "count_if(NOT ready) AS not_ready").first()
-    return finished("Book folders audited", tables, **counts.asDict())
+    tables = OutputFolder(spark, output).replace_all_parts(books.reports(), books.status.select("book"))
+    return finished("Book folders audited", tables, **books.counts())

@@ -14,11 +14,10 @@ from katauti.operators.returns import ROW_KEY
 from katauti.options import AuditOptions
 from katauti.plans import results
 from katauti.plans.results import JobResult, finished
-from katauti.schemas import BOOK, MONEY_SUM, SECTION_CACHE, Field, Table
+from katauti.schemas import BOOK, SECTION_CACHE
 from katauti.sinks.csv_reports import write_csv_report
 from katauti.sinks.tables import OutputFolder
-from katauti.sinks.workbooks import ROWS_PER_SHEET, Sheet, write_workbooks
-from katauti.sources.files import WORKBOOK, FileKind, decode_files, read_files
+from katauti.sinks.workbooks import ROWS_PER_SHEET, Sheet, read_workbooks, write_workbooks
 from katauti.storage import stage
 
 EXPENSE_CSV = "expense_report"
@@ -132,22 +131,13 @@ def _sheet(rows: DataFrame, order: tuple[str, ...]) -> Sheet:
     return Sheet(with_position(distinct.withColumn("_rest", rest), [*order, "_rest"], BOOK), columns)
 
 
-def _read_back_totals(workbook: Workbook, written: DataFrame, location: str) -> DataFrame:
-    """Open the ``written`` files again, and count and total each book's sheets from what they hold."""
-    fields = tuple(Field(name, "bigint" if name == "calculated" else MONEY_SUM, name) for name in workbook.figures)
-    names = [workbook.report_sheet, workbook.summary_sheet]
-    sheets = [FileKind(name, WORKBOOK, table=Table(name, fields, workbook.figures), sheet=name) for name in names]
-    files = read_files(written.sparkSession, location, WORKBOOK).drop("book").join(written, "path")
-    decoded = decode_files(files.withColumn("kind", F.explode(F.lit(names))), sheets)
-    rows = stack(decoded.statuses().where("status = 'ok'"), *map(decoded.rows, sheets))
-    per_sheet = rows.groupBy("book", F.col("kind").alias("sheet"))
-    return per_sheet.agg(F.count("seq").alias("data_rows"), *sums(*workbook.figures))
-
-
 def export_workbooks(
     workbook: Workbook, books: DataFrame, report: DataFrame, output: str, rows_per_sheet: int = ROWS_PER_SHEET
 ) -> JobResult:
-    """Give each of ``books`` a workbook with its rows of a stored report, even if it has none."""
+    """Give each of ``books``, unless it is not ``ready``, a workbook with its rows of a stored report, if any.
+
+    The figures count the ``files``, and among them the ``further_volumes`` of books that one workbook cannot hold.
+    """
     folder = OutputFolder(books.sparkSession, output)
     monthly, summary = concurrently(
         folder.spark,
@@ -157,5 +147,12 @@ def export_workbooks(
     location = folder.claim(workbook.name)
     sheets = {workbook.report_sheet: monthly, workbook.summary_sheet: summary}
     written = write_workbooks(books, sheets, location, rows_per_sheet)
-    tables = {workbook.files_table: written, workbook.totals_table: _read_back_totals(workbook, written, location)}
-    return finished("Workbooks published", folder.write_report(tables), files=written.count())
+    read_back = read_workbooks(written, sheets, location, rows_per_sheet)
+    rows = stack(
+        written.select("book", F.explode("sheets").alias("sheet")),
+        *(rows.withColumn("sheet", F.lit(name)) for name, rows in read_back.items()),
+    )
+    totals = rows.groupBy("book", "sheet").agg(F.count("position").alias("data_rows"), *sums(*workbook.figures))
+    tables = folder.write_report({workbook.files_table: written, workbook.totals_table: totals})
+    figures = written.selectExpr("count(*) AS files", "count_if(volume > 0) AS further_volumes").first()
+    return finished("Workbooks published", tables, **figures.asDict())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from katauti import storage
 from katauti.errors import AuditError
@@ -33,9 +33,10 @@ def _land(rows: DataFrame, table: Table, source: Source, output: str, split_by:
         if origin.startswith(target):
             raise AuditError(f"The {table.name} cannot be extracted from {source}, which the extract would replace.")
         state = storage.fingerprint(spark, source)
-    landed = folder.write(table.name, rows, split_by)
+    counter = Observation()
+    landed = folder.write(table.name, rows, split_by, counter)
     storage.write_marker(spark, folder.path(f"{table.name}/{SOURCE_MARKER}"), state)
-    return finished(f"Landed {table.name}", {table.name: landed}, rows=landed.count(), columns=len(landed.columns))
+    return finished(f"Landed {table.name}", {table.name: landed}, rows=counter.get["rows"], columns=len(landed.columns))
 
 
 @job

@@ -29,6 +29,9 @@ SECTION_CACHE = "section_cache"
 TAX_LEDGERS = "tax_ledgers_used"
 REJECTED_ROWS = "return_rejects"
 UNUSABLE_FILES = "unusable_files"
+REPEATED_SECTIONS = "repeated_sections"
+VOUCHERS = "voucher_profile"
+LEDGERS = "ledger_profile"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,9 @@ class JobResult:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def __or__(self, other: "JobResult") -> "JobResult":
+        return JobResult(self.tables | other.tables, self.figures | other.figures)
+
 
 def job(run: Callable[..., JobResult]) -> Callable[..., JobResult]:
     """Mark a function as a job whose results are all stored, so that its intermediate tables go when it ends."""

@@ -1,22 +1,21 @@
 """Give each expense ledger its section, and train and measure the classifiers that help with it."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from katauti import schemas
 from katauti.classify import Classifier, learned
 from katauti.classify.cache import (
-    append_cache,
-    as_cache_rows,
     classify_ledgers,
     distinct_ledgers,
+    expense_ledgers,
     keyed_cache,
-    mark_in_use,
+    refreshed_cache,
     section_map,
     uncached_ledgers,
+    with_earlier_answers,
 )
 from katauti.classify.replies import failed_batches, parse_replies
 from katauti.concurrency import concurrently
-from katauti.operators.joins import lacking_key
 from katauti.operators.rules import cached_sections
 from katauti.plans.results import SECTION_CACHE, SECTION_MAP, JobResult, finished, job
 from katauti.sinks.tables import OutputFolder, SnapshotTable
@@ -32,28 +31,41 @@ FAILED_BATCHES = "failed_batches"
 
 @job
 def map_sections(
-    spark: SparkSession, inputs: AuditInputs, output: str, classifier: Classifier | None = None
+    spark: SparkSession,
+    inputs: AuditInputs,
+    output: str,
+    classifier: Classifier | None = None,
+    profile: DataFrame | None = None,
 ) -> JobResult:
     """Write this run's section map, asking the classifier only about ledgers that no run has cached.
 
     The input cache, which may be absent, is never written to. Answers go to a stored copy in the output folder; on
     later runs that copy supplies the keys that the input lacks, so corrections made by hand in the input prevail.
+    A stored ledger ``profile`` takes the place of the daybook.
     """
     folder = OutputFolder(spark, output)
     stored_cache = SnapshotTable(folder, SECTION_CACHE)
-    ledgers = stage(distinct_ledgers(read_input(spark, schemas.DAYBOOK, inputs.daybook)), "ledgers")
-    cache = keyed_cache(read_input(spark, schemas.SECTION_CACHE, inputs.section_cache, optional=True))
-    if (earlier := stored_cache.read()) is not None:
-        cache = stage(append_cache(cache, lacking_key(earlier.drop("in_use"), cache, ["ledger_norm"])), "cache")
 
+    def find_ledgers() -> DataFrame:
+        if profile is not None:
+            return expense_ledgers(profile)
+        return stage(distinct_ledgers(read_input(spark, schemas.DAYBOOK, inputs.daybook)), "ledgers")
+
+    def open_cache() -> DataFrame:
+        given = keyed_cache(read_input(spark, schemas.SECTION_CACHE, inputs.section_cache, optional=True))
+        return with_earlier_answers(stage(given, "cache"), stored_cache.read())
+
+    ledgers, cache = concurrently(spark, find_ledgers, open_cache)
     answers = classify_ledgers(uncached_ledgers(ledgers, cache), classifier)
-    refreshed, mapped = concurrently(
+    refreshed, mapped, spellings, answered = concurrently(
         spark,
-        lambda: stored_cache.write(mark_in_use(append_cache(cache, as_cache_rows(answers)), ledgers)),
+        lambda: stored_cache.write(refreshed_cache(ledgers, cache, answers)),
         lambda: folder.write(SECTION_MAP, section_map(ledgers, cache, answers)),
+        ledgers.count,
+        answers.count,
     )
     tables = {SECTION_MAP: mapped, SECTION_CACHE: refreshed}
-    return finished("Sections mapped", tables, ledgers=mapped.count(), newly_classified=answers.count())
+    return finished("Sections mapped", tables, ledgers=spellings, newly_classified=answered)
 
 
 @job

@@ -1,15 +1,21 @@
-"""The four steps that turn a landed daybook, its rules and the returns into reports. Each can be run alone."""
+"""The steps that turn a landed daybook, its rules and the returns into reports. Each can be run alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from katauti import schemas
 from katauti.concurrency import concurrently
 from katauti.operators import exceptions, reconcile
 from katauti.operators.booked import booked_tax, tax_vouchers
-from katauti.operators.expenses import compute_withholding
+from katauti.operators.expenses import expense_table, report_lines
 from katauti.operators.returns import read_return_rows, rejected_rows, return_detail_rows
-from katauti.operators.rules import Rulebook, warn_of_repeated_sections
-from katauti.operators.vouchers import keyed_lines
+from katauti.operators.rules import Rulebook, repeated_sections
+from katauti.operators.vouchers import ledger_profile, tax_lines, voucher_profile
 from katauti.options import DEFAULT_OPTIONS, AuditOptions
 from katauti.plans import results
 from katauti.plans.results import JobResult, finished, job
@@ -18,52 +24,98 @@ from katauti.sources.files import DOCUMENT, decode_files, read_files
 from katauti.sources.inputs import AuditInputs, read_input
 from katauti.storage import stage
 
+logger = logging.getLogger(__name__)
+
+
+class Profiles(NamedTuple):
+    """A daybook's stored voucher and ledger profiles, which spare each step from aggregating it again."""
+
+    vouchers: DataFrame
+    ledgers: DataFrame
+
+
+def store_profiles(daybook: DataFrame, folder: OutputFolder, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+    return folder.write_report(
+        {results.VOUCHERS: voucher_profile(daybook, scope), results.LEDGERS: ledger_profile(daybook, scope)}
+    )
+
 
 def _totals(report: DataFrame, *figures: str) -> dict:
     return report.agg(*reconcile.sums(*figures)).first().asDict()
 
 
+def report_repeated_sections(rates: DataFrame, folder: OutputFolder, scope: Sequence[str] = ()) -> DataFrame:
+    """Write the sections that a rate table repeats, if any, and warn of their number."""
+    repeated = folder.write_unless_empty(results.REPEATED_SECTIONS, repeated_sections(rates, scope))
+    if count := repeated.count():
+        logger.warning("The rates repeat %d sections; the last row counts. See %s.", count, results.REPEATED_SECTIONS)
+    return repeated
+
+
 @job
 def run_withholding(
-    spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    inputs: AuditInputs,
+    output: str,
+    options: AuditOptions = DEFAULT_OPTIONS,
+    profiles: Profiles | None = None,
 ) -> JobResult:
-    """Write the tax due on every expense line, and those of the three lists of doubtful cases that have rows."""
+    """Write the tax due on every expense line, and those of the lists of doubtful cases that have rows."""
     folder, scope = OutputFolder(spark, output), options.scope
     daybook, master, cache, rates, overrides = inputs.read(spark, schemas.DAYBOOK, *schemas.RULE_TABLES, scope=scope)
-    rules = Rulebook.from_tables(master, cache, rates, overrides, scope)
 
-    def write_expenses() -> dict[str, DataFrame]:
-        expenses = folder.write(results.EXPENSES, compute_withholding(daybook, rules, options))
-        missing_pans = folder.write_unless_empty(results.MISSING_PANS, exceptions.missing_pan(expenses, scope))
-        return {results.EXPENSES: expenses, results.MISSING_PANS: missing_pans}
-
-    voucher_lists = {
-        results.UNASSIGNED_LINES: exceptions.unassigned_vendors(daybook, scope),
-        results.MULTI_CREDITOR_LINES: exceptions.multi_creditor_vouchers(daybook, scope),
-    }
-    tables, lists, vouchers, _ = concurrently(
-        spark,
-        write_expenses,
-        lambda: folder.write_report(voucher_lists, skip_empty=voucher_lists),
-        keyed_lines(daybook).select(*scope, "voucher_key").distinct().count,
-        lambda: warn_of_repeated_sections(rates, scope),
+    def profile_vouchers() -> DataFrame:
+        facts = *scope, "voucher_key", "creditor_lines", "first_creditor", "needs_vendor"
+        return profiles.vouchers if profiles else stage(voucher_profile(daybook, scope).select(*facts), "vouchers")
+
+    vouchers, rules = concurrently(
+        spark, profile_vouchers, lambda: Rulebook.from_tables(master, cache, rates, overrides, scope)
     )
-    return finished("Tax calculated", tables | lists, vouchers=vouchers, rows=tables[results.EXPENSES].count())
+
+    def write_expenses() -> dict[str, DataFrame]:
+        lines = report_lines(daybook, rules, options, vouchers)
+        expenses, unassigned = concurrently(
+            spark,
+            lambda: folder.write(results.EXPENSES, expense_table(lines, rules, options), counter=written),
+            lambda: folder.write_unless_empty(results.UNASSIGNED_LINES, exceptions.unassigned_vendors(lines, scope)),
+        )
+        missing_pans = folder.write_unless_empty(
+            results.MISSING_PANS, exceptions.missing_pan(expenses, scope), exceptions.taxable_without_pan(expenses)
+        )
+        return {results.EXPENSES: expenses, results.UNASSIGNED_LINES: unassigned, results.MISSING_PANS: missing_pans}
+
+    def write_other_lists() -> dict[str, DataFrame]:
+        name, lines = results.MULTI_CREDITOR_LINES, exceptions.multi_creditor_vouchers(daybook, vouchers, scope)
+        return {
+            name: folder.write_unless_empty(name, lines, exceptions.shared_vouchers(vouchers)),
+            results.REPEATED_SECTIONS: report_repeated_sections(rates, folder, scope),
+        }
+
+    written = Observation()
+    tables, lists, voucher_count = concurrently(spark, write_expenses, write_other_lists, vouchers.count)
+    return finished("Tax calculated", tables | lists, vouchers=voucher_count, rows=written.get["rows"])
 
 
 @job
 def run_booked_tax(
-    spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    inputs: AuditInputs,
+    output: str,
+    options: AuditOptions = DEFAULT_OPTIONS,
+    profiles: Profiles | None = None,
 ) -> JobResult:
     """Write the tax withheld in the books, the ledgers it was found in, and any vouchers left without a vendor."""
     scope = options.scope
     daybook = read_input(spark, schemas.DAYBOOK, inputs.daybook, scope=scope)
-    vouchers = stage(tax_vouchers(daybook, scope), "tax-vouchers")
+    vouchers, ledgers = profiles or (
+        stage(tax_vouchers(voucher_profile(daybook, scope)).drop("needs_vendor"), "tax-vouchers"),
+        ledger_profile(tax_lines(daybook), scope),
+    )
     tables = OutputFolder(spark, output).write_report(
         {
             results.BOOKED: booked_tax(daybook, scope, vouchers),
             results.UNCONSIDERED_VOUCHERS: exceptions.unconsidered_vouchers(vouchers, scope),
-            results.TAX_LEDGERS: exceptions.tax_ledgers_used(daybook, scope),
+            results.TAX_LEDGERS: exceptions.tax_ledgers_used(ledgers, scope),
         },
         skip_empty=[results.UNCONSIDERED_VOUCHERS],
     )
@@ -71,21 +123,41 @@ def run_booked_tax(
 
 
 @job
-def run_books_reconciliation(
-    spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
-) -> JobResult:
-    """Collect the booked tax and compare it with the stored expense table, by month and by vendor."""
+def run_books_report(spark: SparkSession, output: str, options: AuditOptions = DEFAULT_OPTIONS) -> JobResult:
+    """Compare the stored expense and booked tables, by month and by vendor."""
     folder = OutputFolder(spark, output)
-    expenses = folder.read(results.EXPENSES)
-    booked = run_booked_tax(spark, inputs, output, options)
-    report = folder.write(results.BOOKS_REPORT, reconcile.reconcile_two_way(expenses, booked[results.BOOKED], options))
+    sides = folder.read(results.EXPENSES), folder.read(results.BOOKED)
+    report = folder.write(results.BOOKS_REPORT, reconcile.reconcile_two_way(*sides, options))
     summary, totals = concurrently(
         spark,
         lambda: folder.write(results.BOOKS_SUMMARY, reconcile.vendor_summary(report, options)),
         lambda: _totals(report, "calculated", "booked", "difference"),
     )
-    tables = booked.tables | {results.BOOKS_REPORT: report, results.BOOKS_SUMMARY: summary}
-    return finished("Books reconciled", tables, **totals)
+    return finished("Books reconciled", {results.BOOKS_REPORT: report, results.BOOKS_SUMMARY: summary}, **totals)
+
+
+def run_books_reconciliation(
+    spark: SparkSession,
+    inputs: AuditInputs,
+    output: str,
+    options: AuditOptions = DEFAULT_OPTIONS,
+    profiles: Profiles | None = None,
+) -> JobResult:
+    """Collect the booked tax and compare it with the expense table, which must be stored already."""
+    OutputFolder(spark, output).read(results.EXPENSES)
+    return run_booked_tax(spark, inputs, output, options, profiles) | run_books_report(spark, output, options)
+
+
+@job
+def audit_daybook(
+    spark: SparkSession, inputs: AuditInputs, output: str, options: AuditOptions = DEFAULT_OPTIONS
+) -> JobResult:
+    """All that can be audited without the returns, straight from a daybook with voucher keys of either type."""
+    inputs = replace(inputs, daybook=read_input(spark, schemas.DAYBOOK, inputs.daybook, scope=options.scope))
+    stored = store_profiles(inputs.daybook, OutputFolder(spark, output), options.scope)
+    arguments = spark, inputs, output, options, Profiles(*stored.values())
+    due, booked = concurrently(spark, partial(run_withholding, *arguments), partial(run_booked_tax, *arguments))
+    return JobResult(stored) | due | booked | run_books_report(spark, output, options)
 
 
 @job

@@ -1,15 +1,18 @@
 """Whole audits, their control figures, and the reports that are handed to people."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from katauti.analysis.profiles import run_counts
 from katauti.classify.replies import LoggedReplies
 from katauti.concurrency import concurrently
 from katauti.operators import reconcile
 from katauti.operators.expenses import compute_withholding
-from katauti.plans import audit, book_folders, exports, results
+from katauti.operators.joins import stack
+from katauti.operators.vouchers import expense_lines, ledger_profile, voucher_profile
+from katauti.plans import audit, book_deliveries, book_folders, exports, results
 from katauti.queries.dataset import LARGE_BUYER, Dataset
-from katauti.schemas import CLASSIFIER_REPLIES, SECTION_CACHE
+from katauti.schemas import CLASSIFIER_REPLIES, MONEY, SECTION_CACHE
 from katauti.storage import stage
 
 
@@ -18,7 +21,7 @@ def _audit(data: Dataset) -> audit.Audit:
 
 
 def _export(workbook: exports.Workbook, books: book_folders.Books, report: DataFrame, output: str) -> DataFrame:
-    return exports.export_workbooks(workbook, books.status.where("ready"), report, output)[workbook.totals_table]
+    return exports.export_workbooks(workbook, books.status, report, output)[workbook.totals_table]
 
 
 def run_full_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +60,8 @@ def audit_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 def audit_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of ledgers, cached keys, vouchers, expense rows and filed rows."""
     data = Dataset(spark, folder)
-    return run_counts(data.daybook, data.read(SECTION_CACHE), data.filed())
+    counted = ledger_profile(data.daybook), voucher_profile(data.daybook), expense_lines(data.daybook), data.filed()
+    return run_counts(data.read(SECTION_CACHE), *counted)
 
 
 def export_expense_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +92,28 @@ def export_variance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return _export(exports.BOOKS_WORKBOOK, books, books.books_report, data.output)
 
 
+def export_book_registers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each ready book's registers of expenses, booked tax and filed tax, and give them as read back."""
+    data = Dataset(spark, folder)
+    registers = book_deliveries.export_registers(spark, data.book_files, data.output).tables
+    alike = {"tax_ledger": "ledger", "amount_paid": "amount"}
+    rows = stack(*(df.withColumnsRenamed(alike).withColumn("register", F.lit(name)) for name, df in registers.items()))
+    return rows.withColumn("tax", F.col("tax").cast(MONEY)).select(
+        *("book", "register", "position", "month_label", "vendor", "pan", "ledger", "section", "amount", "applicable"),
+        *("rate", "tax", "reason", "narration", "entry_type", "challan_no"),
+    )
+
+
+def export_book_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each ready book's workbooks of what it must correct, and give their rows as read back."""
+    data = Dataset(spark, folder)
+    sheets = book_deliveries.export_discrepancies(spark, data.book_files, data.output).tables
+    return stack(*(rows.withColumn("sheet", F.lit(name)) for name, rows in sheets.items())).select(
+        *("book", "sheet", "position", "voucher_key", "voucher_date", "voucher_type"),
+        *("ledger", "amount", "vendor", "narration"),
+    )
+
+
 def book_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     """Each ready book's totals and open points, for choosing which to review first."""
     return book_folders.Books.load(spark, Dataset(spark, folder).book_files).scorecards()

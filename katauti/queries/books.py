@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from katauti.analysis import books
 from katauti.concurrency import concurrently
 from katauti.operators import exceptions, reconcile, vouchers
-from katauti.operators.booked import tax_vouchers
 from katauti.plans import results, steps
 from katauti.queries.dataset import LARGE_BUYER, Dataset
 
 
 def voucher_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each voucher's expense, creditor and tax lines in summary."""
-    return vouchers.voucher_profile(Dataset(spark, folder).daybook)
+    return vouchers.voucher_profile(Dataset(spark, folder).daybook).drop("first_tax_seq", "needs_vendor")
 
 
 def booked_tax_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,19 +24,20 @@ def booked_tax_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def unconsidered_tax_vouchers(spark: SparkSession, folder: str) -> DataFrame:
     """Vouchers that post withheld tax but name no creditor."""
-    return exceptions.unconsidered_vouchers(tax_vouchers(Dataset(spark, folder).daybook))
+    return exceptions.unconsidered_vouchers(vouchers.voucher_profile(Dataset(spark, folder).daybook))
 
 
 def tax_ledgers_used(spark: SparkSession, folder: str) -> DataFrame:
     """The ledgers that count as withheld-tax accounts."""
-    return exceptions.tax_ledgers_used(Dataset(spark, folder).daybook)
+    return exceptions.tax_ledgers_used(vouchers.ledger_profile(vouchers.tax_lines(Dataset(spark, folder).daybook)))
 
 
 def reconcile_books(spark: SparkSession, folder: str) -> DataFrame:
     """The books report as written: calculated against booked tax by month, vendor and section."""
     data = Dataset(spark, folder)
-    data.store_expenses()
-    return steps.run_books_reconciliation(spark, data.inputs, data.output, LARGE_BUYER)[results.BOOKS_REPORT]
+    output = data.output
+    concurrently(spark, data.store_expenses, lambda: steps.run_booked_tax(spark, data.inputs, output))
+    return steps.run_books_report(spark, output, LARGE_BUYER)[results.BOOKS_REPORT]
 
 
 def reconcile_books_once(spark: SparkSession, folder: str) -> DataFrame:

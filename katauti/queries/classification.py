@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from katauti.classify import cache, in_turn, learned
 from katauti.classify.keywords import KeywordRules, review_keyword_rules
-from katauti.classify.replies import LoggedReplies
+from katauti.classify.replies import HostedModel, LoggedReplies
 from katauti.classify.similar import NearestCached, similar_ledgers
-from katauti.plans import exports, results, sections
+from katauti.operators.joins import lookup
+from katauti.plans import book_sections, exports, results, sections
 from katauti.queries.dataset import Dataset
 from katauti.schemas import CLASSIFIER_REPLIES, SECTION_CACHE, SECTION_KEYWORDS
 from katauti.storage import stage
@@ -42,6 +43,26 @@ def ledgers_to_classify(spark: SparkSession, folder: str) -> DataFrame:
     return cache.in_batches(_uncached(Dataset(spark, folder)))
 
 
+def classify_ledgers_by_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The work list with what the hosted model of the session's settings answered, which is cached.
+
+    ``status`` is ``answered`` or ``unanswered``. If the settings name no service, it is ``not_asked`` throughout.
+    """
+    data = Dataset(spark, folder)
+    model = HostedModel.from_settings(spark, f"{data.output}/classifier_log")
+    added = sections.map_sections(spark, data.inputs, data.output, model)[results.SECTION_CACHE].where("added")
+    answers = added.selectExpr("ledger_norm AS ledger_key", "section", "'answered' AS status")
+    work_list = lookup(cache.in_batches(_uncached(data)), answers, ["ledger_key"])
+    return work_list.fillna({"status": "unanswered" if model else "not_asked"})
+
+
+def classify_book_ledgers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every book's expense ledgers with their section, from its own cache or else from the keyword rules."""
+    data = Dataset(spark, folder)
+    keywords = KeywordRules(data.read(SECTION_KEYWORDS))
+    return book_sections.classify_book_ledgers(spark, data.book_files, data.output, keywords)[results.SECTION_MAP]
+
+
 def parse_classifier_replies(spark: SparkSession, folder: str) -> DataFrame:
     """What each logged call answered for each ledger that it asked about."""
     data = Dataset(spark, folder)

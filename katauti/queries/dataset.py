@@ -86,5 +86,5 @@ class Dataset:
         lines, filed = concurrently(self.spark, self.expenses, self.filed)
         return [reconcile.calculated_by_pan(lines), reconcile.filed_by_pan(filed)]
 
-    def filing_report(self) -> DataFrame:
-        return reconcile.reconcile_three_way(*concurrently(self.spark, self.expenses, self.booked, self.filed))
+    def filing_report(self, options: AuditOptions = LARGE_BUYER) -> DataFrame:
+        return reconcile.reconcile_three_way(*concurrently(self.spark, self.expenses, self.booked, self.filed), options)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from katauti.analysis import exposure, filings
 from katauti.concurrency import concurrently
 from katauti.operators import reconcile, returns, rules
+from katauti.options import AuditOptions
 from katauti.plans import results, steps
 from katauti.queries.dataset import Dataset
 from katauti.schemas import RETURN_BLOCKS, SECTION_RATES
@@ -55,6 +56,17 @@ def reconcile_filing(spark: SparkSession, folder: str) -> DataFrame:
     return steps.run_filing_reconciliation(spark, data.output)[results.FILING_REPORT]
 
 
+def reconcile_filing_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The filing report with every rupee of booked and filed tax on one row only."""
+    return Dataset(spark, folder).filing_report(AuditOptions(booked_once=True, filed_once=True))
+
+
+def reconcile_tax_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    """The tax that the returns claim as deposited against the tax paid from the bank, by section and month."""
+    data = Dataset(spark, folder)
+    return filings.reconcile_deposits(data.daybook, data.filed())
+
+
 def filing_vendor_pan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The filing report per vendor and PAN over the whole period."""
     return reconcile.vendor_pan_summary(Dataset(spark, folder).filing_report())
@@ -97,11 +109,11 @@ def repeated_filed_deductions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filed_rate_deviations(spark: SparkSession, folder: str) -> DataFrame:
-    """Deductions whose filed tax is not the section's rate on the amount paid."""
+    """Deductions whose filed tax is not the section's rate on the amount paid, or whose section has no rule."""
     data = Dataset(spark, folder)
     return exposure.filed_rate_deviations(data.filed(), rules.clean_rates(data.read(SECTION_RATES)))
 
 
 def late_deposit_interest(spark: SparkSession, folder: str) -> DataFrame:
-    """The tax deposited after its due date, with the interest on it, by month and section."""
+    """The tax deposited after its due date, with the interest on it, beside undated deposits and reversals."""
     return exposure.late_deposit_interest(Dataset(spark, folder).filed())

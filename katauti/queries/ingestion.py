@@ -48,7 +48,7 @@ def ingest_rule_files(spark: SparkSession, folder: str) -> DataFrame:
 def check_book_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Per book, whether the files that an audit needs are there and readable."""
     files = book_folders.read_book_files(spark, Dataset(spark, folder).book_files)
-    return book_folders.check_books(decode_files(files))
+    return book_folders.check_books(decode_files(files).statuses())
 
 
 def validate_daybook(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from katauti.options import AuditOptions
 from katauti.plans import maintenance, results, steps
 from katauti.queries.dataset import LARGE_BUYER, Dataset
 from katauti.schemas import DAYBOOK_CHANGES, SECTION_RATES
+from katauti.sinks.tables import OutputFolder
 from katauti.storage import stage
 
 
@@ -20,9 +21,10 @@ def vendor_pan_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_section_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed rule per section. Sections that are entered more than once are logged."""
-    rates = Dataset(spark, folder).read(SECTION_RATES)
-    rules.warn_of_repeated_sections(rates)
+    """One typed rule per section. Sections that are entered more than once are reported."""
+    data = Dataset(spark, folder)
+    rates = data.read(SECTION_RATES)
+    steps.report_repeated_sections(rates, OutputFolder(spark, data.output))
     return rules.clean_rates(rates)
 
 
@@ -64,7 +66,7 @@ def calculated_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def unassigned_expense_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Expense lines that cannot be put to any vendor."""
-    return exceptions.unassigned_vendors(Dataset(spark, folder).daybook)
+    return exceptions.unassigned_vendors(vouchers.resolve_vendor(Dataset(spark, folder).daybook))
 
 
 def missing_pan_vendors(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +81,8 @@ def missing_pan_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_creditor_vouchers(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the vouchers that have several creditor lines."""
-    return exceptions.multi_creditor_vouchers(Dataset(spark, folder).daybook)
+    daybook = Dataset(spark, folder).daybook
+    return exceptions.multi_creditor_vouchers(daybook, vouchers.voucher_profile(vouchers.creditor_lines(daybook)))
 
 
 def withholding_small_buyer(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Declared schemas of the input tables, with the header that each column has in exported files."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 MONEY = "decimal(18,2)"
@@ -37,6 +37,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def with_text_keys(self) -> "Table":
+        """The table of an accounting system whose voucher keys are text."""
+        fields = (field._replace(type="string") if field.name == "voucher_key" else field for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 # Position of a row in its source. Every "first" and "last" in the rules goes by it.
 SEQ = Field("seq", "bigint")
@@ -190,6 +195,10 @@ RETURN_BLOCKS = Table(
     needed=("source", "block_no", "row_no", "kind", "text", "cells"),
 )
 
+LARGE_BUYERS = Table(
+    "large_buyers", (Field("book", "string"), Field("large_buyer", "boolean")), needed=("book", "large_buyer")
+)
+
 # One row per file, for workbooks, Word returns and rule files that are kept in a table.
 FILES = Table(
     "files",

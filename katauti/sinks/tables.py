@@ -5,17 +5,22 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from katauti import storage
 from katauti.concurrency import concurrently
 from katauti.errors import AuditError, MissingInputError
 from katauti.functions.text import file_name
-from katauti.operators.joins import having_key, lacking_key
+from katauti.operators.joins import having_key, lacking_key, stack
 
 SCHEMA_MARKER = "_schema.json"
 
+# Spark replaces only the parts of a table that get new rows. So a part that has lost all its rows gets one in which
+# this column is true, and which reading leaves out.
+VACATED = "_vacated"
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -50,18 +55,21 @@ class OutputFolder:
             raise MissingInputError(f"There is no complete {name} table in {self.location}; run its step first.")
         return self._open(name, schema)
 
-    def write(self, name: str, df: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table, and return it as stored."""
-        self._store(name, df, split_by, "static")
+    def write(
+        self, name: str, df: DataFrame, split_by: Sequence[str] = (), counter: Observation | None = None
+    ) -> DataFrame:
+        """Replace the table, and return it as stored. A ``counter`` gets the number of ``rows`` written."""
+        self._store(name, df, split_by, "static", counter)
         self._mark_complete(name, df.schema)
         return self._open(name, df.schema)
 
-    def write_unless_empty(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a list only if it has rows, or if it must empty the list of an earlier run."""
-        if not storage.exists(self.spark, self.path(name)):
-            df = storage.stage(df, name)
-            if df.isEmpty():
-                return df.limit(0)
+    def write_unless_empty(self, name: str, df: DataFrame, witness: DataFrame | None = None) -> DataFrame:
+        """Write a list only if it has rows, or if it must empty the list of an earlier run.
+
+        A ``witness`` is a cheaper frame that has rows exactly if the list has.
+        """
+        if not storage.exists(self.spark, self.path(name)) and (df if witness is None else witness).isEmpty():
+            return df.limit(0)
         return self.write(name, df)
 
     def write_report(self, tables: Mapping[str, DataFrame], skip_empty: Collection[str] = ()) -> dict[str, DataFrame]:
@@ -72,21 +80,36 @@ class OutputFolder:
         )
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
-    def replace_parts(self, name: str, df: DataFrame, parts: DataFrame) -> None:
-        """Replace some parts of a table that has a folder for each value of the one column of ``parts``."""
-        (key,), mode = parts.columns, "dynamic"
-        if self.has(name):
-            # Spark replaces only the parts that get new rows, so a part that has become empty needs a full rewrite.
-            df, stored = storage.stage(df, name), self.read(name)
-            if not having_key(lacking_key(parts, df, [key]), stored, [key]).isEmpty():
-                df, mode = df.unionByName(storage.stage(lacking_key(stored, parts, [key]), name)), "static"
-        self._store(name, df.withColumn(f"{key}_folder", file_name(key)), [f"{key}_folder"], mode)
-        self._mark_complete(name, df.schema)
+    def replace_parts(self, name: str, df: DataFrame, parts: DataFrame) -> DataFrame:
+        """Replace some parts of a table that has a folder for each value of the one column of ``parts``.
+
+        No other part is touched, wherever the write stops. Returns the whole table as stored.
+        """
+        (key,), rows = parts.columns, df.withColumn(VACATED, F.lit(False))
+        if storage.exists(self.spark, self.path(name)):
+            rows, stored = storage.stage(rows, name), self._open(name, rows.schema)
+            vacated = storage.stage(having_key(lacking_key(parts, rows, [key]), stored, [key]), "vacated-parts")
+            rows = stack(rows, vacated.withColumn(VACATED, F.lit(True)))
+        self._store(name, rows.withColumn(f"{key}_folder", file_name(key)), [f"{key}_folder"], "dynamic")
+        if self._schema(name) != rows.schema.toNullable():
+            self._mark_complete(name, rows.schema.toNullable())
+        return self._open(name, rows.schema)
+
+    def replace_all_parts(self, tables: Mapping[str, DataFrame], parts: DataFrame) -> dict[str, DataFrame]:
+        """Replace the same parts of several tables side by side."""
+        writes = (partial(self.replace_parts, name, df, parts) for name, df in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
-    def _store(self, name: str, df: DataFrame, split_by: Sequence[str], overwrite_mode: str) -> None:
-        # Rebalancing gives each part few files, and shares a very large part among several tasks.
-        writer = df.hint("rebalance", *split_by).write.partitionBy(*split_by) if split_by else df.write
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.claim(name))
+    def _store(
+        self, name: str, df: DataFrame, split_by: Sequence[str], overwrite: str, counter: Observation | None = None
+    ) -> None:
+        if split_by:
+            # Rebalancing gives each part few files, and shares a very large part among several tasks.
+            df = df.hint("rebalance", *split_by)
+        if counter is not None:
+            df = df.observe(counter, F.count("*").alias("rows"))
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer.parquet(self.claim(name), partitionBy=list(split_by) or None)
 
     def _mark_complete(self, name: str, schema: StructType) -> None:
         storage.write_marker(self.spark, f"{self.path(name)}/{SCHEMA_MARKER}", schema.json())
@@ -97,7 +120,8 @@ class OutputFolder:
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
         stored = self.spark.read.schema(schema).parquet(self.path(name))
-        return stored if stored.columns == schema.names else stored.selectExpr(*schema.names)
+        stored = stored if stored.columns == schema.names else stored.selectExpr(*schema.names)
+        return stored.where(f"NOT {VACATED}").drop(VACATED) if VACATED in schema.names else stored
 
 
 @dataclass(frozen=True)

@@ -1,18 +1,23 @@
-"""One workbook per book, written in parallel."""
+"""One workbook per book, written and read back in parallel."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from katauti import storage
+from katauti.errors import AuditError
+from katauti.functions.money import or_zero
 from katauti.functions.text import file_name
-from katauti.operators.joins import stack
+from katauti.operators.joins import lacking_key, lookup, stack
+from katauti.schemas import Field, Table
 from katauti.sinks import xlsx
+from katauti.sources.files import WORKBOOK, FileKind, decode_files, list_files, spread
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -33,12 +38,37 @@ def _cell_type(data_type: DataType) -> str:
     return xlsx.BOOLEAN if isinstance(data_type, BooleanType) else xlsx.TEXT
 
 
+def _path() -> Column:
+    return F.format_string("book-%s%s.xlsx", file_name("book"), F.expr("if(volume = 0, '', concat('+', volume))"))
+
+
+def _write_files(rows: DataFrame, folder: str, types: xlsx.Sheets, always: Sequence[str]) -> DataFrame:
+    write = partial(xlsx.write_batches, folder=folder, sheets=types, always=always)
+    by_file = rows.withColumn("path", _path()).repartition("path").sortWithinPartitions("path", "sheet", "position")
+    return storage.stage(by_file.mapInArrow(write, from_arrow_schema(xlsx.WRITTEN)), "workbooks")
+
+
+def _blank_stale_files(books: DataFrame, written: DataFrame, folder: str) -> None:
+    """Replace by a blank workbook each earlier file of these books that this run has no content for."""
+    name, volume = (F.regexp_extract("path", r"\Abook-([^+]*)(?:\+([1-9][0-9]*))?\.xlsx\z", part) for part in (1, 2))
+    stale = lacking_key(list_files(books.sparkSession, folder, WORKBOOK), written, ["path"])
+    stale = stale.select(name.alias("name"), or_zero(volume.try_cast("bigint")).alias("volume"))
+    owned = lookup(stale, books.select("book", file_name("book").alias("name")), ["name"], "inner")
+    _write_files(owned.selectExpr("book", "volume", "string(NULL) AS sheet", "0 AS position"), folder, {}, ())
+
+
 def write_workbooks(
-    books: DataFrame, sheets: Mapping[str, Sheet], folder: str, rows_per_sheet: int = ROWS_PER_SHEET
+    books: DataFrame,
+    sheets: Mapping[str, Sheet],
+    folder: str,
+    rows_per_sheet: int = ROWS_PER_SHEET,
+    empty_sheets: bool = True,
 ) -> DataFrame:
-    """Write or replace a workbook for each of ``books``, and return the ``book`` and ``path`` of every file.
+    """Replace the workbooks of ``books``, and return the ``book``, ``volume``, ``path`` and ``sheets`` of every file.
 
-    A book with more rows than a sheet can hold runs on into further volumes, each written by a task of its own.
+    If ``books`` has a column ``ready``, only those books get one. A book with more rows than a sheet can hold runs on
+    into further volumes, each written by a task of its own. Nothing is deleted: a file of an earlier run that these
+    books no longer need is replaced by a blank workbook, so that no old figure stays behind.
     """
     types = {
         name: {column: _cell_type(sheet.rows.schema[column].dataType) for column in sheet.columns}
@@ -55,10 +85,34 @@ def write_workbooks(
             F.expr(f"array({', '.join(f'string({value})' for value in values)}) AS cells"),
         )
 
-    rows = stack(books.selectExpr("book", "0L AS volume"), *(as_cells(*named) for named in sheets.items()))
-    spark = books.sparkSession
+    spark, served = books.sparkSession, books.where("ready") if "ready" in books.columns else books
+    rows = stack(served.selectExpr("book", "0L AS volume"), *(as_cells(*named) for named in sheets.items()))
+    is_rerun, folder = storage.exists(spark, folder), storage.qualified(spark, folder)
     storage.make_folder(spark, folder)
-    write = partial(xlsx.write_batches, folder=storage.qualified(spark, folder), sheets=types)
-    path = F.format_string("book-%s%s.xlsx", file_name("book"), F.expr("if(volume = 0, '', concat('+', volume))"))
-    by_file = rows.withColumn("path", path).repartition("path").sortWithinPartitions("path", "sheet", "position")
-    return storage.stage(by_file.mapInArrow(write, "book string, path string"), "workbooks")
+    written = _write_files(rows, folder, types, list(sheets) if empty_sheets else ())
+    if is_rerun:
+        _blank_stale_files(books, written, folder)
+    return written
+
+
+def read_workbooks(
+    written: DataFrame, sheets: Mapping[str, Sheet], folder: str, rows_per_sheet: int = ROWS_PER_SHEET
+) -> dict[str, DataFrame]:
+    """Open the ``written`` files again, and give each sheet's ``book``, ``position`` and columns as they hold them."""
+    kinds = []
+    for name, sheet in sheets.items():
+        types = dict(sheet.rows.dtypes)
+        fields = tuple(Field(f"cell_{column}", types[column], column) for column in sheet.columns)
+        kinds.append(FileKind(name, WORKBOOK, table=Table(name, fields, ()), sheet=name))
+    location = F.concat(F.lit(f"{storage.qualified(written.sparkSession, folder)}/"), "path")
+    files = spread(written).withColumns({"format": F.lit(WORKBOOK), "kind": F.explode("sheets"), "location": location})
+    decoded = decode_files(files, kinds, complete=True)
+    if fault := decoded.unusable().first():
+        raise AuditError(f"The workbook {fault.path} cannot be read back: {fault.cause}.")
+
+    def rows_of(kind: FileKind) -> DataFrame:
+        columns = (f"cell_{column} AS {column}" for column in sheets[kind.name].columns)
+        rows = lookup(decoded.rows(kind), written.select("path", "volume"), ["path"])
+        return rows.selectExpr("book", f"volume * {rows_per_sheet} + seq - 1 AS position", *columns)
+
+    return {kind.name: rows_of(kind) for kind in kinds}

@@ -25,6 +25,11 @@ NEEDS_ESCAPE = re.compile(f"[\x00-\x08\x0b-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]|_(?=x
 Sheets = Mapping[str, Mapping[str, str]]
 TEXT, NUMBER, BOOLEAN = "inlineStr", "n", "b"
 
+# The format has no workbook without a sheet, so one with nothing to show gets this.
+BLANK_SHEET = "Nothing to report"
+
+WRITTEN = pa.schema({"book": pa.string(), "volume": pa.int64(), "path": pa.string(), "sheets": pa.list_(pa.string())})
+
 
 def _column_letters(index: int) -> str:
     return (_column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
@@ -63,34 +68,44 @@ def _write_frame(archive: zipfile.ZipFile, parts: Mapping[str, str]) -> None:
     archive.writestr("xl/_rels/workbook.xml.rels", _relations("worksheet", paths))
 
 
-def write_workbook(target: BinaryIO, sheets: Sheets, rows: Iterable[Mapping]) -> None:
-    """Write one workbook from rows of ``sheet`` and ``cells`` that come sheet by sheet."""
-    parts = {name: f"xl/worksheets/sheet{number}.xml" for number, name in enumerate(sheets, 1)}
+def write_workbook(target: BinaryIO, sheets: Sheets, rows: Iterable[Mapping], always: Iterable[str]) -> list[str]:
+    """Write one workbook from rows of ``sheet`` and ``cells`` that come sheet by sheet, and name its sheets.
+
+    A sheet without rows is left out unless it is ``always`` wanted.
+    """
+    parts = {name: f"xl/worksheets/sheet{number}.xml" for number, name in enumerate([*sheets, BLANK_SHEET], 1)}
+    written = set()
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        _write_frame(archive, parts)
 
         def write_sheet(name: str, sheet_rows: Iterable[Mapping]) -> None:
-            columns = sheets[name]
-            with archive.open(parts.pop(name), "w") as part:
+            columns = sheets.get(name, {})
+            with archive.open(parts[name], "w") as part:
                 part.write(f'<worksheet xmlns="{MAIN}"><sheetData>'.encode())
                 part.write(_row_xml(1, columns, [TEXT] * len(columns)))
                 for number, row in enumerate(sheet_rows, 2):
                     part.write(_row_xml(number, row["cells"], columns.values()))
                 part.write(b"</sheetData></worksheet>")
+            written.add(name)
 
         for name, sheet_rows in groupby(filter(itemgetter("sheet"), rows), itemgetter("sheet")):
             write_sheet(name, sheet_rows)
-        for name in list(parts):
+        for name in set(always) - written:
             write_sheet(name, ())
+        if not written:
+            write_sheet(BLANK_SHEET, ())
+        _write_frame(archive, {name: part for name, part in parts.items() if name in written})
+    return [name for name in sheets if name in written]
 
 
-def write_batches(batches: Iterable[pa.RecordBatch], folder: str, sheets: Sheets) -> Iterator[pa.RecordBatch]:
-    """Write a file per ``path``, and list each with its ``book``. A file gets its name only once it is complete."""
+def write_batches(
+    batches: Iterable[pa.RecordBatch], folder: str, sheets: Sheets, always: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Write a file per ``path``, and list each with its sheets. A file gets its name only once it is complete."""
     file_system, directory = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (book, name), book_rows in groupby(rows, itemgetter("book", "path")):
+    for (book, volume, name), book_rows in groupby(rows, itemgetter("book", "volume", "path")):
         draft = f"{directory}/.{uuid.uuid4().hex}.draft"
         with file_system.open_output_stream(draft) as target:
-            write_workbook(target, sheets, book_rows)
+            names = write_workbook(target, sheets, book_rows, always)
         file_system.move(draft, f"{directory}/{name}")
-        yield pa.record_batch({"book": [book], "path": [name]})
+        yield pa.record_batch([[book], [volume], [name], [names]], schema=WRITTEN)

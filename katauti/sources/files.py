@@ -1,8 +1,8 @@
 """Workbooks, Word returns and rule files of many books, as tables.
 
-Files arrive as rows of ``path``, ``book``, ``format``, ``kind`` and ``content``, either from a Parquet table or
-from a directory with one folder per book. They are decoded once, spread over the cluster, into a staged table of
-text cells; every typed table is a projection of that.
+Files arrive as rows of ``path``, ``book``, ``format``, ``kind`` and a ``version`` that changes with the file: from a
+Parquet table with their ``content``, or from a directory of book folders with their ``location``. They are decoded
+once, spread over the cluster, into a staged table of text cells; every typed table is a projection of that.
 """
 
 from collections.abc import Sequence
@@ -29,6 +29,7 @@ from katauti.schemas import (
 )
 from katauti.sources import formats
 from katauti.sources.formats.batches import DECODED, decode_batches
+from katauti.sources.formats.folders import ENTRIES, LISTED, list_entries, top_entries
 from katauti.sources.formats.grids import Layout
 from katauti.sources.tables import read_table
 
@@ -39,7 +40,7 @@ WORKBOOK, DOCUMENT, CSV = FORMATS = ("xlsx", "docx", "csv")
 
 @dataclass(frozen=True)
 class FileKind:
-    """A kind of file in a book's folder. ``name_pattern`` recognises it by its lower-cased file name."""
+    """A kind of file in a book's folder. ``name_pattern`` recognises it by a word of its lower-cased name."""
 
     name: str
     format: str
@@ -52,12 +53,12 @@ class FileKind:
         return (F.col("format") == self.format) & (F.col("kind") == self.name)
 
 
-DAYBOOK_FILE = FileKind("daybook", WORKBOOK, "day.?book", DAYBOOK)
-LEDGER_FILE = FileKind("ledger", WORKBOOK, "ledger", LEDGER_MASTER)
+DAYBOOK_FILE = FileKind("daybook", WORKBOOK, "day.?books?", DAYBOOK)
+LEDGER_FILE = FileKind("ledger", WORKBOOK, "ledgers?", LEDGER_MASTER)
 RETURN_FILE = FileKind("return", DOCUMENT)
 RATES_FILE = FileKind("rates", CSV, "rates", SECTION_RATES)
-CACHE_FILE = FileKind("cache", CSV, "cache|mapping", SECTION_CACHE, optional=True)
-OVERRIDES_FILE = FileKind("overrides", CSV, "override|vendors", VENDOR_OVERRIDES, optional=True)
+CACHE_FILE = FileKind("cache", CSV, "cache|mappings?", SECTION_CACHE, optional=True)
+OVERRIDES_FILE = FileKind("overrides", CSV, "overrides?|vendors", VENDOR_OVERRIDES, optional=True)
 
 RULE_KINDS = (RATES_FILE, CACHE_FILE, OVERRIDES_FILE)
 KINDS = (DAYBOOK_FILE, LEDGER_FILE, RETURN_FILE, *RULE_KINDS)
@@ -67,17 +68,21 @@ SHEET_EPOCH = "1899-12-30"
 SHEET_DAYS = (-693_593, 2_958_465)
 
 
-def _layout(kind: FileKind) -> Layout:
+def _layout(kind: FileKind, complete: bool) -> Layout:
     fields = kind.table.exported_fields
     return Layout(
         headers=tuple(field.header for field in fields),
-        needed=tuple(field.header for field in fields if field.name in kind.table.needed),
+        needed=tuple(field.header for field in fields if complete or field.name in kind.table.needed),
         loose=kind is LEDGER_FILE,
         absent="" if kind is DAYBOOK_FILE else None,
         sheet=kind.sheet,
     )
 
 
+def _layouts(kinds: Sequence[FileKind], complete: bool = False) -> dict[tuple[str, str], Layout]:
+    return {(kind.format, kind.name): _layout(kind, complete) for kind in kinds if kind.table}
+
+
 def _typed_cell(index: int, field: Field) -> str:
     """SQL for a cell in its column's type, null if it does not convert."""
     cell = f"cells[{index}]"
@@ -95,59 +100,47 @@ def _typed_cell(index: int, field: Field) -> str:
     return f"{value} AS {field.name}"
 
 
-def label_files(files: DataFrame, folder: str, kind: FileKind | None = None) -> DataFrame:
-    """Describe rows of Spark's ``binaryFile`` source that lie under ``folder``, a qualified location.
-
-    ``path`` becomes relative to the folder, and ``book`` is its first step, or the folder's own name for a file
-    that lies directly in it. The kind is told from the file's name; ``kind`` is for names that do not tell.
-    """
-    folder = folder.rstrip("/")
-    absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    relative = F.substr(absolute, F.lit(len(folder) + 2))
-    name = F.lower(F.substring_index("path", "/", -1))
-    extension = F.substring_index(name, ".", -1)
-    named_kinds = [F.when((extension == known.format) & name.rlike(known.name_pattern), known.name) for known in KINDS]
-    own_name = folder.rpartition("/")[2]
-    return files.withColumn("path", relative).select(
-        "path",
-        F.when(F.col("path").contains("/"), F.substring_index("path", "/", 1)).otherwise(own_name).alias("book"),
-        extension.alias("format"),
-        F.coalesce(*named_kinds, F.lit(kind.name if kind else "other")).alias("kind"),
-        "content",
-    )
-
+def list_files(spark: SparkSession, location: str, *file_formats: str, kind: FileKind | None = None) -> DataFrame:
+    """Every file with one of these extensions, in any case, at a location or at any depth below it.
 
-def scan_options(*file_formats: str) -> dict[str, str]:
-    """Options that make a scan find the files with these extensions, in any case and at any depth.
-
-    The lock files of open documents, whose names start with ``~``, are passed over, and Spark skips empty files.
+    ``path`` is relative to the folder, and ``book`` is its first step, or the folder's own name for a file that lies
+    directly in it. Book folders are listed in parallel. ``kind`` is for files whose names do not tell theirs.
     """
-    spellings = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in file_formats)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"[^~]*.{{{','.join(spellings)}}}"}
+    if not storage.exists(spark, location):
+        raise MissingInputError(f"There is no file or folder at {location}.")
+    folder, start = storage.qualified(spark, location).rstrip("/"), spark.range(1, numPartitions=1)
+    if storage.is_file(spark, location):
+        folder, _, name = folder.rpartition("/")
+        entries = start.select(F.lit(name).alias("path"), F.lit(False).alias("is_folder"))
+    else:
+        entries = _dealt_out(start.mapInArrow(partial(top_entries, folder=folder), from_arrow_schema(ENTRIES)))
+    patterns = {(known.format, known.name): known.name_pattern for known in KINDS if known.format in file_formats}
+    other_kind = kind.name if kind else "other"
+    describe = partial(list_entries, folder=folder, patterns=patterns, layouts=_layouts(KINDS), other_kind=other_kind)
+    return storage.stage(entries.mapInArrow(describe, from_arrow_schema(LISTED)), "file-list")
 
 
 def is_file_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _spread(files: DataFrame) -> DataFrame:
+def _dealt_out(files: DataFrame) -> DataFrame:
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def spread(files: DataFrame) -> DataFrame:
     """Unpacking costs far more than reading, so the files of a scan with few splits are dealt out to all cores."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= 2 * cores else files.repartition(cores, "path")
+    return files if files.rdd.getNumPartitions() >= 2 * cores else _dealt_out(files)
 
 
 def read_files(spark: SparkSession, location: str, *file_formats: str, kind: FileKind | None = None) -> DataFrame:
     """The files at a location: a ``.parquet`` table of files of one format, a directory tree, or one file."""
-    if is_file_table(location):
-        (file_format,) = file_formats
-        return _spread(read_table(spark, FILES, location).withColumn("format", F.lit(file_format)))
-    if not storage.exists(spark, location):
-        raise MissingInputError(f"There is no file or folder at {location}.")
-    folder = storage.qualified(spark, location)
-    if storage.is_file(spark, location):
-        folder = folder.rpartition("/")[0]
-    scan = spark.read.format("binaryFile").options(**scan_options(*file_formats))
-    return _spread(label_files(scan.load(location), folder, kind))
+    if not is_file_table(location):
+        return spread(list_files(spark, location, *file_formats, kind=kind))
+    (file_format,) = file_formats
+    described = {"format": F.lit(file_format), "version": F.sha2("content", 256)}
+    return spread(read_table(spark, FILES, location).withColumns(described))
 
 
 @dataclass(frozen=True)
@@ -182,9 +175,8 @@ class DecodedFiles:
         )
 
 
-def decode_files(files: DataFrame, kinds: Sequence[FileKind] = KINDS) -> DecodedFiles:
-    """Decode files of any mix of formats in one pass."""
-    layouts = {(kind.format, kind.name): _layout(kind) for kind in kinds if kind.table}
-    files = files.select("path", "book", "format", "kind", "content")
-    decoded = files.mapInArrow(partial(decode_batches, layouts=layouts), from_arrow_schema(DECODED))
+def decode_files(files: DataFrame, kinds: Sequence[FileKind] = KINDS, complete: bool = False) -> DecodedFiles:
+    """Decode files of any mix of formats in one pass. If ``complete``, a file needs every header of its table."""
+    files = files.select("path", "book", "format", "kind", *sorted({"content", "location"} & set(files.columns)))
+    decoded = files.mapInArrow(partial(decode_batches, layouts=_layouts(kinds, complete)), from_arrow_schema(DECODED))
     return DecodedFiles(storage.stage(decoded, "decoded-files"))

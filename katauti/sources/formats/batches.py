@@ -4,10 +4,12 @@ import csv
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched
+from urllib.parse import quote
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 from katauti.sources.formats.documents import document_blocks
 from katauti.sources.formats.grids import Layout, MissingHeadersError, csv_rows, sheet_rows, under_headers
@@ -39,19 +41,47 @@ NO_CONTENT = [(None, None, None, None)]
 Layouts = Mapping[tuple[str, str], Layout]
 
 
+def open_store(location: str) -> tuple[FileSystem, str]:
+    """The file system and the path of a qualified location."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def _bytes_of(file: Mapping) -> bytes:
+    """A file's ``content``, or else what lies at its ``location``. No valid file of any format is empty."""
+    content = file.get("content")
+    if file.get("location"):
+        store, path = open_store(file["location"])
+        with store.open_input_file(path) as stream:
+            content = stream.read()
+    if not content:
+        raise ValueError("the file is empty")
+    return content
+
+
 def _contents(file: Mapping, layouts: Layouts) -> Iterator[tuple]:
     if file["format"] == "docx":
-        return document_blocks(file["content"])
+        return document_blocks(_bytes_of(file))
     layout = layouts.get((file["format"], file["kind"]))
     if layout is None:
         raise ValueError(f"no {file['format']} file is expected to be of kind {file['kind']}")
     if file["format"] == "xlsx":
-        rows = under_headers(sheet_rows(file["content"], layout.sheet), 1, layout)
+        rows = under_headers(sheet_rows(_bytes_of(file), layout.sheet), 1, layout)
     else:
-        rows = under_headers(csv_rows(file["content"]), 0, layout)
+        rows = under_headers(csv_rows(_bytes_of(file)), 0, layout)
     return ((number, None, None, cells) for number, cells in rows)
 
 
+def header_status(file: Mapping, layouts: Layouts) -> str:
+    """Whether the start of a file fits the layout of its kind."""
+    try:
+        next(_contents(file, layouts), None)
+    except MissingHeadersError:
+        return "bad_header"
+    except (*BAD_ARCHIVE, *BAD_CONTENT):
+        return "unreadable"
+    return "ok"
+
+
 def _batch(file: Mapping, rows: Sequence[tuple], status: str | None = None, cause: str | None = None) -> pa.RecordBatch:
     labels = file["path"], file["book"], file["format"], file["kind"], status, cause
     return pa.record_batch([*([label] * len(rows) for label in labels), *zip(*rows, strict=True)], schema=DECODED)

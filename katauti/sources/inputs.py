@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from katauti import schemas, storage
 from katauti.concurrency import concurrently
 from katauti.errors import MissingInputError, SchemaError
+from katauti.operators.ordered import number_rows
 from katauti.operators.rules import Rulebook
 from katauti.schemas import Table
-from katauti.sources.files import KINDS, FileKind, decode_files, read_files
+from katauti.sources.files import CSV, DAYBOOK_FILE, KINDS, FileKind, decode_files, read_files
 from katauti.sources.jdbc import Database, read_database_table
 from katauti.sources.tables import conform_schema, empty_table, read_parquet
 
@@ -21,12 +22,31 @@ logger = logging.getLogger(__name__)
 
 Source = str | Database | DataFrame
 
+# A voucher key that a number can stand for. Leading zeros would be lost.
+WHOLE_NUMBER = r"\A-?(0|[1-9][0-9]{0,17})(\.0*)?\z"
 
-def _read_exported_file(spark: SparkSession, kind: FileKind, location: str) -> DataFrame:
-    decoded = decode_files(read_files(spark, location, kind.format).withColumn("kind", F.lit(kind.name)))
+
+def _exported_kind(spark: SparkSession, table: Table, location: str) -> FileKind | None:
+    """The kind of exported file that the location is, or holds as the parts of a CSV report."""
+    for kind in KINDS:
+        if kind.table is table:
+            is_one = location.lower().endswith(f".{kind.format}")
+            return kind if is_one or (kind.format == CSV and storage.holds_files(spark, location, CSV)) else None
+    return None
+
+
+def _read_exported(spark: SparkSession, kind: FileKind, location: str, complete: bool) -> DataFrame:
+    files = read_files(spark, location, kind.format).withColumn("kind", F.lit(kind.name))
+    decoded = decode_files(files, complete=complete)
     if fault := decoded.unusable().first():
         raise SchemaError(f"Cannot use {location} as the {kind.table.name} table: {fault.cause}.")
-    return decoded.rows(kind)
+    rows = decoded.rows(kind)
+    if kind is DAYBOOK_FILE:
+        as_text = decoded.rows(replace(kind, table=kind.table.with_text_keys()))
+        rows = rows if as_text.where(~F.col("voucher_key").rlike(WHOLE_NUMBER)).isEmpty() else as_text
+    if storage.is_file(spark, location):
+        return rows
+    return number_rows(rows.withColumnRenamed("seq", "seq_in_part"), ["path", "seq_in_part"], "seq")
 
 
 def read_input(
@@ -38,9 +58,10 @@ def read_input(
     optional: bool = False,
     complete: bool = False,
 ) -> DataFrame:
-    """Read a table from a database, a Parquet location, or one exported ``.xlsx`` or ``.csv`` file.
+    """Read a table from a database, a Parquet location, an exported ``.xlsx`` or ``.csv`` file, or CSV parts.
 
-    An absent input is an error, or if it is ``optional`` an empty table.
+    An absent input is an error, or if it is ``optional`` an empty table. A workbook's voucher keys are numbers if all
+    of them are plain whole numbers, and otherwise text.
     """
     if isinstance(source, DataFrame):
         return conform_schema(source, table, scope=scope, complete=complete)
@@ -51,8 +72,8 @@ def read_input(
         return empty_table(spark, table.ddl).withColumns(dict.fromkeys(scope, F.lit(None)))
     if source is None:
         raise MissingInputError(f"No location was given for the {table.name} table.")
-    kind = next((kind for kind in KINDS if kind.table is table and source.lower().endswith(f".{kind.format}")), None)
-    rows = _read_exported_file(spark, kind, source) if kind else read_parquet(spark, source, table.name)
+    kind = _exported_kind(spark, table, source)
+    rows = _read_exported(spark, kind, source, complete) if kind else read_parquet(spark, source, table.name)
     return conform_schema(rows, table, scope=scope, complete=complete)
 
 

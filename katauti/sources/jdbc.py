@@ -3,8 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
-from string import ascii_uppercase
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,19 +49,25 @@ class Database:
             raise MissingInputError(f"Cannot read {relation} from the accounting database.") from error
 
     def quote(self, spark: SparkSession, column: str) -> str:
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def literal(self, spark: SparkSession, value: object) -> str:
+        return self._dialect(spark).compileValue(value) if isinstance(value, str) else str(value)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
 
 def _ranges(spark: SparkSession, database: Database, table: Table) -> list[str]:
-    """Conditions of which every row meets exactly one: ranges of voucher keys, or of the alphabet for names."""
+    """Conditions of which every row meets exactly one: ranges of voucher keys or names with about equal rows."""
     (split,) = (column for column in table.fields if column.name == ROW_ORDER[table.name][0])
-    column, parts = database.quote(spark, split.header), database.connections
-    if split.type == "string":
-        bounds = [f"'{ascii_uppercase[len(ascii_uppercase) * part // parts]}'" for part in range(1, parts)]
-    else:
-        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {database.views[table.name]}) span"
-        lowest, highest = (int(value or 0) for value in database.load(spark, extremes).first())
-        bounds = [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
+    column = database.quote(spark, split.header)
+    tiles = (
+        f"SELECT {column} AS split_value, NTILE({database.connections}) OVER (ORDER BY {column}) AS tile"
+        f" FROM {database.views[table.name]} WHERE {column} IS NOT NULL"
+    )
+    starts = f"(SELECT tile, MIN(split_value) AS lowest FROM ({tiles}) tiles GROUP BY tile) starts"
+    bounds = [database.literal(spark, lowest) for _, lowest in sorted(database.load(spark, starts).collect())[1:]]
     if not bounds:
         return []
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds) if low != high]
@@ -71,9 +77,11 @@ def _ranges(spark: SparkSession, database: Database, table: Table) -> list[str]:
 def read_database_table(spark: SparkSession, database: Database, table: Table) -> DataFrame:
     """Fetch the daybook or the ledger master once, under the declared names and types, and number its rows."""
     view, columns = database.views[table.name], table.exported_fields
-    offered = database.load(spark, view).columns
+    offered = dict(database.load(spark, view).dtypes)
     if missing := [column.header for column in columns if column.header not in offered]:
         raise SchemaError(f"The view {view} lacks the columns {', '.join(missing)}.")
+    if any(column.name == "voucher_key" and offered[column.header] == "string" for column in columns):
+        columns = table.with_text_keys().exported_fields
     rows = database.load(spark, view, _ranges(spark, database, table))
     typed = rows.selectExpr(*(f"CAST(`{header}` AS {kind}) AS {name}" for name, kind, header in columns))
     # The hash orders rows that tie; the arrival number only tells exact copies apart, so its order is immaterial.

@@ -13,8 +13,11 @@ def conform_schema(df: DataFrame, table: Table, *, scope: Sequence[str] = (), co
     """Give ``df`` exactly the table's columns and types, after any ``scope`` columns.
 
     A column that the rules can do without becomes null if it is absent, unless the table must be ``complete``.
+    Voucher keys that are text stay text.
     """
     types = dict(df.dtypes)
+    if types.get("voucher_key") == "string":
+        table = table.with_text_keys()
     missing = [name for name in (*scope, *(table.columns if complete else table.needed)) if name not in types]
     if missing:
         raise SchemaError(f"The {table.name} table lacks the columns {', '.join(missing)}.")

@@ -34,6 +34,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def holds_files(spark: SparkSession, location: str, extension: str) -> bool:
+    """Whether a folder directly holds files with this extension."""
+    file_system, path = _resolve(spark, location)
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"*.{extension}")
+    return file_system.isDirectory(path) and len(file_system.listStatus(path, wanted)) > 0
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)

@@ -39,15 +39,18 @@ def revised_vouchers(lines: DataFrame, batch_id: int, folder: OutputFolder) -> D
     The two states have a ``sign`` of 1 and -1. A batch operator that is run with ``sign`` as its scope thus gives
     what to add to the totals and what to take back, whatever a late line does to its voucher.
 
-    A small index records which ranges of voucher keys each batch holds, so only the earlier batches that can have
+    A small index records which batches hold each range of voucher keys, so only the earlier batches that can have
     lines of these vouchers are read.
     """
     kept = AppendTable(folder, "voucher_lines", KEPT_LINE)
     arrived = kept.append(lines, batch_id)
-    index = AppendTable(folder, "voucher_ranges", "key_range bigint")
-    ranges = index.append(arrived.selectExpr(f"voucher_key div {KEYS_PER_RANGE} AS key_range").distinct(), batch_id)
-    related = having_key(index.read_batches(range(batch_id)), ranges, ["key_range"]).agg(F.collect_set("batch"))
-    earlier = having_key(kept.read_batches(related.first()[0]).drop("batch"), arrived, ["voucher_key"])
+    index = KeyedTable(folder, "voucher_ranges", "key_range bigint, batches array<bigint>", ["key_range"])
+    ranges = arrived.selectExpr(f"voucher_key div {KEYS_PER_RANGE} AS key_range").distinct()
+    holders = index.rows_for(ranges, batch_id)
+    related = holders.select(F.explode("batches").alias("batch")).agg(F.collect_set("batch")).first()[0]
+    with_this_batch = F.expr(f"array_append(coalesce(batches, array()), {batch_id}L)")
+    index.upsert(lookup(ranges, holders, ["key_range"]).withColumn("batches", with_this_batch), batch_id)
+    earlier = having_key(kept.read_batches(related), arrived, ["voucher_key"])
     states = arrived.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.explode(F.lit([1, -1]))))
     return conform_schema(states, schemas.DAYBOOK, scope=["sign"])
 

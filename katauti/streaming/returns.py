@@ -10,12 +10,11 @@ from katauti.concurrency import concurrently
 from katauti.operators.joins import lacking_key
 from katauti.operators.returns import read_return_rows, rejected_rows, return_detail_rows
 from katauti.schemas import BOOK, FILES, MONEY, MONEY_SUM
-from katauti.sources.files import DOCUMENT, decode_files, is_file_table, label_files, scan_options
+from katauti.sources.files import DOCUMENT, decode_files, is_file_table, list_files
 from katauti.streaming.runtime import StreamJob
 from katauti.streaming.tables import AppendTable, KeyedTable
 
 ROW = "book string, source string, block_no int, row_no int"
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass
@@ -23,12 +22,13 @@ class ReturnIntakeStream(StreamJob):
     """Filed totals per book, month and section, from a directory of book folders or a ``.parquet`` table of files.
 
     Each path is read once. Its deductions and rejected rows are stored, and ``files`` records whether it was
-    readable.
+    readable. Spark's file source would pass over empty files and some names, so for a directory the stream is only a
+    clock, and each of its ticks lists the folders and takes the files that are new.
     """
 
     @property
-    def files(self) -> AppendTable:
-        return AppendTable(self.folder, "files", "path string, book string, status string, cause string")
+    def files(self) -> KeyedTable:
+        return KeyedTable(self.folder, "files", "path string, book string, status string, cause string", ["path"])
 
     @property
     def deductions(self) -> AppendTable:
@@ -52,11 +52,13 @@ class ReturnIntakeStream(StreamJob):
     def stream(self) -> DataFrame:
         if is_file_table(self.source):
             return self.read_source(FILES).withColumn("format", F.lit(DOCUMENT))
-        scan = self.reader(BINARY_FILE).format("binaryFile").options(**scan_options(DOCUMENT))
-        return label_files(scan.load(self.source), storage.qualified(self.spark, self.source))
+        self.require_source()
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = lacking_key(batch, self.files.read(before=batch_id), ["path"])
+        if not is_file_table(self.source):
+            batch = list_files(self.spark, self.source, DOCUMENT)
+        unseen = lacking_key(batch, self.files.rows_for(batch.select("path"), batch_id), ["path"])
         spread = unseen.repartition(self.spark.sparkContext.defaultParallelism, "path")
         documents = decode_files(spread.dropDuplicates(["path"]))
         rows = storage.stage(read_return_rows(documents.return_blocks(), BOOK), "return-rows")
@@ -69,7 +71,7 @@ class ReturnIntakeStream(StreamJob):
         )
         concurrently(
             self.spark,
-            lambda: self.files.append(documents.statuses(), batch_id),
+            lambda: self.files.upsert(documents.statuses(), batch_id),
             lambda: self.deductions.append(filed, batch_id),
             lambda: self.rejects.append(rejected_rows(rows, BOOK), batch_id),
             lambda: self.totals.upsert(self.totals.plus(changes, batch_id), batch_id),

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from katauti import storage
 from katauti.errors import MissingInputError
@@ -97,16 +97,17 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def reader(self, schema: str) -> DataStreamReader:
+    def require_source(self) -> None:
         if not storage.exists(self.spark, self.source):
             raise MissingInputError(f"There is no feed at {self.source}.")
-        return self.spark.readStream.schema(schema).options(**{**ANY_FILE_AGE, **self.read_options})
 
     def read_source(self, table: Table) -> DataFrame:
         """The Parquet files at ``source``, which may also be one file, as a stream with the declared schema."""
+        self.require_source()
         location = self.source
         if storage.is_file(self.spark, location):
             # The file source takes a single file only in the form of a glob.
             parent, _, name = storage.qualified(self.spark, location).rpartition("/")
             location = f"{parent}/{{{name}}}"
-        return self.reader(table.ddl).parquet(location)
+        options = {**ANY_FILE_AGE, **self.read_options}
+        return self.spark.readStream.schema(table.ddl).options(**options).parquet(location)

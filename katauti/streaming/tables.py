@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,14 @@ from katauti.sources.tables import empty_table
 # A keyed table is written out in full this often, which bounds the number of batches that a read has to merge.
 COMPACT_EVERY = 16
 
+# Its rows are stored in order of this many buckets of keys, so that a scan for a few keys skips nearly all of them.
+KEY_BUCKETS = 4096
+
+
+def _typed(rows: DataFrame, columns: str) -> DataFrame:
+    casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(columns))
+    return rows.selectExpr(*casts)
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -26,47 +34,54 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(self.columns))
-        return self.folder.write(self._part(batch_id), rows.selectExpr(*casts))
+        return self.folder.write(self._part(batch_id), _typed(rows, self.columns))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those before a batch."""
-        return self.read_batches(range(self._batch_count() if before is None else before)).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        names = storage.child_names(self.folder.spark, self.folder.path(self.name))
+        last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
+        return self.read_batches(range(last + 1 if self.folder.has(self._part(last)) else last))
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows that these batches wrote, each with its ``batch``."""
-        spark, columns = self.folder.spark, f"{self.columns}, batch bigint"
-        if not batch_ids:
-            return empty_table(spark, columns)
-        parts = (self.folder.path(self._part(batch_id)) for batch_id in batch_ids)
-        return spark.read.schema(columns).option("basePath", self.folder.path(self.name)).parquet(*parts)
+        spark, parts = self.folder.spark, [self.folder.path(self._part(batch_id)) for batch_id in batch_ids]
+        return spark.read.schema(self.columns).parquet(*parts) if parts else empty_table(spark, self.columns)
 
     def _part(self, batch_id: int) -> str:
         return f"{self.name}/batch={batch_id}"
 
-    def _batch_count(self) -> int:
-        names = storage.child_names(self.folder.spark, self.folder.path(self.name))
-        last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
-        return last + 1 if self.folder.has(self._part(last)) else last
-
 
 @dataclass(frozen=True)
-class KeyedTable(AppendTable):
-    """A table with one row per key. A batch writes only the rows that it changes, and a read takes the latest."""
+class KeyedTable:
+    """A table with one row per key. A batch writes only the rows that it changes, and a read takes the latest.
 
+    The batches take turns in a fixed ring of folders, each going over one that a full copy has superseded. So neither
+    the stored size nor the folders that a batch opens grow with the number of batches.
+    """
+
+    folder: OutputFolder
+    name: str
+    columns: str
     keys: Sequence[str]
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table after its last complete batch, or as it stood before a batch."""
         return self._latest(self._history(self._batch_count() if before is None else before))
 
     def rows_for(self, keyed: DataFrame, batch_id: int) -> DataFrame:
-        """The rows, as they stood before this batch, of the keys that occur in ``keyed``."""
-        return self._latest(having_key(self._history(batch_id), keyed, self.keys))
+        """The rows, as they stood before this batch, of the keys that occur in ``keyed``, which is read twice."""
+        history = self._history(batch_id)
+        if batch_id > COMPACT_EVERY:
+            buckets = keyed.agg(F.collect_set(self._bucket())).first()[0]
+            history = history.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return self._latest(having_key(history, keyed, self.keys))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        rows = _typed(rows, self.columns)
         if batch_id and batch_id % COMPACT_EVERY == 0:
-            rows = rows.unionByName(lacking_key(self.read(batch_id), rows, self.keys), allowMissingColumns=True)
-        self.append(rows, batch_id)
+            rows = rows.unionByName(lacking_key(self.read(batch_id), rows, self.keys)).repartition(self._bucket())
+        stored = rows.withColumns({"bucket": self._bucket(), "batch": F.lit(batch_id).cast("bigint")})
+        self.folder.write(self._part(batch_id), stored.sortWithinPartitions("bucket"))
+        storage.write_marker(self.folder.spark, self._marker(batch_id), str(batch_id))
 
     def plus(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """For each key of ``changes``, its figures added to the stored ones."""
@@ -75,9 +90,24 @@ class KeyedTable(AppendTable):
         stored = self.rows_for(changes, batch_id).select(changes.columns)
         return changes.unionByName(stored).groupBy(*self.keys).agg(*figures)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), KEY_BUCKETS).cast("int")
+
+    def _part(self, batch_id: int) -> str:
+        return f"{self.name}/slot-{batch_id % (2 * COMPACT_EVERY)}"
+
+    def _marker(self, batch_id: int) -> str:
+        return self.folder.path(f"{self._part(batch_id)}/_batch")
+
+    def _batch_count(self) -> int:
+        markers = (storage.read_marker(self.folder.spark, self._marker(slot)) for slot in range(2 * COMPACT_EVERY))
+        return max((int(text) + 1 for text in markers if text), default=0)
+
     def _history(self, before: int) -> DataFrame:
+        spark, columns = self.folder.spark, f"{self.columns}, bucket int, batch bigint"
         last_full = max(0, before - 1) // COMPACT_EVERY * COMPACT_EVERY
-        return self.read_batches(range(last_full, before))
+        parts = [self.folder.path(self._part(batch_id)) for batch_id in range(last_full, before)]
+        return spark.read.schema(columns).parquet(*parts) if parts else empty_table(spark, columns)
 
     def _latest(self, history: DataFrame) -> DataFrame:
-        return latest_per_key(history, self.keys, "batch").drop("batch")
+        return latest_per_key(history.drop("bucket"), self.keys, "batch").drop("batch")

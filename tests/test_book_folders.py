@@ -1,19 +1,25 @@
 """Many books in one job. The damaged files are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.compute as pc
+import pytest
+from pyspark.errors import PySparkException
 
 from katauti import schemas
-from katauti.plans import results
+from katauti.classify.keywords import KeywordRules
+from katauti.plans import audit, book_audits, book_deliveries, book_sections, results
 from katauti.plans.book_folders import BOOK_STATUS, Books, audit_book_folders
 from katauti.queries import audits
 from katauti.queries.dataset import Dataset
 from katauti.sinks.tables import OutputFolder
 from katauti.sources import files
-from tests.builders import bag, exported_csv, exported_workbook, write_files
+from katauti.sources.formats.grids import sheet_rows
+from tests.builders import bag, exported_csv, exported_workbook, frame, voucher, write_files
 from tests.expected import expected
-from tests.worked_example import MASTER, book_files
+from tests.worked_example import DAYBOOK, EXPENSE, MASTER, book_files
 
 
 def test_each_book_gets_the_report_that_it_would_get_alone(spark, medium):
@@ -44,11 +50,13 @@ def test_books_that_are_not_ready_are_listed_with_the_cause(spark, tmp_path):
             ("fine", "ok", "ok", "ok", "ok", "ok", "missing", True),
             ("bare", "ok", "ok", "ok", "ok", "missing", "missing", True),
             ("doubled", "several", "ok", "ok", "ok", "ok", "missing", False),
-            ("broken", "ok", "missing", "unreadable", "ok", "ok", "bad_header", False),
+            ("broken", "ok", "unreadable", "unreadable", "ok", "ok", "bad_header", False),
             ("lacking", "ok", "ok", "ok", "missing", "ok", "missing", False),
         ]
     )
-    assert bag(books.scorecards()) == bag([("fine", 7001, 7000, 152800, 3, 1, 0), ("bare", 0, 7000, 76400, 3, 0, 0)])
+    assert bag(books.scorecards()) == bag(
+        [("fine", 7001, 7000, 152800, 3, 1, 0, 0), ("bare", 0, 7000, 76400, 3, 0, 0, 0)]
+    )
 
 
 def test_a_rerun_replaces_its_own_books_and_keeps_the_others(spark, tmp_path, output):
@@ -63,3 +71,117 @@ def test_a_rerun_replaces_its_own_books_and_keeps_the_others(spark, tmp_path, ou
     assert dict(stored(results.EXPENSES).groupBy("book").sum("tax").collect()) == {"007": 400, "b=2": 7001}
     assert bag(stored(results.MISSING_PANS)) == bag([("b=2", "Gamma")])
     assert stored(BOOK_STATUS).count() == 2
+
+
+def test_no_file_is_lost_for_its_name_or_for_being_empty(spark, tmp_path):
+    contents = book_files("_acme") | book_files("no cache") | book_files("no return") | book_files("odd")
+    contents |= {"no cache/cache.csv": b"", "no return/return 2.docx": b"", "odd/~$Daybook.xlsx": b"a lock file"}
+    contents["odd/.old/~q2.DOCX"] = contents["odd/return 1.docx"]
+    contents["odd/TDSRates.csv"] = contents.pop("odd/rates.csv")
+    contents["odd/cache of rates.csv"] = contents.pop("odd/cache.csv")
+    contents["odd/corporates override.csv"] = b"Vendor,TDS Applicable\nBeta,No\n"
+    books = Books.load(spark, write_files(tmp_path, contents))
+    assert bag(books.decoded.unusable().select("path")) == bag([("no cache/cache.csv",), ("no return/return 2.docx",)])
+    assert bag(books.scorecards().select("book", "calculated", "filed")) == bag(
+        [("_acme", 7001, 76400), ("odd", 400, 152800)]
+    )
+
+
+def stored_files(output, book):
+    return {path: path.stat().st_mtime_ns for path in Path(output).glob(f"*/book_folder={book}/*")}
+
+
+def test_a_failed_or_emptying_rerun_leaves_other_books_files_alone(spark, output):
+    folder, rows = OutputFolder(spark, output), spark.createDataFrame([("a", 1), ("b", 2)], "book string, tax int")
+    folder.replace_parts("list", rows, rows.select("book"))
+    before, only_a = stored_files(output, "b"), rows.where("book = 'a'")
+    with pytest.raises(PySparkException):
+        folder.replace_parts("list", only_a.selectExpr("book", "int(raise_error(book)) AS tax"), only_a.select("book"))
+    assert bag(folder.read("list")) == bag(rows)
+    assert bag(folder.replace_parts("list", rows.limit(0), only_a.select("book"))) == bag([("b", 2)])
+    assert stored_files(output, "b") == before != {}
+
+
+def test_each_book_has_its_own_flag_and_its_own_cache(spark, tmp_path, output):
+    daybook = DAYBOOK + voucher(7, "2024-08-01", "Beta", (EXPENSE, "Steel", -6_000_000))
+    contents = book_files("large", daybook) | book_files("small", daybook) | book_files("new") | {"bad/x.docx": b""}
+    del contents["new/cache.csv"]
+    source, asked = write_files(tmp_path / "in", contents), []
+
+    def classifier(uncached):
+        asked.append(sorted(row.ledger for row in uncached.collect()))
+        return KeywordRules(frame(spark, schemas.SECTION_KEYWORDS, [{"keyword": "steel", "section": "194Q"}]))(uncached)
+
+    flags = spark.createDataFrame([("large", True)], schemas.LARGE_BUYERS.ddl)
+    result = book_audits.run_book_audits(spark, source, output, flags, classifier)
+    assert result[audit.OVERVIEW].count() == 3 * len(audit.REPORTS)
+    assert bag(result[audit.OVERVIEW].where(f"report = '{results.EXPENSES}'").drop("report")) == bag(
+        [("large", True, 7, 8001), ("small", False, 7, 7001), ("new", False, 6, 0)]
+    )
+    assert bag(result[results.SECTION_MAP].where("ledger IN ('Steel', 'Cover')").drop("ledger")) == bag(
+        [(book, "cover", "194D", "cache", None, 3) for book in ("large", "small")]
+        + [(book, "steel", "194Q", "classifier", 1, 4) for book in ("large", "small")]
+        + [("new", "cover", "NA", "none", 1, None)]
+    )
+    assert result[audit.RUN_COUNTS].where("book = 'large'").first()[1:] == (5, 4, 1, 7, 7, 3)
+
+    again = book_sections.classify_book_ledgers(spark, source, output, classifier)
+    assert asked == [["Cover", "Freight", "Legal Fees", "Steel", "Tea"], ["Cover", "Freight", "Legal Fees", "Tea"]]
+    assert bag(again[book_sections.UNCLASSIFIED_BOOKS]) == bag([("bad", "missing", "missing")])
+
+
+def test_only_books_whose_files_changed_are_audited_again(spark, tmp_path, output):
+    contents = book_files("same") | book_files("more") | book_files("broken") | book_files("gone")
+    source = write_files(tmp_path / "in", contents | {"late/rates.csv": b"", "never/rates.csv": b""})
+    book_audits.reaudit_changed_books(spark, source, output)
+    untouched = stored_files(output, "same")
+    write_files(source, book_files("late") | {"more/q2.docx": contents["more/return 1.docx"], "broken/rates.csv": b"?"})
+    for name in book_files("gone"):
+        Path(source, name).unlink()
+
+    with patch.object(book_audits, "_actions", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        book_audits.reaudit_changed_books(spark, source, output)
+    result = book_audits.reaudit_changed_books(spark, source, output)
+    assert bag(result[book_audits.BOOK_ACTIONS].drop("ready")) == bag(
+        [
+            ("same", "kept", 0),
+            ("more", "reaudited", 1),
+            ("broken", "withdrawn", 1),
+            ("gone", "withdrawn", 0),
+            ("late", "new", 5),
+            ("never", "not_ready", 0),
+        ]
+    )
+    filed = dict(result[results.FILING_REPORT].groupBy("book").sum("filed").collect())
+    assert filed == {"same": 76400, "more": 152800, "late": 76400}
+    assert stored_files(output, "same") == untouched != {}
+
+
+def test_registers_are_delivered_in_reading_order(spark, tmp_path, output):
+    backwards = sorted(DAYBOOK, key=lambda line: -line["voucher_key"])
+    source = write_files(tmp_path / "in", book_files("a", backwards))
+    registers = book_deliveries.export_registers(spark, source, output)
+
+    def column(register, name):
+        return [row[name] for row in registers[register].orderBy("position").collect()]
+
+    assert column("expenses", "tax") == [400, 0, 6000, 601, 0, 0]
+    assert column("expenses", "position") == [1, 2, 3, 4, 5, 6]
+    assert column("booked", "month_label") == ["Jun-24", "May-24", "Apr-24"]
+    assert column("filed", "challan_no") == ["00011", "00012", "00013"]
+
+
+def test_a_corrected_book_keeps_none_of_its_earlier_findings(spark, tmp_path, output):
+    def deliver(daybook):
+        source = write_files(tmp_path / "in", book_files("a", daybook) | book_files("clean", DAYBOOK[:3]))
+        sheets = book_deliveries.export_discrepancies(spark, source, output).tables
+        return {name: rows.count() for name, rows in sheets.items()}
+
+    assert list(deliver(DAYBOOK).items()) == [
+        ("Unassigned Vendors", 1),
+        ("Missing PAN", 1),
+        ("Multiple Creditors in Key", 3),
+        ("Not Considered", 1),
+    ]
+    assert set(deliver(DAYBOOK[:3]).values()) == {0}
+    assert [list(sheet_rows(path.read_bytes(), "")) for path in Path(output).glob("*/*.xlsx")] == [[], [], []]

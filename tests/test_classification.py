@@ -13,7 +13,7 @@ import pytest
 from katauti import schemas
 from katauti.classify import chat, in_turn, learned
 from katauti.classify.keywords import KeywordRules
-from katauti.classify.replies import HostedModel
+from katauti.classify.replies import SETTINGS, HostedModel
 from katauti.classify.similar import NearestCached
 from katauti.plans import results, sections
 from katauti.queries import classification
@@ -101,6 +101,24 @@ def test_the_endpoint_sends_the_names_and_returns_the_reply(monkeypatch):
     assert chat.ChatEndpoint("https://model.example/chat", "any", "MADE_UP_KEY")(["Rent"]) == '["Rent"]'
 
 
+def test_without_a_configured_service_nothing_is_asked(spark, worked):
+    assert bag(classification.classify_ledgers_by_hosted_model(spark, worked)) == bag(
+        [("tea", "Tea", 10, 1, None, "not_asked")]
+    )
+
+
+def test_the_configured_service_is_asked(spark, worked):
+    # A data address answers every request with its own content, and any variable that is set will do as the key.
+    reply = json.dumps({"choices": [{"message": {"content": '{"Tea": "194C"}'}}]})
+    settings = {"url": f"data:,{reply}", "model": "any", "keyVariable": "PATH", "callsPerMinute": "6000"}
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(f"{SETTINGS}.{name}", value)
+    assert bag(classification.classify_ledgers_by_hosted_model(session, worked)) == bag(
+        [("tea", "Tea", 10, 1, "194C", "answered")]
+    )
+
+
 def test_a_missing_key_stops_the_calls():
     endpoint = chat.ChatEndpoint("https://model.example/chat", "any", "MADE_UP_KEY")
     with pytest.raises(chat.MissingKeyError, match="MADE_UP_KEY"):
@@ -151,3 +169,8 @@ def test_unknown_words_get_the_commonest_label_and_an_empty_key_none(spark):
     predicted = {row.ledger_key: row[1:] for row in learned.predict(names, model).collect()}
     assert predicted == {"tea": ("194I", pytest.approx(2 / 3, abs=1e-4)), "": ("NA", 0)}
     assert {row[1:] for row in learned.predict(names, model.limit(0)).collect()} == {("NA", 0)}
+
+    rules = KeywordRules(frame(spark, schemas.SECTION_KEYWORDS, [{"keyword": "freight", "section": "194C"}]))
+    uncached = spark.createDataFrame([("tea",), ("freight",), ("hall rent",)], "ledger_key string")
+    answers = in_turn(learned.LearnedModel(model), rules)(uncached)
+    assert bag(answers) == bag([("freight", "194C"), ("hall rent", "194I")])

@@ -28,12 +28,19 @@ def test_the_steps_run_one_by_one_on_exported_files(command, tmp_path, output):
     assert command("books", "--booked-once")["booked"] == "7250.00"
     assert command("returns", "--return-documents", f"{book}/return 1.docx") == {"rows": 3}
     assert command("filing") == {"calculated": 7001, "booked": "13850.00", "filed": "76400.00"}
-    assert command("export") == {"files": 1}
+    assert command("export") == {"files": 1, "further_volumes": 0}
     assert len(list(Path(output).glob("*/*.xlsx"))) == 2
     (cache,) = Path(output).glob("lists/section_cache/*.csv")
     assert cache.read_text().splitlines()[:2] == ["Ledger,TDS Section,In Use,Ledger_norm", "Freight,194C,Yes,freight"]
     assert [part.read_text() for part in Path(output).glob("lists/missing_pan_vendors/*.csv")] == ["vendor\nGamma\n"]
 
 
+def test_books_are_audited_with_flags_from_a_file(command, tmp_path):
+    source = write_files(tmp_path / "books", book_files("a") | {"b/rates.csv": b""})
+    write_files(tmp_path, {"flags.csv": b"book,large_buyer\na,yes\n"})
+    figures = command("book-audits", source, "--large-buyers", str(tmp_path / "flags.csv"))
+    assert figures == {"audited": 1, "not_ready": 1, "newly_classified": 0, "left_out": 1}
+
+
 def test_a_stream_catches_up_and_stops(command, worked):
     assert command("stream", "booked-tax", f"{worked}/daybook.parquet") == {"rows": 3}

@@ -3,13 +3,14 @@
 from dataclasses import dataclass, field
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from katauti.errors import MissingInputError, SchemaError
 from katauti.operators.joins import stack
 from katauti.plans.extract import extract_daybook
 from katauti.schemas import DAYBOOK, LEDGER_MASTER
 from katauti.sources.jdbc import ROW_ORDER, VIEWS, Database, read_database_table
-from tests.builders import bag
+from tests.builders import bag, frame
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,21 @@ def test_every_row_is_fetched_once_over_several_connections_and_numbered(spark,
     assert list(keys) == sorted(keys, key=lambda key: (key is not None, key))
 
 
+def test_the_connections_get_equal_shares_despite_an_outlying_key(spark, monkeypatch):
+    rows = frame(spark, DAYBOOK, [{"voucher_key": key} for key in (1, 2, 3, 4, 5, 10**15, None)]).drop("seq")
+    rows.toDF(*(column.header for column in DAYBOOK.exported_fields)).createOrReplaceTempView(VIEWS[DAYBOOK.name])
+    calls = []
+
+    def jdbc(reader, url, table, predicates, properties):
+        calls.append((url, table, predicates, properties))
+        return StandIn(url).load(spark, table, predicates or ())
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    assert read_database_table(spark, Database("jdbc:made-up", {"user": "me"}, connections=3), DAYBOOK).count() == 7
+    ranges = ['"$Key" < 3 OR "$Key" IS NULL', '"$Key" >= 3 AND "$Key" < 5', '"$Key" >= 5']
+    assert calls[-1] == ("jdbc:made-up", "A__DayBook", ranges, {"fetchsize": "5000", "user": "me"})
+
+
 def test_a_missing_column_is_named(spark, awkward, output):
     serve(spark, awkward, DAYBOOK, without=["$Amount"])
     with pytest.raises(SchemaError, match=r"\$Amount"):

@@ -5,15 +5,18 @@ from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
+from katauti.operators.rules import cached_sections
 from katauti.plans import exports
 from katauti.plans.book_folders import Books
 from katauti.queries import audits
 from katauti.queries.dataset import Dataset
+from katauti.schemas import SECTION_CACHE
 from katauti.sinks.csv_reports import write_csv_report
 from katauti.sinks.workbooks import Sheet, write_workbooks
 from katauti.sources.formats.grids import SHEET, sheet_rows
+from katauti.sources.inputs import read_input
 from tests.awkward import NARRATIONS
-from tests.builders import bag, write_files
+from tests.builders import bag, frame, write_files
 from tests.worked_example import book_files
 
 # Made-up text that tends to break writers.
@@ -56,7 +59,7 @@ def test_a_long_report_runs_on_into_further_volumes_and_an_empty_one_still_gets_
     report = Books.load(spark, write_files(tmp_path / "in", book_files("long"))).books_report
     books = spark.createDataFrame([("long",), ("quiet",)], "book string")
     result = exports.export_workbooks(exports.BOOKS_WORKBOOK, books, report, output, rows_per_sheet=2)
-    assert result.figures == {"files": 4}
+    assert result.figures == {"files": 4, "further_volumes": 2}
     assert bag(result[exports.BOOKS_WORKBOOK.totals_table]) == bag(
         [
             ("long", "Month-wise Reco", 5, 7001, 13850, -6849),
@@ -66,6 +69,25 @@ def test_a_long_report_runs_on_into_further_volumes_and_an_empty_one_still_gets_
         ]
     )
 
+    shorter = report.where("vendor = 'Alpha'")
+    exports.export_workbooks(exports.BOOKS_WORKBOOK, books.where("book = 'long'"), shorter, output, rows_per_sheet=2)
+    files = (Path(output) / exports.BOOKS_WORKBOOK.name).glob("*.xlsx")
+    assert {path.stem: len(list(sheet_rows(path.read_bytes(), "Month-wise Reco"))) for path in files} == {
+        "book-long": 2,
+        "book-long+1": 0,
+        "book-long+2": 0,
+        "book-quiet": 1,
+    }
+
+
+def test_the_published_cache_can_be_given_back_as_the_next_input(spark, output, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    entries = [{"ledger": f"Item {at % 7}", "section": f"S{at}", "in_use": "Yes"} for at in range(70)]
+    exports.export_section_cache(frame(spark, SECTION_CACHE, entries), output)
+    assert len(list(Path(output, exports.CACHE_CSV).glob("*.csv"))) > 1
+    given_back = read_input(spark, SECTION_CACHE, f"{output}/{exports.CACHE_CSV}")
+    assert bag(cached_sections(given_back)) == bag((f"item {at}", f"S{63 + at}") for at in range(7))
+
 
 def test_both_sheets_of_every_workbook_add_up_to_the_filing_report(spark, small):
     report = Books.load(spark, Dataset(spark, small).book_files).filing_report.fillna(0)

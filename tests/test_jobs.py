@@ -16,8 +16,9 @@ from katauti.options import AuditOptions
 from katauti.plans import audit, extract, maintenance, results, steps
 from katauti.sinks.tables import SCHEMA_MARKER, OutputFolder, SnapshotTable
 from katauti.sources.inputs import AuditInputs
-from tests.builders import bag, write_table
+from tests.builders import bag, sheet_xml, write_files, write_table, xlsx
 from tests.expected import actual, expected
+from tests.worked_example import DAYBOOK, book_files
 
 
 def test_extracts_land_every_row_unchanged_even_when_run_twice(spark, awkward, output):
@@ -54,6 +55,20 @@ def test_a_missing_or_mistyped_column_is_named(spark, worked, tmp_path, output):
         maintenance.validate_daybook(spark, str(tmp_path / "floats"), output)
 
 
+def test_an_extract_names_the_columns_that_a_workbook_lacks(spark, tmp_path, output):
+    grid = [["$Name", "$IncomeTaxNumber", "$PartyGSTIN"], ["Alpha"]]
+    write_files(tmp_path, {"Ledger.xlsx": xlsx({"Sheet1": sheet_xml(grid)})})
+    with pytest.raises(SchemaError, match=r"lacks .*\$Parent"):
+        extract.extract_ledger_master(spark, str(tmp_path / "Ledger.xlsx"), output)
+
+
+def test_a_workbook_with_text_voucher_keys_is_audited_whole(spark, worked, tmp_path, output):
+    write_files(tmp_path, book_files("b", [{**line, "voucher_key": f"V{line['voucher_key']}"} for line in DAYBOOK]))
+    job = audit.Audit(spark, replace(AuditInputs.in_folder(worked), daybook=f"{tmp_path}/b/Daybook.xlsx"), output)
+    assert job.run().figures.items() >= {"vouchers": 6, "calculated": 7001}.items()
+    assert bag(job.folder.read(results.UNCONSIDERED_VOUCHERS)) == bag([("V4", "Journal")])
+
+
 @pytest.mark.parametrize("name", ["daybook", "ledger_master", "section_cache", "section_rates"])
 def test_a_missing_input_is_named(spark, worked, output, name):
     inputs = replace(AuditInputs.in_folder(worked), **{name: f"{worked}/nowhere"})

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from katauti import schemas
+from katauti.classify.replies import parse_replies
 from katauti.operators.joins import lacking_key, lookup
-from katauti.queries import books, filings, withholding
+from katauti.operators.reconcile import reconcile_three_way
+from katauti.queries import audits, books, filings, withholding
 from katauti.queries.dataset import Dataset
 
 
@@ -14,6 +17,21 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark, action):
+    """The operators of every statement that an action runs, as they were executed."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    first = last_id() + 1
+    action()
+    graphs = (store.planGraph(number).allNodes() for number in range(first, last_id() + 1))
+    return [nodes.apply(index).desc() for nodes in graphs for index in range(nodes.size())]
+
+
 @pytest.mark.parametrize("join", [lookup, lacking_key])
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure, join):
     configure(
@@ -46,3 +64,37 @@ def test_finding_vendors_reads_only_its_columns_and_filters_in_the_scan(spark, s
 
 def test_the_top_taxpayers_are_cut_down_before_the_shuffle(spark, small):
     assert re.search("WindowGroupLimit.*Partial", plan(filings.top_vendor_variances(spark, small)))
+
+
+@pytest.mark.parametrize(
+    ("query", "daybook", "most"),
+    [(withholding.compute_withholding, "/daybook.parquet]", 4), (audits.run_full_audit, "/daybook]", 6)],
+)
+def test_a_job_scans_the_daybook_only_a_few_times(spark, small, configure, query, daybook, most):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    operators = plans_run_by(spark, lambda: query(spark, small))
+    assert 0 < sum(text.startswith("FileScan") and daybook in text for text in operators) <= most
+
+
+def test_long_returns_are_bound_to_their_headers_once(spark, small):
+    operators = plans_run_by(spark, lambda: filings.parse_returns(spark, small))
+    assert any("_cut_group" in text for text in operators)
+    assert sum("Join" in text and "_lookup_block_no" in text for text in operators) == 1
+
+
+def test_replies_are_parsed_once(spark, small):
+    assert plan(parse_replies(Dataset(spark, small).read(schemas.CLASSIFIER_REPLIES))).count("ArrowEvalPython") == 1
+
+
+def test_the_pairs_of_many_names_on_one_pan_are_spread_over_tasks(spark):
+    def names(own_pan):
+        columns = "DATE '2024-04-01' AS month", "string(id) AS vendor", "'194C' AS section", "'Yes' AS applicable"
+        figures = "id AS tax", "1 AS amount", "1 AS amount_paid"
+        return spark.range(2002).selectExpr(*columns, f"if(id < 2000, 'SAME', string({own_pan})) AS pan", *figures)
+
+    expenses, filed = names("id"), names("id + 1")
+    report = reconcile_three_way(expenses, expenses.limit(0), filed)
+    tasks = report.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr("calculated * filed"))).collect()
+    assert sum(rows for _, rows, _ in tasks) == 2000 * 2000 + 3
+    assert sum(products or 0 for *_, products in tasks) == sum(range(2000)) ** 2 + 2001 * 2000
+    assert max(rows for _, rows, _ in tasks) < 2000 * 2000 / 4

@@ -6,7 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
+from katauti import schemas
 from katauti.queries import filings, streams
 from katauti.queries.dataset import LARGE_BUYER
 from katauti.sources.inputs import AuditInputs
@@ -14,9 +16,9 @@ from katauti.streaming import tables
 from katauti.streaming.changes import BackdatedChangeStream, VoucherVersionStream
 from katauti.streaming.daybook import BookedTaxStream, NewLedgerStream, ThresholdAlertStream, VendorTotalsStream
 from katauti.streaming.returns import ReturnIntakeStream
-from tests.builders import bag, body_xml, docx, write_files
+from tests.builders import bag, body_xml, docx, frame, write_files
 from tests.expected import actual, expected
-from tests.worked_example import RETURN
+from tests.worked_example import DAYBOOK, RETURN
 
 ONE_FILE_PER_BATCH = {"maxFilesPerTrigger": "1"}
 
@@ -64,17 +66,31 @@ def test_the_result_does_not_depend_on_batches_or_stops(spark, awkward, tmp_path
 def test_returns_count_once_however_old_and_bad_files_are_set_aside(spark, tmp_path, output):
     content = docx(body_xml(*RETURN))
     # The cut-off file is made up for the test.
-    source = write_files(tmp_path / "in box", {"a/q1.docx": content, "a/cut.docx": content[:99]})
+    source = write_files(tmp_path / "in box", {"a/q1.docx": content, "a/cut.docx": content[:99], "a/0.docx": b""})
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         stopping_after(ReturnIntakeStream, 0)(spark, source, output).catch_up()
     job = ReturnIntakeStream(spark, source, output)
     job.catch_up()
-    write_files(source, {"a/q2.docx": content, "b/q1.docx": content})
-    os.utime(Path(source) / "b/q1.docx", (1_000_000_000,) * 2)
+    write_files(source, {"a/q2.docx": content, "_b/q1.docx": content})
+    os.utime(Path(source) / "_b/q1.docx", (1_000_000_000,) * 2)
     totals = job.catch_up().where("section = '194C'").select("book", "documents", "deductions", "filed")
-    assert bag(totals) == bag([("a", 2, 2, 800), ("b", 1, 1, 400)])
+    assert bag(totals) == bag([("a", 2, 2, 800), ("_b", 1, 1, 400)])
     assert job.deductions.read().count() == 9
-    assert [row.path for row in job.unreadable_files().collect()] == ["a/cut.docx"]
+    assert {row.path for row in job.unreadable_files().collect()} == {"a/cut.docx", "a/0.docx"}
+
+
+def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    read, opened = DataFrameReader.parquet, []
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: opened[-1].extend(paths) or read(self, *paths))
+    job = BookedTaxStream(spark, output, output)
+    for batch_id in range(8):
+        opened.append([])
+        lines = [{**line, "voucher_key": batch_id * 10_000} for line in DAYBOOK[:3]]
+        job.process(frame(spark, schemas.DAYBOOK, lines), batch_id)
+    assert len(opened[7]) == len(opened[3])
+    assert len(list(Path(output, job.totals.name).glob("slot-*"))) == 4
+    assert bag(job.result().drop("month")) == bag([("Alpha", 8, 3200, 0)])
 
 
 def test_streamed_returns_add_up_like_the_parsed_ones(spark, small):

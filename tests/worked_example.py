@@ -68,9 +68,9 @@ def write_worked_example(folder):
     return str(folder)
 
 
-def book_files(book):
+def book_files(book, daybook=DAYBOOK):
     """The same book as a folder of exported files."""
-    lines = [{**line, "voucher_date": line["voucher_date"].isoformat()} for line in DAYBOOK]
+    lines = [{**line, "voucher_date": line["voucher_date"].isoformat()} for line in daybook]
     return {
         f"{book}/Daybook.xlsx": exported_workbook(schemas.DAYBOOK, lines),
         f"{book}/Ledger.xlsx": exported_workbook(schemas.LEDGER_MASTER, MASTER),
