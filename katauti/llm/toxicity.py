@@ -75,7 +75,7 @@ class _Vocabulary:
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(column.fill_null("")))
         encoded = pc.dictionary_encode(split.flatten())
         self.owners, self.codes = pc.list_parent_indices(split).to_numpy(), encoded.indices.to_numpy()
-        self.written = pc.utf8_trim(encoded.dictionary, EDGE_MARKS)
+        self.written = pc.utf8_rtrim(pc.utf8_ltrim(encoded.dictionary, EDGE_MARKS), f"{EDGE_MARKS}$")
         lowered = pc.utf8_lower(self.written)
         self.disguised = pc.match_substring_regex(lowered, DISGUISED)
         restored = pa.array(map(_plain, lowered.filter(self.disguised).to_pylist()), lowered.type)
