@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from katauti.llm.arrays import offsets_of
-from katauti.llm.documents import KEY, keyed, materialize, release, with_facts
+from katauti.llm.documents import KEY, enclose, keyed, materialize, release, with_facts
 from katauti.llm.texts import Texts, Words, byte_class, chunks, excerpts, shingles, text_udf
 from katauti.operators.joins import lookup
 
@@ -31,6 +31,24 @@ CAPITAL_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SIEVE_BITS = 1 << 25
 
 
+@dataclass(frozen=True)
+class Overlap:
+    """What counts as an occurrence of benchmark text.
+
+    Every ``window_words`` consecutive words of an item are a window; a shorter item is one, and with None so is every
+    item. A window occurs where ``min_containment`` of its shingles stand at their offsets, so 1 asks for its exact
+    sequence of words.
+    """
+
+    window_words: int | None = 10
+    shingle_words: int = 4
+    min_containment: float = 1.0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_containment <= 1:
+            raise ValueError("min_containment must be above 0 and at most 1.")
+
+
 @dataclass(frozen=True)
 class _Sieve:
     """Passes every one of some tokens, and few others. ``widths`` are the numbers of words that they hash."""
@@ -111,15 +129,15 @@ def _item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
     )
 
 
-def _window_shingles(windows: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
     """Each distinct window's shingles of ``width`` words by ``offset``, and how many of its ``size`` are ``needed``."""
     shingle = F.array_join(F.slice("words", F.col("offset") + 1, F.col("width")), " ")
     return (
         windows.select("words")
         .distinct()
-        .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
+        .withColumn("width", F.least(F.size("words"), F.lit(overlap.shingle_words)))
         .withColumn("size", F.size("words") - F.col("width") + 1)
-        .withColumn("needed", F.ceil(F.col("size") * F.lit(min_containment).cast("decimal(9,6)")).cast("int"))
+        .withColumn("needed", F.ceil(F.col("size") * F.lit(overlap.min_containment).cast("decimal(9,6)")).cast("int"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
         .withColumn("token", text_udf(_token, "token long")(shingle)["token"])
     )
@@ -154,27 +172,11 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window_words: int | None = 10,
-    shingle_words: int = 4,
-    min_containment: float = 1.0,
-) -> DataFrame:
-    """Add ``n_words``, ``n_hit`` (words on which a window lies), the sorted ``item_ids`` found, and ``contaminated``.
-
-    ``benchmark`` has an ``item_id`` and a ``text``. Every ``window_words`` consecutive words of an item are a window;
-    a shorter item is one, and with None so is every item. A window occurs where ``min_containment`` of its shingles
-    stand at their offsets, so 1 asks for the exact sequence of words, whatever the case of A to Z and the punctuation.
-
-    Null texts have no words, and an item without words matches nothing. An item with a null id hits words but is not
-    listed. Repeated rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm` describes.
-    """
-    if not 0 < min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1.")
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``n_words``, the items' windows, and their occurrences."""
     texts = keyed(docs)
-    windows = materialize(_item_windows(benchmark, window_words), "windows")
-    window_shingles = materialize(_window_shingles(windows, shingle_words, min_containment), "window-shingles")
+    windows = materialize(_item_windows(benchmark, overlap.window_words), "windows")
+    window_shingles = materialize(_window_shingles(windows, overlap), "window-shingles")
     widths, longest = window_shingles.agg(F.collect_set("width"), F.max(F.size("words"))).first()
     prefixes = materialize(_prefixes(texts, window_shingles, widths), "prefixes")
 
@@ -184,11 +186,22 @@ def find_contamination(
     )
     probed = materialize(texts.select(*KEY, probe("text").alias("probed")).select(*KEY, "probed.*"), "probes")
     occurrences = materialize(_occurrences(probed, prefixes).distinct(), "occurrences")
+    return probed.select(*KEY, "n_words").distinct(), windows, occurrences
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Add ``n_words``, ``n_hit`` (words on which a window lies), the sorted ``item_ids`` found, and ``contaminated``.
+
+    ``benchmark`` has an ``item_id`` and a ``text``. Punctuation and the case of A to Z are ignored. Null texts have no
+    words, and an item without words matches nothing. An item with a null id hits words but is not listed. Repeated
+    rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm` describes.
+    """
+    sizes, windows, occurrences = _search(docs, benchmark, overlap)
     hit_words = occurrences.select(*KEY, F.explode(F.sequence("first", "last"))).distinct()
     hits = hit_words.groupBy(KEY).agg(F.count("*").alias("n_hit"))
     item_ids = F.array_sort(F.collect_set("item_id")).alias("item_ids")
     items = occurrences.select(*KEY, "words").distinct().join(windows, "words").groupBy(KEY).agg(item_ids)
-    facts = probed.select(*KEY, "n_words").distinct().join(hits.join(items, KEY), KEY, "left")
+    facts = sizes.join(hits.join(items, KEY), KEY, "left")
     return release(
         with_facts(docs, facts),
         {
@@ -198,3 +211,10 @@ def find_contamination(
             "contaminated": F.col("n_hit").isNotNull(),
         },
     )
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The rows, unchanged, in which :func:`find_contamination` finds nothing. If few go, no text is shuffled."""
+    *_, occurrences = _search(docs, benchmark, overlap)
+    contaminated = materialize(occurrences.select(KEY).distinct(), "contaminated")
+    return release(enclose(docs).join(contaminated, KEY, "left_anti"), {})

@@ -70,7 +70,7 @@ class BucketSearch:
         # The draw belongs to the node, so buckets with much the same members pick much the same pivots.
         pivot = (F.col("component") != F.col("largest")) & (draw("node") * F.col("outsiders") < self._pivots)
         rows = lookup(rows, buckets.where("outsiders > 0"), ["bucket"], "inner")
-        rows = rows.withColumns({"pivot": pivot, "crowded": F.col("outsiders") > self._pivots}).drop("outsiders")
+        rows = rows.withColumns({"pivot": pivot, "crowded": F.col("outsiders") > self._pivots})
         self.members = materialize(rows, "open-buckets")
         self.done = self.members.isEmpty()
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from katauti.llm.arrays import changes, mix, offsets_of, ranges
-from katauti.llm.documents import KEY, LAST_ID, keyed, materialize, release, with_facts
+from katauti.llm.documents import KEY, LAST_ID, enclose, keyed, materialize, release, with_facts
 from katauti.llm.hyperminhash import BUCKETS, REGISTER_BYTES, estimate_jaccard, sketch
-from katauti.llm.linking import BucketSearch, draw
+from katauti.llm.linking import BucketSearch
 from katauti.llm.texts import Texts, Words, shingles, text_udf
 from katauti.operators.joins import having_key, lookup
 
@@ -130,16 +130,18 @@ def _link_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:
 def _with_parts(rows: DataFrame, key: str) -> DataFrame:
     """Add the number of ``parts`` that keeps each key's nodes to the weight, and the node's ``part``."""
     parts = rows.groupBy(key).agg(F.ceil(F.sum(F.col("n_shingles") + BUCKETS) / BLOCK_WEIGHT).alias("parts"))
-    return lookup(rows, parts, [key]).withColumn("part", F.floor(draw("node") * F.col("parts")))
+    return lookup(rows, parts, [key]).withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
 
 
 def _seats(members: DataFrame) -> DataFrame:
     """Seat each node in the cells, named by ``block`` and ``part``, where it meets the pivots of its buckets.
 
     Near copies share many buckets. Their pivots are put in one block, so that each text travels once or twice rather
-    than once per bucket. A block's visitors are split into parts, and its pivots attend every part.
+    than once per bucket; but the few pivots of huge buckets are kept apart from the many of small ones. A block's
+    visitors are split into parts, and its pivots attend every part.
     """
-    pivots = members.where("pivot").groupBy("node", "n_shingles").agg(F.max("largest").alias("hub"))
+    hub = F.xxhash64(F.max("largest"), F.floor(F.log(float(PIVOT_GROWTH), F.max("outsiders")))).alias("hub")
+    pivots = members.where("pivot").groupBy("node", "n_shingles").agg(hub)
     blocks = _with_parts(pivots, "hub").select("node", F.xxhash64("hub", "part").alias("own_block"))
     members = lookup(members, materialize(blocks, "blocks"), ["node"])
     hosts = members.where("pivot").select("bucket", F.col("own_block").alias("block")).distinct()
@@ -157,14 +159,8 @@ def _bands(similarity: Similarity) -> Column:
     return F.array(*(F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in bands))
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add ``n_shingles``, ``component_id``, the least ``doc_id`` that links lead to, and ``kept`` for that document.
-
-    Words are runs without ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is one
-    shingle; a null or blank one has none and is linked with nothing. Of different texts in a component under its least
-    id, one is kept. Repeated rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm`
-    describes.
-    """
+def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document that has words, with its ``n_shingles`` and, as ``keeper``, the least key of its component."""
     summarise = text_udf(partial(_summarise, width=similarity.shingle_words), SUMMARY)
     texts = keyed(docs)
     sketches = texts.select(*KEY, summarise("text").alias("set")).select(*KEY, "set.*")
@@ -187,12 +183,29 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keepers = sets.groupBy("component").agg(F.min(F.struct(*KEY)).alias("keeper"))
     keepers = lookup(sets.select("digest", "component"), keepers, ["component"])
     facts = lookup(sketches.select(*KEY, "n_shingles", "digest").distinct(), keepers, ["digest"])
+    return materialize(facts.select(*KEY, "n_shingles", "keeper"), "keepers")
+
+
+def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Add ``n_shingles``, ``component_id``, the least ``doc_id`` that links lead to, and ``kept`` for that document.
+
+    Words are runs without ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is one
+    shingle; a null or blank one has none and is linked with nothing. Of different texts in a component under its least
+    id, one is kept. Repeated rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm`
+    describes.
+    """
     keeper = F.coalesce("keeper", F.struct(*KEY))
     return release(
-        with_facts(docs, materialize(facts.select(*KEY, "n_shingles", "keeper"), "keepers")),
+        with_facts(docs, _keepers(docs, similarity)),
         {
             "n_shingles": F.coalesce("n_shingles", F.lit(0)),
             "component_id": F.when(keeper["id"] < LAST_ID, keeper["id"]).otherwise(F.col("document.doc_id")),
             "kept": keeper == F.struct(*KEY),
         },
     )
+
+
+def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row, unchanged, of each document that :func:`find_near_duplicates` keeps."""
+    copies = _keepers(docs, similarity).where(F.col("keeper") != F.struct(*KEY))
+    return release(enclose(docs).dropDuplicates(KEY).join(copies, KEY, "left_anti"), {})

@@ -5,7 +5,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from katauti.llm.decontamination import find_contamination
+from katauti.llm.decontamination import Overlap, find_contamination
 from katauti.llm.exact_repeats import remove_exact_repeats
 from katauti.llm.fuzzy_lines import remove_fuzzy_lines
 from katauti.llm.fuzzy_passages import remove_fuzzy_passages
@@ -119,7 +119,8 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many of its words lie in 10-word windows of the benchmark, and a digest of those items."""
-    found = find_contamination(read_table(spark, sf_dir), read_table(spark, sf_dir, "benchmark"), window_words=10)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = find_contamination(read_table(spark, sf_dir), benchmark, Overlap(window_words=10))
     listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from katauti.llm.decontamination import find_contamination
+from katauti.llm.decontamination import Overlap, find_contamination
 from tests.llm.corpus import Prose, fold, frame, in_order, odd_rows
 
 
@@ -46,7 +46,7 @@ def test_hits_match_brute_force(spark, window, shingle, containment):
     texts += ["a nameless item, here", "É é ONE two three"]
     rows = [*enumerate(texts), *odd_rows(prose)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    result = in_order(find_contamination(frame(spark, rows), benchmark, window, shingle, containment))
+    result = in_order(find_contamination(frame(spark, rows), benchmark, Overlap(window, shingle, containment)))
     expected = list(hits_by_brute_force([text for _, text in rows], items, window, shingle, containment))
     assert [(row.n_words, row.n_hit, row.item_ids) for row in result] == expected
     assert [row.contaminated for row in result] == [hit > 0 for _, hit, _ in expected]
