@@ -29,6 +29,7 @@ from katauti.llm.texts import GOLDEN_RATIO, LOW_BYTES, Texts, chunks, excerpts
 from katauti.operators.joins import lookup
 
 SHARD_BYTES = 4 << 20
+WINDOWS_AT_ONCE = 1 << 16
 PIECES_AT_ONCE = 20_000
 WINDOWS_PER_PIECE = 1024
 
@@ -48,31 +49,39 @@ def _anchor_bytes(min_bytes: int) -> int:
     return max(min_bytes * 16 // 25, 1)
 
 
-def _anchors(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """Each run of ``windows`` consecutive windows from ``start`` that have one anchor."""
-    texts, width = Texts(docs["text"]), _anchor_bytes(min_bytes)
-    eights = texts.eights().copy()
+def _least_hashes(eights: np.ndarray, min_bytes: int) -> np.ndarray:
+    """The anchor of every window in a stretch of text, given as the eight bytes from each position on."""
+    width = _anchor_bytes(min_bytes)
     hashes, scratch = np.zeros((2, max(len(eights) - width + 1, 0)), np.uint64)
     for skipped in range(0, width, 8):
         hashes ^= np.bitwise_and(eights[skipped:][: len(hashes)], LOW_BYTES[min(width - skipped, 8)], out=scratch)
         hashes *= GOLDEN_RATIO
         hashes ^= np.right_shift(hashes, 32, out=scratch)
     hashes |= 1
-    anchors = sliding(np.minimum, hashes, min_bytes - width + 1)
-
-    tails = np.minimum(np.diff(texts.offsets), min_bytes - 1)
-    crossing = ranges(texts.offsets[1:] - tails, tails)
-    anchors[crossing[crossing < len(anchors)]] = NO_WINDOW
-    starts, windows = runs(anchors)
-    owners = texts.owners(starts)
-    found = {
-        "seed": anchors[starts].view(np.int64),
-        "id": docs["id"].take(owners),
-        "variant": docs["variant"].take(owners),
-        "start": (starts - texts.offsets[owners]).astype(np.int32),
-        "windows": windows.astype(np.int32),
-    }
-    return pa.record_batch(found).filter(anchors[starts] != NO_WINDOW)
+    return sliding(np.minimum, hashes, min_bytes - width + 1)
+
+
+def _anchors(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Each run of ``windows`` consecutive windows from ``start`` that have one anchor."""
+    texts = Texts(docs["text"])
+    eights, tails = texts.eights(), np.minimum(np.diff(texts.offsets), min_bytes - 1)
+    crosses_end = np.zeros(len(eights), bool)
+    crosses_end[ranges(texts.offsets[1:] - tails, tails)] = True
+
+    def runs_from(first: int) -> pa.RecordBatch:
+        anchors = _least_hashes(eights[first : first + WINDOWS_AT_ONCE + min_bytes - 1].copy(), min_bytes)
+        anchors[crosses_end[first : first + len(anchors)]] = NO_WINDOW
+        starts, windows = runs(anchors)
+        owners = texts.owners(first + starts)
+        found = {
+            "seed": anchors[starts].view(np.int64),
+            **{name: docs[name].take(owners) for name in KEY},
+            "start": (first + starts - texts.offsets[owners]).astype(np.int32),
+            "windows": windows.astype(np.int32),
+        }
+        return pa.record_batch(found).filter(anchors[starts] != NO_WINDOW)
+
+    return pa.concat_batches([runs_from(first) for first in range(0, len(eights) + 1, WINDOWS_AT_ONCE)])
 
 
 def _route() -> Column:

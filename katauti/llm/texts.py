@@ -13,6 +13,7 @@ from katauti.llm.arrays import count_between, mix, offsets_of, ranges, runs
 
 # Texts are handled about this many bytes at a time, which keeps the working arrays small and in the CPU's cache.
 CHUNK_BYTES = 1 << 18
+MIN_BYTES_PER_TEXT = 512
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -104,8 +105,8 @@ def excerpts(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def _chunk_slices(column: pa.Array) -> list[slice]:
-    before = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
-    starts, _ = runs(before // CHUNK_BYTES)
+    sizes = np.maximum(pc.binary_length(column).fill_null(0).to_numpy(), MIN_BYTES_PER_TEXT)
+    starts, _ = runs(offsets_of(sizes)[:-1] // CHUNK_BYTES)
     return [slice(start, end) for start, end in pairwise([0, *starts[1:].tolist(), len(column)])]
 
 

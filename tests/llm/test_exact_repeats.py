@@ -62,6 +62,7 @@ def test_removal_matches_brute_force(spark):
     texts = [" ".join([prose.text(9), *prose.sample(passages, 2), prose.text(5)]) for _ in range(40)]
     texts += [prose.edited(texts[0], 2), texts[1], "ab " * 900, "ab " * 40, "a" * 2500, "a" * 50, "a" * 49]
     rows = list(zip(prose.sample(range(100), len(texts)), texts)) + odd_rows(prose)
+    rows += [(9999, prose.edited(max((text or "" for _, text in rows), key=len), 30))]
     result = assert_exact(spark, rows, 50)
     assert [row.text for row in result if row.n_bytes == 0] == [None, "", None]
 
