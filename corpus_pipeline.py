@@ -6,22 +6,23 @@ first stage, and repeated rows become one in the second; from the fourth on, a r
 mix asks for. Further columns pass through every stage, whatever their names, and an empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from katauti.llm import queries
-from katauti.llm.decontamination import find_contamination
+from katauti.llm.decontamination import Overlap, remove_contaminated
 from katauti.llm.documents import materialize
-from katauti.llm.near_duplicates import Similarity, find_near_duplicates
+from katauti.llm.near_duplicates import Similarity, remove_near_duplicates
 from katauti.llm.quality_rules import apply_quality_rules
-from katauti.llm.sharding import assign_shards
+from katauti.llm.sharding import assign_shards, write_shards
+from katauti.session import build_session
 
 
-def _set_aside(spark: SparkSession, docs: DataFrame, *needed: str) -> DataFrame:
+def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, with all but the text inside ``rest``, where no result replaces them."""
-    queries.use_small_batches(spark)
     return docs.select("doc_id", "text", *needed, F.struct("*").dropFields("text").alias("rest"))
 
 
@@ -31,7 +32,8 @@ def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that break a quality rule, and the documents that the rules reject."""
-    kept = _restore(apply_quality_rules(_set_aside(spark, docs)).where("kept"), docs)
+    queries.use_small_batches(spark)
+    kept = _restore(apply_quality_rules(_set_aside(docs)).where("kept"), docs)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -39,19 +41,18 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the least id."""
-    kept = find_near_duplicates(_set_aside(spark, docs), Similarity(shingle_words=5, threshold=0.8)).where("kept")
-    return _restore(kept.dropDuplicates(["doc_id", "text"]), docs)
+    queries.use_small_batches(spark)
+    return remove_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold ten consecutive words of a benchmark item."""
-    found = find_contamination(_set_aside(spark, docs), queries.read_table(spark, sf_dir, "benchmark"))
-    return _restore(found.where(~F.col("contaminated")), docs)
+    return remove_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"), Overlap(window_words=10))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows as the mix takes copies of it: none, one or two."""
-    mixed = queries.training_mix(_set_aside(spark, docs, "source")).documents
+    mixed = queries.training_mix(_set_aside(docs, "source")).documents
     return _restore(mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))), docs)
 
 
@@ -75,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = materialize(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shards of training text.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
