@@ -87,6 +87,11 @@ def test_a_step_fails_before_writing_if_what_it_needs_is_not_there(spark, worked
     assert not Path(output).exists()
 
 
+def test_a_single_audit_refuses_several_books(spark, worked, output):
+    with pytest.raises(AuditError, match="one taxpayer"):
+        audit.Audit(spark, AuditInputs.in_folder(worked), output, AuditOptions(scope=schemas.BOOK))
+
+
 def test_an_empty_list_is_not_written_but_does_clear_an_earlier_one(spark, output):
     folder = OutputFolder(spark, output)
     folder.write_unless_empty("list", spark.range(0))
