@@ -7,10 +7,10 @@ texts are similar by edit distance. Each connected group keeps its first occurre
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from decimal import Decimal
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from katauti.llm.documents import KEY, keyed, materialize, release, with_facts
@@ -18,11 +18,10 @@ from katauti.llm.linking import BucketSearch
 from katauti.operators.joins import having_key, lookup, stack
 
 BITS = 64
+LETTER = r"[\p{L}\p{M}]"
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{M}\p{N}]+"
 
-PLACE = [*KEY, "line_no"]
-
 # The votes for several bits are summed side by side in one number. Lanes of 16 bits hold those of a line of this size.
 SHORT_LINE_BYTES = 8192
 
@@ -31,42 +30,32 @@ KEYS_PER_LINE = 8
 
 FIRST_PIVOTS, PIVOT_GROWTH = 8, 64
 
-# Edit distance costs in proportion to its limit, and most candidates are close, so low limits are tried first.
-QUICK_EDIT_LIMITS = (12, 96)
-
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Every line, with the 64-bit hash that stands for its text as ``node``."""
-    lines = texts.select(*KEY, "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("node", F.xxhash64("line"))
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that has a letter, the 64-bit hash that stands for it as ``node``, and its ``first`` place."""
+    lines = keyed(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    by_text = lines.where(F.col("line").rlike(LETTER)).groupBy(F.xxhash64("line").alias("node"), "line")
+    return by_text.agg(F.min(F.struct(*KEY, "line_no")).alias("first"))
 
 
-def _with_votes_counted(lines: DataFrame, lane_bits: int) -> DataFrame:
-    """The SimHash of each line with a letter. Its distinct words vote on every bit, each weighted by its length."""
+def _counted_in_lanes(lines: DataFrame, lane_bits: int) -> DataFrame:
     lanes = sum(1 << shift for shift in range(0, BITS, lane_bits))
-    words = lines.select(*PLACE, "row", "node", F.explode(F.array_distinct(F.split(F.lower("line"), NOT_LETTERS))))
-    words = words.withColumns({"hash": F.xxhash64("col"), "weight": F.octet_length("col").cast("long")})
+    words = lines.select("node", F.explode(F.array_distinct(F.split(F.lower("line"), NOT_LETTERS))).alias("word"))
+    words = words.selectExpr("node", "xxhash64(word) AS hash", "bigint(octet_length(word)) AS weight")
     sums = [F.expr(f"sum((shiftright(hash, {bit}) & {lanes}L) * weight) AS votes_{bit}") for bit in range(lane_bits)]
-    counted = words.groupBy(*PLACE, "row", "node").agg(F.sum("weight").alias("total"), *sums).where("total > 0")
+    counted = words.groupBy("node").agg(F.sum("weight").alias("total"), *sums)
 
     # With this bias a lane carries into its second-highest bit exactly if more than half of the weight voted for it.
     carry = lane_bits - 2
     bias = F.expr(f"({(1 << carry) - 1}L - shiftright(total, 1)) * {lanes}L")
     majorities = (f"shiftleft(shiftright(votes_{bit} + bias, {carry}) & {lanes}L, {bit})" for bit in range(lane_bits))
-    return counted.withColumn("bias", bias).select(*PLACE, "node", F.expr(" | ".join(majorities)).alias("simhash"))
-
+    return counted.withColumn("bias", bias).select("node", F.expr(" | ".join(majorities)).alias("simhash"))
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Keyed texts with a ``row`` number, which keeps repeated rows apart and is the same when a task is run again."""
-    return keyed(docs).sortWithinPartitions(KEY).withColumn("row", F.monotonically_increasing_id())
 
-
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """The place, ``node`` and ``simhash`` of every line that has a letter."""
+def simhashes(lines: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``simhash`` of its ``line``, whose distinct words vote on every bit by their length."""
     is_short = F.octet_length("line") <= SHORT_LINE_BYTES
-    short = _lines(_numbered(docs)).where(is_short)
-    long = _lines(_numbered(docs.where(F.octet_length("text") > SHORT_LINE_BYTES))).where(~is_short)
-    return _with_votes_counted(short, lane_bits=16).unionByName(_with_votes_counted(long, lane_bits=32))
+    return _counted_in_lanes(lines.where(is_short), 16).unionByName(_counted_in_lanes(lines.where(~is_short), 32))
 
 
 def _key_masks(max_bits: int, lines: int) -> Iterator[int]:
@@ -92,28 +81,57 @@ def _close_pairs(members: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
-def _similar(one: str, other: str, min_similarity: float) -> Column:
-    longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * F.lit(1 - min_similarity).cast("decimal(9,6)")).cast("int")
-    limits = [*(F.least(allowed, F.lit(limit)) for limit in QUICK_EDIT_LIMITS), allowed]
-    return reduce(Column.__or__, (F.call_function("levenshtein", F.col(one), F.col(other), n) >= 0 for n in limits))
+def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs whose normalised texts, as arrays of ``words`` and ``other_words``, are close by edit distance.
+
+    Edit distance takes quadratic time, so it is left to the last. Replacing word for word is one way of editing, and
+    often shows that few edits suffice. Otherwise the common first and last words, which cost nothing, are cut off.
+    """
+
+    def in_common(one: str, other: str) -> str:
+        return f"int(array_position(array_append(zip_with({one}, {other}, (a, b) -> a <=> b), false), false)) - 1"
+
+    def middle(words: str) -> str:
+        return f"array_join(slice({words}, head + 1, size({words}) - head - tail), ' ')"
+
+    replaced = "zip_with(words, other_words, (a, b) -> if(a <=> b, 0, greatest(length(a), length(b)) + 1))"
+    longer = "greatest(length(array_join(words, ' ')), length(array_join(other_words, ' ')))"
+    shorter = "least(size(words), size(other_words))"
+    # An expression inside inline() is worked out once, however often its column is used.
+    return (
+        pairs.selectExpr(
+            "*",
+            f"""inline(array(struct(
+                int(floor({longer} * {1 - Decimal(str(min_similarity))})) AS allowed,
+                least({in_common("words", "other_words")}, {shorter} - 1) AS head,
+                {in_common("reverse(words)", "reverse(other_words)")} AS common_end
+            )))""",
+        )
+        .withColumn("tail", F.expr(f"least(common_end, {shorter} - 1 - head)"))
+        .where(
+            f"aggregate({replaced}, 0, (sum, edits) -> sum + edits) <= allowed"
+            f" OR levenshtein({middle('words')}, {middle('other_words')}, allowed) >= 0"
+        )
+    )
 
 
-def _link_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, min_similarity: float) -> BucketSearch:
-    masks = _key_masks(max_bits, distinct.count())
+def _link_lines(lines: DataFrame, max_bits: int, min_similarity: float) -> BucketSearch:
+    fingerprints = materialize(simhashes(lines), "fingerprints")
+    masks = _key_masks(max_bits, fingerprints.count())
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    members = distinct.select(F.explode(keys).alias("bucket"), "node", "simhash")
-    search, texts = BucketSearch(members, FIRST_PIVOTS, PIVOT_GROWTH), None
+    members = fingerprints.select(F.explode(keys).alias("bucket"), "node", "simhash")
+    # Most shared keys are two unrelated lines that agree there by chance, which the aggregate alone can tell.
+    far_apart = f"count(*) = 2 AND bit_count(bit_xor(simhash)) > {max_bits}"
+    search, texts = BucketSearch(members, FIRST_PIVOTS, PIVOT_GROWTH, hopeless=far_apart), None
     while not search.done:
         pairs = materialize(_close_pairs(search.members, max_bits), "close-lines")
         if texts is None:
             later = search.members.where("crowded").select("node")
             wanted = stack(pairs.select(F.explode(F.array("node", "other_node")).alias("node")), later)
-            lines = having_key(_lines(_numbered(docs)), wanted, ["node"]).select("node", "line").distinct()
-            normalised = F.trim(F.regexp_replace(F.lower("line"), NOT_LETTERS_OR_DIGITS, " "))
-            texts = materialize(lines.withColumn("line", normalised), "candidate-lines")
-        pairs = lookup(lookup(pairs, texts, ["node"]), texts.toDF("other_node", "other_line"), ["other_node"])
-        search.merge(pairs.where(_similar("line", "other_line", min_similarity)).select("left", "right"))
+            words = F.array_remove(F.split(F.lower("line"), NOT_LETTERS_OR_DIGITS), "").alias("words")
+            texts = materialize(having_key(lines, wanted, ["node"]).select("node", words), "candidate-lines")
+        pairs = lookup(lookup(pairs, texts, ["node"]), texts.toDF("other_node", "other_words"), ["other_node"])
+        search.merge(_similar_pairs(pairs, min_similarity).select("left", "right"))
     return search
 
 
@@ -125,16 +143,15 @@ def remove_fuzzy_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float
     ``n_lines``, ``n_removed`` and the ``removed_lines``, numbered from 0. A null text has no lines and stays null.
     Repeated rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm` describes.
     """
-    occurrences = materialize(line_fingerprints(docs), "lines")
-    distinct = occurrences.groupBy("node", "simhash").agg(F.min(F.struct(*PLACE)).alias("first"))
-    distinct = materialize(distinct, "distinct-lines")
-    search = _link_lines(docs, distinct, max_bits, min_similarity)
-
-    kept = search.with_components(distinct).groupBy("component").agg(F.min("first").alias("first"))
-    verdicts = stack(occurrences.select(*PLACE), kept.select("first.*").withColumnRenamed("line_no", "kept_no"))
-    removed = F.array_sort(F.array_except(F.collect_set("line_no"), F.collect_list("kept_no")))
-    rows = with_facts(docs, materialize(verdicts.groupBy(KEY).agg(removed.alias("removed")), "removed-lines"))
-    rows = rows.withColumns({"removed": F.coalesce("removed", F.array()), "lines": F.split("document.text", "\n")})
+    lines = materialize(_distinct_lines(docs), "distinct-lines")
+    grouped = _link_lines(lines, max_bits, min_similarity).with_components(lines.select("node", "first"))
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    kept = materialize(firsts.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")), "kept-lines")
+
+    others = F.expr("array_except(sequence(0, size(lines) - 1), coalesce(kept, array()))")
+    removed = F.filter(others, lambda line_no: F.col("lines")[line_no].rlike(LETTER))
+    rows = with_facts(docs, kept).withColumn("lines", F.split("document.text", "\n"))
+    rows = rows.withColumn("removed", F.coalesce(removed, F.array()))
     staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])")
     return release(
         rows,

@@ -8,18 +8,13 @@ members that really differ are compared further, with more pivots each sweep. No
 Everything here is aggregates and joins of DataFrames, so a crowded bucket is spread over tasks like any other rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from katauti.llm.documents import materialize
 from katauti.operators.joins import lookup
 
 
-def draw(node: str | Column) -> Column:
-    """A fixed pseudo-random number from 0 up to 1."""
-    return F.shiftrightunsigned(F.xxhash64(node), 11) / float(2**53)
-
-
 def _follow(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace each value of ``column`` by what ``mapping``, a table of two columns, has for it, if anything."""
     followed = lookup(rows, mapping.toDF(column, "followed"), [column])
@@ -56,20 +51,23 @@ class BucketSearch:
     """The state of the search among ``members``: distinct rows of a ``bucket`` and a ``node``, with any other columns.
 
     Until :attr:`done`, the caller compares each pivot in :attr:`members` with the rest of its bucket and reports the
-    links to :meth:`merge`. Those rows also have the node's ``component``, the bucket's ``largest`` component, and
-    whether the bucket is ``crowded``, which means that it may need another sweep.
+    links to :meth:`merge`. Those rows also have the node's ``component``, the bucket's ``largest`` component and its
+    number of ``outsiders``, and whether it is ``crowded``, which means that it may need another sweep. ``hopeless`` is
+    an aggregate over a bucket's members that is true only if no two of them can be linked.
     """
 
-    def __init__(self, members: DataFrame, pivots: int, growth: int):
+    def __init__(self, members: DataFrame, pivots: int, growth: int, hopeless: str = "false"):
         self._columns, self._pivots, self._growth = members.columns, pivots, growth
         self._merges: list[DataFrame] = []
-        buckets = members.groupBy("bucket").agg(F.max("node").alias("largest"), (F.count("*") - 1).alias("outsiders"))
-        self._open(members.withColumn("component", F.col("node")), buckets)
+        outsiders = F.expr(f"IF({hopeless}, 0, count(*) - 1) AS outsiders")
+        buckets = members.groupBy("bucket").agg(F.max("node").alias("largest"), outsiders).where("outsiders > 0")
+        shared = members.join(materialize(buckets, "shared-buckets"), "bucket")
+        self._open(shared.withColumn("component", F.col("node")))
 
-    def _open(self, rows: DataFrame, buckets: DataFrame) -> None:
+    def _open(self, rows: DataFrame) -> None:
         # The draw belongs to the node, so buckets with much the same members pick much the same pivots.
-        pivot = (F.col("component") != F.col("largest")) & (draw("node") * F.col("outsiders") < self._pivots)
-        rows = lookup(rows, buckets.where("outsiders > 0"), ["bucket"], "inner")
+        draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(2**53)
+        pivot = (F.col("component") != F.col("largest")) & (draw * F.col("outsiders") < self._pivots)
         rows = rows.withColumns({"pivot": pivot, "crowded": F.col("outsiders") > self._pivots})
         self.members = materialize(rows, "open-buckets")
         self.done = self.members.isEmpty()
@@ -89,7 +87,7 @@ class BucketSearch:
             .agg(F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders"))
         )
         self._pivots *= self._growth
-        self._open(rows, buckets)
+        self._open(lookup(rows, buckets.where("outsiders > 0"), ["bucket"], "inner"))
 
     def with_components(self, rows: DataFrame) -> DataFrame:
         """Add to rows with a ``node`` the ``component`` that it has been found to belong to."""

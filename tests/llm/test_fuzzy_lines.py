@@ -6,7 +6,7 @@ import regex
 import xxhash
 
 from katauti.llm import fuzzy_lines
-from katauti.llm.fuzzy_lines import line_fingerprints, remove_fuzzy_lines
+from katauti.llm.fuzzy_lines import remove_fuzzy_lines, simhashes
 from tests.llm.corpus import Prose, frame, in_order, least_of_group, odd_rows, order_of
 
 SPARK_HASH_SEED = 42
@@ -53,8 +53,8 @@ def assert_exact(spark, rows):
 def test_fingerprints_of_short_and_very_long_lines(spark):
     prose = Prose(1)
     lines = [prose.text(count) for count in (1, 2, 30, 1100, 1300, 30_000)] + ["w" * 8192, "w" * 8193]
-    found = line_fingerprints(frame(spark, [(1, "\n".join(lines))])).collect()
-    assert {row.line_no: row.simhash % 2**64 for row in found} == dict(enumerate(map(simhash, lines)))
+    found = simhashes(spark.createDataFrame(list(enumerate(lines)), "node long, line string")).collect()
+    assert {row.node: row.simhash % 2**64 for row in found} == dict(enumerate(map(simhash, lines)))
 
 
 @pytest.mark.parametrize("lines", [10, 10**6, 10**11])
@@ -64,6 +64,20 @@ def test_fingerprints_within_three_bits_share_a_key(lines):
         assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
 
 
+def test_the_shortcuts_agree_with_plain_edit_distance(spark):
+    prose, pairs = Prose(4), []
+    for _ in range(600):
+        words = prose.choices(["a", "bb", "ccc", "dddd", "eeeee"], k=prose.randint(1, 14))
+        other = list(words)
+        for _ in range(prose.randint(0, 3)):
+            place = prose.randrange(len(other) + 1)
+            other[place : place + prose.randint(0, 1)] = prose.choices(["a", "bb", "dddx"], k=prose.randint(0, 2))
+        pairs.append((len(pairs), words, other or ["a"]))
+    rows = spark.createDataFrame(pairs, "pair int, words array<string>, other_words array<string>")
+    expected = [pair for pair, words, other in pairs if similar(" ".join(words), " ".join(other))]
+    assert sorted(row.pair for row in fuzzy_lines._similar_pairs(rows, 0.8).collect()) == expected
+
+
 def test_removal_matches_brute_force(spark):
     prose = Prose(2)
     stock = [prose.text(prose.randint(3, 90)) for _ in range(12)]
