@@ -48,7 +48,10 @@ STEM_LETTERS = 4
 LONGEST_TERM = 40
 NEAR_WORDS = 5
 
-# A term's strength is the lower Wilson bound, at this many standard errors, of the toxic share of its documents.
+# Abuse comes in bursts, so further uses of a term in a text are evidence too; but no one text may decide a term.
+USES_PER_TEXT = 4
+
+# A term's strength is the lower Wilson bound, at this many standard errors, of the toxic share of its uses.
 STANDARD_ERRORS = 2.0
 STRENGTH_TIERS = (0.3, 0.55, 0.8)
 
@@ -88,11 +91,12 @@ class _Vocabulary:
 
 
 def _count_terms(sample: pa.RecordBatch) -> pa.RecordBatch:
-    """How many of these documents, per fold and label, hold each word and stem."""
+    """How often these documents, per fold and label, use each word and stem."""
     vocabulary = _Vocabulary(sample["text"])
     terms = pc.dictionary_encode(pa.concat_arrays([vocabulary.words, vocabulary.stems]))
     codes = terms.indices.to_numpy().reshape(2, -1)[:, vocabulary.codes].astype(np.int64)
-    codes, owners = np.divmod(pc.unique((codes * len(sample) + vocabulary.owners).ravel()).to_numpy(), len(sample))
+    pairs, uses = np.unique(codes * len(sample) + vocabulary.owners, return_counts=True)
+    codes, owners = np.divmod(np.repeat(pairs, np.minimum(uses, USES_PER_TEXT)), len(sample))
     cells = (sample["fold"].to_numpy() * 2 + sample["label"].to_numpy())[owners]
     counts = np.bincount(cells * len(terms.dictionary) + codes, minlength=2 * FOLDS * len(terms.dictionary))
     names = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
@@ -100,7 +104,7 @@ def _count_terms(sample: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _strength(without: int, toxic_share: float) -> Column:
-    """How far the toxic share of a term's documents surely exceeds that of all, from 0 to 1."""
+    """What the toxic share of a term's uses is sure to reach, or 0 if that is near the share of all texts."""
     folds = [fold for fold in range(FOLDS) if fold != without]
     toxic, clean = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in ("toxic", "clean"))
     total, variance = toxic + clean, STANDARD_ERRORS**2
