@@ -36,8 +36,11 @@ ASSESSED_COLUMNS = ("amount", "vendor", "pan", "section", "vendor_total", "appli
 
 
 def attach_section(lines: DataFrame, sections: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the ``mapped_section`` of each line's ledger, ``NA`` if it has none."""
-    keys = [*scope, "ledger_key"]
+    """Add the ``mapped_section`` of each line's ledger, ``NA`` if it has none.
+
+    ``sections`` is a lookup by ledger key, or a section map, which has every spelling and so spares each line its key.
+    """
+    keys = [*scope, "ledger" if "ledger" in sections.columns else "ledger_key"]
     mapped = sections.select(*keys, F.col("section").alias("mapped_section"))
     keyed = lines.withColumn("ledger_key", ledger_key("ledger"))
     return lookup(keyed, mapped, keys).fillna({"mapped_section": NO_SECTION})

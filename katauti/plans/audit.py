@@ -139,7 +139,8 @@ class Audit:
             case "sections":
                 return map_sections(spark, self.inputs, output, self.classifier, self._profiles().ledgers)
             case "withholding":
-                return steps.run_withholding(spark, self._stored_inputs(), output, options, self._profiles())
+                mapped = self.folder.read(results.SECTION_MAP)
+                return steps.run_withholding(spark, self._stored_inputs(), output, options, self._profiles(), mapped)
             case "books":
                 return steps.run_books_reconciliation(spark, self._stored_inputs(), output, options, self._profiles())
             case _:

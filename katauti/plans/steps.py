@@ -59,8 +59,12 @@ def run_withholding(
     output: str,
     options: AuditOptions = DEFAULT_OPTIONS,
     profiles: Profiles | None = None,
+    section_map: DataFrame | None = None,
 ) -> JobResult:
-    """Write the tax due on every expense line, and those of the lists of doubtful cases that have rows."""
+    """Write the tax due on every expense line, and those of the lists of doubtful cases that have rows.
+
+    A ``section_map`` of this daybook takes the place of the cache.
+    """
     folder, scope = OutputFolder(spark, output), options.scope
     daybook, master, cache, rates, overrides = inputs.read(spark, schemas.DAYBOOK, *schemas.RULE_TABLES, scope=scope)
 
@@ -71,6 +75,7 @@ def run_withholding(
     vouchers, rules = concurrently(
         spark, profile_vouchers, lambda: Rulebook.from_tables(master, cache, rates, overrides, scope)
     )
+    rules = rules if section_map is None else replace(rules, sections=section_map)
 
     def write_expenses() -> dict[str, DataFrame]:
         lines = report_lines(daybook, rules, options, vouchers)
