@@ -48,11 +48,12 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Store ``df`` in the checkpoint folder and free the shuffle files that made it, which nothing reads again."""
+    """Store ``df`` in the checkpoint folder and, unless the session says otherwise, free the shuffles that made it."""
     settings = df.sparkSession.conf
-    before = settings.get(FREE_SHUFFLES)
+    if settings.get(FREE_SHUFFLES, None) is not None:
+        return stage(df, label)
     settings.set(FREE_SHUFFLES, "true")
     try:
         return stage(df, label)
     finally:
-        settings.set(FREE_SHUFFLES, before)
+        settings.unset(FREE_SHUFFLES)
