@@ -3,7 +3,7 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. Each result is
 written as Parquet and read again, so a stage never recomputes an earlier one. Documents without text leave in the
 first stage, and repeated rows become one in the second; from the fourth on, a repeated row is a repetition that the
-mix asks for. Further columns pass through every stage, whatever their names, and an empty table stays empty.
+mix asks for. Further columns pass through, but for a ``shard`` or ``slot``, and an empty table stays empty.
 """
 
 import argparse
