@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from katauti.llm.arrays import changes, runs, sliding, split_runs
-from katauti.llm.chaining import Match, align, chain
+from katauti.llm.arrays import changes, ranges, runs, sliding, split_runs
+from katauti.llm.chaining import Alignment, Match, align, chain
 from katauti.llm.documents import KEY, keyed, materialize, release, text_bytes, with_facts
 from katauti.llm.seeds import shared_seeds
 from katauti.llm.spans import cut_spans
@@ -27,6 +27,9 @@ from katauti.llm.texts import Texts, Words, shingles, text_udf
 SEED_SHAPES = ((5, 8), (24, 24))
 BYTES_PER_SEED = 20
 
+# A seed that recurs within this many words is taken to be part of a phrase repeated in a row.
+LONGEST_PERIOD = 24
+
 # A repeat may reach this far beyond its outermost seeds.
 SLACK_WORDS = SEED_SHAPES[0][1]
 
@@ -48,28 +51,44 @@ CHAIN = pa.schema(
 PASSAGE = pa.struct({name: pa.int64() for name in ("source_id", "start", "end", "n_words", "n_edits")})
 
 
+def _winnow(seeds: np.ndarray, owners: np.ndarray, span: int) -> np.ndarray:
+    """The seeds that are the least of ``span`` consecutive ones of a text, and each text's first and last."""
+    ends = changes(owners)
+    picked = ends | np.roll(ends, -1)
+    if len(seeds) >= span:
+        least = sliding(np.minimum, seeds, span)
+        least = np.pad(least * (owners[: len(least)] == owners[span - 1 :]), span - 1)
+        # One word over and over makes every seed a least one, so such runs are thinned as well.
+        _, spaced, _ = split_runs(*runs(seeds, owners), span)
+        picked[spaced] |= (sliding(np.maximum, least, span) == seeds)[spaced]
+    return np.flatnonzero(picked)
+
+
+def _numbered(seeds: np.ndarray, firsts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Tell apart the seeds of a phrase that is repeated in a row, so that its nth repeat meets another text's nth."""
+    order = np.argsort(seeds, kind="stable")
+    far = np.cumsum(np.diff(firsts[order], prepend=0) > LONGEST_PERIOD)
+    numbered = seeds.view(np.int64).copy()
+    numbered[order] += ranges(0, runs(seeds[order], owners[order], far)[1])
+    return numbered
+
+
 def _seeds(docs: pa.RecordBatch) -> pa.RecordBatch:
     texts = Texts(docs["text"], fold=True)
     words = Words(texts)
     hashes, found = words.hashes(), []
     for length, span in SEED_SHAPES:
         firsts, seeds = shingles(hashes, words.owners, length)
+        picked = _winnow(seeds, words.owners[firsts], span)
+        firsts = firsts[picked]
         owners = words.owners[firsts]
-        least = sliding(np.minimum, seeds, span)
-        least = np.pad(least * (owners[: len(least)] == owners[span - 1 :]), span - 1)
-        picked = np.zeros(0, np.int64)
-        if len(seeds) >= span:
-            # One word over and over makes every seed a least one, so such runs are thinned as well.
-            _, spaced, _ = split_runs(*runs(seeds), span)
-            picked = spaced[(sliding(np.maximum, least, span) == seeds)[spaced]]
-        firsts, owners = firsts[picked], owners[picked]
         places = {
             "word": firsts - words.offsets[owners],
             "length": np.full(len(firsts), length),
             "first_byte": words.starts[firsts] - texts.offsets[owners],
             "end_byte": words.ends[firsts + length - 1] - texts.offsets[owners],
         }
-        keys = {"seed": seeds[picked].view(np.int64), **{name: docs[name].take(owners) for name in KEY}}
+        keys = {"seed": _numbered(seeds[picked], firsts, owners), **{name: docs[name].take(owners) for name in KEY}}
         found.append(pa.record_batch({**keys, **{name: place.astype(np.int32) for name, place in places.items()}}))
     return pa.concat_batches(found)
 
@@ -104,6 +123,19 @@ def _chains(docs: pa.RecordBatch, min_span: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, CHAIN)
 
 
+def _with_further_repeats(words: list[bytes], passage: Alignment, min_words: int) -> Alignment:
+    """Extend a passage whose first or last ``min_words`` are one phrase over and over, as far as the phrase goes on."""
+    start, end, edits = passage
+    for period in range(1, min(LONGEST_PERIOD, min_words // 2) + 1):
+        if words[end - min_words : end - period] == words[end - min_words + period : end]:
+            while end < len(words) and words[end] == words[end - period]:
+                end += 1
+        if words[start : start + min_words - period] == words[start + period : start + min_words]:
+            while start and words[start - 1] == words[start - 1 + period]:
+                start -= 1
+    return Alignment(start, end, edits)
+
+
 def _passages(words: list[bytes], chains: list[dict], min_words: int, max_edit_share: float) -> Iterator[tuple]:
     """The source and alignment of each passage. Long chains go first, and those inside a passage are skipped."""
 
@@ -119,6 +151,7 @@ def _passages(words: list[bytes], chains: list[dict], min_words: int, max_edit_s
         matches = [Match(m["start"], m["source_start"] + len(lead), m["length"]) for m in found["matches"]]
         for alignment in align(words, lead + found["rest"].lower().split(), matches, max_edit_share):
             if alignment.end - alignment.start >= min_words and not taken[alignment.start : alignment.end].all():
+                alignment = _with_further_repeats(words, alignment, min_words)
                 taken[alignment.start : alignment.end] = True
                 yield found["source_id"], alignment
 

@@ -60,9 +60,15 @@ def test_passages_are_found_despite_edits_and_other_text_stays(spark):
 def test_a_passage_is_found_although_its_phrases_occur_earlier_elsewhere(spark):
     passage = Prose(2).words(60)
     rows = [(at, " ".join(passage[10 * at : 10 * at + 22])) for at in range(5)]
-    rows += [(at, " ".join(passage)) for at in (10, 11)] + [(at, "la " * 400) for at in (12, 13)]
+    rows += [(at, " ".join(passage)) for at in (10, 11)]
     result = in_order(remove_fuzzy_passages(frame(spark, rows)))
-    assert [row.n_removed_words for row in result[5:]] == [0, 60, 0, 400]
+    assert [row.n_removed_words for row in result[5:]] == [0, 60]
+
+
+def test_a_phrase_over_and_over_is_one_passage(spark):
+    texts = ["la " * 30, "la " * 80, "la " * 400, "ho hum " * 40, "ho hum " * 500 + "end"]
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(texts))))
+    assert [[found.n_words for found in row.passages] for row in result] == [[], [], [400], [], [1000]]
 
 
 def test_a_passage_in_most_documents_and_odd_rows(spark):
