@@ -51,9 +51,9 @@ class BucketSearch:
     """The state of the search among ``members``: distinct rows of a ``bucket`` and a ``node``, with any other columns.
 
     Until :attr:`done`, the caller compares each pivot in :attr:`members` with the rest of its bucket and reports the
-    links to :meth:`merge`. Those rows also have the node's ``component``, the bucket's ``largest`` component and its
-    number of ``outsiders``, and whether it is ``crowded``, which means that it may need another sweep. ``hopeless`` is
-    an aggregate over a bucket's members that is true only if no two of them can be linked.
+    links to :meth:`merge`. Those rows also have the node's ``component``; whether the bucket is ``crowded``, so that it
+    may need another sweep; and its greatest node as ``hub``, which buckets with much the same members tend to share.
+    ``hopeless`` is an aggregate over a bucket's members that is true only if no two of them can be linked.
     """
 
     def __init__(self, members: DataFrame, pivots: int, growth: int, hopeless: str = "false"):
@@ -62,13 +62,13 @@ class BucketSearch:
         outsiders = F.expr(f"IF({hopeless}, 0, count(*) - 1) AS outsiders")
         buckets = members.groupBy("bucket").agg(F.max("node").alias("largest"), outsiders).where("outsiders > 0")
         shared = members.join(materialize(buckets, "shared-buckets"), "bucket")
-        self._open(shared.withColumn("component", F.col("node")))
+        self._open(shared.withColumns({"component": F.col("node"), "hub": F.col("largest")}))
 
     def _open(self, rows: DataFrame) -> None:
         # The draw belongs to the node, so buckets with much the same members pick much the same pivots.
         draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(2**53)
         pivot = (F.col("component") != F.col("largest")) & (draw * F.col("outsiders") < self._pivots)
-        rows = rows.withColumns({"pivot": pivot, "crowded": F.col("outsiders") > self._pivots})
+        rows = rows.withColumns({"pivot": pivot, "crowded": F.col("outsiders") > self._pivots}).drop("outsiders")
         self.members = materialize(rows, "open-buckets")
         self.done = self.members.isEmpty()
 
@@ -82,9 +82,13 @@ class BucketSearch:
         rows = _follow(remaining, "component", self._merges[-1])
         buckets = (
             rows.groupBy("bucket", "component")
-            .count()
+            .agg(F.count("*").alias("size"), F.max("node").alias("hub"))
             .groupBy("bucket")
-            .agg(F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders"))
+            .agg(
+                F.max_by("component", "size").alias("largest"),
+                (F.sum("size") - F.max("size")).alias("outsiders"),
+                F.max("hub").alias("hub"),
+            )
         )
         self._pivots *= self._growth
         self._open(lookup(rows, buckets.where("outsiders > 0"), ["bucket"], "inner"))

@@ -32,6 +32,7 @@ FIRST_PIVOTS, PIVOT_GROWTH = 64, 64
 # The pivots of a cell, and its other documents, each weigh about this many shingles at most.
 BLOCK_WEIGHT = 300_000
 
+CELL = ["hub", "row", "column"]
 SUMMARY = "n_shingles long, digest binary, registers binary"
 
 
@@ -127,30 +128,30 @@ def _link_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"left": before[moved], "right": components[moved]})
 
 
-def _with_parts(rows: DataFrame, key: str) -> DataFrame:
-    """Add the number of ``parts`` that keeps each key's nodes to the weight, and the node's ``part``."""
-    parts = rows.groupBy(key).agg(F.ceil(F.sum(F.col("n_shingles") + BUCKETS) / BLOCK_WEIGHT).alias("parts"))
-    return lookup(rows, parts, [key]).withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
-
-
 def _seats(members: DataFrame) -> DataFrame:
-    """Seat each node in the cells, named by ``block`` and ``part``, where it meets the pivots of its buckets.
+    """Seat each node in the cells, named by ``hub``, ``row`` and ``column``, where it meets its buckets' pivots.
 
-    Near copies share many buckets. Their pivots are put in one block, so that each text travels once or twice rather
-    than once per bucket; but the few pivots of huge buckets are kept apart from the many of small ones. A block's
-    visitors are split into parts, and its pivots attend every part.
+    Near copies share many buckets. Those with one hub are handled together, so that a text travels a few times rather
+    than once per bucket. A hub that is too heavy for one cell becomes a grid: its pivots are split over the rows, and
+    all its nodes over the columns.
     """
-    hub = F.xxhash64(F.max("largest"), F.floor(F.log(float(PIVOT_GROWTH), F.max("outsiders")))).alias("hub")
-    pivots = members.where("pivot").groupBy("node", "n_shingles").agg(hub)
-    blocks = _with_parts(pivots, "hub").select("node", F.xxhash64("hub", "part").alias("own_block"))
-    members = lookup(members, materialize(blocks, "blocks"), ["node"])
-    hosts = members.where("pivot").select("bucket", F.col("own_block").alias("block")).distinct()
-    visits = lookup(members, hosts, ["bucket"], "inner").selectExpr(
-        "node", "n_shingles", "component", "block", "own_block <=> block AS pivot"
+    seated = members.groupBy("hub", "node", "component", "n_shingles").agg(F.bool_or("pivot").alias("pivot"))
+    seated = materialize(seated, "seats")
+    weight = F.col("n_shingles") + BUCKETS
+    grids = seated.groupBy("hub").agg(
+        F.ceil(F.sum(F.when(F.col("pivot"), weight)) / BLOCK_WEIGHT).alias("rows"),
+        F.ceil(F.sum(weight) / BLOCK_WEIGHT).alias("columns"),
+    )
+    cells = """inline(array_union(
+        transform(sequence(0L, rows - 1), each -> named_struct('row', each, 'column', own_column)),
+        IF(pivot, transform(sequence(0L, columns - 1), each -> named_struct('row', own_row, 'column', each)), array())
+    ))"""
+    return (
+        lookup(seated, grids.where("rows > 0"), ["hub"], "inner")
+        .selectExpr("*", "pmod(hash(node), rows) AS own_row", "pmod(hash(node), columns) AS own_column")
+        .selectExpr("*", cells)
+        .selectExpr(*CELL, "node", "component", "n_shingles", "pivot AND `row` = own_row AS pivot")
     )
-    attends = F.expr("explode(IF(pivot, sequence(0L, parts - 1), array(part))) AS part")
-    visits = _with_parts(materialize(visits.distinct(), "visits"), "block")
-    return visits.select("node", "n_shingles", "component", "pivot", "block", attends)
 
 
 def _bands(similarity: Similarity) -> Column:
@@ -176,7 +177,7 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = lookup(texts, candidates, KEY, "inner").dropDuplicates(["node"]).select("node", "registers", "text")
     candidates = materialize(candidates, "candidates")
     while not search.done:
-        cells = lookup(_seats(search.members), candidates, ["node"], "inner").groupBy("block", "part")
+        cells = lookup(_seats(search.members), candidates, ["node"], "inner").groupBy(CELL)
         search.merge(cells.applyInArrow(lambda cell: _link_cell(cell, similarity), "left long, right long"))
 
     sets = search.with_components(sets)
