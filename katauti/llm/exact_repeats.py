@@ -188,7 +188,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, memory: Memory = Memory
     fields = {"variant": "int", "start": "int", "windows": "int"}
     anchors = shared_seeds(texts, partial(_anchors, min_bytes=min_bytes), fields, expected)
     run = F.struct("start", "windows", _route().alias("route"))
-    routed = materialize(anchors.groupBy(KEY).agg(F.collect_list(run).alias("runs")), "routes")
+    routed = materialize(anchors.groupBy(KEY).agg(F.collect_set(run).alias("runs")), "routes")
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_combine, gathered((_pieces(chunk, min_bytes) for chunk in chunks(batches)), PIECES_AT_ONCE))
@@ -217,7 +217,7 @@ def remove_exact_repeats(docs: DataFrame, min_bytes: int = 50, memory: Memory =
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     spans = repeated_spans(docs, min_bytes, memory)
-    spans = materialize(spans.groupBy(KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    spans = materialize(spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
     text = F.col("document.text")
     return release(
         with_facts(docs, spans).withColumn("cut", cut_spans(text, F.col("spans"))),
