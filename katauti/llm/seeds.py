@@ -1,7 +1,7 @@
 """Find which seeds, hashes of short stretches of text, occur in more than one document.
 
 Nearly all seeds are unique, and as ordinary rows they would outweigh the corpus. So they cross the shuffle packed
-into arrays, one row per bucket of hashes, and only the shared ones go on.
+as bytes, one row per bucket of hashes, and only the shared ones go on.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -17,15 +17,16 @@ from katauti.llm.texts import chunks
 from katauti.operators.joins import lookup
 
 SEEDS_AT_ONCE = 400_000
+NUMBER_TYPES = {"int": np.int32, "long": np.int64}
 
 
 def _packed(rows: pa.RecordBatch, chosen: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, in which each column lists the values of the ``chosen`` rows that go there."""
+    """One row per bucket, in which each column holds the bytes of the values of the ``chosen`` rows that go there."""
     buckets, chosen = np.divmod(np.sort(buckets * rows.num_rows + chosen), rows.num_rows)
     starts, _ = runs(buckets)
-    offsets = pa.array(np.append(starts, len(buckets)), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(offsets, rows[name].take(chosen)) for name in rows.column_names}
-    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), **lists})
+    parts = {name: np.split(rows[name].to_numpy()[chosen], starts[1:]) for name in rows.column_names}
+    packed = {name: pa.array([part.tobytes() for part in column], pa.binary()) for name, column in parts.items()}
+    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), **packed})
 
 
 def _by_seed(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,9 +53,9 @@ def _deal(rows: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     return _packed(rows, np.concatenate((home, away)), targets.view(np.int64))
 
 
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    lists = bucket.drop_columns("bucket")
-    rows = pa.record_batch({name: lists[name].combine_chunks().flatten() for name in lists.column_names})
+def _keep_shared(bucket: pa.Table, columns: Mapping[str, str]) -> pa.Table:
+    packed = {name: b"".join(bucket[name].to_pylist()) for name in columns}
+    rows = pa.record_batch({name: np.frombuffer(packed[name], NUMBER_TYPES[kind]) for name, kind in columns.items()})
     order, shared, _ = _by_seed(rows)
     return pa.table(rows.take(order[shared]))
 
@@ -77,9 +78,9 @@ def shared_seeds(
     # The sort makes a task that is run again form the same batches, and so deal its seeds as before.
     shared = (
         docs.sortWithinPartitions(KEY)
-        .mapInArrow(deal, "bucket int, " + ", ".join(f"{name} array<{kind}>" for name, kind in columns.items()))
+        .mapInArrow(deal, "bucket int, " + ", ".join(f"{name} binary" for name in columns))
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        .applyInArrow(lambda bucket: _keep_shared(bucket, columns), ", ".join(map(" ".join, columns.items())))
     )
     shared = materialize(shared, "shared-seeds")
     firsts = shared.groupBy("seed").agg(F.min(F.struct("id", *fields)).alias("first"), F.count("*").alias("count"))
