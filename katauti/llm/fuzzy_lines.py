@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from katauti.llm.documents import KEY, keyed, materialize, release, with_facts
@@ -30,6 +30,11 @@ KEYS_PER_LINE = 8
 
 FIRST_PIVOTS, PIVOT_GROWTH = 8, 64
 
+# How far the quick comparison of two lines looks ahead for the next common word.
+MAX_SKIPPED_WORDS = 4
+
+SIEVE_SIZE = 1 << 20
+
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that has a letter, the 64-bit hash that stands for it as ``node``, and its ``first`` place."""
@@ -81,40 +86,67 @@ def _close_pairs(members: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _common_characters() -> Column:
+    """The length, spaces included, of words that ``words`` and ``other_words`` share in order, found in one walk."""
+    words, others = F.col("words"), F.col("other_words")
+
+    def step(walk: Column, index: Column) -> Column:
+        def skipping(count: int) -> Column:
+            at = walk["at"] + count
+            goes_on = F.get(words, index + 1).eqNullSafe(F.get(others, at + 1)) if count else F.lit(True)
+            matched = F.struct((at + 1).alias("at"), (walk["common"] + F.length(words[index]) + 1).alias("common"))
+            return F.when((words[index] == F.get(others, at)) & goes_on, matched)
+
+        return F.coalesce(*map(skipping, range(MAX_SKIPPED_WORDS + 1)), walk)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("common"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(words) - 1), start, step)["common"]
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, which keeps the optimiser from copying them into each of their uses."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose normalised texts, as arrays of ``words`` and ``other_words``, are close by edit distance.
 
-    Edit distance takes quadratic time, so it is left to the last. Replacing word for word is one way of editing, and
-    often shows that few edits suffice. Otherwise the common first and last words, which cost nothing, are cut off.
+    Edit distance takes quadratic time, so it is left to the last. Keeping the common words and retyping the rest is
+    one way of editing, and mostly shows that few edits suffice. Otherwise the equal first and last words are cut off.
     """
 
-    def in_common(one: str, other: str) -> str:
-        return f"int(array_position(array_append(zip_with({one}, {other}, (a, b) -> a <=> b), false), false)) - 1"
+    def equal_words(one: str, other: str) -> Column:
+        flags = f"array_append(zip_with({one}, {other}, (a, b) -> a <=> b), false)"
+        return F.expr(f"IF(retyped <= allowed, 0, int(array_position({flags}, false)) - 1)")
 
     def middle(words: str) -> str:
         return f"array_join(slice({words}, head + 1, size({words}) - head - tail), ' ')"
 
-    replaced = "zip_with(words, other_words, (a, b) -> if(a <=> b, 0, greatest(length(a), length(b)) + 1))"
-    longer = "greatest(length(array_join(words, ' ')), length(array_join(other_words, ' ')))"
-    shorter = "least(size(words), size(other_words))"
-    # An expression inside inline() is worked out once, however often its column is used.
+    lengths = [F.length(F.array_join(words, " ")) for words in ("words", "other_words")]
+    allowed = F.floor(F.greatest(*lengths) * F.lit(1 - Decimal(str(min_similarity)))).cast("int")
+    pairs = _computed_once(pairs, allowed=allowed, retyped=sum(lengths) + 2 - 2 * _common_characters())
+    pairs = _computed_once(
+        pairs, head=equal_words("words", "other_words"), tail=equal_words("reverse(words)", "reverse(other_words)")
+    )
+    # One word always stays, so that each word that is cut off takes one space with it.
+    spare = F.least(F.size("words"), F.size("other_words")) - 1
     return (
-        pairs.selectExpr(
-            "*",
-            f"""inline(array(struct(
-                int(floor({longer} * {1 - Decimal(str(min_similarity))})) AS allowed,
-                least({in_common("words", "other_words")}, {shorter} - 1) AS head,
-                {in_common("reverse(words)", "reverse(other_words)")} AS common_end
-            )))""",
-        )
-        .withColumn("tail", F.expr(f"least(common_end, {shorter} - 1 - head)"))
-        .where(
-            f"aggregate({replaced}, 0, (sum, edits) -> sum + edits) <= allowed"
-            f" OR levenshtein({middle('words')}, {middle('other_words')}, allowed) >= 0"
-        )
+        pairs.withColumn("head", F.least("head", spare))
+        .withColumn("tail", F.least("tail", spare - F.col("head")))
+        .where(f"retyped <= allowed OR levenshtein({middle('words')}, {middle('other_words')}, allowed) >= 0")
     )
 
 
+def _sieved(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose node may be in ``wanted``, which keeps most others out of the join that follows.
+
+    Only the nodes' low bits are broadcast, at most :data:`SIEVE_SIZE` values. The more are wanted, the more lines pass.
+    """
+    low_bits = F.col("node").bitwiseAND(SIEVE_SIZE - 1)
+    sieve = F.broadcast(wanted.select(low_bits.alias("low_bits")).distinct())
+    return lines.join(sieve, low_bits == F.col("low_bits"), "left_semi")
+
+
 def _link_lines(lines: DataFrame, max_bits: int, min_similarity: float) -> BucketSearch:
     fingerprints = materialize(simhashes(lines), "fingerprints")
     masks = _key_masks(max_bits, fingerprints.count())
@@ -129,7 +161,8 @@ def _link_lines(lines: DataFrame, max_bits: int, min_similarity: float) -> Bucke
             later = search.members.where("crowded").select("node")
             wanted = stack(pairs.select(F.explode(F.array("node", "other_node")).alias("node")), later)
             words = F.array_remove(F.split(F.lower("line"), NOT_LETTERS_OR_DIGITS), "").alias("words")
-            texts = materialize(having_key(lines, wanted, ["node"]).select("node", words), "candidate-lines")
+            texts = having_key(_sieved(lines, wanted), wanted, ["node"]).select("node", words)
+            texts = materialize(texts, "candidate-lines")
         pairs = lookup(lookup(pairs, texts, ["node"]), texts.toDF("other_node", "other_words"), ["other_node"])
         search.merge(_similar_pairs(pairs, min_similarity).select("left", "right"))
     return search
