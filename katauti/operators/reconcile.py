@@ -212,8 +212,30 @@ def reconcile_three_way(
     )
 
 
+def condensed_three_way(
+    expenses: DataFrame, booked: DataFrame, filed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Rows whose figures add up, per vendor and PAN, to those of :func:`reconcile_three_way`, without its pairs.
+
+    A row of the books stands for all its pairs: its own figures count once per filed name of its key, beside the sum
+    of what those names filed. So the work stays linear however many names share a PAN.
+    """
+    scope, keys = options.scope, [*options.scope, "month", "pan", "section"]
+    columns = *scope, "vendor", "pan", *FILING_FIGURES
+    if options.filed_once:
+        return reconcile_three_way(expenses, booked, filed, options).select(*columns)
+    books, returns = concurrently(
+        expenses.sparkSession,
+        lambda: stage(books_by_pan(expenses, booked, options), "books-by-pan"),
+        lambda: stage(filed_by_pan(filed, scope), "filed-by-pan"),
+    )
+    by_key = returns.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("names"), *sums("amount_filed", "filed"))
+    repeated = {figure: F.expr(f"{figure} * coalesce(names, 1)") for figure in ("amount_books", "calculated", "booked")}
+    return stack(lookup(books, by_key, keys).withColumns(repeated), lacking_key(returns, books, keys)).select(*columns)
+
+
 def vendor_pan_summary(three_way: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The filing report per vendor and PAN. Here missing figures count as 0."""
+    """The filing report, whole or condensed, per vendor and PAN. Here missing figures count as 0."""
     return variances(three_way.groupBy(*scope, "vendor", "pan").agg(*sums(*FILING_FIGURES)), FILING_DIFFERENCES)
 
 

@@ -53,7 +53,7 @@ def audit_control_totals(spark: SparkSession, folder: str) -> DataFrame:
         lambda: stage(data.booked(), "booked"),
         lambda: stage(data.filed(), "filed"),
     )
-    reports = reconcile.reconcile_two_way(expenses, booked), reconcile.reconcile_three_way(expenses, booked, filed)
+    reports = reconcile.reconcile_two_way(expenses, booked), reconcile.condensed_three_way(expenses, booked, filed)
     return reconcile.control_totals(expenses, booked, filed, *reports)
 
 

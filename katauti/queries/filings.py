@@ -69,7 +69,9 @@ def reconcile_tax_deposits(spark: SparkSession, folder: str) -> DataFrame:
 
 def filing_vendor_pan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The filing report per vendor and PAN over the whole period."""
-    return reconcile.vendor_pan_summary(Dataset(spark, folder).filing_report())
+    data = Dataset(spark, folder)
+    sides = concurrently(spark, data.expenses, data.booked, data.filed)
+    return reconcile.vendor_pan_summary(reconcile.condensed_three_way(*sides))
 
 
 def quarterly_section_totals(spark: SparkSession, folder: str) -> DataFrame:

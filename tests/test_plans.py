@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from katauti import schemas
 from katauti.classify.replies import parse_replies
 from katauti.operators.joins import lacking_key, lookup
-from katauti.operators.reconcile import reconcile_three_way
+from katauti.operators.reconcile import condensed_three_way, reconcile_three_way, vendor_pan_summary
+from katauti.options import AuditOptions
 from katauti.queries import audits, books, filings, withholding
 from katauti.queries.dataset import Dataset
 
@@ -86,13 +87,32 @@ def test_replies_are_parsed_once(spark, small):
     assert plan(parse_replies(Dataset(spark, small).read(schemas.CLASSIFIER_REPLIES))).count("ArrowEvalPython") == 1
 
 
-def test_the_pairs_of_many_names_on_one_pan_are_spread_over_tasks(spark):
-    def names(own_pan):
-        columns = "DATE '2024-04-01' AS month", "string(id) AS vendor", "'194C' AS section", "'Yes' AS applicable"
-        figures = "id AS tax", "1 AS amount", "1 AS amount_paid"
-        return spark.range(2002).selectExpr(*columns, f"if(id < 2000, 'SAME', string({own_pan})) AS pan", *figures)
+def names_on_one_pan(spark, count, own_pan):
+    """So many vendors that share a PAN, and two more with one of their own. Each one's tax is its number."""
+    columns = "DATE '2024-04-01' AS month", "string(id) AS vendor", "'194C' AS section", "'Yes' AS applicable"
+    figures = "id AS tax", "1 AS amount", "1 AS amount_paid"
+    return spark.range(count + 2).selectExpr(*columns, f"if(id < {count}, 'SAME', string({own_pan})) AS pan", *figures)
+
+
+@pytest.mark.parametrize("options", [AuditOptions(), AuditOptions(booked_once=True, filed_once=True)])
+def test_the_condensed_report_has_the_summary_of_the_whole_one(spark, options):
+    expenses, filed = names_on_one_pan(spark, 5, "id"), names_on_one_pan(spark, 3, "nullif(id + 2, 6)")
+    sides = expenses, names_on_one_pan(spark, 7, "id").where("vendor != '2'"), filed, options
+    whole, condensed = (vendor_pan_summary(report(*sides)) for report in (reconcile_three_way, condensed_three_way))
+    assert condensed.dtypes == whole.dtypes
+    assert set(condensed.collect()) == set(whole.collect())
+
 
-    expenses, filed = names("id"), names("id + 1")
+def test_many_names_on_one_pan_are_summed_without_their_pairs(spark):
+    expenses, filed = names_on_one_pan(spark, 100_000, "id"), names_on_one_pan(spark, 100_000, "id + 1")
+    condensed = condensed_three_way(expenses, expenses.limit(0), filed)
+    assert condensed.count() == 100_003
+    (row,) = vendor_pan_summary(condensed).where("vendor = '7'").collect()
+    assert (row.amount_books, row.calculated, row.booked, row.filed) == (100_000, 700_000, 0, sum(range(100_000)))
+
+
+def test_the_pairs_of_many_names_on_one_pan_are_spread_over_tasks(spark):
+    expenses, filed = names_on_one_pan(spark, 2000, "id"), names_on_one_pan(spark, 2000, "id + 1")
     report = reconcile_three_way(expenses, expenses.limit(0), filed)
     tasks = report.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr("calculated * filed"))).collect()
     assert sum(rows for _, rows, _ in tasks) == 2000 * 2000 + 3
