@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from katauti.llm.arrays import changes, ranges, runs, sliding, split_runs
+from katauti.llm.arrays import changes, ranges, runs, sliding, split_runs, true_spans
 from katauti.llm.chaining import Alignment, Match, align, chain
 from katauti.llm.documents import KEY, keyed, materialize, release, text_bytes, with_facts
 from katauti.llm.seeds import shared_seeds
@@ -73,14 +73,34 @@ def _numbered(seeds: np.ndarray, firsts: np.ndarray, owners: np.ndarray) -> np.n
     return numbered
 
 
-def _seeds(docs: pa.RecordBatch) -> pa.RecordBatch:
-    texts = Texts(docs["text"], fold=True)
-    words = Words(texts)
-    hashes, found = words.hashes(), []
+def _periodic_windows(hashes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """Where the distinct windows of ``length`` words start in each stretch that is one phrase over and over."""
+    found = [np.zeros((2, 0), np.int64)]
+    for period in range(1, min(LONGEST_PERIOD, length // 2) + 1):
+        starts, ends = true_spans((hashes[period:] == hashes[:-period]) & (owners[period:] == owners[:-period]))
+        windows = ends + period - starts - length + 1
+        found.append(np.stack((starts, np.minimum(windows, period)))[:, windows > 0])
+    starts, counts = np.concatenate(found, axis=1)
+    starts, shortest_period = np.unique(starts, return_index=True)
+    return ranges(starts, counts[shortest_period])
+
+
+def _picked_seeds(hashes: np.ndarray, owners: np.ndarray, min_words: int) -> Iterator[tuple]:
+    """For each length of seed, the first word and the hash of those that are kept."""
     for length, span in SEED_SHAPES:
-        firsts, seeds = shingles(hashes, words.owners, length)
-        picked = _winnow(seeds, words.owners[firsts], span)
-        firsts = firsts[picked]
+        firsts, seeds = shingles(hashes, owners, length)
+        picked = _winnow(seeds, owners[firsts], span)
+        yield length, firsts[picked], _numbered(seeds[picked], firsts[picked], owners[firsts[picked]])
+    # Runs of a phrase come in every length, so their short seeds tend to lead to runs too short to be a passage.
+    firsts = _periodic_windows(hashes, owners, min_words)
+    inside = ranges(firsts, np.full(len(firsts), min_words))
+    yield min_words, firsts, shingles(hashes[inside], np.repeat(firsts, min_words), min_words)[1].view(np.int64)
+
+
+def _seeds(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    texts = Texts(docs["text"], fold=True)
+    words, found = Words(texts), []
+    for length, firsts, seeds in _picked_seeds(words.hashes(), words.owners, min_words):
         owners = words.owners[firsts]
         places = {
             "word": firsts - words.offsets[owners],
@@ -88,7 +108,7 @@ def _seeds(docs: pa.RecordBatch) -> pa.RecordBatch:
             "first_byte": words.starts[firsts] - texts.offsets[owners],
             "end_byte": words.ends[firsts + length - 1] - texts.offsets[owners],
         }
-        keys = {"seed": _numbered(seeds[picked], firsts, owners), **{name: docs[name].take(owners) for name in KEY}}
+        keys = {"seed": seeds, **{name: docs[name].take(owners) for name in KEY}}
         found.append(pa.record_batch({**keys, **{name: place.astype(np.int32) for name, place in places.items()}}))
     return pa.concat_batches(found)
 
@@ -177,10 +197,11 @@ def _align_chains(column: pa.Array, chains: pa.ListArray, min_words: int, max_ed
     }
 
 
-def _chains_with_sources(texts: DataFrame, min_span: int) -> DataFrame:
+def _chains_with_sources(texts: DataFrame, min_words: int) -> DataFrame:
     """Per document its ``chains``, each with the source's text before its start as ``lead``, and the ``rest``."""
     fields = dict.fromkeys(["variant", "word", "length", "first_byte", "end_byte"], "int")
-    hits = shared_seeds(texts, _seeds, fields, text_bytes(texts) // BYTES_PER_SEED).where("id > first.id")
+    find_seeds, min_span = partial(_seeds, min_words=min_words), min_words // 3
+    hits = shared_seeds(texts, find_seeds, fields, text_bytes(texts) // BYTES_PER_SEED).where("id > first.id")
     hits = hits.groupBy(KEY).agg(F.collect_set(F.struct("word", "first")).alias("hits"))
     schema = texts.sparkSession.createDataFrame(CHAIN.empty_table()).schema
     chains = materialize(hits.mapInArrow(lambda batches: (_chains(b, min_span) for b in batches), schema), "chains")
@@ -204,7 +225,7 @@ def remove_fuzzy_passages(docs: DataFrame, min_words: int = 50, max_edit_share:
     """
     if not 0 < max_edit_share <= 0.5:
         raise ValueError("max_edit_share must be above 0 and at most 0.5.")
-    chains = materialize(_chains_with_sources(keyed(docs), min_words // 3), "chains-with-sources")
+    chains = materialize(_chains_with_sources(keyed(docs), min_words), "chains-with-sources")
     passage = ", ".join(f"{name}: long" for name in PASSAGE.names)
     aligned = text_udf(
         partial(_align_chains, min_words=min_words, max_edit_share=max_edit_share),

@@ -1,11 +1,14 @@
+import re
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from katauti.llm.chaining import GAP_COST, Match, align, chain
 from katauti.llm.fuzzy_passages import remove_fuzzy_passages
+from katauti.llm.queries import substring_dedup
 from tests.llm.corpus import Prose, frame, in_order, odd_rows, split_words
 
 
@@ -22,6 +25,17 @@ def distance_to_some_part(words, source):
     return min(distances)
 
 
+def verbatim_repeats(docs, length):
+    """The id and the span of bytes of every window of so many words that a document with a smaller id has too."""
+    first_holders = {}
+    for doc_id, text in sorted(docs):
+        found = list(re.finditer(rb"\S+", (text or "").encode().lower()))
+        words = tuple(word[0] for word in found)
+        for at in range(len(words) - length + 1):
+            if first_holders.setdefault(hash(words[at : at + length]), doc_id) < doc_id:
+                yield doc_id, found[at].start(), found[at + length - 1].end()
+
+
 @given(st.lists(st.builds(Match, st.integers(0, 80), st.integers(0, 80), st.integers(1, 12)), min_size=1, max_size=25))
 def test_the_first_chain_is_the_best_of_all(matches):
     best = {}
@@ -71,6 +85,20 @@ def test_a_phrase_over_and_over_is_one_passage(spark):
     assert [[found.n_words for found in row.passages] for row in result] == [[], [], [400], [], [1000]]
 
 
+def test_a_run_of_a_phrase_is_found_behind_an_earlier_run_that_is_just_too_short(spark):
+    texts = ["la " * 49, "la " * 50, "la " * 52, "a b c " * 16 + "a", "a b c " * 18, "c " + "a b c " * 17]
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(texts))))
+    assert [row.n_removed_words for row in result] == [0, 0, 52, 0, 0, 52]
+
+
+def test_no_verbatim_repeat_of_the_generated_corpus_stays_whole(spark, medium):
+    passages = {row.doc_id: row.passages for row in substring_dedup(spark, medium).collect()}
+    docs = pq.read_table(f"{medium}/documents.parquet").to_pydict()
+    repeats = list(verbatim_repeats(zip(docs["doc_id"], docs["text"], strict=True), 50))
+    assert repeats
+    assert {i for i, start, end in repeats if not any(p.start < end and start < p.end for p in passages[i])} == set()
+
+
 def test_a_passage_in_most_documents_and_odd_rows(spark):
     prose = Prose(3)
     passage = prose.text(55)
