@@ -4,9 +4,13 @@ Seeds are runs of words, thinned by winnowing, which picks the same seeds wherev
 occurrence of a seed is joined to its first, so a passage in a million documents makes a million matches and not a
 million squared. The matches between a document and each source are chained in order, and each chain is aligned word by
 word against that part of the source.
+
+A seed's first holder may hold too little of a passage, so two more searches follow. Wherever text is shared, every
+window of a passage's least length is a seed too. Its first holder holds all of it, so no verbatim repeat is missed. And
+a chain too short for a passage is tried against all earlier documents that share both its source and a seed beyond it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,17 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from katauti.llm.arrays import changes, ranges, runs, sliding, split_runs, true_spans
+from katauti.llm.arrays import changes, covered, ranges, runs, sliding, split_runs
 from katauti.llm.chaining import Alignment, Match, align, chain
 from katauti.llm.documents import KEY, keyed, materialize, release, text_bytes, with_facts
-from katauti.llm.seeds import shared_seeds
+from katauti.llm.seeds import shared_occurrences, shared_seeds, with_first
 from katauti.llm.spans import cut_spans
 from katauti.llm.texts import Texts, Words, shingles, text_udf
+from katauti.operators.joins import having_key, lookup, stack
 
 # Words per seed, and the number of consecutive seeds of which one is always kept. Short seeds survive edits. Long ones
 # lead to the source of a passage whose phrases each occur still earlier, in other documents.
 SEED_SHAPES = ((5, 8), (24, 24))
-BYTES_PER_SEED = 20
+BYTES_PER_SEED, BYTES_PER_WORD = 20, 6
 
 # A seed that recurs within this many words is taken to be part of a phrase repeated in a row.
 LONGEST_PERIOD = 24
@@ -36,6 +41,8 @@ SLACK_WORDS = SEED_SHAPES[0][1]
 # A chain is aligned with this much of the source on either side.
 MARGIN_BYTES = 600
 
+PLACE = dict.fromkeys(["variant", "word", "length", "first_byte", "end_byte"], "int")
+SOURCE = ["source_id", "source_variant"]
 MATCH = pa.struct({"start": pa.int32(), "source_start": pa.int32(), "length": pa.int32()})
 CHAIN = pa.schema(
     {
@@ -73,34 +80,37 @@ def _numbered(seeds: np.ndarray, firsts: np.ndarray, owners: np.ndarray) -> np.n
     return numbered
 
 
-def _periodic_windows(hashes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """Where the distinct windows of ``length`` words start in each stretch that is one phrase over and over."""
-    found = [np.zeros((2, 0), np.int64)]
-    for period in range(1, min(LONGEST_PERIOD, length // 2) + 1):
-        starts, ends = true_spans((hashes[period:] == hashes[:-period]) & (owners[period:] == owners[:-period]))
-        windows = ends + period - starts - length + 1
-        found.append(np.stack((starts, np.minimum(windows, period)))[:, windows > 0])
-    starts, counts = np.concatenate(found, axis=1)
-    starts, shortest_period = np.unique(starts, return_index=True)
-    return ranges(starts, counts[shortest_period])
-
-
-def _picked_seeds(hashes: np.ndarray, owners: np.ndarray, min_words: int) -> Iterator[tuple]:
+def _picked_seeds(_: pa.RecordBatch, words: Words) -> Iterator[tuple]:
     """For each length of seed, the first word and the hash of those that are kept."""
+    hashes, owners = words.hashes(), words.owners
     for length, span in SEED_SHAPES:
         firsts, seeds = shingles(hashes, owners, length)
         picked = _winnow(seeds, owners[firsts], span)
         yield length, firsts[picked], _numbered(seeds[picked], firsts[picked], owners[firsts[picked]])
-    # Runs of a phrase come in every length, so their short seeds tend to lead to runs too short to be a passage.
-    firsts = _periodic_windows(hashes, owners, min_words)
-    inside = ranges(firsts, np.full(len(firsts), min_words))
-    yield min_words, firsts, shingles(hashes[inside], np.repeat(firsts, min_words), min_words)[1].view(np.int64)
 
 
-def _seeds(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+def _anchors(_: pa.RecordBatch, words: Words, length: int, span: int) -> Iterator[tuple]:
+    """All the least of any ``span`` consecutive seeds. None is thinned or numbered, so equal windows share one."""
+    firsts, seeds = shingles(words.hashes(), words.owners, length)
+    if len(seeds) >= span:
+        picked = sliding(np.maximum, np.pad(sliding(np.minimum, seeds, span), span - 1), span) == seeds
+        firsts, seeds = firsts[picked], seeds[picked]
+    yield length, firsts, seeds.view(np.int64)
+
+
+def _windows(docs: pa.RecordBatch, words: Words, length: int, span: int) -> Iterator[tuple]:
+    """Every window of ``length`` words that has one of its document's ``anchors`` among its first ``span``."""
+    owners = pc.list_parent_indices(docs["anchors"]).to_numpy()
+    anchors = words.offsets[owners] + docs["anchors"].flatten().to_numpy()
+    firsts, seeds = shingles(words.hashes(), words.owners, length)
+    picked = covered(np.maximum(anchors - span + 1, 0), anchors + 1, len(words.owners))[firsts]
+    yield length, firsts[picked], seeds[picked].view(np.int64)
+
+
+def _seeds(docs: pa.RecordBatch, pick: Callable[[pa.RecordBatch, Words], Iterator[tuple]]) -> pa.RecordBatch:
     texts = Texts(docs["text"], fold=True)
     words, found = Words(texts), []
-    for length, firsts, seeds in _picked_seeds(words.hashes(), words.owners, min_words):
+    for length, firsts, seeds in pick(docs, words):
         owners = words.owners[firsts]
         places = {
             "word": firsts - words.offsets[owners],
@@ -197,21 +207,59 @@ def _align_chains(column: pa.Array, chains: pa.ListArray, min_words: int, max_ed
     }
 
 
+def _shared_windows(texts: DataFrame, min_words: int, expected: int) -> DataFrame:
+    """The occurrences of every window of ``min_words`` that several documents hold, each with the ``first``."""
+    length = (min_words + 1) // 2
+    span = min_words - length + 1
+    find_anchors = partial(_seeds, pick=partial(_anchors, length=length, span=span))
+    find_windows = partial(_seeds, pick=partial(_windows, length=min_words, span=span))
+    anchors = shared_occurrences(texts, find_anchors, PLACE, 2 * expected // span)
+    anchors = anchors.groupBy(KEY).agg(F.collect_set("word").alias("anchors"))
+    return shared_seeds(lookup(texts, anchors, KEY, "inner"), find_windows, PLACE, expected)
+
+
+def _chained(hits: DataFrame, min_span: int) -> DataFrame:
+    """The chains of ``hits``, which each pair a ``word`` of a document with a seed's place ``first`` in another."""
+    hits = hits.where("id > first.id").groupBy(KEY).agg(F.collect_list(F.struct("word", "first")).alias("hits"))
+    schema = hits.sparkSession.createDataFrame(CHAIN.empty_table()).schema
+    return materialize(hits.mapInArrow(lambda batches: (_chains(b, min_span) for b in batches), schema), "chains")
+
+
+def _next_holders(chains: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
+    """Hits from around each chain that is too short for a passage to all the documents that may hold more of it.
+
+    Such a document has a chain to the same source. It also goes on for at least half of the missing words on one side,
+    so it shares a seed there. Documents that have only a short notice in common are therefore never paired.
+    """
+    ends = "matches[0].start AS start, element_at(matches, -1).start + element_at(matches, -1).length AS end"
+    extents = chains.groupBy(KEY).agg(F.expr(f"collect_set(struct({', '.join(SOURCE)}, {ends})) AS extents"))
+    settled = f"exists(extents, e -> e.end - e.start >= {min_words} AND e.start <= start AND end <= e.end)"
+    extents = extents.select("*", F.inline("extents")).withColumn("short", ~F.expr(settled)).drop("extents")
+    extents = having_key(extents, extents.where("short"), SOURCE)
+    extents = extents.groupBy(KEY).agg(F.collect_list(F.struct(*SOURCE, "start", "end", "short")).alias("extents"))
+
+    around = f"inline(filter(extents, e -> word + length > e.start - {min_words} AND word < e.end + {min_words}))"
+    beyond = F.expr(f"short AND 2 * greatest(start - word, word + length - end) >= {min_words} - (end - start)")
+    near = lookup(seeds, extents, KEY, "inner").selectExpr(*seeds.columns, around)
+    near = materialize(near.select(*seeds.columns, *SOURCE, beyond.alias("beyond")), "seeds-near-chains")
+    holders = near.select(*SOURCE, "seed", F.struct("id", *PLACE).alias("first"))
+    return near.where("beyond").join(holders, [*SOURCE, "seed"])
+
+
 def _chains_with_sources(texts: DataFrame, min_words: int) -> DataFrame:
     """Per document its ``chains``, each with the source's text before its start as ``lead``, and the ``rest``."""
-    fields = dict.fromkeys(["variant", "word", "length", "first_byte", "end_byte"], "int")
-    find_seeds, min_span = partial(_seeds, min_words=min_words), min_words // 3
-    hits = shared_seeds(texts, find_seeds, fields, text_bytes(texts) // BYTES_PER_SEED).where("id > first.id")
-    hits = hits.groupBy(KEY).agg(F.collect_set(F.struct("word", "first")).alias("hits"))
-    schema = texts.sparkSession.createDataFrame(CHAIN.empty_table()).schema
-    chains = materialize(hits.mapInArrow(lambda batches: (_chains(b, min_span) for b in batches), schema), "chains")
+    size = text_bytes(texts)
+    seeds = shared_occurrences(texts, partial(_seeds, pick=_picked_seeds), PLACE, size // BYTES_PER_SEED)
+    hits = stack(with_first(seeds, PLACE), _shared_windows(texts, min_words, size // BYTES_PER_WORD))
+    chains = _chained(hits, min_words // 3)
+    chains = stack(chains, _chained(_next_holders(chains, seeds, min_words), 0))
 
     sources = texts.selectExpr("id AS source_id", "variant AS source_variant", "binary(text) AS source")
     margin = F.least("first_byte", F.lit(MARGIN_BYTES))
     lead = F.substring("source", F.col("first_byte") - margin + 1, margin)
     rest = F.substring("source", F.col("first_byte") + 1, F.col("end_byte") - F.col("first_byte") + MARGIN_BYTES)
     found = F.struct("source_id", "matches", lead.alias("lead"), rest.alias("rest")).alias("chain")
-    joined = chains.join(sources, ["source_id", "source_variant"]).select(*KEY, found).distinct()
+    joined = chains.join(sources, SOURCE).select(*KEY, found).distinct()
     return joined.groupBy(KEY).agg(F.sort_array(F.collect_list("chain")).alias("chains"))
 
 

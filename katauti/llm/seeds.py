@@ -60,13 +60,13 @@ def _keep_shared(bucket: pa.Table, columns: Mapping[str, str]) -> pa.Table:
     return pa.table(rows.take(order[shared]))
 
 
-def shared_seeds(
+def shared_occurrences(
     docs: DataFrame, find_seeds: Callable[[pa.RecordBatch], pa.RecordBatch], fields: Mapping[str, str], expected: int
 ) -> DataFrame:
     """The occurrences of all seeds that documents of different ids hold. An occurrence may be listed twice.
 
     ``find_seeds`` maps a chunk of keyed documents to rows of ``seed``, ``id`` and ``fields``, about ``expected`` in
-    all. The result has those columns, the seed's ``first`` occurrence as a struct, and its number of rows as ``count``.
+    all. The result has those columns.
     """
     buckets = max(expected // SEEDS_AT_ONCE + 1, docs.sparkSession.sparkContext.defaultParallelism)
     columns = {"seed": "long", "id": "long", **fields}
@@ -82,6 +82,17 @@ def shared_seeds(
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _keep_shared(bucket, columns), ", ".join(map(" ".join, columns.items())))
     )
-    shared = materialize(shared, "shared-seeds")
+    return materialize(shared, "shared-seeds")
+
+
+def with_first(shared: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add to each occurrence its seed's ``first`` occurrence as a struct, and its number of rows as ``count``."""
     firsts = shared.groupBy("seed").agg(F.min(F.struct("id", *fields)).alias("first"), F.count("*").alias("count"))
     return lookup(shared, firsts, ["seed"], "inner")
+
+
+def shared_seeds(
+    docs: DataFrame, find_seeds: Callable[[pa.RecordBatch], pa.RecordBatch], fields: Mapping[str, str], expected: int
+) -> DataFrame:
+    """The :func:`shared_occurrences`, each :func:`with_first`."""
+    return with_first(shared_occurrences(docs, find_seeds, fields, expected), fields)

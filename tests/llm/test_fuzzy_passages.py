@@ -79,6 +79,35 @@ def test_a_passage_is_found_although_its_phrases_occur_earlier_elsewhere(spark):
     assert [row.n_removed_words for row in result[5:]] == [0, 60]
 
 
+@pytest.mark.parametrize("quotes, changed", [([slice(45)], ()), ([slice(45)], (27,)), ([slice(49), slice(6, 55)], ())])
+def test_a_passage_is_found_behind_earlier_quotes_of_most_of_it(spark, quotes, changed):
+    prose, texts = Prose(5), []
+    for _ in range(20):
+        passage = prose.words(55)
+        # The changed word is made up for the test.
+        copy = ["swapped" if at in changed else word for at, word in enumerate(passage)]
+        texts += [*(passage[quote] for quote in quotes), passage, copy]
+    rows = [(at, f"head{at} {' '.join(words)} tail{at}") for at, words in enumerate(texts)]
+    result = in_order(remove_fuzzy_passages(frame(spark, rows)))
+    assert [row.n_removed_words for row in result] == ([0] * len(quotes) + [0, 55]) * 20
+
+
+@pytest.mark.parametrize("min_words", [9, 50])
+def test_every_verbatim_window_is_removed_whole(spark, min_words):
+    prose = Prose(6)
+    stock = prose.words(150) + ["la"] * 70 + prose.words(20) + ["ho", "hum"] * 30 + prose.words(100)
+    starts = [prose.randrange(len(stock) - 50) for _ in range(120)]
+    rows = [(at, " ".join(stock[start : start + min_words - 6 + at // 8])) for at, start in enumerate(starts)]
+    result = in_order(remove_fuzzy_passages(frame(spark, rows), min_words))
+    repeats = list(verbatim_repeats(rows, min_words))
+    assert repeats
+    for doc_id, start, end in repeats:
+        left = bytearray(rows[doc_id][1].encode())
+        for passage in result[doc_id].passages:
+            left[passage.start : passage.end] = b" " * (passage.end - passage.start)
+        assert not left[start:end].strip()
+
+
 def test_a_phrase_over_and_over_is_one_passage(spark):
     texts = ["la " * 30, "la " * 80, "la " * 400, "ho hum " * 40, "ho hum " * 500 + "end"]
     result = in_order(remove_fuzzy_passages(frame(spark, enumerate(texts))))
