@@ -1,9 +1,9 @@
 """Remove long passages that repeat an earlier document, even with words changed, added or left out.
 
-Seeds are runs of words, thinned by winnowing, which picks the same seeds wherever the same words stand. Every later
-occurrence of a seed is joined to its first, so a passage in a million documents makes a million matches and not a
-million squared. The matches between a document and each source are chained in order, and each chain is aligned word by
-word against that part of the source.
+Seeds are runs of words: all those short enough to fit between the allowed edits, and long ones thinned by winnowing,
+which picks the same seeds wherever the same words stand. Every later occurrence of a seed is joined to its first, so a
+passage in a million documents makes a million matches and not a million squared. The matches between a document and
+each source are chained in order, and each chain is aligned word by word against that part of the source.
 
 A seed's first holder may hold too little of a passage, so two more searches follow. Wherever text is shared, every
 window of a passage's least length is a seed too. Its first holder holds all of it, so no verbatim repeat is missed. And
@@ -12,6 +12,7 @@ a chain too short for a passage is tried against all earlier documents that shar
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,17 @@ from katauti.llm.spans import cut_spans
 from katauti.llm.texts import Texts, Words, shingles, text_udf
 from katauti.operators.joins import having_key, lookup, stack
 
-# Words per seed, and the number of consecutive seeds of which one is always kept. Short seeds survive edits. Long ones
-# lead to the source of a passage whose phrases each occur still earlier, in other documents.
-SEED_SHAPES = ((5, 8), (24, 24))
-BYTES_PER_SEED, BYTES_PER_WORD = 20, 6
+# Short seeds survive edits. Long ones lead to the source of a passage whose phrases each occur still earlier, in other
+# documents. Of so many consecutive long seeds as their span, one is always kept.
+MAX_SHORT_SEED_WORDS = 5
+LONG_SEED_WORDS, LONG_SEED_SPAN = 24, 24
+BYTES_PER_WORD = 6
 
 # A seed that recurs within this many words is taken to be part of a phrase repeated in a row.
 LONGEST_PERIOD = 24
 
 # A repeat may reach this far beyond its outermost seeds.
-SLACK_WORDS = SEED_SHAPES[0][1]
+SLACK_WORDS = 8
 
 # A chain is aligned with this much of the source on either side.
 MARGIN_BYTES = 600
@@ -80,10 +82,16 @@ def _numbered(seeds: np.ndarray, firsts: np.ndarray, owners: np.ndarray) -> np.n
     return numbered
 
 
-def _picked_seeds(_: pa.RecordBatch, words: Words) -> Iterator[tuple]:
+def _short_seed_words(min_words: int, max_edit_share: float) -> int:
+    """A length that some unchanged run of a passage reaches, however its edits are spread."""
+    edits = min_words * max_edit_share
+    return min(ceil((min_words - edits) / (edits + 1)), MAX_SHORT_SEED_WORDS)
+
+
+def _picked_seeds(_: pa.RecordBatch, words: Words, short: int) -> Iterator[tuple]:
     """For each length of seed, the first word and the hash of those that are kept."""
     hashes, owners = words.hashes(), words.owners
-    for length, span in SEED_SHAPES:
+    for length, span in ((short, 1), (LONG_SEED_WORDS, LONG_SEED_SPAN)):
         firsts, seeds = shingles(hashes, owners, length)
         picked = _winnow(seeds, owners[firsts], span)
         yield length, firsts[picked], _numbered(seeds[picked], firsts[picked], owners[firsts[picked]])
@@ -246,11 +254,12 @@ def _next_holders(chains: DataFrame, seeds: DataFrame, min_words: int) -> DataFr
     return near.where("beyond").join(holders, [*SOURCE, "seed"])
 
 
-def _chains_with_sources(texts: DataFrame, min_words: int) -> DataFrame:
+def _chains_with_sources(texts: DataFrame, min_words: int, max_edit_share: float) -> DataFrame:
     """Per document its ``chains``, each with the source's text before its start as ``lead``, and the ``rest``."""
-    size = text_bytes(texts)
-    seeds = shared_occurrences(texts, partial(_seeds, pick=_picked_seeds), PLACE, size // BYTES_PER_SEED)
-    hits = stack(with_first(seeds, PLACE), _shared_windows(texts, min_words, size // BYTES_PER_WORD))
+    expected = text_bytes(texts) // BYTES_PER_WORD
+    pick = partial(_picked_seeds, short=_short_seed_words(min_words, max_edit_share))
+    seeds = shared_occurrences(texts, partial(_seeds, pick=pick), PLACE, expected)
+    hits = stack(with_first(seeds, PLACE), _shared_windows(texts, min_words, expected))
     chains = _chained(hits, min_words // 3)
     chains = stack(chains, _chained(_next_holders(chains, seeds, min_words), 0))
 
@@ -266,14 +275,15 @@ def _chains_with_sources(texts: DataFrame, min_words: int) -> DataFrame:
 def remove_fuzzy_passages(docs: DataFrame, min_words: int = 50, max_edit_share: float = 0.2) -> DataFrame:
     """Remove passages of ``min_words`` or more that a document with a smaller ``doc_id`` has with few word edits.
 
-    Words are runs without ASCII white space, with A to Z lower-cased. A passage is found if its seeds span a third of
-    ``min_words``, and any 12 unchanged words hold a seed. Replaces ``text``, and adds ``n_words``, ``n_removed_words``
-    and the ``passages``, each with its source, span of bytes, words and edits. A null text has no words and stays
-    null. Repeated rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm` describes.
+    Words are runs without ASCII white space, with A to Z lower-cased. A verbatim passage is always found, and an edited
+    one if its seeds span a third of ``min_words``; at the defaults any 4 unchanged words are a seed. Replaces ``text``,
+    and adds ``n_words``, ``n_removed_words`` and the ``passages``, each with its source, span of bytes, words and
+    edits. A null text has no words and stays null. Repeated rows, null ids, other columns and empty tables are treated
+    as :mod:`katauti.llm` describes.
     """
     if not 0 < max_edit_share <= 0.5:
         raise ValueError("max_edit_share must be above 0 and at most 0.5.")
-    chains = materialize(_chains_with_sources(keyed(docs), min_words), "chains-with-sources")
+    chains = materialize(_chains_with_sources(keyed(docs), min_words, max_edit_share), "chains-with-sources")
     passage = ", ".join(f"{name}: long" for name in PASSAGE.names)
     aligned = text_udf(
         partial(_align_chains, min_words=min_words, max_edit_share=max_edit_share),

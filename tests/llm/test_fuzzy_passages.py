@@ -79,7 +79,8 @@ def test_a_passage_is_found_although_its_phrases_occur_earlier_elsewhere(spark):
     assert [row.n_removed_words for row in result[5:]] == [0, 60]
 
 
-@pytest.mark.parametrize("quotes, changed", [([slice(45)], ()), ([slice(45)], (27,)), ([slice(49), slice(6, 55)], ())])
+@pytest.mark.parametrize("quotes", [[slice(45)], [slice(49), slice(6, 55)]])
+@pytest.mark.parametrize("changed", [(), (27,)])
 def test_a_passage_is_found_behind_earlier_quotes_of_most_of_it(spark, quotes, changed):
     prose, texts = Prose(5), []
     for _ in range(20):
@@ -108,6 +109,17 @@ def test_every_verbatim_window_is_removed_whole(spark, min_words):
         assert not left[start:end].strip()
 
 
+@pytest.mark.parametrize("every, max_edit_share", [(6, 0.2), (5, 0.2), (4, 0.25)])
+def test_passages_are_found_up_to_the_allowed_share_of_edits(spark, every, max_edit_share):
+    prose, texts = Prose(7), []
+    for _ in range(20):
+        passage = prose.words(60)
+        # The changed words are made up for the test.
+        texts += [passage, [word if at % every else "swapped" for at, word in enumerate(passage, 1)]]
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(map(" ".join, texts))), 50, max_edit_share))
+    assert [row.n_removed_words for row in result] == [0, 59] * 20
+
+
 def test_a_phrase_over_and_over_is_one_passage(spark):
     texts = ["la " * 30, "la " * 80, "la " * 400, "ho hum " * 40, "ho hum " * 500 + "end"]
     result = in_order(remove_fuzzy_passages(frame(spark, enumerate(texts))))
