@@ -1,14 +1,20 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus. Only DataFrame functions are used.
 
-Each line gets a 64-bit SimHash of its normalised words. The bits are cut into blocks; fingerprints that differ in at
-most ``max_bits`` agree in all but that many blocks, so they share the key of some choice of the others (Manku, Jain and
-Das Sarma, 2007). Lines that meet under a key are linked if their fingerprints are that close and their normalised
-texts are similar by edit distance. Each connected group keeps its first occurrence.
+Lines that meet under a key are linked if their normalised texts are similar by edit distance, and each connected group
+keeps its first occurrence. There are two independent kinds of key, and either is enough.
+
+The first kind is character n-grams: a line's first, its last, and those with a low hash. An edit spoils only the
+n-grams that it touches, and an edit in one place always leaves the first or the last.
+
+The second comes from a 64-bit SimHash of the line's words, which changed digits do not move however many they are. The
+bits are cut into blocks; fingerprints that differ in at most ``max_bits`` agree in all but that many blocks, so they
+share the key of some choice of the others (Manku, Jain and Das Sarma, 2007).
 """
 
 from collections.abc import Iterator
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, pairwise
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +34,10 @@ SHORT_LINE_BYTES = 8192
 # Keys are made long enough that there are this many for each distinct line.
 KEYS_PER_LINE = 8
 
+# The widths of n-grams, from short lines to long ones, and how many of a line's n-grams are keys on average.
+GRAM_WIDTHS = (1, 2, 4, 8, 12, 16, 20)
+GRAMS_PER_LINE = 24
+
 FIRST_PIVOTS, PIVOT_GROWTH = 8, 64
 
 # How far the quick comparison of two lines looks ahead for the next common word.
@@ -73,13 +83,52 @@ def _key_masks(max_bits: int, lines: int) -> Iterator[int]:
         yield mask - (mask >> (BITS - 1) << BITS)
 
 
-def _close_pairs(members: DataFrame, max_bits: int) -> DataFrame:
-    """The pairs of a pivot and another member of its bucket that are not yet connected and differ in few bits."""
-    rows = members.select("bucket", "simhash", "pivot", F.struct("node", "component").alias("one"))
-    pivots = rows.where("pivot").selectExpr("bucket", "simhash AS other_simhash", "one AS other")
+def _normalised() -> Column:
+    return F.array_join(F.array_remove(F.split(F.lower("line"), NOT_LETTERS_OR_DIGITS), ""), " ")
+
+
+def _allowed_edits(size: Column, min_similarity: float) -> Column:
+    return F.floor(size * F.lit(1 - Decimal(str(min_similarity)))).cast("int")
+
+
+def _gram_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``bucket`` of each chosen n-gram of a ``node``, with the numbers of characters ``before`` and ``after``.
+
+    Two lines meet at the greatest width that fits twice into what must stay of the longer one. So a line also takes
+    the widths of the longer lines that it could be similar to.
+    """
+    texts = _computed_once(lines, text=_normalised())
+    text, size, width, at = map(F.col, ("text", "size", "width", "at"))
+    widths = (
+        F.when((F.greatest(size, F.lit(2)) >= 2 * this) & (size * min_similarity < 2 * wider), this)
+        for this, wider in pairwise((*GRAM_WIDTHS, inf))
+    )
+    texts = texts.select("node", text, F.length(text).alias("size"))
+    texts = texts.withColumn("width", F.explode(F.array_compact(F.array(*widths))))
+    # The n-grams wrap around, so that the ends of a line count as much as its middle. Bytes are cut in constant time.
+    texts = _computed_once(texts, ring=F.concat_ws("\n", text, F.left(text, width)).cast("binary"))
+    # The places -1 and 0 stand for the line's first and last n-gram, which are always keys.
+    grams = texts.withColumn("at", F.explode(F.sequence(F.lit(-1), F.octet_length(text) + 1)))
+    gram = F.xxhash64(F.substring("ring", at, width))
+    bucket = F.when(at > 0, gram).otherwise(F.expr("xxhash64(at, IF(at < 0, left(text, width), right(text, width)))"))
+    before = F.when(at == 0, size).otherwise(F.length(F.substring("ring", 1, at - 1).cast("string")))
+    grams = grams.where((at <= 0) | (F.shiftrightunsigned(gram, 11) / float(2**53) * size < GRAMS_PER_LINE))
+    return grams.select(bucket.alias("bucket"), "node", before.alias("before"), (size - before).alias("after"))
+
+
+def _close_pairs(members: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+    """The pairs of a pivot and another member of its bucket that are not yet connected and could be similar.
+
+    Lining up a shared n-gram takes at least as many edits as the lengths before it differ, and those after it.
+    """
+    rows = members.select("bucket", "simhash", "before", "after", "pivot", F.struct("node", "component").alias("one"))
+    renamed = (f"{name} AS other_{name}" for name in ("simhash", "before", "after"))
+    pivots = rows.where("pivot").selectExpr("bucket", *renamed, "one AS other")
+    allowed = _allowed_edits(F.expr("greatest(before + after, other_before + other_after)"), min_similarity)
     return (
         rows.join(pivots, "bucket")
         .where(f"one.component != other.component AND bit_count(simhash ^ other_simhash) <= {max_bits}")
+        .where(F.expr("abs(before - other_before) + abs(after - other_after)") <= allowed)
         .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
         .selectExpr("one.node", "one.component AS left", "other.node AS other_node", "other.component AS right")
         .distinct()
@@ -123,7 +172,7 @@ def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
         return f"array_join(slice({words}, head + 1, size({words}) - head - tail), ' ')"
 
     lengths = [F.length(F.array_join(words, " ")) for words in ("words", "other_words")]
-    allowed = F.floor(F.greatest(*lengths) * F.lit(1 - Decimal(str(min_similarity)))).cast("int")
+    allowed = _allowed_edits(F.greatest(*lengths), min_similarity)
     pairs = _computed_once(pairs, allowed=allowed, retyped=sum(lengths) + 2 - 2 * _common_characters())
     pairs = _computed_once(
         pairs, head=equal_words("words", "other_words"), tail=equal_words("reverse(words)", "reverse(other_words)")
@@ -151,19 +200,22 @@ def _link_lines(lines: DataFrame, max_bits: int, min_similarity: float) -> Bucke
     fingerprints = materialize(simhashes(lines), "fingerprints")
     masks = _key_masks(max_bits, fingerprints.count())
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    members = fingerprints.select(F.explode(keys).alias("bucket"), "node", "simhash")
+    # Bits are compared only under SimHash keys, and places only under n-gram keys.
+    members = stack(
+        fingerprints.select(F.explode(keys).alias("bucket"), "node", "simhash"), _gram_keys(lines, min_similarity)
+    ).fillna(0, ["simhash", "before", "after"])
     # Most shared keys are two unrelated lines that agree there by chance, which the aggregate alone can tell.
     far_apart = f"count(*) = 2 AND bit_count(bit_xor(simhash)) > {max_bits}"
     search, texts = BucketSearch(members, FIRST_PIVOTS, PIVOT_GROWTH, hopeless=far_apart), None
     while not search.done:
-        pairs = materialize(_close_pairs(search.members, max_bits), "close-lines")
+        pairs = materialize(_close_pairs(search.members, max_bits, min_similarity), "close-lines")
         if texts is None:
             later = search.members.where("crowded").select("node")
             wanted = stack(pairs.select(F.explode(F.array("node", "other_node")).alias("node")), later)
-            words = F.array_remove(F.split(F.lower("line"), NOT_LETTERS_OR_DIGITS), "").alias("words")
-            texts = having_key(_sieved(lines, wanted), wanted, ["node"]).select("node", words)
+            texts = having_key(_sieved(lines, wanted), wanted, ["node"]).select("node", _normalised().alias("text"))
             texts = materialize(texts, "candidate-lines")
-        pairs = lookup(lookup(pairs, texts, ["node"]), texts.toDF("other_node", "other_words"), ["other_node"])
+        pairs = lookup(lookup(pairs, texts, ["node"]), texts.toDF("other_node", "other_text"), ["other_node"])
+        pairs = _computed_once(pairs, words=F.split("text", " "), other_words=F.split("other_text", " "))
         search.merge(_similar_pairs(pairs, min_similarity).select("left", "right"))
     return search
 
@@ -171,10 +223,11 @@ def _link_lines(lines: DataFrame, max_bits: int, min_similarity: float) -> Bucke
 def remove_fuzzy_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """Keep of each group of similar lines only the first, by ``doc_id`` and then by position.
 
-    Case, spacing and punctuation are ignored, and digits count only in the edit distance, which may be at most
-    ``1 - min_similarity`` of the longer line. Lines without a letter always stay. Replaces ``text``, and adds
-    ``n_lines``, ``n_removed`` and the ``removed_lines``, numbered from 0. A null text has no lines and stays null.
-    Repeated rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm` describes.
+    Case, spacing and punctuation are ignored, and the edit distance may be at most ``1 - min_similarity`` of the
+    longer line. Lines that differ in one stretch of up to that share are always found, and others if they share one of
+    their chosen n-grams or have SimHashes within ``max_bits``. Lines without a letter always stay. Replaces ``text``,
+    and adds ``n_lines``, ``n_removed`` and the ``removed_lines``, numbered from 0. A null text has no lines and stays
+    null. Repeated rows, null ids, other columns and empty tables are treated as :mod:`katauti.llm` describes.
     """
     lines = materialize(_distinct_lines(docs), "distinct-lines")
     grouped = _link_lines(lines, max_bits, min_similarity).with_components(lines.select("node", "first"))

@@ -1,6 +1,8 @@
 from itertools import combinations
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import xxhash
@@ -19,8 +21,12 @@ def simhash(line):
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1) @ weights > weights.sum()) if words else None
 
 
+def normalised(line):
+    return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
+
+
 def similar(one, other):
-    one, other = (" ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())) for line in (one, other))
+    one, other = normalised(one), normalised(other)
     steps = distances = np.arange(len(other) + 1)
     for at, letter in enumerate(one, 1):
         replaced = distances[:-1] + (np.array(list(other)) != letter)
@@ -28,13 +34,23 @@ def similar(one, other):
     return 5 * distances[-1] <= max(len(one), len(other))
 
 
+def similar_pairs(lines):
+    """All pairs of similar lines. Writing ? for every letter beyond ASCII can only lessen a distance."""
+    texts = [normalised(line).encode("ascii", "replace").decode() for line in lines]
+    table = pa.table({"no": range(len(lines)), "text": texts})
+    allowed = "greatest(length(a.text), length(b.text)) // 5"
+    close = duckdb.from_arrow(table).query(
+        "lines",
+        f"""SELECT a.no, b.no FROM lines a JOIN lines b ON a.no < b.no WHERE CASE
+        WHEN abs(length(a.text) - length(b.text)) <= {allowed} THEN levenshtein(a.text, b.text) <= {allowed} END""",
+    )
+    return [(a, b) for a, b in close.fetchall() if similar(lines[a], lines[b])]
+
+
 def removed_by_brute_force(rows):
     places = [(order_of(i), no, line) for i, text in set(rows) for no, line in enumerate((text or "").split("\n"))]
-    hashes = {line: value for line in {line for *_, line in places} if (value := simhash(line)) is not None}
-    lines = list(hashes)
-    close = ((a, b) for a, b in combinations(lines, 2) if (hashes[a] ^ hashes[b]).bit_count() <= 3)
-    links = [(lines.index(a), lines.index(b)) for a, b in close if similar(a, b)]
-    groups, firsts = dict(zip(lines, least_of_group(len(lines), links))), {}
+    lines = list({line for *_, line in places if regex.search(r"[\p{L}\p{M}]", line)})
+    groups, firsts = dict(zip(lines, least_of_group(len(lines), similar_pairs(lines)))), {}
     for place in sorted(places):
         firsts.setdefault(groups.get(place[2], place), place)
     kept = set(firsts.values())
@@ -88,9 +104,18 @@ def test_removal_matches_brute_force(spark):
     assert result[25].removed_lines == [3]
 
 
+def test_one_changed_word_is_found_in_lines_of_any_length(spark):
+    prose = Prose(5)
+    lines = [prose.text(count) for count in (3, 6, 10, 15, 30) for _ in range(40)]
+    # The edits and typos are made up for the test.
+    copies = [prose.edited(line, 1) if at % 2 else line.replace(" ", "x ", 1) for at, line in enumerate(lines)]
+    result = assert_exact(spark, list(enumerate(lines + copies)))
+    assert [row.n_removed for row in result[200:]] == list(map(similar, lines, copies))
+
+
 def test_a_crowd_of_similar_lines_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "FIRST_PIVOTS", 2)
     prose = Prose(3)
     base = prose.text(30)
     result = assert_exact(spark, [(at, prose.edited(base, 1)) for at in range(120)])
-    assert 10 < sum(row.n_removed for row in result) < 119
+    assert sum(row.n_removed for row in result) == 119
