@@ -119,3 +119,18 @@ def test_a_crowd_of_similar_lines_loses_no_link(spark, monkeypatch):
     base = prose.text(30)
     result = assert_exact(spark, [(at, prose.edited(base, 1)) for at in range(120)])
     assert sum(row.n_removed for row in result) == 119
+
+
+def test_only_shared_n_grams_enter_the_search(spark, monkeypatch):
+    search, lines_with_grams = fuzzy_lines.BucketSearch, []
+
+    def counted(members, *args, **kwargs):
+        lines_with_grams.append(members.where("before + after > 0").select("node").distinct().count())
+        return search(members, *args, **kwargs)
+
+    monkeypatch.setattr(fuzzy_lines, "BucketSearch", counted)
+    prose = Prose(6)
+    lines = ["".join(prose.choices("abcdefghijklmnopqrstuvwxyz", k=80)) for _ in range(50)]
+    result = in_order(remove_fuzzy_lines(frame(spark, enumerate([*lines, f"{lines[0]} again"]))))
+    assert [row.n_removed for row in result] == [0] * 50 + [1]
+    assert lines_with_grams == [2]
