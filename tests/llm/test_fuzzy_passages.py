@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from katauti.llm import fuzzy_passages
 from katauti.llm.chaining import GAP_COST, Match, align, chain
 from katauti.llm.fuzzy_passages import remove_fuzzy_passages
 from katauti.llm.queries import substring_dedup
@@ -148,3 +149,18 @@ def test_a_passage_in_most_documents_and_odd_rows(spark):
     assert [row.n_words for row in result] == [len(split_words(text)) for _, text in rows]
     assert [row.n_removed_words for row in result[:200]] == [0] + [55] * 199
     assert [row.text for row in result[200:]] == ["" if text and i is None else text for i, text in rows[200:]]
+
+
+def test_a_long_phrase_over_and_over_pairs_any_two_seeds_once(spark, monkeypatch, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    chained, copies = fuzzy_passages._chained, []
+
+    def counted(hits, min_span):
+        copies.append(hits.where("id > first.id").groupBy("id", "word", "first").count().groupBy().max("count").first())
+        return chained(hits, min_span)
+
+    monkeypatch.setattr(fuzzy_passages, "_chained", counted)
+    phrase = Prose(8).words(30)
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(" ".join(phrase * n) for n in (1, 12, 12)))))
+    assert [row.n_removed_words for row in result] == [0, 0, 360]
+    assert copies[-1] == (1,)
