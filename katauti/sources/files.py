@@ -100,6 +100,13 @@ def _typed_cell(index: int, field: Field) -> str:
     return f"{value} AS {field.name}"
 
 
+def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of all that lies directly in a qualified folder, and whether it ``is_folder``, on all cores."""
+    # Spark takes an RDD to be of any size, and so does not plan to broadcast what is derived from it.
+    start = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), "folder string")
+    return _dealt_out(start.mapInArrow(partial(top_entries, folder=folder), from_arrow_schema(ENTRIES)))
+
+
 def list_files(spark: SparkSession, location: str, *file_formats: str, kind: FileKind | None = None) -> DataFrame:
     """Every file with one of these extensions, in any case, at a location or at any depth below it.
 
