@@ -3,10 +3,14 @@
 from pathlib import Path
 from unittest.mock import patch
 
+import pytest
+
+from katauti.plans.book_audits import run_book_audits
 from katauti.sinks import parts
 from katauti.sinks.tables import OutputFolder
-from tests.builders import bag
+from tests.builders import bag, write_files
 from tests.effort import effort
+from tests.worked_example import book_files
 
 
 def book_rows(spark, books, rows):
@@ -47,3 +51,10 @@ def test_a_table_that_spark_had_to_write_is_kept_current_too(spark, output):
     stored = folder.replace_parts("list", rows.where("seq = 0"), rows.where("seq < 2").select("book"))
     assert bag(stored) == bag(rows.where("seq = 0 OR book = '2'"))
     assert not parts.can_open("unknown://store/audits")
+
+
+@pytest.mark.parametrize("job", [run_book_audits])
+def test_a_job_lists_no_book_on_the_driver(spark, tmp_path, output, job):
+    tables = job(spark, write_files(tmp_path / "in", book_files("a")), output).tables
+    assert {name: rows.inputFiles() for name, rows in tables.items()} == dict.fromkeys(tables, [])
+    assert {path.name for path in Path(output).glob("*/book_folder=a/*")} == {parts.FILE_NAME}
