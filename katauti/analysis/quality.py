@@ -7,7 +7,7 @@ from katauti.functions.accounts import EXPENSE_GROUPS, in_groups, is_expense_lin
 from katauti.functions.money import credit_sum, debit_sum, money_sum
 from katauti.functions.text import fold_lower, is_blank, ledger_key, names_that_hold
 from katauti.operators import rules
-from katauti.operators.joins import lookup, stack
+from katauti.operators.joins import lookup, sieved, stack
 from katauti.operators.ordered import SlicedWindow
 from katauti.operators.reconcile import variances
 from katauti.operators.vouchers import keyed_lines, resolve_vendor
@@ -22,12 +22,12 @@ LEAST_LINES_FOR_OUTLIERS = 10
 def repeated_lines(daybook: DataFrame) -> DataFrame:
     """The ``seq`` of each line that equals an earlier one in all other columns.
 
-    Lines are first counted by a hash, so only the few that share theirs are compared column by column.
+    Lines are first counted by a hash, so only the few that share theirs are shuffled and compared column by column.
     """
     content = F.expr(f"struct({', '.join(field.name for field in VOUCHER_LINE_FIELDS)})")
     hashed = daybook.select("seq", content.alias("content")).withColumn("digest", F.xxhash64("content"))
-    shared = hashed.groupBy("digest").count().where("count > 1")
-    suspects = stage(lookup(hashed, shared, ["digest"], "left_semi"), "suspect-lines")
+    shared = stage(hashed.groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")
+    suspects = stage(lookup(sieved(hashed, shared, ["digest"]), shared, ["digest"], "left_semi"), "suspect-lines")
     originals = suspects.groupBy("content").agg(F.min("seq").alias("seq"))
     return suspects.select("seq").join(originals, "seq", "left_anti")
 
@@ -46,7 +46,9 @@ def with_line_issues(daybook: DataFrame) -> DataFrame:
             "repeated_line": F.col("repeated"),
         }
     )
-    marked = daybook.join(repeated_lines(daybook).withColumn("repeated", F.lit(True)), "seq", "left")
+    repeated = stage(repeated_lines(daybook), "repeated-lines").withColumn("repeated", F.lit(True))
+    doubtful = stage(sieved(daybook, repeated, ["seq"]).join(repeated, "seq", "left"), "doubtful-lines")
+    marked = stack(doubtful, sieved(daybook, repeated, ["seq"], passing=False))
     return marked.withColumn("issues", issues).drop("repeated")
 
 
