@@ -7,6 +7,7 @@ import pytest
 
 from katauti.plans.book_audits import run_book_audits
 from katauti.plans.book_folders import audit_book_folders
+from katauti.plans.book_sections import classify_book_ledgers
 from katauti.sinks import parts
 from katauti.sinks.tables import OutputFolder
 from tests.builders import bag, write_files
@@ -54,7 +55,7 @@ def test_a_table_that_spark_had_to_write_is_kept_current_too(spark, output):
     assert not parts.can_open("unknown://store/audits")
 
 
-@pytest.mark.parametrize("job", [run_book_audits, audit_book_folders])
+@pytest.mark.parametrize("job", [run_book_audits, audit_book_folders, classify_book_ledgers])
 def test_a_job_lists_no_book_on_the_driver(spark, tmp_path, output, job):
     tables = job(spark, write_files(tmp_path / "in", book_files("a")), output).tables
     assert {name: rows.inputFiles() for name, rows in tables.items()} == dict.fromkeys(tables, [])
