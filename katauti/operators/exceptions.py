@@ -9,7 +9,7 @@ from katauti.functions.pan import PAN_NOT_FOUND
 from katauti.functions.text import fold_lower
 from katauti.operators.booked import tax_vouchers
 from katauti.operators.expenses import is_applicable
-from katauti.operators.joins import lookup
+from katauti.operators.joins import lookup, sieved
 
 
 def unassigned_vendors(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +41,8 @@ def shared_vouchers(vouchers: DataFrame) -> DataFrame:
 def multi_creditor_vouchers(daybook: DataFrame, vouchers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """All lines of the vouchers in which taking the first creditor as the vendor is doubtful."""
     keys = [*scope, "voucher_key"]
-    return lookup(daybook, shared_vouchers(vouchers).select(*keys), keys, "left_semi")
+    shared = shared_vouchers(vouchers).select(*keys)
+    return lookup(sieved(daybook, shared, keys), shared, keys, "left_semi")
 
 
 def unconsidered(vouchers: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Whole daybook lines are wide, so only those that a job needs together may cross a shuffle."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from katauti import schemas
-from katauti.plans import maintenance
+from katauti.plans import audit, maintenance, results
+from katauti.sources.inputs import AuditInputs
 from tests.effort import effort
 
 LINES, NARRATION_BYTES = 2000, 4096
@@ -35,3 +38,11 @@ def test_validation_shuffles_only_the_lines_that_may_repeat(spark, wide_daybook,
     assert run.result[maintenance.QUARANTINED_LINES].select("seq", "issues").collect() == [(1, ["repeated_line"])]
     assert run.result[maintenance.CLEAN_LINES].count() == LINES - 1
     assert 0 < run.shuffled_bytes < FEW_BYTES
+
+
+def test_a_resumed_audit_shuffles_only_the_lines_of_shared_vouchers(spark, wide_daybook, worked, output):
+    job = audit.Audit(spark, replace(AuditInputs.in_folder(worked), daybook=wide_daybook), output)
+    job.run_through("sections")
+    run = effort(spark, lambda: job.run_through("withholding", resume=True))
+    assert sorted(row.seq for row in job.folder.read(results.MULTI_CREDITOR_LINES).collect()) == [0, 1]
+    assert 0 < run.shuffled_bytes < FEW_BYTES
