@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from katauti import schemas
-from katauti.plans import audit, maintenance, results
+from katauti.plans import audit, extract, maintenance, results
 from katauti.sources.inputs import AuditInputs
 from tests.effort import effort
 
@@ -46,3 +46,12 @@ def test_a_resumed_audit_shuffles_only_the_lines_of_shared_vouchers(spark, wide_
     run = effort(spark, lambda: job.run_through("withholding", resume=True))
     assert sorted(row.seq for row in job.folder.read(results.MULTI_CREDITOR_LINES).collect()) == [0, 1]
     assert 0 < run.shuffled_bytes < FEW_BYTES
+
+
+def test_the_daybook_is_landed_by_month_without_a_shuffle(spark, wide_daybook, output):
+    settings = spark.conf.getAll
+    run = effort(spark, lambda: extract.extract_daybook(spark, wide_daybook, output))
+    assert run.result.figures["rows"] == run.result["daybook"].count() == LINES
+    assert len({path.split("/")[-2] for path in run.result["daybook"].inputFiles()}) == 12
+    assert run.shuffled_bytes == 0
+    assert spark.conf.getAll == settings
