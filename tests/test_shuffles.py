@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from katauti import schemas
+from katauti.operators.exceptions import multi_creditor_vouchers
+from katauti.operators.vouchers import voucher_profile
 from katauti.plans import audit, extract, maintenance, results
 from katauti.sources.inputs import AuditInputs
 from tests.effort import effort
@@ -55,3 +57,10 @@ def test_the_daybook_is_landed_by_month_without_a_shuffle(spark, wide_daybook, o
     assert len({path.split("/")[-2] for path in run.result["daybook"].inputFiles()}) == 12
     assert run.shuffled_bytes == 0
     assert spark.conf.getAll == settings
+
+
+def test_shared_vouchers_with_text_keys_are_found_without_shuffling_the_others(spark, wide_daybook):
+    daybook = spark.read.parquet(wide_daybook).withColumn("voucher_key", F.expr("concat('V', voucher_key)"))
+    run = effort(spark, multi_creditor_vouchers(daybook, voucher_profile(daybook)).collect)
+    assert sorted((row.seq, row.voucher_key) for row in run.result) == [(0, "V0"), (1, "V0")]
+    assert 0 < run.shuffled_bytes < FEW_BYTES
