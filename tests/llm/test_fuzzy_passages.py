@@ -160,7 +160,8 @@ def test_a_long_phrase_over_and_over_pairs_any_two_seeds_once(spark, monkeypatch
         return chained(hits, min_span)
 
     monkeypatch.setattr(fuzzy_passages, "_chained", counted)
-    phrase = Prose(8).words(30)
-    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(" ".join(phrase * n) for n in (1, 12, 12)))))
-    assert [row.n_removed_words for row in result] == [0, 0, 360]
+    phrase = Prose(8).text(30)
+    texts = [phrase, *(" ".join(f"{phrase} {mark}{at} {at}{mark}" for at in range(12)) for mark in "ab")]
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(texts))))
+    assert [row.n_removed_words for row in result] == [0, 0, 382]
     assert copies[-1] == (1,)
