@@ -10,6 +10,7 @@ from katauti.llm import fuzzy_passages
 from katauti.llm.chaining import GAP_COST, Match, align, chain
 from katauti.llm.fuzzy_passages import remove_fuzzy_passages
 from katauti.llm.queries import substring_dedup
+from tests.effort import effort
 from tests.llm.corpus import Prose, frame, in_order, odd_rows, split_words
 
 
@@ -165,3 +166,11 @@ def test_a_long_phrase_over_and_over_pairs_any_two_seeds_once(spark, monkeypatch
     result = in_order(remove_fuzzy_passages(frame(spark, enumerate(texts))))
     assert [row.n_removed_words for row in result] == [0, 0, 382]
     assert copies[-1] == (1,)
+
+
+def test_copied_text_is_shuffled_in_few_bytes_a_word(spark):
+    prose = Prose(9)
+    docs = frame(spark, enumerate([prose.text(2000) for _ in range(30)] * 2))
+    run = effort(spark, lambda: in_order(remove_fuzzy_passages(docs)))
+    assert [row.n_removed_words for row in run.result] == [0] * 30 + [2000] * 30
+    assert run.shuffled_bytes < 100 * 60 * 2000
