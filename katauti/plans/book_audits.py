@@ -1,6 +1,5 @@
 """Whole audits of many taxpayers with settings of their own, and keeping stored audits current as files change."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +29,9 @@ BOOK_ACTIONS = "book_actions"
 FILE_STATE = ["book", "path", "kind", "version", "options"]
 
 
-def _overview(stored: Mapping[str, DataFrame], flags: DataFrame) -> DataFrame:
+def _overview(folder: OutputFolder, flags: DataFrame) -> DataFrame:
     """For each book in ``flags``, the number of rows and the total of every report as written."""
+    stored = {name: folder.read(name, ["book", column] if column else ["book"]) for name, column in REPORTS.items()}
     rows = stack(
         *(
             stored[name].selectExpr("book", f"'{name}' AS report", "1 AS row", f"{column or 'NULL'} AS figure")
@@ -76,7 +76,7 @@ def run_book_audits(
         CONTROL_TOTALS: reconcile.control_totals(*sides, books.books_report, books.filing_report, BOOK),
     }
     tables = classified.tables | folder.replace_all_parts(reports, parts)
-    tables[OVERVIEW] = folder.replace_parts(OVERVIEW, _overview(tables, flags), parts)
+    tables[OVERVIEW] = folder.replace_parts(OVERVIEW, _overview(folder, flags), parts)
     return finished("Books audited", tables, **books.counts(), **classified.figures)
 
 

@@ -58,11 +58,12 @@ def write_parts(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa
 
 
 def _rows_of(store: FileSystem, path: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A part's rows, with nulls in any column that the table has gained since."""
+    """A part's rows in the columns of ``schema``, with nulls in any that the table has gained since."""
     if not store.get_file_info(path).is_file:
         return
     with store.open_input_file(path) as stream:
-        for rows in pq.ParquetFile(stream, pre_buffer=False).iter_batches(ROWS_PER_BATCH, use_threads=False):
+        part = pq.ParquetFile(stream, pre_buffer=False)
+        for rows in part.iter_batches(ROWS_PER_BATCH, columns=schema.names, use_threads=False):
             if rows.schema != schema:
                 stored = dict(zip(rows.column_names, rows.columns, strict=True))
                 columns = [stored.get(field.name, pa.nulls(rows.num_rows)).cast(field.type) for field in schema]

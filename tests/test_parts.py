@@ -60,3 +60,12 @@ def test_a_job_lists_no_book_on_the_driver(spark, tmp_path, output, job):
     tables = job(spark, write_files(tmp_path / "in", book_files("a")), output).tables
     assert {name: rows.inputFiles() for name, rows in tables.items()} == dict.fromkeys(tables, [])
     assert {path.name for path in Path(output).glob("*/book_folder=a/*")} == {parts.FILE_NAME}
+
+
+def test_columns_that_are_not_asked_for_are_not_read(spark, output):
+    folder, rows = OutputFolder(spark, output), book_rows(spark, 1, 6)
+    folder.replace_parts("list", rows, rows.select("book"))
+    (path,) = Path(folder.path("list")).glob("book_folder=*/*")
+    # The damage to the first column is made up for the test.
+    path.write_bytes(path.read_bytes()[:4] + b"\xff" * 12 + path.read_bytes()[16:])
+    assert bag(folder.read("list", ["tax", "seq"])) == bag(rows.select("tax", "seq"))
