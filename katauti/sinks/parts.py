@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,6 +16,9 @@ FOLDER, HAS_ROW = "_folder", "_has_row"
 FILE_NAME = "part-00000.parquet"
 FILES_PER_BATCH = 500
 
+# In a file of fewer rows, dictionaries and statistics cost more time and space than they save.
+FEW_ROWS = 100
+
 
 def can_open(location: str) -> bool:
     """Whether Arrow has a file system for this qualified location."""
@@ -42,9 +45,11 @@ def _replace(store: FileSystem, folder: str, pieces: Iterator[pa.RecordBatch]) -
     if not first.num_rows and not store.get_file_info(path).is_file:
         return
     store.create_dir(folder)
-    with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
-        with pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
-            for rows in chain([first], pieces):
+    head = [first, *islice(pieces, 1)]
+    extras = dict.fromkeys(("use_dictionary", "write_statistics"), sum(map(len, head)) >= FEW_ROWS)
+    with store.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        with pq.ParquetWriter(stream, first.schema, store_schema=False, **extras) as writer:
+            for rows in filter(len, chain(head, pieces)):
                 writer.write_batch(rows)
     store.move(draft, path)
 

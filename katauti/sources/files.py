@@ -67,6 +67,9 @@ KINDS = (DAYBOOK_FILE, LEDGER_FILE, RETURN_FILE, *RULE_KINDS)
 SHEET_EPOCH = "1899-12-30"
 SHEET_DAYS = (-693_593, 2_958_465)
 
+# Any number of so many digits is within the range of its type.
+SAFE_DIGITS = {"date": 6, "int": 9, "bigint": 18}
+
 
 def _layout(kind: FileKind, complete: bool) -> Layout:
     fields = kind.table.exported_fields
@@ -84,19 +87,26 @@ def _layouts(kinds: Sequence[FileKind], complete: bool = False) -> dict[tuple[st
 
 
 def _typed_cell(index: int, field: Field) -> str:
-    """SQL for a cell in its column's type, null if it does not convert."""
+    """SQL for a cell in its column's type, null if it does not convert.
+
+    A cast that fails throws inside Spark, and wide decimals are slow, so empty cells and plain digits avoid both.
+    """
     cell = f"cells[{index}]"
     number = f"try_cast({cell} AS decimal(38,18))"
+    is_plain = f"{cell} RLIKE r'\\A[0-9]{{1,{SAFE_DIGITS.get(field.type)}}}\\z'"
     if field.type == "date":
         value = (
-            f"CASE WHEN {cell} RLIKE r'\\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\z' THEN try_cast({cell} AS date)"
+            f"CASE WHEN {is_plain} THEN date_add(DATE '{SHEET_EPOCH}', try_cast({cell} AS int))"
+            f" WHEN {cell} RLIKE r'\\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\z' THEN try_cast({cell} AS date)"
             f" WHEN floor({number}) BETWEEN {SHEET_DAYS[0]} AND {SHEET_DAYS[1]}"
             f" THEN date_add(DATE '{SHEET_EPOCH}', int(floor({number}))) END"
         )
     elif field.type in ("int", "bigint"):
-        value = f"if({number} % 1 = 0, try_cast({number} AS {field.type}), NULL)"
+        whole = f"if({number} % 1 = 0, try_cast({number} AS {field.type}), NULL)"
+        value = f"if({is_plain}, try_cast({cell} AS {field.type}), {whole})"
     else:
         value = f"try_cast({cell} AS {field.type})"
+    value = value if field.type == "string" else f"if({cell} != '', {value}, NULL)"
     return f"{value} AS {field.name}"
 
 

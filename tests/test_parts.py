@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from katauti.plans.book_audits import run_book_audits
@@ -69,3 +70,11 @@ def test_columns_that_are_not_asked_for_are_not_read(spark, output):
     # The damage to the first column is made up for the test.
     path.write_bytes(path.read_bytes()[:4] + b"\xff" * 12 + path.read_bytes()[16:])
     assert bag(folder.read("list", ["tax", "seq"])) == bag(rows.select("tax", "seq"))
+
+
+def test_only_large_parts_carry_dictionaries_and_statistics(spark, output):
+    rows = spark.range(1000).selectExpr("if(id < 5, 'small', 'large') AS book", "id AS seq")
+    assert bag(OutputFolder(spark, output).replace_parts("list", rows, rows.select("book"))) == bag(rows)
+    paths = sorted(Path(output).glob("list/book_folder=*/*"))
+    columns = [pq.read_metadata(path).row_group(0).column(0) for path in paths]
+    assert [(column.has_dictionary_page, column.is_stats_set) for column in columns] == [(True, True), (False, False)]
