@@ -10,11 +10,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 
-from katauti.sources.formats.batches import ROWS_PER_BATCH, open_store
+from katauti.sources.formats.batches import ROWS_PER_BATCH, joined, open_store
 
 FOLDER, HAS_ROW = "_folder", "_has_row"
 FILE_NAME = "part-00000.parquet"
-FILES_PER_BATCH = 500
 
 # In a file of fewer rows, dictionaries and statistics cost more time and space than they save.
 FEW_ROWS = 100
@@ -78,13 +77,5 @@ def _rows_of(store: FileSystem, path: str, schema: pa.Schema) -> Iterator[pa.Rec
 
 def read_parts(folders: Iterable[pa.RecordBatch], location: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows in the folders that ``path`` names. Small parts are handed on together."""
-    (store, root), held, count = open_store(location), [], 0
-    for folder in chain.from_iterable(batch["path"].to_pylist() for batch in folders):
-        for rows in _rows_of(store, f"{root}/{folder}/{FILE_NAME}", schema):
-            held.append(rows)
-            count += rows.num_rows
-            if count >= ROWS_PER_BATCH or len(held) >= FILES_PER_BATCH:
-                yield pa.concat_batches(held)
-                held, count = [], 0
-    if count:
-        yield pa.concat_batches(held)
+    (store, root), names = open_store(location), chain.from_iterable(batch["path"].to_pylist() for batch in folders)
+    return joined(rows for folder in names for rows in _rows_of(store, f"{root}/{folder}/{FILE_NAME}", schema))

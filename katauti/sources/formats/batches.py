@@ -19,6 +19,7 @@ BAD_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 BAD_CONTENT = (ParseError, csv.Error, LookupError, ValueError)
 
 ROWS_PER_BATCH = 10_000
+PIECES_PER_BATCH = 500
 
 # A file gives one row with its status, and rows without one that fill the last four columns.
 DECODED = pa.schema(
@@ -98,9 +99,20 @@ def _decode(file: Mapping, layouts: Layouts) -> list[pa.RecordBatch]:
     return [*contents, _batch(file, NO_CONTENT, "ok")]
 
 
+def joined(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of small files in few batches, since Spark pays for every batch that it is handed."""
+    held, count = [], 0
+    for rows in pieces:
+        held.append(rows)
+        count += rows.num_rows
+        if count >= ROWS_PER_BATCH or len(held) >= PIECES_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
 def decode_batches(batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
     """Decode the files one at a time."""
-    for batch in batches:
-        for index in range(batch.num_rows):
-            (file,) = batch.slice(index, 1).to_pylist()
-            yield from _decode(file, layouts)
+    files = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
+    return joined(rows for file in files for rows in _decode(file, layouts))
