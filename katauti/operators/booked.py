@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from katauti.functions.dates import month_bucket
 from katauti.functions.money import align_sign, or_zero
-from katauti.operators.joins import lookup
+from katauti.operators.joins import lookup, sieved
 from katauti.operators.vouchers import voucher_profile, with_roles
 
 AUTO = "Auto"
@@ -27,9 +27,12 @@ def booked_tax(daybook: DataFrame, scope: Sequence[str] = (), vouchers: DataFram
     line. All entries of a voucher take the sign of its first tax line. ``vouchers`` may be a stored
     :func:`voucher_profile`.
     """
+    candidates, keys = with_roles(daybook).where("is_tax OR is_creditor"), [*scope, "voucher_key"]
+    if vouchers is not None:
+        # Few creditor lines give an entry, and a stored profile tells which before they are shuffled.
+        candidates = sieved(candidates, tax_vouchers(vouchers).where("NOT has_expense"), keys, besides="is_tax")
     vouchers = tax_vouchers(voucher_profile(daybook, scope) if vouchers is None else vouchers)
-    candidates = with_roles(daybook).where("is_tax OR is_creditor")
-    entries = lookup(candidates, vouchers.drop("voucher_type"), [*scope, "voucher_key"], "inner").where(
+    entries = lookup(candidates, vouchers.drop("voucher_type"), keys, "inner").where(
         "if(has_expense, is_tax AND first_creditor IS NOT NULL, is_creditor)"
     )
     is_bill = F.col("has_expense")

@@ -46,6 +46,15 @@ def attach_section(lines: DataFrame, sections: DataFrame, scope: Sequence[str] =
     return lookup(keyed, mapped, keys).fillna({"mapped_section": NO_SECTION})
 
 
+def sections_by_spelling(ledgers: DataFrame, sections: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Cut a lookup by ledger key down to the spellings in a ledger profile that have a section.
+
+    Lines join this by their ledger as it stands, so no key is worked out for each of them or shuffled beside it.
+    """
+    mapped = attach_section(ledgers.select(*scope, "ledger"), sections, scope)
+    return mapped.where(F.col("mapped_section") != NO_SECTION).selectExpr(*scope, "ledger", "mapped_section AS section")
+
+
 def turnover_gate(lines: DataFrame, large_buyer: bool) -> DataFrame:
     """Take goods purchases out of tax for a small buyer. An override can still bring a vendor back in."""
     return lines if large_buyer else lines.replace(PURCHASE_SECTION, NO_SECTION, "mapped_section")

@@ -12,7 +12,7 @@ from katauti import schemas
 from katauti.concurrency import concurrently
 from katauti.operators import exceptions, reconcile
 from katauti.operators.booked import booked_tax, tax_vouchers
-from katauti.operators.expenses import expense_table, report_lines
+from katauti.operators.expenses import expense_table, report_lines, sections_by_spelling
 from katauti.operators.returns import read_return_rows, rejected_rows, return_detail_rows
 from katauti.operators.rules import Rulebook, repeated_sections
 from katauti.operators.vouchers import ledger_profile, tax_lines, voucher_profile
@@ -75,6 +75,8 @@ def run_withholding(
     vouchers, rules = concurrently(
         spark, profile_vouchers, lambda: Rulebook.from_tables(master, cache, rates, overrides, scope)
     )
+    if section_map is None and profiles:
+        section_map = stage(sections_by_spelling(profiles.ledgers, rules.sections, scope), "sections")
     rules = rules if section_map is None else replace(rules, sections=section_map)
 
     def write_expenses() -> dict[str, DataFrame]:

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from katauti import schemas
+from katauti.operators.booked import booked_tax
 from katauti.operators.exceptions import multi_creditor_vouchers
 from katauti.operators.vouchers import voucher_profile
 from katauti.plans import audit, extract, maintenance, results
 from katauti.sources.inputs import AuditInputs
+from katauti.storage import stage
 from tests.effort import effort
 
 LINES, NARRATION_BYTES = 2000, 4096
@@ -64,3 +66,15 @@ def test_shared_vouchers_with_text_keys_are_found_without_shuffling_the_others(s
     run = effort(spark, multi_creditor_vouchers(daybook, voucher_profile(daybook)).collect)
     assert sorted((row.seq, row.voucher_key) for row in run.result) == [(0, "V0"), (1, "V0")]
     assert 0 < run.shuffled_bytes < FEW_BYTES
+
+
+def test_creditor_lines_that_book_no_tax_are_not_shuffled(spark, wide_daybook):
+    roles = {
+        "voucher_key": F.expr("concat('V', voucher_key)"),
+        "ledger": F.expr("CASE seq WHEN 0 THEN 'TDS on Rent' WHEN 1 THEN 'Alpha' ELSE narration END"),
+        "ledger_group": F.expr("if(seq = 0, 'Duties & Taxes', 'Sundry Creditors')"),
+    }
+    daybook = spark.read.parquet(wide_daybook).withColumns(roles)
+    run = effort(spark, booked_tax(daybook, vouchers=stage(voucher_profile(daybook), "vouchers")).collect)
+    assert [(row.voucher_key, row.vendor, row.entry_type) for row in run.result] == [("V0", "Alpha", "Fallback")]
+    assert 0 < run.shuffled_bytes < FEW_BYTES
