@@ -174,3 +174,36 @@ def test_copied_text_is_shuffled_in_few_bytes_a_word(spark):
     run = effort(spark, lambda: in_order(remove_fuzzy_passages(docs)))
     assert [row.n_removed_words for row in run.result] == [0] * 30 + [2000] * 30
     assert run.shuffled_bytes < 100 * 60 * 2000
+
+
+@pytest.fixture
+def retried_hits(monkeypatch):
+    """The number of hits that each search for next holders makes."""
+    chained, counts = fuzzy_passages._chained, []
+
+    def counted(hits, min_span):
+        counts.append(hits.where("id > first.id").count())
+        return chained(hits, min_span)
+
+    monkeypatch.setattr(fuzzy_passages, "_chained", counted)
+    return counts
+
+
+def test_a_crowd_with_the_same_two_notices_is_not_paired_and_hides_no_passage(spark, retried_hits):
+    prose = Prose(10)
+    first, second, rest = prose.words(22), prose.words(22), prose.words(12)
+    texts = [first, second, *([f"head{at}", *first, *second, f"tail{at}"] for at in range(150))]
+    # The changed word is made up for the test.
+    texts += [[*first, *second, *rest], [*first, *second, "swapped", *rest[1:]]]
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(map(" ".join, texts)))))
+    assert [row.n_removed_words for row in result] == [0] * 153 + [56]
+    assert sum(retried_hits) < 60 * len(texts)
+
+
+def test_near_copies_that_are_removed_whole_are_not_tried_against_each_other(spark, retried_hits):
+    phrase = Prose(11).words(31)
+    # The changed words are made up for the test.
+    texts = [[*phrase[:15], f"swapped{at}", *phrase[16:]] * 10 for at in range(20)]
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(map(" ".join, texts)))))
+    assert [row.n_removed_words for row in result] == [0] + [310] * 19
+    assert retried_hits == [0]
