@@ -9,6 +9,7 @@ import xxhash
 
 from katauti.llm import fuzzy_lines
 from katauti.llm.fuzzy_lines import remove_fuzzy_lines, simhashes
+from katauti.storage import exists
 from tests.llm.corpus import Prose, frame, in_order, least_of_group, odd_rows, order_of
 
 SPARK_HASH_SEED = 42
@@ -134,3 +135,45 @@ def test_only_shared_n_grams_enter_the_search(spark, monkeypatch):
     result = in_order(remove_fuzzy_lines(frame(spark, enumerate([*lines, f"{lines[0]} again"]))))
     assert [row.n_removed for row in result] == [0] * 50 + [1]
     assert lines_with_grams == [2]
+
+
+def test_the_quick_proof_keeps_every_similar_pair_and_few_others(spark):
+    prose, pairs = Prose(7), []
+    # The texts and their typos are made up for the test.
+    for _ in range(1500):
+        letters = prose.choice(["abc", "abcdefghijklmnopqrstuvwxyz", "aé日本語𝒳жыü"])
+        text = prose.choices(letters, k=prose.randint(1, 90))
+        other = list(text)
+        for _ in range(prose.randint(0, len(text) // 3)):
+            place = prose.choice([0, len(other), prose.randint(0, len(other))])
+            other[place : place + prose.randint(0, 1)] = prose.choices("xñ", k=prose.randint(0, 1))
+        pairs.append(("".join(text), "".join(other) or "a"))
+    alike = {at for at, pair in enumerate(pairs) if similar(*pair)}
+    pairs += [(prose.text(40)[:200], prose.text(40)[:200]) for _ in range(100)]
+    rows = spark.createDataFrame([(at, *pair) for at, pair in enumerate(pairs)], ["at", "text", "other_text"])
+    passed = {row.at for row in fuzzy_lines._possibly_similar(rows, 0.8).collect()}
+    assert alike and alike <= passed <= set(range(1500))
+
+
+def test_pairs_that_outweigh_the_text_are_compared_in_parts_after_the_lines_are_freed(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "MIN_PART_BYTES", 4000, raising=False)
+    store, compare, stored, held = fuzzy_lines.materialize, fuzzy_lines._similar_pairs, {}, []
+
+    def noted(rows, label):
+        table = store(rows, label)
+        stored[label] = table.inputFiles()
+        return table
+
+    def watched(pairs, min_similarity):
+        held.append(any(exists(spark, file) for file in stored["distinct-lines"] + stored["gram-keys"]))
+        return compare(pairs, min_similarity)
+
+    monkeypatch.setattr(fuzzy_lines, "materialize", noted)
+    monkeypatch.setattr(fuzzy_lines, "_similar_pairs", watched)
+    prose = Prose(8)
+    opening = prose.text(6)
+    lines = [f"{opening} {prose.text(80)}"[:300] for _ in range(4)]
+    result = assert_exact(spark, list(enumerate(lines + [f"{line} again" for line in lines])))
+    assert [row.n_removed for row in result] == [0] * 4 + [1] * 4
+    assert held == [False] * 3
+    assert not any(exists(spark, file) for files in stored.values() for file in files)
