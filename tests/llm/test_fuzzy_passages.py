@@ -1,5 +1,5 @@
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -207,3 +207,32 @@ def test_near_copies_that_are_removed_whole_are_not_tried_against_each_other(spa
     result = in_order(remove_fuzzy_passages(frame(spark, enumerate(map(" ".join, texts)))))
     assert [row.n_removed_words for row in result] == [0] + [310] * 19
     assert retried_hits == [0]
+
+
+def test_runs_of_common_words_make_a_hit_for_each_match_and_not_for_each_seed(spark, retried_hits):
+    texts = [["la"] * 20, *(["la"] * 20 + [f"gap{at}"] * (10 + at) + ["ho"] * 24 for at in range(16))]
+    result = in_order(remove_fuzzy_passages(frame(spark, enumerate(map(" ".join, texts)))))
+    assert [row.n_removed_words for row in result] == [0] * 17
+    pairs = 16 * 15 // 2
+    assert pairs <= sum(retried_hits) <= 3 * pairs
+
+
+@pytest.mark.parametrize("stretch_seeds", [3, 64])
+def test_common_stretches_cover_every_pair_of_equal_seeds_once(spark, monkeypatch, stretch_seeds):
+    monkeypatch.setattr(fuzzy_passages, "STRETCH_SEEDS", stretch_seeds)
+    prose = Prose(12)
+    seeds = [
+        (piece, length + (word % 7 if prose.random() < 0.9 else 7), doc, variant, word, length, 3 * word, 3 * length)
+        for piece, doc, variant, length, word in product((0, 1), range(4), (0, 1), (4, 24), range(30))
+    ]
+    seekers, holders = ([seed for seed in seeds if prose.random() < 0.9] for _ in range(2))
+    expected = [(*own[2:5], *other[2:5]) for own in seekers for other in holders if own[:2] == other[:2]]
+    schema = "piece long, seed long, id long, variant int, word int, length int, first_byte int, n_bytes int"
+    found = []
+    for length in (4, 24):
+        sides = (spark.createDataFrame(side, schema).where(f"length = {length}") for side in (seekers, holders))
+        for doc, variant, word, first in fuzzy_passages._common_stretches(*sides).collect():
+            assert (first.first_byte, first.n_bytes) == (3 * first.word, 3 * first.length)
+            steps = range(first.length - length + 1)
+            found += [(doc, variant, word + step, first.id, first.variant, first.word + step) for step in steps]
+    assert sorted(found) == sorted(pair for pair in expected if pair[0] > pair[3])
